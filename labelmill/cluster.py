@@ -10,7 +10,6 @@ from typing import Any
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,25 +51,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few partitions; leave other scans alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
-def spread_parquet(scan: DataFrame) -> DataFrame:
-    """As :func:`spread`, but allowing for partitions that have no rows.
-
-    Spark cuts a mid-sized file into one range per core even if it has a single row group. Which
-    ranges hold rows is read from the footers alone.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if not cores <= scan.rdd.getNumPartitions() <= 2 * cores:
-        return spread(scan)
-    busy = scan.select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(cores) if 2 * busy <= cores else scan
-
-
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """All of a table that is small by nature. More than ``limit`` rows is an error, not a cut."""
     table = rows.limit(limit + 1).toArrow()

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WRITTEN_OUT_CLASSES = 8
+
 
 def argmax(values: Column) -> Column:
     """The zero-based position of the largest value, the first on ties.
@@ -14,24 +16,31 @@ def argmax(values: Column) -> Column:
     NaN beats every number. Null for an array that is null, is empty or has a null entry.
     """
     position = F.array_position(values, F.array_max(values)) - 1
-    return F.when(_has_no_null(values), position.cast("int"))
+    return F.when(~_has_null(values), position.cast("int"))
 
 
 def all_finite(values: Column) -> Column:
     """Whether an array has entries and all are finite numbers. Never null."""
-    bounded = (F.array_max(values) < math.inf) & (F.array_min(values) > -math.inf)
-    return F.coalesce(bounded & _has_no_null(values), F.lit(False))
+    # A search that finds nothing gives null if an entry is null, so it checks for those too.
+    has_lowest = F.array_contains(values, F.lit(-math.inf).cast("float"))
+    return F.coalesce((F.array_max(values) < math.inf) & ~has_lowest, F.lit(False))
+
 
+def is_vector(values: Column, dimension: int) -> Column:
+    """Whether an array has exactly ``dimension`` finite numbers. Never null."""
+    return all_finite(values) & (F.size(values) == dimension)
 
-def cross_entropy(logits: Column, true_index: Column) -> Column:
-    """Minus the natural log of the softmax probability of the class at ``true_index``."""
-    gap = F.array_max(logits).cast("double") - F.get(logits, true_index)
-    return F.log(_shifted_exp_sum(logits)) + gap
 
+def exp_sum(logits: str, largest: str) -> Column:
+    """The sum of exp(logit - largest), which cannot overflow, for the columns of those names.
 
-def confidence(logits: Column) -> Column:
-    """The softmax probability of the likeliest class."""
-    return 1 / _shifted_exp_sum(logits)
+    Spark compiles plain arithmetic but interprets lambdas, so short arrays are written out.
+    """
+    terms = [
+        f"coalesce(exp(get({logits}, {i}) - {largest}), 0)" for i in range(_WRITTEN_OUT_CLASSES)
+    ]
+    any_size = f"aggregate({logits}, 0D, (total, logit) -> total + exp(logit - {largest}))"
+    return F.expr(f"if(size({logits}) <= {len(terms)}, {' + '.join(terms)}, {any_size})")
 
 
 def unit_length(vector: Column, dimension: int) -> Column:
@@ -51,22 +60,6 @@ def unit_length(vector: Column, dimension: int) -> Column:
     return F.when(is_vector(vector, dimension), scaled)
 
 
-def is_vector(values: Column, dimension: int) -> Column:
-    """Whether an array has exactly ``dimension`` finite numbers. Never null."""
-    return all_finite(values) & (F.size(values) == dimension)
-
-
-def _has_no_null(values: Column) -> Column:
-    return F.get(F.sort_array(values), 0).isNotNull()
-
-
-def _shifted_exp_sum(logits: Column) -> Column:
-    """The sum of exp(logit - largest logit), which cannot overflow.
-
-    The largest logit is passed in as a one-element array so that it is found once per row
-    rather than once per class.
-    """
-    return F.transform(
-        F.array(F.array_max(logits).cast("double")),
-        lambda largest: F.aggregate(logits, F.lit(0.0), lambda s, x: s + F.exp(x - largest)),
-    )[0]
+def _has_null(values: Column) -> Column:
+    """A search for a value that is not there gives null exactly if an entry is null."""
+    return F.array_contains(F.array_remove(values, 0), 0).isNull()

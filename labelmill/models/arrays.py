@@ -1,4 +1,4 @@
-"""Conversions between Arrow lists, NumPy matrices and Parquet bytes."""
+"""Small helpers for the Arrow lists and NumPy matrices that tasks work on."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 
@@ -47,11 +48,44 @@ def list_bounds(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(lengths) - lengths, lengths
 
 
+def shorten_lists(lists: pa.ListArray, limit: int) -> pa.ListArray:
+    """Non-empty lists cut down to ``limit`` values: their leading ones, and always the last."""
+    starts, lengths = list_bounds(lists)
+    kept_lengths = np.minimum(lengths, limit)
+    kept = pc.list_slice(lists, 0, limit).flatten().to_numpy(zero_copy_only=False, writable=True)
+    kept[np.cumsum(kept_lengths) - 1] = lists.flatten().to_numpy()[starts + lengths - 1]
+    return to_lists(kept, kept_lengths)
+
+
+def pad_lists(lists: pa.ListArray, filler: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids filled up on the right to the longest, and the mask that is 1 on the ids."""
+    lengths = lists.value_lengths().to_numpy()
+    mask = np.arange(lengths.max()) < lengths[:, None]
+    padded = np.full(mask.shape, filler, np.int64)
+    padded[mask] = lists.flatten().to_numpy()
+    return padded, mask.astype(np.int64)
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Each row of scores as probabilities."""
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def logit_gradients(logits: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The gradient of the rows' mean cross-entropy for each logit."""
+    errors = softmax(logits)
+    errors[np.arange(len(classes)), classes] -= 1
+    return errors / len(classes)
+
+
 def to_parquet_bytes(table: pa.Table) -> bytes:
+    """The content of a Parquet file that holds ``table``."""
     sink = pa.BufferOutputStream()
     pq.write_table(table, sink)
     return sink.getvalue().to_pybytes()
 
 
 def from_parquet_bytes(content: bytes) -> pa.Table:
+    """The inverse of :func:`to_parquet_bytes`."""
     return pq.read_table(pa.BufferReader(content))

@@ -1,0 +1,105 @@
+"""The pretrained encoder as one attention layer, so that adapters can be put inside it."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+
+from labelmill.models.arrays import logit_gradients, softmax
+from labelmill.models.featurizers import MeanEncoder
+from labelmill.models.heads import Head, initial_adapter_matrices
+from labelmill.models.neural import AdapterWeights, Dropout
+from labelmill.settings import TrainingSettings
+
+_ARRAY_NAMES = ("query_a", "query_b", "value_a", "value_b", "head_weight", "head_bias")
+
+
+class AttentionNetwork:
+    """An ``AdaptableNetwork`` in which a text's mean vector attends to the vectors of its pieces.
+
+    The frozen query projection is zero and the frozen value projection is the identity, so by
+    itself the layer is just the encoder. Both get a low-rank adapter, as in Hu et al. (2021):
+    the first learns which pieces matter, and the second is the adapter of a ``Head``.
+    """
+
+    def __init__(self, encoder: MeanEncoder) -> None:
+        self._table, self._dimension = encoder.shared_table, encoder.dimension
+
+    def initial_weights(
+        self, class_names: Sequence[str], settings: TrainingSettings
+    ) -> AdapterWeights:
+        random, rank = np.random.default_rng(settings.seed), settings.adapter_rank
+        query, value = (initial_adapter_matrices(random, rank, self._dimension) for _ in range(2))
+        head = np.zeros((len(class_names), self._dimension)), np.zeros(len(class_names))
+        arrays = dict(zip(_ARRAY_NAMES, [*query, *value, *head]))
+        return AdapterWeights(tuple(class_names), settings.adapter_alpha / rank, arrays)
+
+    @staticmethod
+    def weights_of(head: Head) -> AdapterWeights:
+        """A saved adapter and head as weights of this network, with the same logits."""
+        value = head.adapter.a, head.adapter.b
+        arrays = [*map(np.zeros_like, value), *value, head.weight, head.bias]
+        return AdapterWeights(head.class_names, head.adapter.scale, dict(zip(_ARRAY_NAMES, arrays)))
+
+    def logits(self, weights: AdapterWeights, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        return _Pass(weights, self._vectors(ids), mask, dropout=lambda values: values).logits
+
+    def gradients(
+        self,
+        weights: AdapterWeights,
+        ids: np.ndarray,
+        mask: np.ndarray,
+        classes: np.ndarray,
+        dropout: Dropout,
+    ) -> dict[str, np.ndarray]:
+        return _Pass(weights, self._vectors(ids), mask, dropout).gradients(classes)
+
+    def _vectors(self, ids: np.ndarray) -> np.ndarray:
+        piece_ids, vectors = self._table.value
+        at = np.searchsorted(piece_ids, ids)
+        if not np.array_equal(piece_ids.take(at, mode="clip"), ids):
+            raise ValueError("The tokenizer gives ids for which the encoder has no vector")
+        return vectors.take(at, axis=0).astype(np.float64)
+
+
+class _Pass:
+    """A batch's way through the layer. ``tokens`` is rows by width by dimensions."""
+
+    def __init__(
+        self, weights: AdapterWeights, tokens: np.ndarray, mask: np.ndarray, dropout: Dropout
+    ) -> None:
+        self.arrays, self.tokens = weights.arrays, tokens
+        mean = self._mix(mask / mask.sum(axis=1, keepdims=True))
+        self.query_input = dropout(mean) * weights.scale / math.sqrt(mean.shape[1])
+        self.query_narrow = self.query_input @ self.arrays["query_a"].T
+        scores = self._match(self.query_narrow @ self.arrays["query_b"].T)
+        self.attention = softmax(np.where(mask, scores, -np.inf))
+        self.pooled = self._mix(self.attention)
+        self.value_gate = dropout(np.full(mean.shape, weights.scale))
+        self.value_narrow = (self.pooled * self.value_gate) @ self.arrays["value_a"].T
+        self.output = self.pooled + self.value_narrow @ self.arrays["value_b"].T
+        self.logits = self.output @ self.arrays["head_weight"].T + self.arrays["head_bias"]
+
+    def gradients(self, classes: np.ndarray) -> dict[str, np.ndarray]:
+        at_logits = logit_gradients(self.logits, classes)
+        at_output = at_logits @ self.arrays["head_weight"]
+        at_narrow = at_output @ self.arrays["value_b"]
+        at_pooled = at_output + at_narrow @ self.arrays["value_a"] * self.value_gate
+        on_average = np.sum(at_pooled * self.pooled, axis=1, keepdims=True)
+        at_query = self._mix(self.attention * (self._match(at_pooled) - on_average))
+        return {
+            "query_a": (at_query @ self.arrays["query_b"]).T @ self.query_input,
+            "query_b": at_query.T @ self.query_narrow,
+            "value_a": at_narrow.T @ (self.pooled * self.value_gate),
+            "value_b": at_output.T @ self.value_narrow,
+            "head_weight": at_logits.T @ self.output,
+            "head_bias": at_logits.sum(axis=0),
+        }
+
+    def _mix(self, shares: np.ndarray) -> np.ndarray:
+        return (shares[:, None, :] @ self.tokens)[:, 0, :]
+
+    def _match(self, vectors: np.ndarray) -> np.ndarray:
+        return (self.tokens @ vectors[:, :, None])[:, :, 0]

@@ -6,7 +6,7 @@ The id arrays are never empty, because they hold at least the start and end ids.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from typing import Any, ClassVar, Self
 
@@ -23,6 +23,7 @@ from labelmill.models.arrays import (
     from_parquet_bytes,
     list_bounds,
     matrix_rows,
+    shorten_lists,
     split_rows,
     to_lists,
     to_matrix,
@@ -31,6 +32,9 @@ from labelmill.models.arrays import (
 from labelmill.models.heads import Head, dot_rows, stack_heads
 from labelmill.models.tokenizers import MAX_PIECES
 
+# From a batch of id lists to a matrix with one row for each.
+Projection = Callable[[pa.ListArray], np.ndarray]
+
 
 class Featurizer(ABC):
     """The part of a classifier between the tokenizer and the head. Training never changes it."""
@@ -42,9 +46,29 @@ class Featurizer(ABC):
     def features(self, input_ids: Column) -> Column:
         """The representation of each text."""
 
-    @abstractmethod
     def logits(self, input_ids: Column, heads: Sequence[Head]) -> Column:
         """An array with each head's logits for the representation of each text."""
+        weight, bias, widths = stack_heads(heads)
+        project = self._projection(weight)
+
+        @F.arrow_udf("array<array<double>>")
+        def head_logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in batches:
+                yield split_rows(project(ids) + bias, widths)
+
+        return head_logits(input_ids)
+
+    def logits_by_length(self, input_ids: Column, head: Head, max_lengths: Sequence[int]) -> Column:
+        """An array with one head's logits for each text cut down to each of ``max_lengths``."""
+        project, bias = self._projection(head.merged_weight), head.bias
+
+        @F.arrow_udf("array<array<double>>")
+        def shortened_logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in batches:
+                parts = [project(shorten_lists(ids, limit)) + bias for limit in max_lengths]
+                yield split_rows(np.hstack(parts), [len(bias)] * len(parts))
+
+        return shortened_logits(input_ids)
 
     @abstractmethod
     def export(self) -> tuple[dict[str, Any], bytes | None]:
@@ -55,6 +79,10 @@ class Featurizer(ABC):
     def restore(cls, settings: dict[str, Any], content: bytes | None) -> Self:
         """The featurizer that :meth:`export` described."""
 
+    @abstractmethod
+    def _projection(self, weight: np.ndarray) -> Projection:
+        """What a task calls to get ``weight @ features`` for each text of a batch."""
+
 
 class MeanEncoder(Featurizer):
     """A pretrained vector per piece. A text is the mean over its ids, in double precision."""
@@ -71,12 +99,17 @@ class MeanEncoder(Featurizer):
         columns = vectors.select("piece_id", "embedding")
         return cls._from_arrow(collect_bounded(columns, MAX_PIECES, "encoder vectors"))
 
+    @cached_property
+    def shared_table(self) -> Broadcast:
+        """The ascending piece ids and their vectors, for tasks to use."""
+        return broadcast_model_part((self.piece_ids, self.vectors), self.vectors.nbytes)
+
     def projected(self, matrix: np.ndarray) -> MeanEncoder:
         """The encoder that gives ``matrix @ h`` where this one gives ``h``."""
         return MeanEncoder(self.piece_ids, dot_rows(self.vectors, matrix))
 
     def features(self, input_ids: Column) -> Column:
-        table = self._shared_table
+        table = self.shared_table
 
         @F.arrow_udf("array<double>")
         def mean_vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -85,21 +118,6 @@ class MeanEncoder(Featurizer):
 
         return mean_vector(input_ids)
 
-    def logits(self, input_ids: Column, heads: Sequence[Head]) -> Column:
-        """Heads are linear, so they are applied to the vocabulary once instead of to each text.
-
-        A token then costs one addition per class, however wide the encoder is.
-        """
-        weight, bias, widths = stack_heads(heads)
-        table = self.projected(weight)._shared_table
-
-        @F.arrow_udf("array<array<double>>")
-        def mean_logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for ids in batches:
-                yield split_rows(_mean_of_pieces(ids, *table.value) + bias, widths)
-
-        return mean_logits(input_ids)
-
     def export(self) -> tuple[dict[str, Any], bytes]:
         table = pa.table({"piece_id": self.piece_ids, "embedding": matrix_rows(self.vectors)})
         return {}, to_parquet_bytes(table)
@@ -117,10 +135,13 @@ class MeanEncoder(Featurizer):
             raise ValueError(f"Encoder vectors must share one length, but have lengths {sizes}")
         return cls(table["piece_id"].to_numpy(), to_matrix(embeddings, sizes[0]))
 
-    @cached_property
-    def _shared_table(self) -> Broadcast:
-        columns = np.ascontiguousarray(self.vectors.T)
-        return broadcast_model_part((self.piece_ids, columns), columns.nbytes)
+    def _projection(self, weight: np.ndarray) -> Projection:
+        """A mean is linear, so ``weight`` is applied to the vocabulary instead of to each text.
+
+        A token then costs one addition per class, however wide the encoder is.
+        """
+        table = self.projected(weight).shared_table
+        return lambda ids: _mean_of_pieces(ids, *table.value)
 
 
 class HashedCounts(Featurizer):
@@ -158,21 +179,6 @@ class HashedCounts(Featurizer):
 
         return hashed_vectors(input_ids)
 
-    def logits(self, input_ids: Column, heads: Sequence[Head]) -> Column:
-        weight, bias, widths = stack_heads(heads)
-        shared_weight, dimension = broadcast_model_part(weight, weight.nbytes), self.dimension
-
-        @F.arrow_udf("array<array<double>>")
-        def hashed_logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for ids in batches:
-                buckets, weights = _unit_counts(ids, dimension)
-                starts, _ = list_bounds(buckets)
-                at, values = buckets.values.to_numpy(), weights.values.to_numpy()
-                sums = [np.add.reduceat(row[at] * values, starts) for row in shared_weight.value]
-                yield split_rows(np.column_stack(sums) + bias, widths)
-
-        return hashed_logits(input_ids)
-
     def export(self) -> tuple[dict[str, Any], None]:
         return {"dimension": self.dimension}, None
 
@@ -180,16 +186,33 @@ class HashedCounts(Featurizer):
     def restore(cls, settings: dict[str, Any], content: None) -> Self:
         return cls(**settings)
 
+    def _projection(self, weight: np.ndarray) -> Projection:
+        shared_weight, dimension = broadcast_model_part(weight, weight.nbytes), self.dimension
+
+        def project(ids: pa.ListArray) -> np.ndarray:
+            buckets, weights = _unit_counts(ids, dimension)
+            starts, _ = list_bounds(buckets)
+            at, values = buckets.values.to_numpy(), weights.values.to_numpy()
+            sums = [np.add.reduceat(row[at] * values, starts) for row in shared_weight.value]
+            return np.column_stack(sums)
+
+        return project
+
+
+def _mean_of_pieces(ids: pa.ListArray, piece_ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Adds the first vector of all texts, then the second, and so on, longest texts in front.
 
-def _mean_of_pieces(ids: pa.ListArray, piece_ids: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """One dimension at a time, so that no tokens-by-dimensions matrix is ever built."""
+    No matrix of tokens by dimensions is built, and a text's sum never depends on its batch.
+    """
     found = pc.index_in(ids.flatten(), value_set=pa.array(piece_ids))
     if found.null_count:
         raise ValueError("The tokenizer gives ids for which the encoder has no vector")
-    at = found.to_numpy().astype(np.intp)
-    starts, lengths = list_bounds(ids)
-    sums = [np.add.reduceat(column.astype(np.float64).take(at), starts) for column in columns]
-    return np.column_stack(sums) / lengths[:, None]
+    at, (starts, lengths) = found.to_numpy(), list_bounds(ids)
+    longest_first = np.argsort(-lengths)
+    starts, sums = starts[longest_first], np.zeros((len(ids), vectors.shape[1]))
+    for place, unfinished in enumerate(len(ids) - np.cumsum(np.bincount(lengths))):
+        sums[:unfinished] += vectors.take(at[starts[:unfinished] + place], axis=0)
+    return sums[np.argsort(longest_first)] / lengths[:, None]
 
 
 def _unit_counts(ids: pa.ListArray, dimension: int) -> tuple[pa.ListArray, pa.ListArray]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any, Self
+from typing import Any, ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +27,22 @@ class Adapter:
     def rank(self) -> int:
         return len(self.a)
 
+    @property
+    def scale(self) -> float:
+        return self.alpha / self.rank
+
     @property
     def matrix(self) -> np.ndarray:
         """The square matrix that takes a text vector to its adapted form."""
-        return np.eye(len(self.b)) + self.alpha / self.rank * self.b @ self.a
+        return np.eye(len(self.b)) + self.scale * self.b @ self.a
 
 
 @dataclass(frozen=True, eq=False)
 class Head:
     """Gives the logits ``weight @ adapted(h) + bias``, one for each of ``class_names``."""
 
+    kind: ClassVar[str] = "head"
+
     class_names: tuple[str, ...]
     weight: np.ndarray
     bias: np.ndarray
@@ -92,6 +98,14 @@ class Head:
         return cls(tuple(record["class_names"]), weight, bias, adapter)
 
 
+def initial_adapter_matrices(
+    random: np.random.Generator, rank: int, dimension: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A random ``a`` and a zero ``b``: an adapter that changes nothing yet, but can learn to."""
+    a = random.uniform(-1, 1, (rank, dimension)) / np.sqrt(dimension)
+    return a, np.zeros((dimension, rank))
+
+
 def average_heads(heads: Sequence[Head]) -> Head:
     """The head whose logits are the mean of the logits of ``heads``."""
     if len({head.class_names for head in heads}) != 1:

@@ -1,9 +1,11 @@
-"""Scoring with a neural network trained elsewhere, such as a fine-tuned transformer."""
+"""Neural networks over padded token ids, such as transformers: how they plug in, and scoring."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Any, ClassVar, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +14,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from labelmill.cluster import broadcast_model_part
-from labelmill.models.arrays import list_bounds, matrix_rows
+from labelmill.models.arrays import matrix_rows, pad_lists
 from labelmill.models.tokenizers import Tokenizer
-from labelmill.settings import INFERENCE_BATCH_SIZE, MAX_LENGTH
+from labelmill.settings import INFERENCE_BATCH_SIZE, MAX_LENGTH, TrainingSettings
 
 # From input ids and attention mask, both rows by width, to logits, rows by classes.
 Network = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# Sets a random share of an array to zero and scales up the rest.
+Dropout = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class NeuralClassifier:
@@ -33,7 +38,16 @@ class NeuralClassifier:
     max_length: int = MAX_LENGTH
     batch_size: int = INFERENCE_BATCH_SIZE
 
+    def __post_init__(self) -> None:
+        if self.batch_size < 1:
+            raise ValueError(f"batch_size must be positive, not {self.batch_size}")
+
     def logits(self, text: Column) -> Column:
+        """One score per class for each text."""
+        return self.logits_of_ids(self.tokenizer.input_ids(text, self.max_length))
+
+    def logits_of_ids(self, input_ids: Column) -> Column:
+        """:meth:`logits` for texts that are already tokenized, but not padded."""
         load_network, batch_size = self.load_network, self.batch_size
         pad_id = self.tokenizer.markers.pad
 
@@ -43,7 +57,84 @@ class NeuralClassifier:
             for ids in batches:
                 yield matrix_rows(_in_padded_batches(network, ids, batch_size, pad_id))
 
-        return run_network(self.tokenizer.input_ids(text, self.max_length))
+        return run_network(input_ids)
+
+
+@dataclass(frozen=True, eq=False)
+class AdapterWeights:
+    """All that is trained in a frozen network. ``scale`` is the adapters' alpha over their rank."""
+
+    kind: ClassVar[str] = "adapters"
+
+    class_names: tuple[str, ...]
+    scale: float
+    arrays: dict[str, np.ndarray]
+
+    @property
+    def trainable_parameters(self) -> int:
+        return sum(array.size for array in self.arrays.values())
+
+    def with_arrays(self, arrays: Sequence[np.ndarray]) -> Self:
+        """The same names with new values, in the same order."""
+        return replace(self, arrays=dict(zip(self.arrays, arrays, strict=True)))
+
+    def to_record(self) -> dict[str, Any]:
+        """The weights as one table row."""
+        arrays = [
+            {"name": name, "shape": array.shape, "values": array.ravel()}
+            for name, array in self.arrays.items()
+        ]
+        return {"class_names": self.class_names, "scale": self.scale, "arrays": arrays}
+
+    @classmethod
+    def from_record(cls, record: Mapping[str, Any]) -> Self:
+        """The inverse of :meth:`to_record`."""
+        arrays = {a["name"]: np.reshape(a["values"], a["shape"]) for a in record["arrays"]}
+        return cls(tuple(record["class_names"]), record["scale"], arrays)
+
+
+class AdaptableNetwork(Protocol):
+    """A frozen network with places for adapters and a head, in any framework.
+
+    The object travels to the tasks, so it must broadcast its frozen weights or load them at
+    first use. A task finds its accelerator, if it has one, in ``TaskContext.resources``.
+    """
+
+    def initial_weights(
+        self, class_names: Sequence[str], settings: TrainingSettings
+    ) -> AdapterWeights:
+        """Adapters that change nothing yet, and a new head."""
+
+    def logits(self, weights: AdapterWeights, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        """The logits of a padded batch, without dropout."""
+
+    def gradients(
+        self,
+        weights: AdapterWeights,
+        ids: np.ndarray,
+        mask: np.ndarray,
+        classes: np.ndarray,
+        dropout: Dropout,
+    ) -> Mapping[str, np.ndarray]:
+        """For each array of ``weights``, the gradient of the batch's mean cross-entropy."""
+
+
+@dataclass(frozen=True)
+class PretrainedNetwork:
+    """A frozen network with the tokenizer that belongs to it."""
+
+    tokenizer: Tokenizer
+    network: AdaptableNetwork
+    max_length: int = MAX_LENGTH
+
+    def with_adapters(
+        self, weights: AdapterWeights, batch_size: int = INFERENCE_BATCH_SIZE
+    ) -> NeuralClassifier:
+        """The classifier that the network becomes with trained ``weights``."""
+        adapted = partial(self.network.logits, weights)
+        return NeuralClassifier(
+            self.tokenizer, lambda: adapted, weights.class_names, self.max_length, batch_size
+        )
 
 
 def onnx_network(
@@ -67,13 +158,10 @@ def _in_padded_batches(
     network: Network, ids: pa.ListArray, batch_size: int, pad_id: int
 ) -> np.ndarray:
     """The logits of all rows. Rows of similar length share a batch, so little is padded."""
-    _, lengths = list_bounds(ids)
-    by_length = np.argsort(lengths, kind="stable")
-    outputs = []
-    for first in range(0, len(ids), batch_size):
-        rows = by_length[first : first + batch_size]
-        mask = np.arange(lengths[rows].max()) < lengths[rows, None]
-        padded = np.full(mask.shape, pad_id, np.int64)
-        padded[mask] = ids.take(rows).flatten().to_numpy()
-        outputs.append(network(padded, mask.astype(np.int64)))
+    by_length = np.argsort(ids.value_lengths().to_numpy(), kind="stable")
+    in_order = ids.take(by_length)
+    outputs = [
+        network(*pad_lists(in_order.slice(first, batch_size), pad_id))
+        for first in range(0, len(ids), batch_size)
+    ]
     return np.concatenate(outputs, dtype=np.float64)[np.argsort(by_length)]

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any, ClassVar, Self
 
 import numpy as np
@@ -19,14 +19,19 @@ from labelmill.cluster import broadcast_model_part, collect_bounded
 from labelmill.functions.text import WORD_SEPARATORS, as_text, words
 from labelmill.functions.tickets import hex_prefix
 from labelmill.functions.tokens import MARKER_COUNT, text_room, truncate_tokens
-from labelmill.models.arrays import from_parquet_bytes, list_bounds, to_lists, to_parquet_bytes
+from labelmill.models.arrays import (
+    from_parquet_bytes,
+    list_bounds,
+    shorten_lists,
+    to_lists,
+    to_parquet_bytes,
+)
+from labelmill.models.subwords import PieceCutter
 
 MAX_PIECES = 2_000_000
-WORD_START = "▁"
 
-_REMEMBERED_WORDS = 400_000
-
-Splitter = Callable[[Any, Iterable[pa.Array]], Iterator[pa.ListArray]]
+# From a batch of texts to their ids.
+Cutter = Callable[[pa.Array], pa.ListArray]
 
 
 @dataclass(frozen=True)
@@ -48,6 +53,10 @@ class Tokenizer(ABC):
     def token_ids(self, text: Column) -> Column:
         """All ids of a text, without markers, truncation or padding."""
 
+    def token_count(self, text: Column) -> Column:
+        """The number of a text's :meth:`token_ids`."""
+        return F.size(self.token_ids(text))
+
     def input_ids(self, text: Column, max_length: int) -> Column:
         """What a model sees: the start id, the leading ids and the end id."""
         return truncate_tokens(
@@ -103,30 +112,47 @@ class WordHashTokenizer(Tokenizer):
 class _VocabularyTokenizer(Tokenizer):
     """A tokenizer that runs in Python workers, on Arrow batches, with a broadcast vocabulary."""
 
-    def __init__(self, vocabulary: Any, size_in_bytes: int, split: Splitter) -> None:
-        self._vocabulary, self._size_in_bytes, self._split = vocabulary, size_in_bytes, split
+    def __init__(
+        self, vocabulary: Any, size_in_bytes: int, load_cutter: Callable[[Any], Cutter]
+    ) -> None:
+        self._vocabulary, self._size_in_bytes = vocabulary, size_in_bytes
+        self._load_cutter = load_cutter
+
+    def cutter_loader(self) -> Callable[[], Cutter]:
+        """What a task calls, once, to get the function that cuts its batches."""
+        vocabulary, load_cutter = self._shared_vocabulary, self._load_cutter
+        return lambda: load_cutter(vocabulary.value)
 
     def token_ids(self, text: Column) -> Column:
-        vocabulary, split = self._shared_vocabulary, self._split
+        load_cutter = self.cutter_loader()
 
         @F.arrow_udf("array<bigint>")
         def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from split(vocabulary.value, batches)
+            yield from map(load_cutter(), batches)
 
         return tokenize(as_text(text))
 
+    def token_count(self, text: Column) -> Column:
+        """Counts in the worker, so that the ids need not travel back."""
+
+        @F.arrow_udf("int")
+        def count_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in batches:
+                yield ids.value_lengths()
+
+        return count_ids(self.token_ids(text))
+
     def input_ids(self, text: Column, max_length: int) -> Column:
         """Truncates in the worker, so that a featurizer can go on there with the result."""
-        room, frame = text_room(max_length), [self.markers.start, self.markers.end]
+        frame, width = [self.markers.start, self.markers.end], text_room(max_length) + MARKER_COUNT
 
         @F.arrow_udf("array<bigint>")
         def truncate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for ids in batches:
-                kept = pc.list_slice(ids, 0, room) if room else pa.array([[]] * len(ids), ids.type)
-                starts, lengths = list_bounds(kept)
+                starts, lengths = list_bounds(ids)
                 edges = np.column_stack([starts, starts + lengths]).ravel()
-                values = np.insert(kept.flatten().to_numpy(), edges, np.tile(frame, len(ids)))
-                yield to_lists(values, lengths + MARKER_COUNT)
+                values = np.insert(ids.flatten().to_numpy(), edges, np.tile(frame, len(ids)))
+                yield shorten_lists(to_lists(values, lengths + MARKER_COUNT), width)
 
         return truncate(self.token_ids(text))
 
@@ -150,7 +176,8 @@ class PieceTokenizer(_VocabularyTokenizer):
         self.pieces = pieces.sort_by("piece_id")
         self.markers = Markers(*(_special_id(pieces, kind) for kind in ("start", "end", "pad")))
         self.unknown_id = _special_id(pieces, "unknown")
-        super().__init__(self.pieces, self.pieces.nbytes, _split_into_pieces)
+        normal = self.pieces.filter(pc.equal(self.pieces["kind"], "normal"))
+        super().__init__(normal, normal.nbytes, partial(PieceCutter, unknown_id=self.unknown_id))
 
     @classmethod
     def from_table(cls, pieces: DataFrame) -> Self:
@@ -173,7 +200,7 @@ class FileTokenizer(_VocabularyTokenizer):
     def __init__(self, content: bytes, markers: Markers) -> None:
         self.content, self.markers = content, markers
         is_json = content.startswith(b"{")
-        super().__init__(content, len(content), _split_by_json if is_json else _split_by_model)
+        super().__init__(content, len(content), _json_cutter if is_json else _sentencepiece_cutter)
 
     def export(self) -> tuple[dict[str, Any], bytes]:
         return asdict(self.markers), self.content
@@ -190,56 +217,23 @@ def _special_id(pieces: pa.Table, kind: str) -> int:
     return ids[0]
 
 
-def _split_into_pieces(pieces: pa.Table, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
-    """Cut each distinct word once, and put the texts together from the words' ids.
-
-    The words that a task meets first are remembered for its later batches. Frequent words tend
-    to come early, so most of a corpus is tokenized by Arrow lookups alone.
-    """
-    cut_words = _word_cutter(pieces)
-    known_words = pa.array([""])
-    known_ids = pa.array([[]], pa.list_(pa.int64()))
-    for texts in batches:
-        for separator in WORD_SEPARATORS.replace(" ", ""):
-            texts = pc.replace_substring(texts, separator, " ")
-        text_words = pc.split_pattern(texts.cast(pa.string()), " ")
-        known = len(known_words)
-        coded = pa.concat_arrays([known_words, text_words.values]).dictionary_encode()
-        word_ids = pa.concat_arrays([known_ids, cut_words(coded.dictionary[known:].to_pylist())])
-        in_order = word_ids.take(coded.indices[known:])
-        yield pa.ListArray.from_arrays(in_order.offsets.take(text_words.offsets), in_order.values)
-        known_words, known_ids = coded.dictionary[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
-
-
-def _word_cutter(pieces: pa.Table) -> Callable[[list[str]], pa.ListArray]:
-    from tokenizers.models import Unigram
-
-    normal = pieces.filter(pc.equal(pieces["kind"], "normal")).to_pydict()
-    # The unknown piece is entered as a space, which no word contains.
-    model = Unigram([(" ", 0.0), *zip(normal["piece"], normal["score"])], 0, False)
-    ids = [_special_id(pieces, "unknown"), *normal["piece_id"]]
-
-    def cut_words(new_words: list[str]) -> pa.ListArray:
-        cuts = [[ids[part.id] for part in model.tokenize(WORD_START + word)] for word in new_words]
-        return pa.array(cuts, pa.list_(pa.int64()))
-
-    return cut_words
-
-
-def _split_by_json(content: bytes, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+def _json_cutter(content: bytes) -> Cutter:
     import tokenizers
 
     model = tokenizers.Tokenizer.from_buffer(content)
     model.no_truncation()
     model.no_padding()
-    for texts in batches:
-        ids = [model.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        yield pa.array(ids, pa.list_(pa.int64()))
+    return lambda texts: _id_lists(
+        [model.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+    )
 
 
-def _split_by_model(content: bytes, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+def _sentencepiece_cutter(content: bytes) -> Cutter:
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
-    for texts in batches:
-        yield pa.array(model.encode(texts.to_pylist(), num_threads=1), pa.list_(pa.int64()))
+    return lambda texts: _id_lists(model.encode(texts.to_pylist(), num_threads=1))
+
+
+def _id_lists(ids: list[list[int]]) -> pa.ListArray:
+    return pa.array(ids, pa.list_(pa.int64()))

@@ -9,11 +9,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.functions.tokens import MARKER_COUNT, truncate_tokens
 from labelmill.functions.vectors import argmax
 from labelmill.models.classifier import Backbone, Classifier
 from labelmill.models.heads import Head, vector_logits
-from labelmill.operators.labels import class_index, with_known_labels, with_text_label
+from labelmill.models.neural import NeuralClassifier
+from labelmill.operators.labels import with_known_labels, with_label_index, with_text_label
 from labelmill.operators.metrics import (
     METRIC_COLUMNS,
     class_counts,
@@ -25,10 +25,12 @@ from labelmill.operators.sampling import stratified_sample
 from labelmill.operators.scoring import class_label, score
 from labelmill.settings import SEED
 
+_EVALUATION_COLUMNS = ("row_count", "skipped_rows", *METRIC_COLUMNS)
+
 
 @dataclass(frozen=True)
 class Evaluation:
-    """One head's result on a split. Rows whose label is none of its classes are skipped."""
+    """A model's result on a split. Rows whose label is none of its classes are skipped."""
 
     row_count: int = 0
     skipped_rows: int = 0
@@ -48,10 +50,7 @@ def head_outcomes(rows: DataFrame, heads: Sequence[Head], all_logits: Column) ->
     that has the row's label as its name.
     """
     names = _class_names(heads)
-    graded = outcomes(
-        _row_per_head(rows, all_logits)
-        .withColumn("label_index", class_index(F.col("label"), names))
-    )
+    graded = outcomes(with_label_index(_row_per_head(rows, all_logits), names))
     return graded.withColumn("predicted_label", class_label(F.col("predicted_index"), names))
 
 
@@ -64,13 +63,19 @@ def evaluate_on_texts(
     dev: DataFrame, backbone: Backbone, heads: Sequence[Head]
 ) -> list[Evaluation]:
     """The result of :func:`evaluate_checkpoints`, one entry per head."""
-    return _as_evaluations(evaluate_checkpoints(dev, backbone, heads), len(heads))
+    results = evaluate_checkpoints(dev, backbone, heads).select("head_no", *_EVALUATION_COLUMNS)
+    found = {head_no: Evaluation(*values) for head_no, *values in results.collect()}
+    return [found.get(head_no, Evaluation()) for head_no in range(len(heads))]
+
 
+def evaluate_on_features(dev: DataFrame, head: Head) -> Evaluation:
+    """A head's result on a split whose ``features`` are already computed."""
+    return _evaluate(dev, head.class_names, vector_logits(F.col("features"), [head])[0])
 
-def evaluate_on_features(dev: DataFrame, heads: Sequence[Head]) -> list[Evaluation]:
-    """As :func:`evaluate_on_texts`, for a split whose ``features`` are already computed."""
-    graded = head_outcomes(dev, heads, vector_logits(F.col("features"), heads))
-    return _as_evaluations(metrics(graded, ["head_no"]), len(heads))
+
+def evaluate_on_ids(dev: DataFrame, model: NeuralClassifier) -> Evaluation:
+    """A network's result on a split whose ``input_ids`` are already computed."""
+    return _evaluate(dev, model.class_names, model.logits_of_ids(F.col("input_ids")))
 
 
 def lowest_loss(evaluations: Sequence[Evaluation], decimals: int | None = None) -> int:
@@ -103,23 +108,11 @@ def evaluate_max_lengths(
 
     Only rows whose label is a class count. Each text is tokenized once.
     """
-    tokenizer, featurizer = model.backbone.tokenizer, model.backbone.featurizer
-    longest, markers = max(max_lengths), tokenizer.markers
-    own_ids = F.slice("input_ids", 2, F.size("input_ids") - MARKER_COUNT)
-
-    def logits_at(max_length: int) -> Column:
-        input_ids = truncate_tokens(own_ids, max_length, markers.start, markers.end)
-        return featurizer.logits(input_ids, [model.head])[0]
-
-    lengths = list(max_lengths)
-    scored = (
-        with_known_labels(dev, model.class_names)
-        .withColumn("input_ids", tokenizer.input_ids(F.col("text"), longest))
-        .select(
-            class_index(F.col("label"), model.class_names).alias("label_index"),
-            F.map_from_arrays(F.lit(lengths), F.array(*map(logits_at, lengths))).alias("by_length"),
-        )
-    )
+    backbone, lengths, longest = model.backbone, list(max_lengths), max(max_lengths)
+    input_ids = backbone.tokenizer.input_ids(F.col("text"), longest)
+    all_logits = backbone.featurizer.logits_by_length(input_ids, model.head, lengths)
+    known = with_label_index(with_known_labels(dev, model.class_names), model.class_names)
+    scored = known.withColumn("by_length", F.map_from_arrays(F.lit(lengths), all_logits))
     graded = outcomes(
         scored.withColumn("at_longest", argmax(F.col("by_length")[longest])).select(
             "label_index", "at_longest", F.explode_outer("by_length").alias("max_length", "logits")
@@ -161,7 +154,6 @@ def _class_names(heads: Sequence[Head]) -> Column:
     return F.lit([list(head.class_names) for head in heads])[F.col("head_no")]
 
 
-def _as_evaluations(per_head: DataFrame, head_count: int) -> list[Evaluation]:
-    columns = per_head.select("head_no", "row_count", "skipped_rows", *METRIC_COLUMNS)
-    found = {head_no: Evaluation(*values) for head_no, *values in columns.collect()}
-    return [found.get(head_no, Evaluation()) for head_no in range(head_count)]
+def _evaluate(dev: DataFrame, class_names: Sequence[str], logits: Column) -> Evaluation:
+    graded = outcomes(with_label_index(dev, class_names).withColumn("logits", logits))
+    return Evaluation(*metrics(graded).select(*_EVALUATION_COLUMNS).first())

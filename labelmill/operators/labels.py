@@ -67,10 +67,11 @@ def commonest_unknown_labels(
     return dict(commonest.collect())
 
 
-def class_index(label: Column, class_names: Sequence[str] | Column) -> Column:
-    """A label's zero-based position among a model's classes; null if it is none of them."""
+def with_label_index(rows: DataFrame, class_names: Sequence[str] | Column) -> DataFrame:
+    """Add ``label_index``: the label's position among a model's classes, or null if it has none."""
     names = class_names if isinstance(class_names, Column) else F.lit(list(class_names))
-    return (F.nullif(F.array_position(names, as_text(label)), F.lit(0)) - 1).cast("int")
+    place = F.array_position(names, as_text(F.col("label")))
+    return rows.withColumn("label_index", (F.nullif(place, F.lit(0)) - 1).cast("int"))
 
 
 def with_known_labels(rows: DataFrame, class_names: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelmill.functions.vectors import all_finite, argmax, cross_entropy
+from labelmill.functions.vectors import all_finite, exp_sum
 
 METRIC_COLUMNS = ("eval_loss", "accuracy", "f1_weighted")
 
@@ -20,23 +20,26 @@ METRIC_COLUMNS = ("eval_loss", "accuracy", "f1_weighted")
 LOSS_DECIMALS = 6
 
 
-def is_gradable(logits: Column, label_index: Column) -> Column:
-    """Whether the logits are all finite and ``label_index`` is a position in them."""
-    return all_finite(logits) & F.get(logits, label_index).isNotNull()
-
-
 def outcomes(rows: DataFrame) -> DataFrame:
-    """Replace ``logits`` by ``predicted_index`` and ``loss``, given the true ``label_index``.
+    """Replace ``logits`` by ``predicted_index``, its ``confidence`` and the cross-entropy ``loss``.
 
-    All three are null in a row that cannot be graded.
+    A row can be graded if its logits are all finite and its true ``label_index`` is a position
+    in them. In any other row, all four columns are null.
     """
     logits, label_index = F.col("logits"), F.col("label_index")
-    gradable = label_index.isNotNull()
+    largest, true_logit = F.array_max(logits), F.get(logits, label_index)
+    gradable = all_finite(logits) & true_logit.isNotNull()
+    odds, graded = exp_sum("logits", "_largest"), F.col("_largest").isNotNull()
+    results = {
+        "label_index": label_index,
+        "predicted_index": F.array_position(logits, largest).cast("int") - 1,
+        "confidence": 1 / odds,
+        "loss": F.log(odds) + (F.col("_largest") - true_logit),
+    }
     return (
-        rows.withColumn("label_index", F.when(is_gradable(logits, label_index), label_index))
-        .withColumn("predicted_index", F.when(gradable, argmax(logits)))
-        .withColumn("loss", F.when(gradable, cross_entropy(logits, label_index)))
-        .drop("logits")
+        rows.withColumn("_largest", F.when(gradable, largest.cast("double")))
+        .withColumns({name: F.when(graded, value) for name, value in results.items()})
+        .drop("logits", "_largest")
     )
 
 
@@ -76,6 +79,12 @@ def class_counts(
     )
 
 
+def merge_class_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The class counts of several sets of rows, added up to one row per group and class."""
+    sums = ("true_rows", "predicted_rows", "correct_rows", "skipped_rows", "loss_sum")
+    return counts.groupBy(*by, "class").agg(*[F.sum(name).alias(name) for name in sums])
+
+
 def eval_loss() -> Column:
     """Mean cross-entropy, as an aggregate over class counts."""
     return F.try_divide(F.sum("loss_sum"), F.sum("true_rows"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,9 @@ from pyspark.sql.types import ArrayType
 
 from labelmill.cluster import collect_bounded
 
-MAX_BUCKETS = 2**17
-_MIN_BUCKET_ROWS = 4096
+MAX_BUCKETS = 2**16
+MIN_BUCKET_ROWS = 4096
+
 _FIRST_ROWS_FAN_IN = 256
 _HASH_RANGE = 2**64
 
@@ -27,7 +29,7 @@ def reindex(
     rows: DataFrame,
     order: Sequence[Column],
     name: str = "row_position",
-    bucket: Column | None = None,
+    even_buckets: Callable[[int], Column] | None = None,
 ) -> DataFrame:
     """Add each row's zero-based position in ascending ``order``, which must have no ties.
 
@@ -35,27 +37,43 @@ def reindex(
     ones end. The buckets are sized from the ordering columns alone, so whole rows are shuffled
     just once, and a retried task gives its rows the same positions again.
 
-    ``bucket`` is for callers who already know an even, order-preserving bucket number, such as
-    a hash prefix. Without it, bucket boundaries are drawn from the data.
+    Bucket boundaries are drawn from the data, unless the caller knows how it is spread and
+    gives ``even_buckets``: from a bucket count to an order-preserving bucket number.
     """
-    if bucket is None:
-        bucket = _range_bucket(rows, order)
+    row_count = rows.count()
+    wanted = min(row_count // MIN_BUCKET_ROWS, MAX_BUCKETS)
+    if wanted <= 1:
+        return rows.withColumn(name, _rank_in(F.lit(0), order))
+    if even_buckets is None:
+        hash_limit = wanted * _HASH_RANGE // row_count - _HASH_RANGE // 2
+        bucket = _boundaries_passed(rows.where(F.xxhash64(*order) < hash_limit), order)
+    else:
+        bucket = even_buckets(wanted)
     bucketed = rows.withColumn("_bucket", bucket)
-    sizes = collect_bounded(bucketed.groupBy("_bucket").count(), MAX_BUCKETS, "buckets")
-    sizes = sizes.sort_by("_bucket")
-    counts = sizes["count"].to_numpy()
-    starts = rows.sparkSession.createDataFrame(
-        pa.table({"_bucket": sizes["_bucket"], "_start": np.cumsum(counts) - counts})
-    )
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     return (
-        bucketed.withColumn(name, rank)
-        .join(F.broadcast(starts), "_bucket", "left")
-        .withColumn(name, F.col("_start") + F.col(name) - 1)
+        bucketed.withColumn(name, _rank_in("_bucket", order))
+        .join(F.broadcast(_bucket_starts(bucketed)), "_bucket", "left")
+        .withColumn(name, F.col("_start") + F.col(name))
         .drop("_bucket", "_start")
     )
 
 
+def reindex_in_blocks(rows: DataFrame, order: Sequence[Column], multiple: int) -> DataFrame:
+    """Add ``row_position``, and a ``block`` number for runs of a ``multiple`` of rows.
+
+    The result is partitioned by ``block``. So work on runs of ``multiple`` consecutive rows
+    needs no second shuffle of whole rows; the price is a ranking of the ordering columns.
+    """
+    row_count = rows.count()
+    size = multiple * math.ceil(max(2 * MIN_BUCKET_ROWS, row_count / MAX_BUCKETS) / multiple)
+    block, position = F.lit(0), F.col("row_position")
+    if row_count > size:
+        block = _boundaries_passed(reindex(rows, order).where(position % size == 0), order) - 1
+    return rows.withColumn("block", block.cast("bigint")).withColumn(
+        "row_position", F.col("block") * size + _rank_in("block", order)
+    )
+
+
 def first_per_group(
     rows: DataFrame, group: str, order: Sequence[Column], n: int, name: str = "place"
 ) -> DataFrame:
@@ -87,21 +105,29 @@ def latest_per_key(rows: DataFrame, key: str | Sequence[str], version: Sequence[
     return latest.select(*keys, "_row.*").select(*rows.columns)
 
 
-def _range_bucket(rows: DataFrame, order: Sequence[Column]) -> Column:
-    """An order-preserving bucket number: how many boundary keys are at most the row's key.
+def _rank_in(bucket: Column | str, order: Sequence[Column]) -> Column:
+    return F.row_number().over(Window.partitionBy(bucket).orderBy(*order)).cast("bigint") - 1
+
 
-    Boundaries are keys picked by their hash, so buckets are about even however the keys are
-    spaced. They enter the plan as one constant array, which each row searches by bisection.
+def _bucket_starts(bucketed: DataFrame) -> DataFrame:
+    """Each bucket's first position. Drawn boundaries can be a few more than were wanted."""
+    sizes = collect_bounded(bucketed.groupBy("_bucket").count(), 2 * MAX_BUCKETS, "buckets")
+    sizes = sizes.sort_by("_bucket")
+    counts = sizes["count"].to_numpy()
+    starts = pa.table({"_bucket": sizes["_bucket"], "_start": np.cumsum(counts) - counts})
+    return bucketed.sparkSession.createDataFrame(starts)
+
+
+def _boundaries_passed(boundary_rows: DataFrame, order: Sequence[Column]) -> Column:
+    """How many of at most about ``MAX_BUCKETS`` boundary rows are at or before a row.
+
+    Their keys enter the plan as one constant array, which each row searches by bisection.
     """
-    row_count = rows.count()
-    wanted = min(row_count // _MIN_BUCKET_ROWS, MAX_BUCKETS // 2)
-    if wanted == 0:
-        return F.lit(0)
-    key = F.struct(*[column.alias(f"part{i}") for i, column in enumerate(order)])
-    hash_limit = wanted * _HASH_RANGE // row_count - _HASH_RANGE // 2
-    picked = rows.where(F.xxhash64(*order) < hash_limit).select(key.alias("key"))
-    as_json, found = picked.agg(F.to_json(F.collect_list("key")), F.count("*")).first()
-    boundaries = F.sort_array(F.from_json(F.lit(as_json), ArrayType(picked.schema[0].dataType)))
+    parts = [column.alias(f"part{i}") for i, column in enumerate(order)]
+    key = order[0] if len(order) == 1 else F.struct(*parts)
+    keys = boundary_rows.select(key.alias("key"))
+    as_json, found = keys.agg(F.to_json(F.collect_list("key")), F.count("*")).first()
+    boundaries = F.sort_array(F.from_json(F.lit(as_json), ArrayType(keys.schema[0].dataType)))
     steps = F.lit([2**power for power in range(found.bit_length(), -1, -1)])
     return F.aggregate(
         steps,

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from labelmill.models.arrays import list_bounds
 from labelmill.operators.lookup import lookup
 from labelmill.operators.metrics import best_checkpoint, is_right, outcomes
-from labelmill.operators.run_logs import CHECKPOINT, CLASSES, graded_outcomes
+from labelmill.operators.run_logs import CHECKPOINT, graded_outcomes
 from labelmill.settings import SEED
 
+_CELL = ("label_index", "predicted_index")
 _PAIR_COUNTS = ("both_right", "only_a_right", "only_b_right", "both_wrong")
 _INTERVAL_PERCENTS = (2.5, 97.5)
 
@@ -35,7 +36,7 @@ def prediction_flips(log: DataFrame) -> DataFrame:
         "spoiled_rows": was_right & ~is_now_right,
     }
     steps = (
-        graded_outcomes(log, ["predicted_index", is_right().alias("is_right")])
+        graded_outcomes(log)
         .withColumn("before", before)
         .groupBy(*CHECKPOINT, F.col("before.epoch").alias("compared_epoch"))
         .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
@@ -58,7 +59,7 @@ def paired_comparison(log: DataFrame) -> DataFrame:
     Pairs are never formed row by row. Each task turns its dev rows into a 0/1 matrix of the
     runs that are right and wrong, and the product of that matrix with itself holds all counts.
     """
-    losses = graded_outcomes(log, ["loss"]).groupBy(*CHECKPOINT).agg(F.avg("loss").alias("eval_loss"))
+    losses = graded_outcomes(log).groupBy(*CHECKPOINT).agg(F.avg("loss").alias("eval_loss"))
     best = best_checkpoint(losses, ["run_id"]).select(*CHECKPOINT)
     kept = lookup(log, best, list(CHECKPOINT), "left_semi")
 
@@ -98,11 +99,11 @@ def bootstrap_intervals(log: DataFrame, resamples: int = 2_000, seed: int = SEED
         return pa.array([_bootstrap(np.array(cells), resamples, seed) for cells, seed in pairs])
 
     matrices = (
-        graded_outcomes(log, CLASSES)
-        .groupBy(*CHECKPOINT, *CLASSES)
+        graded_outcomes(log)
+        .groupBy(*CHECKPOINT, *_CELL)
         .count()
         .groupBy(*CHECKPOINT)
-        .agg(F.sort_array(F.collect_list(F.array(*CLASSES, "count"))).alias("cells"))
+        .agg(F.sort_array(F.collect_list(F.array(*_CELL, "count"))).alias("cells"))
     )
     own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *CHECKPOINT), 1)
     cores = log.sparkSession.sparkContext.defaultParallelism

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from labelmill.functions import configs
 from labelmill.functions.tokens import MARKER_COUNT
-from labelmill.functions.vectors import argmax, confidence
+from labelmill.functions.vectors import argmax
 from labelmill.operators.labels import with_text_label
 from labelmill.operators.lookup import lookup
 from labelmill.operators.metrics import (
     LOSS_DECIMALS,
     METRIC_COLUMNS,
     best_checkpoint,
-    is_gradable,
     is_right,
     metrics,
     outcomes,
@@ -30,22 +29,19 @@ from labelmill.operators.ordering import first_per_group
 
 CHECKPOINT = ("run_id", "epoch")
 LOG_KEY = (*CHECKPOINT, "row_id")
-OUTCOME = ("label_index", "predicted_index", "loss")
-CLASSES = ("label_index", "predicted_index")
 
 _BAND_DECIMALS = 9
 
 
 def logged_outcomes(log: DataFrame) -> DataFrame:
     """One outcome per distinct log row, with nulls where the row cannot be graded."""
-    return outcomes(log).select(*LOG_KEY, *OUTCOME).dropDuplicates()
+    return outcomes(log).dropDuplicates(list(LOG_KEY))
 
 
-def graded_outcomes(log: DataFrame, columns: Sequence[str | Column] = OUTCOME) -> DataFrame:
-    """The key and the chosen outcome ``columns`` of each distinct log row that can be graded."""
-    gradable = log.where(is_gradable(F.col("logits"), F.col("label_index")))
-    graded = outcomes(gradable.withColumn("confidence", confidence(F.col("logits"))))
-    return graded.select(*LOG_KEY, *columns).dropDuplicates()
+def graded_outcomes(log: DataFrame) -> DataFrame:
+    """One outcome, with ``is_right``, per distinct log row that can be graded."""
+    graded = outcomes(log).where(F.col("label_index").isNotNull())
+    return graded.withColumn("is_right", is_right()).dropDuplicates(list(LOG_KEY))
 
 
 def with_class_names(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -75,17 +71,17 @@ def metrics_by_column(log: DataFrame, dev: DataFrame, column: str) -> DataFrame:
     return metrics(graded, [*CHECKPOINT, column])
 
 
-def metrics_by_length(log: DataFrame, tokenized_dev: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """Accuracy and loss per checkpoint and ``length_band``.
+def metrics_by_length(log: DataFrame, counted_dev: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """Accuracy and loss per checkpoint and ``length_band``, given each text's ``token_count``.
 
     A text's band is the smallest of ``limits`` that it fits with its start and end ids, or else
     ``'truncated'``. Log rows without a dev text are left out.
     """
     length = F.col("token_count") + MARKER_COUNT
     fits = [F.when(length <= limit, str(limit)) for limit in sorted(limits)]
-    bands = tokenized_dev.select("row_id", F.coalesce(*fits, F.lit("truncated")).alias("length_band"))
+    bands = counted_dev.select("row_id", F.coalesce(*fits, F.lit("truncated")).alias("length_band"))
     return (
-        graded_outcomes(log, [is_right().alias("is_right"), "loss"])
+        graded_outcomes(log)
         .join(bands, "row_id")
         .groupBy(*CHECKPOINT, "length_band")
         .agg(
@@ -101,7 +97,7 @@ def accuracy_by_confidence(log: DataFrame, bands: int = 10) -> DataFrame:
     # Rounding first keeps a confidence of exactly 1/2 or 1/5 from slipping into the band below.
     band = F.least(F.floor(F.round(F.col("confidence") * bands, _BAND_DECIMALS)), F.lit(bands - 1))
     return (
-        graded_outcomes(log, [is_right().alias("is_right"), "confidence"])
+        graded_outcomes(log)
         .groupBy(*CHECKPOINT, band.cast("int").alias("band"))
         .agg(
             F.count("*").alias("row_count"),
@@ -117,7 +113,7 @@ def hardest_rows(log: DataFrame, dev: DataFrame, per_label: int) -> DataFrame:
     Texts are fetched last, for the chosen rows only.
     """
     per_row = (
-        graded_outcomes(log, [is_right().alias("is_right"), "loss"])
+        graded_outcomes(log)
         .groupBy("row_id")
         .agg(
             F.count("*").alias("evaluations"),

@@ -12,14 +12,20 @@ from labelmill.operators.lookup import lookup
 from labelmill.operators.ordering import first_per_group, reindex
 from labelmill.settings import SEED
 
-_SHUFFLE_BUCKET_DIGITS = 4
+_SHUFFLE_BUCKET_DIGITS = 7
 _DRAW_BUCKET_DIGITS = 3
 
 
+def shuffled_order(key: str = "row_id", seed: int = SEED) -> list[Column]:
+    """The columns to sort by for a seeded random order."""
+    return [ticket(F.col(key), seed, "shuffle"), F.col(key)]
+
+
 def shuffle_rows(rows: DataFrame, key: str = "row_id", seed: int = SEED) -> DataFrame:
-    """Add ``row_position``, each row's zero-based place in a seeded random order."""
-    order = ticket(F.col(key), seed, "shuffle")
-    return reindex(rows, [order, F.col(key)], bucket=hex_prefix(order, _SHUFFLE_BUCKET_DIGITS))
+    """Add ``row_position``, each row's zero-based place in :func:`shuffled_order`."""
+    order = shuffled_order(key, seed)
+    share = hex_prefix(order[0], _SHUFFLE_BUCKET_DIGITS) / 16**_SHUFFLE_BUCKET_DIGITS
+    return reindex(rows, order, even_buckets=lambda count: F.floor(share * count))
 
 
 def stratified_sample(

@@ -8,14 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.cluster import materialize
-from labelmill.functions.vectors import argmax, unit_length
+from labelmill.functions.vectors import argmax, exp_sum, unit_length
 from labelmill.models.classifier import Backbone, TextModel
 from labelmill.models.heads import Head, average_heads, vector_logits
 from labelmill.operators.labels import with_text_label
 
 
+def is_featurized(rows: DataFrame) -> bool:
+    """Whether ``features`` have taken the place of ``text``."""
+    return "features" in rows.columns and "text" not in rows.columns
+
+
 def featurize(rows: DataFrame, backbone: Backbone) -> DataFrame:
-    """Replace ``text`` by its frozen ``features``."""
+    """Replace ``text`` by its frozen ``features``, unless the rows were stored that way."""
+    if is_featurized(rows):
+        return rows
     return rows.withColumn("features", backbone.features(F.col("text"))).drop("text")
 
 
@@ -34,6 +41,15 @@ def score(rows: DataFrame, model: TextModel, label: str = "label") -> DataFrame:
     )
 
 
+def with_confidence(scored: DataFrame) -> DataFrame:
+    """Add ``confidence``: the softmax probability of the likeliest class in ``logits``."""
+    return (
+        scored.withColumn("_largest", F.array_max("logits").cast("double"))
+        .withColumn("confidence", 1 / exp_sum("logits", "_largest"))
+        .drop("_largest")
+    )
+
+
 def score_embeddings(rows: DataFrame, head: Head, embedding: str = "embedding") -> DataFrame:
     """Add unit-length ``features``, ``logits`` and ``class_index`` for precomputed embeddings.
 

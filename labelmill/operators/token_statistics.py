@@ -5,30 +5,37 @@ Each operator reads and tokenizes the corpus once, whatever number of settings i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.functions.text import as_text, words
 from labelmill.functions.tokens import MARKER_COUNT
+from labelmill.models.subwords import PieceCutter, split_words
+from labelmill.models.tokenizers import PieceTokenizer
 from labelmill.operators.ordering import reindex
 from labelmill.operators.tokenizing import batch_number
 
 ALL_SPLITS = "all"
 
+_USAGE_TOTALS = ("word_count", "token_count", "unknown_tokens", "rows_with_unknown")
+
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
 def truncation_losses(
-    tokenized: DataFrame, max_lengths: Sequence[int], split: str = "split_name"
+    counted: DataFrame, max_lengths: Sequence[int], split: str = "split_name"
 ) -> DataFrame:
     """Per split and maximum length: the rows that are cut, and the ids kept and lost."""
     rows, count = F.col("count"), F.col("token_count")
     kept = F.least(count, F.col("max_length") - MARKER_COUNT)
     return (
-        tokenized.groupBy(split, "token_count")
+        counted.groupBy(split, "token_count")
         .count()
         .withColumn("max_length", F.explode(F.lit(list(max_lengths))))
         .groupBy(split, "max_length")
@@ -42,10 +49,10 @@ def truncation_losses(
 
 
 def padding_costs(
-    tokenized: DataFrame, batch_sizes: Sequence[int], max_length: int, key: str = "row_id"
+    counted: DataFrame, batch_sizes: Sequence[int], max_length: int, key: str = "row_id"
 ) -> DataFrame:
     """Per batch size: the padding of consecutive batches, against padding to ``max_length``."""
-    lengths = tokenized.select(
+    lengths = counted.select(
         key, F.least(F.col("token_count") + MARKER_COUNT, F.lit(max_length)).alias("length")
     )
     batches = (
@@ -68,32 +75,32 @@ def padding_costs(
 
 
 def vocabulary_coverage(
-    tokenized: DataFrame, unknown_id: int, split: str = "split_name"
+    rows: DataFrame, tokenizer: PieceTokenizer, split: str = "split_name"
 ) -> DataFrame:
     """Per split: words, tokens, unknown tokens, rows that have one, and distinct known pieces.
 
-    The totals of a row ride on its first distinct id, so one aggregation by id gives both the
-    sums and the exact number of pieces.
+    Each batch of texts is summed up where it is tokenized. Its totals then ride on its first
+    distinct id, so one aggregation gives both the sums and the exact number of pieces.
     """
-    ids = F.col("token_ids")
-    unknown_tokens = F.size(ids) - F.size(F.array_remove(ids, unknown_id))
-    totals = {
-        "word_count": F.size(words(as_text(F.col("text")))),
-        "token_count": F.size(ids),
-        "unknown_tokens": unknown_tokens,
-        "rows_with_unknown": (unknown_tokens > 0).cast("int"),
-    }
-    per_id = (
-        tokenized.withColumns(totals)
-        .select(split, *totals, F.posexplode(F.array_distinct(ids)).alias("place", "id"))
-        .groupBy(split, "id")
-        .agg(*[F.sum(F.when(F.col("place") == 0, F.col(name))).alias(name) for name in totals])
-    )
+    load_cutter, unknown_id = tokenizer.cutter_loader(), tokenizer.unknown_id
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cutter = load_cutter()
+        for names, texts in (batch.columns for batch in batches):
+            for name in names.unique().to_pylist():
+                usage = _usage(texts.filter(pc.equal(names, name)), cutter, unknown_id)
+                yield pa.RecordBatch.from_pylist([{split: name, **usage}])
+
+    totals = ", ".join(f"{name} bigint" for name in _USAGE_TOTALS)
+    is_first, is_known = F.col("place") == 0, F.col("id") != unknown_id
     return (
-        per_id.groupBy(split)
+        rows.select(split, as_text(F.col("text")).alias("text"))
+        .mapInArrow(summarize, f"{split} string, {totals}, ids array<bigint>")
+        .select("*", F.posexplode("ids").alias("place", "id"))
+        .groupBy(split)
         .agg(
-            *[F.sum(name).alias(name) for name in totals],
-            F.count_if(F.col("id") != unknown_id).alias("pieces_used"),
+            *[F.sum(F.when(is_first, F.col(name))).alias(name) for name in _USAGE_TOTALS],
+            F.count_distinct(F.when(is_known, F.col("id"))).alias("pieces_used"),
         )
         .withColumn("tokens_per_word", F.try_divide("token_count", "word_count"))
     )
@@ -120,3 +127,16 @@ def distinct_words(rows: DataFrame, split: str = "split_name") -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_words"),
         )
     )
+
+
+def _usage(texts: pa.Array, cutter: PieceCutter, unknown_id: int) -> dict[str, Any]:
+    text_words = split_words(texts)
+    ids = cutter.ids_of_words(text_words)
+    unknown_in_row = ids.value_parent_indices().filter(pc.equal(ids.values, unknown_id))
+    return {
+        "word_count": pc.not_equal(text_words.values, "").true_count,
+        "token_count": len(ids.values),
+        "unknown_tokens": len(unknown_in_row),
+        "rows_with_unknown": len(unknown_in_row.unique()),
+        "ids": ids.values.unique().to_numpy(),
+    }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labelmill.functions.tokens import attention_mask, pad_tokens
 from labelmill.models.tokenizers import Tokenizer
-from labelmill.operators.ordering import reindex
+from labelmill.operators.ordering import reindex_in_blocks
 from labelmill.settings import INFERENCE_BATCH_SIZE, MAX_LENGTH
 
 
@@ -17,6 +17,11 @@ def tokenize(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return tokenized.withColumn("token_count", F.size("token_ids"))
 
 
+def count_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add just the ``token_count`` of :func:`tokenize`, which is cheaper."""
+    return rows.withColumn("token_count", tokenizer.token_count(F.col("text")))
+
+
 def with_input_ids(
     rows: DataFrame, tokenizer: Tokenizer, max_length: int = MAX_LENGTH
 ) -> DataFrame:
@@ -37,15 +42,19 @@ def pad_to_batch(
 ) -> DataFrame:
     """Cut rows, in key order, into batches, and pad ``input_ids`` to each batch's longest.
 
-    Adds ``row_position``, ``batch_id`` and ``attention_mask``. Padding comes last, so that it
-    is never shuffled.
+    Adds ``row_position``, ``batch_id`` and ``attention_mask``. The ids are shuffled once, and
+    before they are padded.
     """
     if batch_size < 1:
         raise ValueError(f"batch_size must be positive, not {batch_size}")
-    batched = reindex(rows, [F.col(key)]).withColumn("batch_id", batch_number(F.lit(batch_size)))
-    longest = F.max(F.size("input_ids")).over(Window.partitionBy("batch_id"))
-    padded = pad_to_width(batched.withColumn("_width", longest), F.col("_width"), pad_id)
-    return padded.drop("_width")
+    in_batch = Window.partitionBy("block", "batch_id")
+    return (
+        reindex_in_blocks(rows, [F.col(key)], batch_size)
+        .withColumn("batch_id", batch_number(F.lit(batch_size)))
+        .withColumn("_width", F.max(F.size("input_ids")).over(in_batch))
+        .transform(pad_to_width, F.col("_width"), pad_id)
+        .drop("block", "_width")
+    )
 
 
 def batch_number(batch_size: Column) -> Column:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.cluster import collect_bounded
+from labelmill.cluster import collect_bounded, local_table
 from labelmill.functions.dates import utc_day, within_utc_days
 from labelmill.models.classifier import TextModel
 from labelmill.operators.schema import require_columns
@@ -21,6 +21,7 @@ logger = logging.getLogger(__name__)
 MAX_DAYS = 100_000
 
 _NO_DAY = "no-day"
+_SCHEMA = "row_id bigint, id bigint, received_day date, label string"
 
 
 class DailyPredictions:
@@ -66,7 +67,7 @@ class DailyPredictions:
         """``row_id``, ``id``, ``received_day`` and ``label`` for all finished days."""
         finished = self.finished_days()
         if not finished:
-            raise FileNotFoundError(f"No day is finished in {self._folder} yet")
+            return local_table(self._spark, [], _SCHEMA)
         day = F.col("received_day").cast("date")
         stored = self._spark.read.parquet(self._folder).where(_is_one_of(day, finished))
         return stored.select("row_id", "id", day, "label")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.models.classifier import Backbone
@@ -10,6 +12,7 @@ from labelmill.operators.labels import encode_labels, label_vocabulary
 from labelmill.operators.scoring import featurize
 from labelmill.operators.tokenizing import pad_to_width, with_input_ids
 from labelmill.settings import MAX_LENGTH
+from labelmill.sources import files
 from labelmill.sources.csv_files import LABELLED_COLUMNS, read_split
 from labelmill.sources.tables import stack_splits, store_table
 
@@ -22,18 +25,28 @@ def prepare_tensors(
     folder: str,
     max_length: int = MAX_LENGTH,
 ) -> DataFrame:
-    """Turn train and dev files into the input of a neural trainer, and return the stored table.
+    """Store train and dev files as the input of a neural trainer, and return that input.
 
-    ``<folder>/tensors`` has, for each row of both splits, its ``split_name``, its ``label_id``
-    in train's vocabulary (null if train lacks the label), ``input_ids`` and ``attention_mask``
-    of exactly ``max_length``, and its other columns. ``<folder>/labels`` is that vocabulary.
+    ``<folder>/tokens`` has, for each row of both splits, its ``split_name``, its ``label_id``
+    in train's vocabulary (null if train lacks the label), its ``input_ids`` and its other
+    columns. ``<folder>/labels`` is that vocabulary. Padding and masks would be most of the
+    table, so they are left to :func:`read_tensors`, which makes them faster than it could read
+    them.
     """
     train = read_split(spark, train_path, LABELLED_COLUMNS)
     dev = read_split(spark, dev_path, LABELLED_COLUMNS)
     vocabulary = store_table(label_vocabulary(train), f"{folder}/labels")
     tokenized = with_input_ids(stack_splits({"train": train, "dev": dev}), tokenizer, max_length)
-    tensors = pad_to_width(encode_labels(tokenized, vocabulary), max_length, tokenizer.markers.pad)
-    return store_table(tensors, f"{folder}/tensors")
+    encode_labels(tokenized, vocabulary).write.parquet(f"{folder}/tokens")
+    padding = {"width": max_length, "pad_id": tokenizer.markers.pad}
+    files.write_bytes(spark, f"{folder}/padding.json", json.dumps(padding).encode())
+    return read_tensors(spark, folder)
+
+
+def read_tensors(spark: SparkSession, folder: str) -> DataFrame:
+    """The prepared splits, with ``input_ids`` and ``attention_mask`` of one fixed width."""
+    padding = json.loads(files.read_bytes(spark, f"{folder}/padding.json"))
+    return pad_to_width(spark.read.parquet(f"{folder}/tokens"), **padding)
 
 
 def store_features(rows: DataFrame, backbone: Backbone, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from labelmill.cluster import materialize
 from labelmill.operators.labels import label_counts
 from labelmill.operators.ordering import head
-from labelmill.operators.sampling import shuffle_rows, stratified_sample
+from labelmill.operators.sampling import shuffled_order, stratified_sample
 from labelmill.settings import DEBUG_DEV_ROWS, DEBUG_ROWS_PER_CLASS, SEED
 from labelmill.sources.csv_files import LABELLED_COLUMNS, read_split, write_csv
 
@@ -44,12 +44,11 @@ def make_subsets(
     drawn = materialize(stratified_sample(train, per_class, seed=seed))
     dev_head = materialize(head(dev, dev_rows))
 
-    shuffled = shuffle_rows(drawn, seed=seed).orderBy("row_position").drop("row_position")
-    write_csv(shuffled, train_subset_path)
+    write_csv(drawn.orderBy(*shuffled_order(seed=seed)), train_subset_path)
     write_csv(dev_head.orderBy("row_id"), dev_subset_path)
 
     per_label = label_counts(drawn)
     report = SubsetReport(sum(per_label.values()), dev_head.count(), per_label)
-    logger.info("Wrote %d rows to %s, by label: %s", report.train_rows, train_subset_path, per_label)
+    logger.info("Wrote %d rows to %s: %s", report.train_rows, train_subset_path, per_label)
     logger.info("Wrote %d rows to %s", report.dev_rows, dev_subset_path)
     return report

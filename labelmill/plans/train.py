@@ -1,88 +1,62 @@
-"""The training job: fit for some epochs, checkpoint and evaluate each, and keep the best."""
+"""The training jobs: fit for some epochs, checkpoint and evaluate each, and keep the best."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
-from typing import Any, Self
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.cluster import materialize
-from labelmill.models.classifier import Backbone, Classifier
+from labelmill.models.classifier import Backbone
 from labelmill.models.heads import Head, vector_logits
-from labelmill.operators.evaluation import (
-    Evaluation,
-    evaluate_on_features,
-    head_outcomes,
-    lowest_loss,
-)
+from labelmill.models.neural import AdapterWeights, PretrainedNetwork
+from labelmill.operators.evaluation import evaluate_on_features, evaluate_on_ids, head_outcomes
 from labelmill.operators.labels import class_sizes, commonest_unknown_labels, with_known_labels
 from labelmill.operators.schema import require_columns
-from labelmill.operators.scoring import featurize
+from labelmill.operators.scoring import featurize, is_featurized
+from labelmill.operators.tokenizing import with_input_ids
+from labelmill.plans.checkpoints import Checkpoint, CheckpointSeries, RunFolders
 from labelmill.settings import FULL_PROFILE, TrainingSettings
 from labelmill.sources.csv_files import LABELLED_COLUMNS, read_split
-from labelmill.sources.model_store import IncompleteModelError, load_head, save_model
 from labelmill.training.adapter import adapter_trainer
+from labelmill.training.network import network_trainer
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class RunFolders:
-    """Where a run keeps its checkpoints and its best model."""
-
-    checkpoints: str
-    best_model: str
-
-    @classmethod
-    def under(cls, folder: str, suffix: str = "") -> Self:
-        return cls(f"{folder}/checkpoints{suffix}", f"{folder}/best_model{suffix}")
-
-    def checkpoint(self, epoch: int) -> str:
-        return f"{self.checkpoints}/epoch-{epoch}"
-
-
-@dataclass(frozen=True)
-class Checkpoint:
-    epoch: int
-    head: Head
-    evaluation: Evaluation
-
-
 @dataclass(frozen=True)
 class TrainingRun:
-    """What a run did. ``unseen_dev_labels`` are the dev labels, set aside, that train lacks."""
+    """What a run did.
+
+    ``unseen_dev_labels`` are the commonest dev labels that train lacks; such rows are set aside.
+    ``stored_dev`` is the dev split in the form that every epoch was evaluated on.
+    """
 
     class_sizes: dict[str, int]
     unseen_dev_labels: dict[str, int]
     checkpoints: list[Checkpoint]
-    dev_features: DataFrame
+    best: Checkpoint
+    stored_dev: DataFrame
 
     @property
     def train_rows(self) -> int:
         return sum(self.class_sizes.values())
 
-    @property
-    def best(self) -> Checkpoint:
-        """The checkpoint with the lowest dev loss, the earliest on ties."""
-        return self.checkpoints[lowest_loss([each.evaluation for each in self.checkpoints])]
-
-    def dev_predictions(self) -> DataFrame:
-        """Each epoch's prediction and loss for every dev row whose label is a class."""
-        heads = [checkpoint.head for checkpoint in self.checkpoints]
-        known = with_known_labels(self.dev_features, list(self.class_sizes))
-        epoch = F.col("head_no") + 1
-        return head_outcomes(known, heads, vector_logits(F.col("features"), heads)).select(
-            epoch.alias("epoch"),
-            "row_id",
-            "label",
-            "predicted_label",
-            "loss",
-            (epoch == self.best.epoch).alias("is_best"),
-        )
+    def epoch_records(self) -> list[dict[str, Any]]:
+        """The rows of a report, one for each epoch."""
+        return [
+            {
+                "epoch": checkpoint.epoch,
+                "train_rows": self.train_rows,
+                "trainable_parameters": checkpoint.weights.trainable_parameters,
+                "is_best": checkpoint is self.best,
+                **checkpoint.evaluation.to_record(),
+            }
+            for checkpoint in self.checkpoints
+        ]
 
 
 def train_from_files(
@@ -92,12 +66,13 @@ def train_from_files(
     backbone: Backbone,
     folders: RunFolders,
     settings: TrainingSettings = FULL_PROFILE,
-    **options: Any,
+    *,
+    resume: bool = False,
 ) -> TrainingRun:
     """:func:`train_classifier` on CSV files with the columns ``text`` and ``label``."""
     train = read_split(spark, train_path, LABELLED_COLUMNS)
     dev = read_split(spark, dev_path, LABELLED_COLUMNS)
-    return train_classifier(train, dev, backbone, folders, settings, **options)
+    return train_classifier(train, dev, backbone, folders, settings, resume=resume)
 
 
 def train_classifier(
@@ -111,78 +86,87 @@ def train_classifier(
     stop_after_epoch: int | None = None,
     save_encoder: bool = True,
 ) -> TrainingRun:
-    """Fit an adapter and a head on all of ``train``, and save the epoch with the least dev loss.
+    """Fit an adapter and a head on top of the frozen encoder, and save the best epoch.
 
-    Both splits need ``row_id``, ``text`` and ``label``; each text is encoded once. The classes
-    are train's labels in first-seen order. After every epoch a checkpoint is saved along with
-    its dev loss, accuracy and weighted F1.
+    Both splits need ``row_id``, ``label`` and ``text``, which is encoded once; stored
+    ``features`` may stand in for the text. The classes are train's labels in first-seen order.
+    After every epoch a checkpoint is saved along with its dev loss, accuracy and weighted F1.
 
     With ``resume``, the run goes on after its last complete checkpoint. ``stop_after_epoch``
     ends it early, for instance to fit a time limit, and leaves the choice of the best model to
     the start that finishes it. Without ``save_encoder`` the best model leaves the encoder out.
     """
-    spark, needed = train.sparkSession, (*LABELLED_COLUMNS, "row_id")
-    train = require_columns(train, needed, "The train split").select(*needed)
-    dev = require_columns(dev, needed, "The dev split").select(*needed)
-    sizes = class_sizes(train)
-    dev_features = materialize(featurize(dev, backbone))
-    unseen = commonest_unknown_labels(dev_features, list(sizes))
+    train, dev = _examples(train, "The train split"), _examples(dev, "The dev split")
+    sizes, dev = class_sizes(train), materialize(featurize(dev, backbone))
+    unseen = _report_classes(sizes, dev)
+    series = CheckpointSeries(
+        train.sparkSession, folders, backbone.tokenizer, backbone.max_length, settings, sizes
+    )
+    if resume:
+        series.restore(Head)
+    if epochs := series.pending_epochs(stop_after_epoch):
+        examples, dimension = featurize(train, backbone), backbone.featurizer.dimension
+        with adapter_trainer(examples, sizes, dimension, settings) as trainer:
+            series.fit(trainer, lambda head: evaluate_on_features(dev, head), epochs)
+    best = series.finish(backbone.featurizer if save_encoder else None)
+    return TrainingRun(sizes, unseen, series.checkpoints, best, dev)
+
+
+def fine_tune(
+    train: DataFrame,
+    dev: DataFrame,
+    pretrained: PretrainedNetwork,
+    folders: RunFolders,
+    settings: TrainingSettings = FULL_PROFILE,
+    *,
+    resume: bool = False,
+    stop_after_epoch: int | None = None,
+) -> TrainingRun:
+    """As :func:`train_classifier`, but with the adapters inside a frozen network.
+
+    Every epoch then runs the network over every text, so only the tokenizing is done once. The
+    saved models hold the adapters, the head and the tokenizer, and not the network.
+    """
+    tokenizer, max_length = pretrained.tokenizer, pretrained.max_length
+    train, dev = _examples(train, "The train split"), _examples(dev, "The dev split")
+    sizes, dev = class_sizes(train), materialize(with_input_ids(dev, tokenizer, max_length))
+    unseen = _report_classes(sizes, dev)
+    series = CheckpointSeries(train.sparkSession, folders, tokenizer, max_length, settings, sizes)
+    if resume:
+        series.restore(AdapterWeights)
+    if epochs := series.pending_epochs(stop_after_epoch):
+        with network_trainer(train, sizes, pretrained, settings) as trainer:
+            adapted = pretrained.with_adapters
+            series.fit(trainer, lambda weights: evaluate_on_ids(dev, adapted(weights)), epochs)
+    return TrainingRun(sizes, unseen, series.checkpoints, series.finish(), dev)
+
+
+def dev_predictions(run: TrainingRun) -> DataFrame:
+    """Each epoch's prediction and loss per dev row, for a run of :func:`train_classifier`.
+
+    Rows whose label is not a class are left out.
+    """
+    heads = [checkpoint.weights for checkpoint in run.checkpoints]
+    known = with_known_labels(run.stored_dev, list(run.class_sizes))
+    epoch = F.col("head_no") + 1
+    return head_outcomes(known, heads, vector_logits(F.col("features"), heads)).select(
+        epoch.alias("epoch"),
+        "row_id",
+        "label",
+        "predicted_label",
+        "loss",
+        (epoch == run.best.epoch).alias("is_best"),
+    )
+
+
+def _examples(split: DataFrame, description: str) -> DataFrame:
+    needed = ("features" if is_featurized(split) else "text", "label", "row_id")
+    return require_columns(split, needed, description).select(*needed)
+
+
+def _report_classes(sizes: dict[str, int], dev: DataFrame) -> dict[str, int]:
     logger.info("Training on %d rows of %d classes", sum(sizes.values()), len(sizes))
+    unseen = commonest_unknown_labels(dev, list(sizes))
     if unseen:
         logger.warning("Setting aside dev rows whose label train lacks: %s", unseen)
-
-    identity = {
-        "settings": asdict(settings),
-        "max_length": backbone.max_length,
-        "classes": [list(entry) for entry in sizes.items()],
-    }
-    checkpoints = _saved_checkpoints(spark, folders, identity) if resume else []
-    last_epoch = min(settings.epochs, stop_after_epoch or settings.epochs)
-    if len(checkpoints) < last_epoch:
-        examples, dimension = featurize(train, backbone), backbone.featurizer.dimension
-        with adapter_trainer(examples, sizes, dimension, settings) as trainer:
-            head = checkpoints[-1].head if checkpoints else trainer.initial_head()
-            logger.info("Trainable parameters: %d", head.trainable_parameters)
-            for epoch in range(len(checkpoints) + 1, last_epoch + 1):
-                head = trainer.run_epoch(head, epoch)
-                (evaluation,) = evaluate_on_features(dev_features, [head])
-                checkpoints.append(Checkpoint(epoch, head, evaluation))
-                _save(spark, backbone, checkpoints[-1], identity, folders.checkpoint(epoch), False)
-                logger.info("Epoch %d: %s", epoch, evaluation)
-
-    run = TrainingRun(sizes, unseen, checkpoints, dev_features)
-    if len(checkpoints) == settings.epochs:
-        _save(spark, backbone, run.best, identity, folders.best_model, save_encoder)
-        logger.info("Saved epoch %d as the best model in %s", run.best.epoch, folders.best_model)
-    return run
-
-
-def _save(
-    spark: SparkSession,
-    backbone: Backbone,
-    checkpoint: Checkpoint,
-    identity: Mapping[str, Any],
-    folder: str,
-    with_encoder: bool,
-) -> None:
-    notes = {"epoch": checkpoint.epoch, "dev": asdict(checkpoint.evaluation), "run": identity}
-    save_model(spark, Classifier(backbone, checkpoint.head), folder, notes, with_encoder)
-
-
-def _saved_checkpoints(
-    spark: SparkSession, folders: RunFolders, identity: Mapping[str, Any]
-) -> list[Checkpoint]:
-    """This run's checkpoints, up to the first that is missing, half written or another run's."""
-    checkpoints = []
-    for epoch in range(1, identity["settings"]["epochs"] + 1):
-        try:
-            head, notes = load_head(spark, folders.checkpoint(epoch))
-        except (FileNotFoundError, IncompleteModelError):
-            break
-        if notes.get("run") != identity:
-            if not checkpoints:
-                raise ValueError(f"{folders.checkpoints} holds a run with other data or settings")
-            break
-        checkpoints.append(Checkpoint(epoch, head, Evaluation(**notes["dev"])))
-    logger.info("Found %d finished epochs in %s", len(checkpoints), folders.checkpoints)
-    return checkpoints
+    return unseen

@@ -8,21 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.cluster import new_work_folder, spread_parquet
+from labelmill.cluster import new_work_folder
 from labelmill.models.classifier import Backbone, TextModel
 from labelmill.operators.scoring import score
+from labelmill.plans.checkpoints import RunFolders
 from labelmill.plans.predict import Submission, write_submission
 from labelmill.plans.subsets import make_subsets
-from labelmill.plans.train import RunFolders, TrainingRun, train_classifier, train_from_files
+from labelmill.plans.train import TrainingRun, train_classifier, train_from_files
 from labelmill.settings import DEBUG_PROFILE, FULL_PROFILE, TrainingSettings
-from labelmill.sources.deliveries import OK, UnpackedDeliveries
+from labelmill.sources.deliveries import OK, RECORD_KEY, UnpackedDeliveries
 from labelmill.sources.model_store import load_model
+from labelmill.sources.scans import spread
 from labelmill.sources.stored_tables import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
-RECORD_KEY = ("file_id", "record_no")
-
 
 @dataclass(frozen=True)
 class DeliveryPredictions:
@@ -62,8 +62,10 @@ def predict_deliveries(deliveries: DataFrame, model: TextModel, folder: str) ->
     """
     test_files = deliveries.where(F.col("split_name") == "test")
     unpacked, statuses = _unpack_and_quarantine(test_files, folder)
-    scored = score(spread_parquet(unpacked.records()), model).select(*RECORD_KEY, "id", "label")
-    return DeliveryPredictions(write_submission(scored, f"{folder}/submission", RECORD_KEY), statuses)
+    scored = score(spread(unpacked.records(), *RECORD_KEY), model)
+    predictions = scored.select(*RECORD_KEY, "id", "label")
+    submission = write_submission(predictions, f"{folder}/submission", RECORD_KEY)
+    return DeliveryPredictions(submission, statuses)
 
 
 def train_and_predict(

@@ -11,7 +11,7 @@ from labelmill.cluster import local_table
 from labelmill.functions.tokens import MARKER_COUNT
 from labelmill.operators import token_statistics
 from labelmill.operators.summaries import for_all_groups, quantiles
-from labelmill.operators.tokenizing import tokenize
+from labelmill.operators.tokenizing import count_tokens
 from labelmill.queries.sql_parts import ALL_TEXTS_SQL, SUBWORD_IDS_SQL, TEST_TEXTS_SQL
 from labelmill.settings import MAX_LENGTH
 from labelmill.sources.tables import SPLITS, Tables
@@ -24,9 +24,9 @@ LENGTH_PERCENTS = (50, 90, 95, 99)
 def truncation_by_max_length(spark: SparkSession, folder: str) -> DataFrame:
     """The rows and tokens that each split loses at each maximum length."""
     tables = Tables(spark, folder)
-    tokenized = tokenize(tables.splits_spread(*SPLITS), tables.tokenizer)
+    counted = count_tokens(tables.splits_spread(*SPLITS), tables.tokenizer)
     groups = local_table(spark, product(SPLITS, MAX_LENGTHS), "split_name string, max_length int")
-    return for_all_groups(groups, token_statistics.truncation_losses(tokenized, MAX_LENGTHS))
+    return for_all_groups(groups, token_statistics.truncation_losses(counted, MAX_LENGTHS))
 
 
 TRUNCATION_LOSSES_SQL = f"""
@@ -45,9 +45,9 @@ GROUP BY split_name, max_length
 def padding_cost_by_batch_size(spark: SparkSession, folder: str) -> DataFrame:
     """The padding that each batch size wastes on the test split, against fixed-width padding."""
     tables = Tables(spark, folder)
-    tokenized = tokenize(tables.read_spread("test_texts"), tables.tokenizer)
+    counted = count_tokens(tables.read_spread("test_texts"), tables.tokenizer)
     groups = local_table(spark, zip(BATCH_SIZES), "batch_size int")
-    return for_all_groups(groups, token_statistics.padding_costs(tokenized, BATCH_SIZES, MAX_LENGTH))
+    return for_all_groups(groups, token_statistics.padding_costs(counted, BATCH_SIZES, MAX_LENGTH))
 
 
 PADDING_COSTS_SQL = f"""
@@ -73,8 +73,7 @@ GROUP BY batch_size
 def tokenizer_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens per word, unknown tokens and pieces in use for each split."""
     tables = Tables(spark, folder)
-    tokenized = tokenize(tables.splits_spread(*SPLITS), tables.tokenizer)
-    coverage = token_statistics.vocabulary_coverage(tokenized, tables.tokenizer.unknown_id)
+    coverage = token_statistics.vocabulary_coverage(tables.splits_spread(*SPLITS), tables.tokenizer)
     return for_all_groups(tables.split_names(*SPLITS), coverage)
 
 
@@ -104,8 +103,8 @@ GROUP BY split_name
 def token_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The median and upper quantiles of each split's untruncated lengths, markers included."""
     tables = Tables(spark, folder)
-    tokenized = tokenize(tables.splits_spread(*SPLITS), tables.tokenizer)
-    lengths = tokenized.withColumn("token_length", F.col("token_count") + MARKER_COUNT)
+    counted = count_tokens(tables.splits_spread(*SPLITS), tables.tokenizer)
+    lengths = counted.withColumn("token_length", F.col("token_count") + MARKER_COUNT)
     return quantiles(lengths, "token_length", ["split_name"], LENGTH_PERCENTS)
 
 

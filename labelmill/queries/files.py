@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.cluster import new_work_folder
-from labelmill.plans.workflows import RECORD_KEY, predict_deliveries, train_and_predict
+from labelmill.plans.workflows import predict_deliveries, train_and_predict
 from labelmill.queries.sql_parts import CSV_RECORDS_SQL, MISSING_MARKERS_SQL, RELEASE_SCORES_SQL
 from labelmill.sources.csv_files import read_csv, write_csv
-from labelmill.sources.deliveries import RECORD_FIELDS, delivery_records, validate_deliveries
+from labelmill.sources.deliveries import (
+    RECORD_FIELDS,
+    RECORD_KEY,
+    delivery_records,
+    validate_deliveries,
+)
 from labelmill.sources.tables import Tables
 
 

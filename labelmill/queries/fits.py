@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.cluster import local_table, new_work_folder
-from labelmill.functions.vectors import confidence
 from labelmill.models.tokenizers import WordHashTokenizer
 from labelmill.operators.labels import class_sizes, with_text_label
 from labelmill.operators.lookup import lookup
-from labelmill.operators.scoring import featurize, score
+from labelmill.operators.scoring import featurize, score, with_confidence
 from labelmill.plans import experiments
 from labelmill.plans.baselines import train_on_embeddings, train_on_token_counts
+from labelmill.plans.checkpoints import RunFolders
 from labelmill.plans.releases import continue_training
-from labelmill.plans.train import RunFolders, train_classifier
+from labelmill.plans.train import fine_tune, train_classifier
 from labelmill.sources.tables import Tables
 from labelmill.training.softmax_head import FittedHead, fit_classifier
 
@@ -33,7 +33,8 @@ def fit_softmax_head(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     classes = list(class_sizes(tables.read("train_texts")))
     examples = featurize(tables.read_spread("train_texts"), tables.backbone)
-    return _class_rows(spark, fit_classifier(examples, classes, tables.backbone.featurizer.dimension))
+    fitted = fit_classifier(examples, classes, tables.backbone.featurizer.dimension)
+    return _class_rows(spark, fitted)
 
 
 def fit_head_on_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,12 +51,12 @@ def fit_hashed_classifier(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     train, dev = tables.read_spread("train_texts"), tables.read_spread("dev_texts")
     run = train_on_token_counts(train, dev, tables.tokenizer, new_work_folder(spark, "model"))
-    return score(with_text_label(dev), run.model, "predicted_label").select(
+    return with_confidence(score(with_text_label(dev), run.model, "predicted_label")).select(
         "row_id",
         "label",
         F.col("label").isin(*run.model.class_names).alias("is_known"),
         "predicted_label",
-        confidence(F.col("logits")).alias("confidence"),
+        "confidence",
     )
 
 
@@ -88,13 +89,8 @@ def train_low_rank_adapter(spark: SparkSession, folder: str) -> DataFrame:
     folders = RunFolders.under(new_work_folder(spark, "training"))
     run = train_classifier(train, dev, tables.backbone, folders, save_encoder=False)
     rows = [
-        {
-            "epoch": checkpoint.epoch,
-            "trainable_parameters": checkpoint.head.trainable_parameters,
-            **checkpoint.head.to_record(),
-            **checkpoint.evaluation.to_record(),
-        }
-        for checkpoint in run.checkpoints
+        {**record, **checkpoint.weights.to_record()}
+        for record, checkpoint in zip(run.epoch_records(), run.checkpoints)
     ]
     schema = (
         "epoch int, class_names array<string>, trainable_parameters bigint, dev_rows bigint, "
@@ -104,6 +100,22 @@ def train_low_rank_adapter(spark: SparkSession, folder: str) -> DataFrame:
     return local_table(spark, rows, schema)
 
 
+def train_transformer_adapters(spark: SparkSession, folder: str) -> DataFrame:
+    """Dev results per epoch for rank-16 adapters inside the pretrained model, and the best epoch.
+
+    The project's pretrained model is a vector per piece, so the network is one attention layer.
+    """
+    tables = Tables(spark, folder)
+    train, dev = tables.read_spread("train_texts"), tables.read_spread("dev_texts")
+    folders = RunFolders.under(new_work_folder(spark, "training"))
+    run = fine_tune(train, dev, tables.network, folders)
+    schema = (
+        "epoch int, train_rows bigint, trainable_parameters bigint, dev_rows bigint, "
+        f"{_METRICS_SCHEMA}, is_best boolean"
+    )
+    return local_table(spark, run.epoch_records(), schema)
+
+
 def continue_from_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """The head of the model in use, as saved and after each of three more epochs on train."""
     tables = Tables(spark, folder)
@@ -162,7 +174,8 @@ def learning_curve_by_class_cap(spark: SparkSession, folder: str) -> DataFrame:
 def cross_validate_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Every train row's fold, and its label according to a head that never saw that fold."""
     tables = Tables(spark, folder)
-    return experiments.cross_validate(tables.read_spread("train_texts"), tables.backbone).predictions
+    train = tables.read_spread("train_texts")
+    return experiments.cross_validate(train, tables.backbone).predictions
 
 
 def _class_rows(spark: SparkSession, fitted: FittedHead) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.operators import metrics, run_comparisons, run_logs
 from labelmill.operators.metrics import METRIC_COLUMNS
-from labelmill.operators.run_logs import CHECKPOINT, CLASSES, LOG_KEY, graded_outcomes
+from labelmill.operators.run_logs import CHECKPOINT, LOG_KEY, graded_outcomes
 from labelmill.operators.summaries import quantiles
-from labelmill.operators.tokenizing import tokenize
+from labelmill.operators.tokenizing import count_tokens
 from labelmill.queries.sql_parts import (
     DEV_TEXTS_SQL,
     GRADED_LOG_SQL,
@@ -64,7 +64,7 @@ LEFT JOIN metrics USING (run_id, epoch)
 
 def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     """True against predicted classes for every logged run and epoch."""
-    return metrics.confusion_counts(graded_outcomes(_log(spark, folder), CLASSES), CHECKPOINT)
+    return metrics.confusion_counts(graded_outcomes(_log(spark, folder)), CHECKPOINT)
 
 
 CONFUSION_COUNTS_SQL = f"""
@@ -78,7 +78,7 @@ FROM graded GROUP BY run_id, epoch, label_index, predicted_index
 def per_class_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Support, precision, recall and F1 of each named class of every logged run and epoch."""
     tables = Tables(spark, folder)
-    graded = graded_outcomes(tables.read("eval_logits"), CLASSES)
+    graded = graded_outcomes(tables.read("eval_logits"))
     scores = metrics.per_class_scores(graded, CHECKPOINT)
     key = (*CHECKPOINT, "class_index")
     named = run_logs.with_class_names(scores, tables.read("logged_runs"))
@@ -138,7 +138,7 @@ SELECT * EXCLUDE (correct_rows) FROM metrics
 def metrics_by_token_length(spark: SparkSession, folder: str) -> DataFrame:
     """How accuracy and loss change with text length, for every logged run and epoch."""
     tables = Tables(spark, folder)
-    dev = tokenize(tables.read_spread("dev_texts"), tables.tokenizer)
+    dev = count_tokens(tables.read_spread("dev_texts"), tables.tokenizer)
     return run_logs.metrics_by_length(tables.read("eval_logits"), dev, LENGTH_LIMITS)
 
 
@@ -190,7 +190,7 @@ FROM graded GROUP BY ALL
 
 def loss_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The median and tail of the row losses, which show whether a few rows drive the mean."""
-    losses = graded_outcomes(_log(spark, folder), ["loss"])
+    losses = graded_outcomes(_log(spark, folder))
     return quantiles(losses, "loss", CHECKPOINT, LOSS_PERCENTS)
 
 

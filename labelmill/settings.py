@@ -50,7 +50,7 @@ class HashedSettings:
 
     buckets: int = 2**13
     penalty: float = 0.1
-    max_passes: int = 20
+    max_passes: int = 8
     max_length: int = MAX_LENGTH
 
 

@@ -12,12 +12,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.cluster import materialize, spread
+from labelmill.cluster import materialize
 from labelmill.functions.text import MISSING_MARKERS, null_if_missing
 from labelmill.operators.lookup import lookup
 from labelmill.operators.ordering import reindex
 from labelmill.operators.schema import require_columns
 from labelmill.sources import files
+from labelmill.sources.scans import spread
 
 LABELLED_COLUMNS = ("text", "label")
 UNLABELLED_COLUMNS = ("text", "id")
@@ -71,7 +72,7 @@ def read_split(spark: SparkSession, path: str, required: Sequence[str]) -> DataF
     numbered by file name and place in the file.
     """
     rows = read_csv(spark, path, required, casts={"row_id": "bigint"})
-    return spread(rows) if "row_id" in rows.columns else number_in_file_order(rows)
+    return spread(rows, "row_id") if "row_id" in rows.columns else number_in_file_order(rows)
 
 
 def number_in_file_order(scan: DataFrame, name: str = "row_id") -> DataFrame:
@@ -86,7 +87,7 @@ def number_in_file_order(scan: DataFrame, name: str = "row_id") -> DataFrame:
     first_reads = materialize(counted.groupBy("_file").agg(F.min("_read").alias("_first_read")))
     numbered = reindex(first_reads, [F.col("_file")], "_file_no")
     key = F.shiftleft("_file_no", _ROW_BITS_PER_FILE) + F.col("_read") - F.col("_first_read")
-    return lookup(spread(counted), numbered, "_file").select(
+    return lookup(spread(counted, "_read"), numbered, "_file").select(
         key.alias(name), *map(_column, scan.columns)
     )
 

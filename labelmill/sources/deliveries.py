@@ -12,15 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.cluster import local_table, spread_parquet
+from labelmill.cluster import local_table
 from labelmill.functions.text import null_if_missing
 from labelmill.operators.lookup import lookup
 from labelmill.operators.ordering import latest_per_key
 from labelmill.sources import files
+from labelmill.sources.scans import spread
 
 OK = "ok"
 FILE_COLUMNS = ("file_id", "file_path", "split_name", "modified_at")
 FILE_VERSION = ("modified_at", "file_id")
+RECORD_KEY = ("file_id", "record_no")
 RECORD_FIELDS = ("id", "text", "label")
 
 # The quantifiers are possessive, so matching takes linear time and no stack on a long field.
@@ -100,7 +102,7 @@ class UnpackedDeliveries:
         accepted = self.files().where(F.col("status") == OK).select("file_path", *FILE_VERSION)
         latest = latest_per_key(accepted, "file_path", FILE_VERSION)
         replaced = accepted.select("file_id").join(latest, "file_id", "left_anti")
-        return lookup(spread_parquet(self.records()), replaced, "file_id", "left_anti")
+        return lookup(spread(self.records(), *RECORD_KEY), replaced, "file_id", "left_anti")
 
     def files(self) -> DataFrame:
         """As :func:`validate_deliveries`."""

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _CHUNK_BYTES = 16 * 1024**2
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
-
-
 def require_path(spark: SparkSession, path: str, what: str) -> None:
     """Raise ``FileNotFoundError``, naming the path, unless it exists or matches as a glob."""
     file_system, location = _resolve(spark, path)
@@ -21,6 +19,7 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is not a folder."""
     file_system, location = _resolve(spark, path)
     return file_system.isFile(location)
 
@@ -34,24 +33,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole content of a file."""
     require_path(spark, path, "File")
     file_system, location = _resolve(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return b"".join(iter(lambda: stream.readNBytes(_CHUNK_BYTES), b""))
-    finally:
-        stream.close()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or overwrite a file, along with any missing folders."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         for start in range(0, len(content), _CHUNK_BYTES):
             stream.write(content[start : start + _CHUNK_BYTES])
-    finally:
-        stream.close()
+
+
+def row_group_count(spark: SparkSession, uri: str) -> int:
+    """How many row groups a Parquet file has, from its footer."""
+    file_system, location = _resolve(spark, unquote(uri))
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return len(reader.getRowGroups())
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

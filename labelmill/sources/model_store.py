@@ -1,4 +1,4 @@
-"""Model folders: a head with its class names, the tokenizer, the featurizer and the settings.
+"""Model folders: trained weights with their class names, the tokenizer and the featurizer.
 
 ``model.json`` is written last and holds the checksums of the other files. A folder whose
 writing was interrupted is therefore recognized, even if it held another model before.
@@ -19,11 +19,19 @@ from labelmill.models.arrays import from_parquet_bytes, to_parquet_bytes
 from labelmill.models.classifier import Backbone, Classifier
 from labelmill.models.featurizers import Featurizer, HashedCounts, MeanEncoder
 from labelmill.models.heads import Head
-from labelmill.models.tokenizers import FileTokenizer, PieceTokenizer, WordHashTokenizer
+from labelmill.models.neural import (
+    AdaptableNetwork,
+    AdapterWeights,
+    NeuralClassifier,
+    PretrainedNetwork,
+)
+from labelmill.models.tokenizers import FileTokenizer, PieceTokenizer, Tokenizer, WordHashTokenizer
 from labelmill.sources import files
 
 MANIFEST = "model.json"
-HEAD_FILE = "head.parquet"
+WEIGHTS_FILE = "weights.parquet"
+
+Weights = Head | AdapterWeights
 
 _PARTS = {
     part.kind: (part, file_name)
@@ -42,27 +50,39 @@ class IncompleteModelError(ValueError):
 
 
 def save_model(
+    spark: SparkSession, model: Classifier, folder: str, notes: Mapping[str, Any] | None = None
+) -> None:
+    """Save a whole model, replacing an earlier one. ``notes`` are kept with it as JSON."""
+    save_weights(
+        spark,
+        model.head,
+        folder,
+        tokenizer=model.backbone.tokenizer,
+        max_length=model.backbone.max_length,
+        featurizer=model.backbone.featurizer,
+        notes=notes,
+    )
+
+
+def save_weights(
     spark: SparkSession,
-    model: Classifier,
+    weights: Weights,
     folder: str,
+    *,
+    tokenizer: Tokenizer,
+    max_length: int,
+    featurizer: Featurizer | None = None,
     notes: Mapping[str, Any] | None = None,
-    include_featurizer: bool = True,
 ) -> None:
-    """Save a model, replacing an earlier one. ``notes`` are kept with it as JSON.
-
-    Checkpoints of one run share the featurizer and can leave it out; :func:`load_model` must
-    then be given it.
-    """
-    manifest = {"max_length": model.backbone.max_length, "notes": dict(notes or {})}
-    contents = {HEAD_FILE: to_parquet_bytes(pa.Table.from_pylist([model.head.to_record()]))}
-    parts = {"tokenizer": model.backbone.tokenizer}
-    if include_featurizer:
-        parts["featurizer"] = model.backbone.featurizer
-    for role, part in parts.items():
-        settings, content = part.export()
-        manifest[role] = {"kind": part.kind, "settings": settings}
-        if content is not None:
-            contents[_PARTS[part.kind][1]] = content
+    """As :func:`save_model`, but the frozen part may be left out for the loader to supply."""
+    manifest = {"weights": weights.kind, "max_length": max_length, "notes": dict(notes or {})}
+    contents = {WEIGHTS_FILE: to_parquet_bytes(pa.Table.from_pylist([weights.to_record()]))}
+    for role, part in (("tokenizer", tokenizer), ("featurizer", featurizer)):
+        if part is not None:
+            settings, content = part.export()
+            manifest[role] = {"kind": part.kind, "settings": settings}
+            if content is not None:
+                contents[_PARTS[part.kind][1]] = content
     for name, content in contents.items():
         files.write_bytes(spark, f"{folder}/{name}", content)
     manifest["sha256"] = {name: _checksum(content) for name, content in contents.items()}
@@ -73,58 +93,71 @@ def load_model(
     spark: SparkSession, folder: str, featurizer: Featurizer | None = None
 ) -> Classifier:
     """Load a saved model. ``featurizer`` is for a model that was saved without its own."""
-    manifest = _read_manifest(spark, folder)
-
-    def restore(role: str) -> Any:
-        part, file_name = _PARTS[manifest[role]["kind"]]
-        content = None if file_name is None else _read_checked(spark, folder, file_name, manifest)
-        return part.restore(manifest[role]["settings"], content)
-
-    if "featurizer" in manifest:
-        featurizer = restore("featurizer")
+    saved = _ModelFolder(spark, folder)
+    head = saved.weights(Head)
+    if "featurizer" in saved.manifest:
+        featurizer = saved.part("featurizer")
     elif featurizer is None:
         raise ValueError(f"The model in {folder} was saved without its encoder; supply one")
-    backbone = Backbone(restore("tokenizer"), featurizer, manifest["max_length"])
-    return Classifier(backbone, _read_head(spark, folder, manifest))
+    backbone = Backbone(saved.part("tokenizer"), featurizer, saved.manifest["max_length"])
+    return Classifier(backbone, head)
 
 
-def load_head(spark: SparkSession, folder: str) -> tuple[Head, dict[str, Any]]:
-    """Just the trained part of a saved model, and its notes."""
-    manifest = _read_manifest(spark, folder)
-    return _read_head(spark, folder, manifest), manifest["notes"]
+def load_fine_tuned(
+    spark: SparkSession, folder: str, network: AdaptableNetwork
+) -> NeuralClassifier:
+    """Put saved adapters back into the frozen ``network`` that they were trained in."""
+    saved = _ModelFolder(spark, folder)
+    pretrained = PretrainedNetwork(saved.part("tokenizer"), network, saved.manifest["max_length"])
+    return pretrained.with_adapters(saved.weights(AdapterWeights))
 
 
-def _read_manifest(spark: SparkSession, folder: str) -> dict[str, Any]:
-    files.require_path(spark, folder, "Model folder")
-    try:
-        return json.loads(_read(spark, folder, MANIFEST))
-    except json.JSONDecodeError as error:
-        raise IncompleteModelError(f"{folder}/{MANIFEST} is cut off") from error
-
-
-def _read_head(spark: SparkSession, folder: str, manifest: Mapping[str, Any]) -> Head:
-    content = _read_checked(spark, folder, HEAD_FILE, manifest)
-    return Head.from_record(from_parquet_bytes(content).to_pylist()[0])
-
-
-def _read_checked(
-    spark: SparkSession, folder: str, name: str, manifest: Mapping[str, Any]
-) -> bytes:
-    content = _read(spark, folder, name)
-    if _checksum(content) != manifest["sha256"][name]:
-        raise IncompleteModelError(f"{folder}/{name} is not the file that was saved with the model")
-    return content
-
-
-def _read(spark: SparkSession, folder: str, name: str) -> bytes:
-    try:
-        return files.read_bytes(spark, f"{folder}/{name}")
-    except FileNotFoundError as error:
-        raise IncompleteModelError(f"{folder} lacks {name}") from error
-    except Py4JJavaError as error:
-        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
-            raise IncompleteModelError(f"{folder}/{name} is damaged") from error
-        raise
+def load_weights(
+    spark: SparkSession, folder: str, kind: type[Weights] = Head
+) -> tuple[Weights, dict[str, Any]]:
+    """Just the trained part of a saved model, and its notes."""
+    saved = _ModelFolder(spark, folder)
+    return saved.weights(kind), saved.manifest["notes"]
+
+
+class _ModelFolder:
+    """Reads the files of a saved model, and checks each against the manifest."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        files.require_path(spark, folder, "Model folder")
+        try:
+            self.manifest = json.loads(self._read(MANIFEST))
+        except json.JSONDecodeError as error:
+            raise IncompleteModelError(f"{folder}/{MANIFEST} is cut off") from error
+
+    def weights(self, kind: type[Weights]) -> Weights:
+        if (found := self.manifest["weights"]) != kind.kind:
+            raise ValueError(f"{self._folder} has weights of kind '{found}', not '{kind.kind}'")
+        (record,) = from_parquet_bytes(self._read_checked(WEIGHTS_FILE)).to_pylist()
+        return kind.from_record(record)
+
+    def part(self, role: str) -> Tokenizer | Featurizer:
+        part, file_name = _PARTS[self.manifest[role]["kind"]]
+        content = None if file_name is None else self._read_checked(file_name)
+        return part.restore(self.manifest[role]["settings"], content)
+
+    def _read_checked(self, name: str) -> bytes:
+        content = self._read(name)
+        if _checksum(content) != self.manifest["sha256"][name]:
+            raise IncompleteModelError(f"{self._folder}/{name} is not the file that was saved")
+        return content
+
+    def _read(self, name: str) -> bytes:
+        try:
+            return files.read_bytes(self._spark, f"{self._folder}/{name}")
+        except FileNotFoundError as error:
+            raise IncompleteModelError(f"{self._folder} lacks {name}") from error
+        except Py4JJavaError as error:
+            cause = error.java_exception.getClass().getSimpleName()
+            if cause in ("ChecksumException", "EOFException"):
+                raise IncompleteModelError(f"{self._folder}/{name} is damaged") from error
+            raise
 
 
 def _checksum(content: bytes) -> str:

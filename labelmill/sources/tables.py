@@ -8,16 +8,33 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.cluster import local_table, spread_parquet
+from labelmill.cluster import local_table
+from labelmill.models.attention import AttentionNetwork
 from labelmill.models.classifier import Backbone, Classifier
 from labelmill.models.featurizers import MeanEncoder
+from labelmill.models.neural import PretrainedNetwork
 from labelmill.models.tokenizers import PieceTokenizer
 from labelmill.sources import files
 from labelmill.sources.model_registry import named_head
+from labelmill.sources.scans import spread
 
 SPLITS = ("train", "dev", "test")
 MODEL_IN_USE = "release"
 
+# The unique column of each table whose key is not ``row_id``.
+_KEYS = {"csv_files": "file_id", "documents": "doc_id", "embeddings": "vec_id"}
+
+# Nearly every job loads these tables, and a declared schema saves it a job for each.
+_MODEL_SCHEMAS = {
+    "tokenizer_pieces": "piece_id bigint, piece string, kind string, score double",
+    "encoder_vectors": "piece_id bigint, embedding array<float>",
+    "saved_models": (
+        "model_name string, run_name string, epoch int, config_json string, adapter_rank int, "
+        "adapter_alpha int, adapter_a array<float>, adapter_b array<float>, "
+        "head_weight array<float>, head_bias array<float>"
+    ),
+}
+
 
 class Tables:
     """The splits (``train_texts``, ...), the pretrained model and the logs of one project."""
@@ -26,13 +43,14 @@ class Tables:
         self.spark, self.folder = spark, folder
 
     def read(self, name: str) -> DataFrame:
+        """A table as it is stored."""
         path = f"{self.folder}/{name}.parquet"
         files.require_path(self.spark, path, "Table")
-        return self.spark.read.parquet(path)
+        return self.spark.read.load(path, "parquet", _MODEL_SCHEMAS.get(name))
 
     def read_spread(self, name: str) -> DataFrame:
         """A table for heavy work per row, such as tokenizing, on all cores even if it is small."""
-        return spread_parquet(self.read(name))
+        return spread(self.read(name), _KEYS.get(name, "row_id"))
 
     def splits(self, *names: str) -> DataFrame:
         """The named splits in one table, told apart by ``split_name``."""
@@ -40,7 +58,7 @@ class Tables:
 
     def splits_spread(self, *names: str) -> DataFrame:
         """As :meth:`splits`, for heavy work per row."""
-        return spread_parquet(self.splits(*names))
+        return spread(self.splits(*names), "row_id")
 
     def split_names(self, *names: str) -> DataFrame:
         """One row per name, for reports that list a split even if it is empty."""
@@ -48,17 +66,31 @@ class Tables:
 
     @cached_property
     def registry(self) -> DataFrame:
+        """The saved models and checkpoints."""
         return self.read("saved_models")
 
     @cached_property
     def tokenizer(self) -> PieceTokenizer:
+        """The pretrained model's tokenizer."""
         return PieceTokenizer.from_table(self.read("tokenizer_pieces"))
 
     @cached_property
+    def encoder(self) -> MeanEncoder:
+        """The pretrained model's vector for each piece."""
+        return MeanEncoder.from_table(self.read("encoder_vectors"))
+
+    @property
     def backbone(self) -> Backbone:
-        return Backbone(self.tokenizer, MeanEncoder.from_table(self.read("encoder_vectors")))
+        """The pretrained model, for a head to stand on."""
+        return Backbone(self.tokenizer, self.encoder)
+
+    @property
+    def network(self) -> PretrainedNetwork:
+        """The pretrained model, for adapters to be put in."""
+        return PretrainedNetwork(self.tokenizer, AttentionNetwork(self.encoder))
 
     def model(self, name: str = MODEL_IN_USE) -> Classifier:
+        """A saved model, ready to score texts."""
         return Classifier(self.backbone, named_head(self.registry, name))
 
 

@@ -7,8 +7,7 @@ row must count however late it is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +16,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from labelmill.functions.dates import utc_day
 from labelmill.models.classifier import TextModel
 from labelmill.operators.labels import label_sightings, number_labels
-from labelmill.operators.metrics import class_counts, mark_best, metrics_from_counts
-from labelmill.operators.run_logs import CHECKPOINT, logged_outcomes
 from labelmill.operators.sampling import stratified_sample
 from labelmill.operators.schema import require_columns
 from labelmill.operators.scoring import score
+from labelmill.plans.run_metrics import MetricsStore
 from labelmill.settings import DEBUG_ROWS_PER_CLASS, SEED
 from labelmill.sources.csv_files import UNLABELLED_COLUMNS
 from labelmill.sources.stored_tables import SnapshotTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def append_predictions(
     texts: DataFrame, model: TextModel, folder: str, interval: str | None = None
@@ -67,16 +62,15 @@ def keep_label_vocabulary(
 def keep_epoch_metrics(log: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the metrics of every logged checkpoint, and mark each run's best.
 
-    To count a copy once, the job remembers every log row's key. That state grows with the log,
-    so it is kept on the executors' disks rather than in their memory.
+    Copies count once, so a batch that is replayed after a stop brings nothing new.
     """
 
-    def report(counts: DataFrame) -> DataFrame:
-        return mark_best(metrics_from_counts(counts, CHECKPOINT), ["run_id"]).drop("correct_rows")
+    def merge(batch: DataFrame, _: int) -> None:
+        store = MetricsStore(batch.sparkSession, folder)
+        store.merge(batch)
+        SnapshotTable(batch.sparkSession, _table_path(folder)).publish(store.metrics())
 
-    counts = class_counts(logged_outcomes(log), CHECKPOINT)
-    with _state_on_disk(log.sparkSession):
-        return _publish_aggregate(counts, report, folder, interval)
+    return _start(log.writeStream.foreachBatch(merge), folder, interval)
 
 
 def keep_class_sample(
@@ -135,14 +129,3 @@ def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> Strea
 
 def _table_path(folder: str) -> str:
     return f"{folder}/table"
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back afterwards."""
-    before = spark.conf.get(_STATE_STORE_SETTING)
-    spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE_SETTING, before)

@@ -1,14 +1,7 @@
-"""Training a low-rank adapter and a head, epoch by epoch.
-
-In an epoch, every shard of the train split runs mini-batch AdamW from the same weights, and the
-results are averaged by shard size (iterative parameter mixing; McDonald et al., 2010). An epoch
-is thus one Spark job without synchronization between tasks, and its result depends only on the
-weights before it, the epoch number and the seed. That is what lets a stopped run go on exactly.
-"""
+"""Training a low-rank adapter and a head on the vectors of a frozen encoder."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
@@ -17,19 +10,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.models.heads import Adapter, Head
-from labelmill.operators.labels import class_index
+from labelmill.models.arrays import logit_gradients
+from labelmill.models.heads import Adapter, Head, initial_adapter_matrices
+from labelmill.models.neural import Dropout
+from labelmill.operators.labels import with_label_index
 from labelmill.settings import TrainingSettings
-from labelmill.training.blocks import Block, ExampleBlocks, softmax_loss
-
-_MAX_SHARD_BYTES = 64 * 1024**2
-_MIN_SHARD_ROWS = 2_500
-_SHARDS_BEFORE_GROWING = 16
-_STEPS_PER_EPOCH = 200
-_MIN_BATCH_SIZE = 8
-
-# The usual AdamW constants (Loshchilov and Hutter, 2019).
-_BETA1, _BETA2, _EPSILON = 0.9, 0.999, 1e-8
+from labelmill.training.blocks import Block, ExampleBlocks, shard_count
+from labelmill.training.epochs import run_epoch
 
 
 class AdapterTrainer:
@@ -40,38 +27,38 @@ class AdapterTrainer:
     """
 
     def __init__(
-        self, shards: ExampleBlocks, class_sizes: Mapping[str, int], settings: TrainingSettings
+        self,
+        shards: ExampleBlocks,
+        class_sizes: Mapping[str, int],
+        dimension: int,
+        settings: TrainingSettings,
     ) -> None:
         self._shards, self._class_sizes, self._settings = shards, class_sizes, settings
-        self._row_count = sum(class_sizes.values())
-        sums, squares = shards.total(
-            lambda shard: [shard.features.sum(axis=0), np.square(shard.features).sum(axis=0)],
-            [(shards.dimension,)] * 2,
-        )
-        self._mean = sums / self._row_count
-        variance = squares / self._row_count - self._mean**2
+        row_count = sum(class_sizes.values())
+        sums, squares = shards.total(_feature_moments, [(dimension,)] * 2)
+        self._mean = sums / row_count
+        variance = squares / row_count - self._mean**2
         is_constant = variance <= 1e-12 * self._mean**2
         self._scale = np.sqrt(np.where(is_constant, 1, variance))
 
-    def initial_head(self) -> Head:
+    def initial(self) -> Head:
         """A head that predicts the class shares, behind an adapter that changes nothing yet."""
-        dimension, rank = self._shards.dimension, self._settings.adapter_rank
-        bound = 1 / math.sqrt(dimension)
-        a = np.random.default_rng(self._settings.seed).uniform(-bound, bound, (rank, dimension))
-        bias = np.log(np.fromiter(self._class_sizes.values(), np.float64) / self._row_count)
-        return self._to_head(a, np.zeros((dimension, rank)), np.zeros((len(bias), dimension)), bias)
+        random, dimension = np.random.default_rng(self._settings.seed), len(self._mean)
+        a, b = initial_adapter_matrices(random, self._settings.adapter_rank, dimension)
+        sizes = np.fromiter(self._class_sizes.values(), np.float64)
+        return self._to_head(a, b, np.zeros((len(sizes), dimension)), np.log(sizes / sizes.sum()))
 
     def run_epoch(self, head: Head, epoch: int) -> Head:
         """The head after one more pass over every example. Epochs count from 1."""
-        start, settings, mean, scale = self._from_head(head), self._settings, self._mean, self._scale
+        mean, scale, adapter_scale = self._mean, self._scale, head.adapter.scale
 
-        def train_shard(shard: Block) -> list[np.ndarray]:
-            standardized = replace(shard, features=(shard.features - mean) / scale)
-            trained = _adamw_epoch(start, standardized, settings, epoch)
-            return [len(shard.classes) * part for part in trained]
+        def gradients(weights: Sequence[np.ndarray], batch: Block, dropout: Dropout) -> list:
+            vectors = (batch.features - mean) / scale
+            dropped = dropout(vectors)
+            return adapter_gradients(weights, vectors, dropped, batch.classes, adapter_scale)
 
-        totals = self._shards.total(train_shard, [part.shape for part in start])
-        return self._to_head(*[total / self._row_count for total in totals])
+        start = self._from_head(head)
+        return self._to_head(*run_epoch(self._shards, start, gradients, self._settings, epoch))
 
     def _to_head(self, a: np.ndarray, b: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> Head:
         adapter = Adapter(a / self._scale, b * self._scale[:, None], self._settings.adapter_alpha)
@@ -95,36 +82,29 @@ def adapter_trainer(
     settings: TrainingSettings,
     key: str = "row_id",
 ) -> Iterator[AdapterTrainer]:
-    """Shard and cache rows of ``features`` and ``label`` for the length of a ``with`` statement."""
-    indexed = examples.withColumn("label_index", class_index(F.col("label"), list(class_sizes)))
-    count = shard_count(sum(class_sizes.values()), dimension)
-    with ExampleBlocks.in_random_shards(indexed, dimension, key, count, settings.seed) as shards:
-        yield AdapterTrainer(shards, class_sizes, settings)
+    """Shard and cache rows of ``features`` and ``label`` for the length of a ``with`` statement.
 
-
-def shard_count(row_count: int, dimension: int) -> int:
-    """Enough shards for each to fit in a task's memory, and none too small to learn from.
-
-    The count depends on the data alone, so a run gives the same model on any cluster.
+    Single precision is plenty for stochastic training, and halves the shuffle and the cache.
     """
-    for_memory = math.ceil(row_count * dimension * 8 / _MAX_SHARD_BYTES)
-    return max(1, for_memory, min(_SHARDS_BEFORE_GROWING, row_count // _MIN_SHARD_ROWS))
+    indexed = with_label_index(examples, list(class_sizes))
+    compact = indexed.select(key, "label_index", F.col("features").cast("array<float>"))
+    count = shard_count(sum(class_sizes.values()), dimension * np.float32().nbytes)
+    with ExampleBlocks.in_random_shards(compact, key, count, settings.seed) as shards:
+        yield AdapterTrainer(shards, class_sizes, dimension, settings)
 
 
 def adapter_gradients(
-    parameters: Sequence[np.ndarray],
+    weights: Sequence[np.ndarray],
     features: np.ndarray,
     adapter_input: np.ndarray,
     classes: np.ndarray,
     adapter_scale: float,
 ) -> list[np.ndarray]:
     """The gradients of a mini-batch's mean cross-entropy for ``a``, ``b``, weight and bias."""
-    a, b, weight, bias = parameters
+    a, b, weight, bias = weights
     narrow = adapter_scale * adapter_input @ a.T
     adapted = features + narrow @ b.T
-    errors, _ = softmax_loss(adapted @ weight.T + bias, classes)
-    errors[np.arange(len(classes)), classes] -= 1
-    errors /= len(classes)
+    errors = logit_gradients(adapted @ weight.T + bias, classes)
     return [
         adapter_scale * (errors @ (weight @ b)).T @ adapter_input,
         weight.T @ (errors.T @ narrow),
@@ -133,30 +113,6 @@ def adapter_gradients(
     ]
 
 
-def _adamw_epoch(
-    start: Sequence[np.ndarray], shard: Block, settings: TrainingSettings, epoch: int
-) -> list[np.ndarray]:
-    """One pass over a shard in a fresh random order. The bias is not decayed."""
-    random = np.random.default_rng([settings.seed, epoch, shard.number])
-    row_count, keep = len(shard.classes), 1 - settings.adapter_dropout
-    size = settings.batch_size or max(_MIN_BATCH_SIZE, math.ceil(row_count / _STEPS_PER_EPOCH))
-    batches = np.split(random.permutation(row_count), range(size, row_count, size))
-
-    flat = np.concatenate([part.ravel() for part in start])
-    views = np.split(flat, np.cumsum([part.size for part in start])[:-1])
-    parameters = [view.reshape(part.shape) for view, part in zip(views, start)]
-    decay = np.where(np.arange(flat.size) < flat.size - start[-1].size, settings.weight_decay, 0)
-    momentum, energy = np.zeros_like(flat), np.zeros_like(flat)
-    adapter_scale = settings.adapter_alpha / settings.adapter_rank
-
-    for step, rows in enumerate(batches, 1):
-        features, classes = shard.features[rows], shard.classes[rows]
-        dropped = features * (random.random(features.shape, np.float32) < keep) / keep
-        gradients = adapter_gradients(parameters, features, dropped, classes, adapter_scale)
-        gradient = np.concatenate([part.ravel() for part in gradients])
-        momentum += (1 - _BETA1) * (gradient - momentum)
-        energy += (1 - _BETA2) * (gradient**2 - energy)
-        move = momentum / (1 - _BETA1**step) / (np.sqrt(energy / (1 - _BETA2**step)) + _EPSILON)
-        progress = (epoch - 1 + (step - 1) / len(batches)) / settings.epochs
-        flat -= settings.learning_rate * (1 - progress) * (move + decay * flat)
-    return parameters
+def _feature_moments(shard: Block) -> list[np.ndarray]:
+    features = shard.features.astype(np.float64)
+    return [features.sum(axis=0), np.square(features).sum(axis=0)]

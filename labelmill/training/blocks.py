@@ -1,4 +1,4 @@
-"""Training examples packed into dense blocks, so that many passes over them are cheap."""
+"""Training examples packed into blocks, so that many passes over them are cheap."""
 
 from __future__ import annotations
 
@@ -12,69 +12,88 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.models.arrays import matrix_rows, to_matrix
+from labelmill.models.arrays import matrix_rows
 
-_BLOCK_SCHEMA = "number int, features binary, classes binary, groups binary"
+MAX_COLLECTED_NUMBERS = 2**20
+
+_BLOCK_SCHEMA = "number int, content binary"
 _BYTES_PER_TASK = 512 * 1024**2
+_SHUFFLE_TASKS_PER_CORE = 16
+_MAX_SHARD_BYTES = 32 * 1024**2
+_MIN_SHARD_ROWS = 2_500
+_SHARDS_BEFORE_GROWING = 16
 
 
 @dataclass(frozen=True)
 class Block:
-    """Some examples as arrays. ``number`` is the shard that they make up, if any."""
+    """Some examples in a task's memory. ``number`` is the shard that they make up, if any."""
 
     number: int
-    features: np.ndarray
-    classes: np.ndarray
-    groups: np.ndarray
+    rows: pa.RecordBatch
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+    @property
+    def features(self) -> np.ndarray:
+        """The ``features`` column as a matrix."""
+        return self.rows["features"].flatten().to_numpy().reshape(len(self), -1)
+
+    @property
+    def classes(self) -> np.ndarray:
+        """The ``label_index`` column."""
+        return self.rows["label_index"].to_numpy()
 
 
 class ExampleBlocks:
     """A table with one row per block, cached for the length of a ``with`` statement.
 
-    Examples are rows of ``features``, ``label_index`` and, optionally, an integer ``group``.
-    A block reaches Python as three buffers rather than number by number. The cache keeps its
+    A block reaches Python as one Arrow buffer rather than number by number. The cache keeps its
     lineage, so the blocks of a lost executor are computed again.
     """
 
-    def __init__(self, packed: DataFrame, dimension: int) -> None:
-        self._packed, self.dimension = packed, dimension
+    def __init__(self, packed: DataFrame) -> None:
+        self._packed, self._tasks = packed, packed.sparkSession.sparkContext.defaultParallelism
 
     @classmethod
-    def in_place(cls, examples: DataFrame, dimension: int) -> Self:
+    def in_place(cls, examples: DataFrame) -> Self:
         """Pack examples where they lie, without a shuffle."""
 
         def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _pack(0, pa.table(batch), dimension).to_batches()
+                yield _pack(0, pa.table(batch))
 
-        return cls(_example_columns(examples).mapInArrow(pack_batches, _BLOCK_SCHEMA), dimension)
+        return cls(examples.mapInArrow(pack_batches, _BLOCK_SCHEMA))
 
     @classmethod
-    def in_random_shards(
-        cls, examples: DataFrame, dimension: int, key: str, shards: int, seed: int
-    ) -> Self:
+    def in_random_shards(cls, examples: DataFrame, key: str, shards: int, seed: int) -> Self:
         """Deal examples into even shards by a hash of their key, one block per shard.
 
         The rows of a shard and their order depend on the seed alone, not on the input's layout.
         """
 
         def pack_shard(shard: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-            return _pack(shard[0].as_py(), rows.sort_by("draw"), dimension)
-
-        dealt = _example_columns(examples.withColumn("draw", F.xxhash64(F.lit(seed), key)), "draw")
-        sharded = dealt.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
-        packed = sharded.repartitionById(shards, "shard").groupBy("shard")
-        return cls(packed.applyInArrow(pack_shard, _BLOCK_SCHEMA), dimension)
+            in_order = rows.sort_by("draw").drop_columns(["draw", "shard"])
+            return pa.table(_pack(shard[0].as_py(), in_order))
+
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        return cls(
+            examples.withColumn("draw", F.xxhash64(F.lit(seed), key))
+            .drop(key)
+            .withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+            .repartitionById(min(shards, _SHUFFLE_TASKS_PER_CORE * cores), "shard")
+            .groupBy("shard")
+            .applyInArrow(pack_shard, _BLOCK_SCHEMA)
+        )
 
     def __enter__(self) -> Self:
         self._packed.persist()
         try:
-            size = self._packed.agg(F.sum(F.octet_length("features"))).first()[0] or 0
+            size = self._packed.agg(F.sum(F.octet_length("content"))).first()[0] or 0
         except BaseException:
             self._packed.unpersist()
             raise
-        cores = self._packed.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(cores, math.ceil(size / _BYTES_PER_TASK))
+        self._tasks = max(self._tasks, math.ceil(size / _BYTES_PER_TASK))
         return self
 
     def __exit__(self, *exception: object) -> None:
@@ -87,65 +106,55 @@ class ExampleBlocks:
     ) -> list[np.ndarray]:
         """One pass: the sums over all blocks of the arrays, of ``shapes``, that each gives.
 
-        Tasks add up their own blocks, and a shuffle by array position adds up the tasks, so
-        just one set of arrays is collected however many tasks there are.
+        Tasks add up their own blocks. If their sums together are too large to collect, a shuffle
+        by array position adds up the tasks first.
         """
-        dimension, sizes = self.dimension, [math.prod(shape) for shape in shapes]
+        size = sum(map(math.prod, shapes))
 
         def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(sum(sizes))
+            sums = np.zeros(size)
             for batch in batches:
-                for block in _unpack(batch, dimension):
-                    sums += np.concatenate([np.ravel(part) for part in per_block(block)])
+                for block in _unpack(batch):
+                    sums += flatten(per_block(block))
             yield pa.record_batch([matrix_rows(sums[None])], ["sums"])
 
-        by_position = (
-            self._packed.coalesce(self._tasks)
-            .mapInArrow(add_blocks, "sums array<double>")
-            .select(F.posexplode("sums").alias("position", "value"))
-            .groupBy("position")
-            .agg(F.sum("value").alias("value"))
-        )
-        flat = by_position.toArrow().sort_by("position")["value"].to_numpy()
-        parts = np.split(flat, np.cumsum(sizes)[:-1])
-        return [part.reshape(shape) for part, shape in zip(parts, shapes)]
-
-
-def softmax_loss(logits: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, float]:
-    """The class probabilities of each row, and the rows' total cross-entropy."""
-    shifted = logits - logits.max(axis=1, keepdims=True)
-    odds = np.exp(shifted)
-    odds_sums = odds.sum(axis=1, keepdims=True)
-    loss = np.log(odds_sums).sum() - shifted[np.arange(len(classes)), classes].sum()
-    return odds / odds_sums, loss
-
-
-def _example_columns(examples: DataFrame, *more: str) -> DataFrame:
-    group = F.col("group") if "group" in examples.columns else F.lit(0)
-    return examples.select(
-        F.col("features").cast("array<double>"),
-        F.col("label_index").cast("int"),
-        group.cast("int").alias("group"),
-        *more,
-    )
-
-
-def _pack(number: int, rows: pa.Table, dimension: int) -> pa.Table:
-    return pa.table(
-        {
-            "number": pa.array([number], pa.int32()),
-            "features": [to_matrix(rows["features"].combine_chunks(), dimension).tobytes()],
-            "classes": [rows["label_index"].combine_chunks().to_numpy().tobytes()],
-            "groups": [rows["group"].combine_chunks().to_numpy().tobytes()],
-        }
-    )
-
-
-def _unpack(batch: pa.RecordBatch, dimension: int) -> Iterator[Block]:
-    for number, features, classes, groups in zip(*batch.columns):
-        yield Block(
-            number.as_py(),
-            np.frombuffer(features.as_buffer(), np.float64).reshape(-1, dimension),
-            np.frombuffer(classes.as_buffer(), np.int32),
-            np.frombuffer(groups.as_buffer(), np.int32),
-        )
+        per_task = self._packed.coalesce(self._tasks).mapInArrow(add_blocks, "sums array<double>")
+        terms = per_task.selectExpr("posexplode_outer(sums) AS (position, value)")
+        if self._tasks * size > MAX_COLLECTED_NUMBERS:
+            terms = terms.groupBy("position").sum("value")
+        positions, values = (column.to_numpy() for column in terms.toArrow().columns)
+        return unflatten(np.bincount(positions, values, minlength=size), shapes)
+
+
+def shard_count(row_count: int, bytes_per_row: int) -> int:
+    """Enough shards for each to fit in a task's memory, and none too small to learn from.
+
+    The count depends on the data alone, so a run gives the same model on any cluster.
+    """
+    for_memory = math.ceil(row_count * bytes_per_row / _MAX_SHARD_BYTES)
+    return max(1, for_memory, min(_SHARDS_BEFORE_GROWING, row_count // _MIN_SHARD_ROWS))
+
+
+def flatten(arrays: Sequence[np.ndarray | float]) -> np.ndarray:
+    """All numbers of several arrays in one new vector."""
+    return np.concatenate([np.ravel(array) for array in arrays])
+
+
+def unflatten(vector: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
+    """The inverse of :func:`flatten`, as views of ``vector``."""
+    parts = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes[:-1]], dtype=int))
+    return [part.reshape(shape) for part, shape in zip(parts, shapes)]
+
+
+def _pack(number: int, rows: pa.Table) -> pa.RecordBatch:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows.combine_chunks())
+    content = sink.getvalue().to_pybytes()
+    return pa.record_batch({"number": pa.array([number], pa.int32()), "content": [content]})
+
+
+def _unpack(batch: pa.RecordBatch) -> Iterator[Block]:
+    for number, content in zip(*batch.columns):
+        for rows in pa.ipc.open_stream(content.as_buffer()):
+            yield Block(number.as_py(), rows)

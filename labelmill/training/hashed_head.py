@@ -14,7 +14,7 @@ from labelmill.models.classifier import Backbone, Classifier
 from labelmill.models.featurizers import HashedCounts
 from labelmill.models.heads import Head
 from labelmill.models.tokenizers import Tokenizer
-from labelmill.operators.labels import class_index
+from labelmill.operators.labels import with_label_index
 from labelmill.settings import HashedSettings
 
 logger = logging.getLogger(__name__)
@@ -29,8 +29,8 @@ def fit_hashed_classifier(
     """
     featurizer = HashedCounts(settings.buckets)
     backbone = Backbone(tokenizer, featurizer, settings.max_length)
-    examples = train.select(
-        class_index(F.col("label"), class_names).alias("label"),
+    examples = with_label_index(train, class_names).select(
+        F.col("label_index").alias("label"),
         featurizer.sparse_vectors(backbone.input_ids(F.col("text"))).alias("features"),
     )
     fitted = LogisticRegression(

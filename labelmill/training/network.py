@@ -1,0 +1,62 @@
+"""Training the adapters inside a frozen network, on padded batches of token ids."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from labelmill.models.arrays import pad_lists
+from labelmill.models.neural import AdapterWeights, Dropout, PretrainedNetwork
+from labelmill.operators.labels import with_label_index
+from labelmill.operators.tokenizing import with_input_ids
+from labelmill.settings import TrainingSettings
+from labelmill.training.blocks import Block, ExampleBlocks, shard_count
+from labelmill.training.epochs import run_epoch
+
+
+@dataclass(frozen=True)
+class NetworkTrainer:
+    """Runs epochs over cached shards of token ids. Made by :func:`network_trainer`."""
+
+    shards: ExampleBlocks
+    class_names: Sequence[str]
+    pretrained: PretrainedNetwork
+    settings: TrainingSettings
+
+    def initial(self) -> AdapterWeights:
+        """Adapters that change nothing yet, and a new head."""
+        return self.pretrained.network.initial_weights(self.class_names, self.settings)
+
+    def run_epoch(self, weights: AdapterWeights, epoch: int) -> AdapterWeights:
+        """The weights after one more pass over every example. Epochs count from 1."""
+        network, pad_id = self.pretrained.network, self.pretrained.tokenizer.markers.pad
+
+        def gradients(arrays: Sequence[np.ndarray], batch: Block, dropout: Dropout) -> list:
+            ids, mask = pad_lists(batch.rows["input_ids"], pad_id)
+            current = weights.with_arrays(arrays)
+            by_name = network.gradients(current, ids, mask, batch.classes, dropout)
+            return [by_name[name] for name in weights.arrays]
+
+        start = list(weights.arrays.values())
+        return weights.with_arrays(run_epoch(self.shards, start, gradients, self.settings, epoch))
+
+
+@contextmanager
+def network_trainer(
+    train: DataFrame,
+    class_sizes: Mapping[str, int],
+    pretrained: PretrainedNetwork,
+    settings: TrainingSettings,
+    key: str = "row_id",
+) -> Iterator[NetworkTrainer]:
+    """Tokenize, shard and cache labelled texts for the length of a ``with`` statement."""
+    class_names, max_length = list(class_sizes), pretrained.max_length
+    tokenized = with_input_ids(train, pretrained.tokenizer, max_length)
+    examples = with_label_index(tokenized, class_names).select(key, "label_index", "input_ids")
+    count = shard_count(sum(class_sizes.values()), max_length * np.int64().nbytes)
+    with ExampleBlocks.in_random_shards(examples, key, count, settings.seed) as shards:
+        yield NetworkTrainer(shards, class_names, pretrained, settings)

@@ -14,12 +14,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from labelmill.models.heads import Head
-from labelmill.operators.labels import class_index
+from labelmill.operators.labels import with_label_index
 from labelmill.settings import WEIGHT_DECAY
-from labelmill.training.blocks import Block, ExampleBlocks, softmax_loss
+from labelmill.training.blocks import Block, ExampleBlocks
 from labelmill.training.descent import Descent
 
 logger = logging.getLogger(__name__)
@@ -66,8 +65,8 @@ def fit_heads(
 
     A head has those of ``class_names`` that occur among its own examples.
     """
-    with _blocks(examples, class_names, dimension) as blocks:
-        covariance, counts = _describe(blocks, len(class_names), problems)
+    with _blocks(examples, class_names) as blocks:
+        covariance, counts = _describe(blocks, len(class_names), dimension, problems)
         fits = [_Fit(problem, sizes, covariance) for problem, sizes in zip(problems, counts)]
         for passes in range(MAX_PASSES):
             unfinished = [fit for fit in fits if not fit.descent.has_converged(tolerance)]
@@ -89,8 +88,8 @@ def improve_head(examples: DataFrame, head: Head, steps: int) -> list[FittedHead
     Every step lowers the loss, unless the head is already optimal.
     """
     problem = HeadProblem(weight_decay=0.0)
-    with _blocks(examples, head.class_names, head.dimension) as blocks:
-        covariance, (sizes,) = _describe(blocks, len(head.class_names), [problem])
+    with _blocks(examples, head.class_names) as blocks:
+        covariance, (sizes,) = _describe(blocks, len(head.class_names), head.dimension, [problem])
         fit = _Fit(problem, sizes, covariance, np.column_stack([head.weight, head.bias]))
         history = []
         for step in range(steps + 1):
@@ -127,19 +126,19 @@ class _Fit:
         return FittedHead(head, self.descent.objective, tuple(map(int, self.class_sizes)))
 
 
-def _blocks(examples: DataFrame, class_names: Sequence[str], dimension: int) -> ExampleBlocks:
-    indexed = examples.withColumn("label_index", class_index(F.col("label"), class_names))
-    return ExampleBlocks.in_place(indexed, dimension)
+def _blocks(examples: DataFrame, class_names: Sequence[str]) -> ExampleBlocks:
+    columns = ["features", "label_index", *{"group"}.intersection(examples.columns)]
+    return ExampleBlocks.in_place(with_label_index(examples, class_names).select(*columns))
 
 
 def _describe(
-    blocks: ExampleBlocks, class_count: int, problems: Sequence[HeadProblem]
+    blocks: ExampleBlocks, class_count: int, dimension: int, problems: Sequence[HeadProblem]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The covariance of the features, and each problem's examples per class."""
-    all_groups, dimension = [problem.groups for problem in problems], blocks.dimension
+    all_groups = [problem.groups for problem in problems]
 
     def moments(block: Block) -> list[np.ndarray]:
-        features = block.features
+        features = block.features.astype(np.float64, copy=False)
         counts = [
             np.bincount(block.classes[_rows_of(block, groups)], minlength=class_count)
             for groups in all_groups
@@ -172,7 +171,7 @@ def _measure(
     """A block's share of the loss, its gradient and the curvature sums at ``point``."""
     rows = _rows_of(block, groups)
     features, classes = block.features[rows], own_index[block.classes[rows]]
-    errors, loss = softmax_loss(features @ point[:, :-1].T + point[:, -1], classes)
+    errors, loss = _softmax_loss(features @ point[:, :-1].T + point[:, -1], classes)
     variances = errors * (1 - errors)
     errors[np.arange(len(classes)), classes] -= 1
     gradient, curvature = (
@@ -182,5 +181,14 @@ def _measure(
     return loss, gradient, curvature
 
 
+def _softmax_loss(logits: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, float]:
+    """The class probabilities of each row, and the rows' total cross-entropy."""
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    odds = np.exp(shifted)
+    odds_sums = odds.sum(axis=1, keepdims=True)
+    loss = np.log(odds_sums).sum() - shifted[np.arange(len(classes)), classes].sum()
+    return odds / odds_sums, loss
+
+
 def _rows_of(block: Block, groups: Collection[int] | None) -> np.ndarray | slice:
-    return slice(None) if groups is None else np.isin(block.groups, list(groups))
+    return slice(None) if groups is None else np.isin(block.rows["group"].to_numpy(), list(groups))

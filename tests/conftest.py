@@ -52,3 +52,9 @@ def empty_folder(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def odd_tables(spark, odd_folder) -> Tables:
     return Tables(spark, odd_folder)
+
+
+@pytest.fixture(params=["supplied", "odd"])
+def folder(request) -> str:
+    """Each folder that has data."""
+    return request.getfixturevalue(f"{request.param}_folder")
