@@ -18,12 +18,8 @@ MAX_MODEL_BYTES = 2 * 1024**3
 
 def get_session(app_name: str = "labelmill") -> SparkSession:
     """The running session, or a new one. Master and sizing come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from labelmill.cluster import new_work_folder
 from labelmill.models.classifier import Backbone, TextModel
+from labelmill.operators.labels import with_text_label
 from labelmill.operators.scoring import score
 from labelmill.plans.checkpoints import RunFolders
 from labelmill.plans.predict import Submission, write_submission
@@ -91,7 +92,8 @@ def train_and_predict(
     submission = write_submission(
         score(test, model).select(*columns), f"{folder}/submission", RECORD_KEY
     )
-    on_dev = score(dev, model, "predicted_label").select(*columns, "predicted_label")
+    scored_dev = score(with_text_label(dev), model, "predicted_label")
+    on_dev = scored_dev.select(*columns, "predicted_label")
     on_test = submission.predictions.withColumnRenamed("label", "predicted_label")
     predictions = on_dev.unionByName(on_test, allowMissingColumns=True)
     return WorkflowResult(run, submission, statuses, predictions)

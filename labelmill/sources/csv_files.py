@@ -24,7 +24,13 @@ LABELLED_COLUMNS = ("text", "label")
 UNLABELLED_COLUMNS = ("text", "id")
 
 _FORMAT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-_READ_OPTIONS = {**_FORMAT, "multiLine": True, "enforceSchema": False}
+_READ_OPTIONS = {
+    **_FORMAT,
+    "multiLine": True,
+    "enforceSchema": False,
+    # Left unset, this is the NUL character, which is then dropped from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 _WRITE_OPTIONS = {
     **_FORMAT,
     "lineSep": "\n",
@@ -47,16 +53,16 @@ def read_csv(
 
     Empty fields, ``missing_markers`` and the absent fields of a short record are null. A missing
     path, a missing ``required`` column, an overlong record and part files whose headers disagree
-    are errors. In a file whose records end in CRLF, a CRLF inside quotes reads as LF.
+    are errors. One task reads each file, so a large split should come as many part files.
     """
     files.require_path(spark, path, "CSV input")
     header = require_columns(spark.read.options(**_READ_OPTIONS).csv(path), required, path)
     names = header.columns
     if not names:
         raise ValueError(f"{path} has no header")
-    records = spark.read.options(**_READ_OPTIONS, columnNameOfCorruptRecord=_UNEVEN_RECORD).csv(
-        path, header.schema.add(_UNEVEN_RECORD, "string")
-    )
+    options = {**_READ_OPTIONS, **_record_ending(spark, path)}
+    reader = spark.read.options(**options, columnNameOfCorruptRecord=_UNEVEN_RECORD)
+    records = reader.csv(path, header.schema.add(_UNEVEN_RECORD, "string"))
 
     def value(name: str) -> Column:
         field = null_if_missing(_column(name), missing_markers)
@@ -105,6 +111,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_WRITE_OPTIONS).mode("overwrite").csv(path)
 
 
+def _record_ending(spark: SparkSession, path: str) -> dict[str, str]:
+    """The option for a single file whose records end in CRLF.
+
+    Where Spark finds that ending by itself, as it must in a folder whose files may differ, a
+    CRLF inside quotes reads as LF.
+    """
+    header = spark.read.text(path, lineSep="\n").first() if files.is_file(spark, path) else None
+    return {"lineSep": "\r\n"} if header and header.value.endswith("\r") else {}
+
+
 def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 

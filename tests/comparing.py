@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from pathlib import Path
 
@@ -35,6 +36,15 @@ def assert_same_rows(actual, expected) -> None:
         assert _equal(got, wanted), f"{got} != {wanted}"
 
 
+def written_records(folder: str | Path) -> list[dict[str, str]]:
+    """The records of a CSV export in their written order, as Python's own reader sees them."""
+    records = []
+    for path in sorted(Path(folder).glob("part-*.csv")):
+        with open(path, encoding="utf-8", newline="") as file:
+            records += csv.DictReader(file, strict=True)
+    return records
+
+
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
     def name(kind: pa.DataType) -> str:
         return f"[{kind.value_type}]" if pa.types.is_list(kind) else str(kind).split(",")[0]

@@ -7,9 +7,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from labelmill.queries import fits
+from labelmill.queries import files, fits
+from labelmill.queries.sql_parts import CSV_RECORDS_SQL
 from tests import brute_force
-from tests.brute_force import Project
+from tests.brute_force import Project, or_nan
+from tests.comparing import run_sql
 
 
 def share_right(rows) -> float:
@@ -137,6 +139,27 @@ def test_numeric_labels_come_back_as_text(spark, folder):
     assert share_right([row for row in rows if row.split_name == "dev"]) > 0.8
 
 
+def test_the_workflow_labels_the_dev_and_test_records_of_the_latest_files(spark, folder):
+    latest = f"""
+        WITH {CSV_RECORDS_SQL}
+        FROM file_records WHERE file_id IN (
+            SELECT arg_max(file_id, (modified_at, file_id))
+            FROM checked_files WHERE status = 'ok' GROUP BY file_path
+        ) ORDER BY file_id, record_no
+    """
+    records = run_sql(latest, folder).to_pylist()
+    expected = [
+        (r["file_id"], r["record_no"], name, r["id"], or_nan(r["label"]) if name == "dev" else None)
+        for r in records
+        if (name := r["split_name"]) != "train"
+    ]
+    classes = {or_nan(record["label"]) for record in records if record["split_name"] == "train"}
+    rows = sorted(files.train_and_predict_from_files(spark, folder).collect())
+    assert [row[:5] for row in rows] == expected
+    assert {row.predicted_label for row in rows} <= classes
+    assert share_right([row for row in rows if row.label in classes]) > 0.8
+
+
 def test_cross_validation_has_even_folds_and_never_sees_its_own_row(spark, folder):
     project = Project(folder)
     rows = sorted(fits.cross_validate_classifier(spark, folder).collect())
