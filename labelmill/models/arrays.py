@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -57,13 +57,20 @@ def shorten_lists(lists: pa.ListArray, limit: int) -> pa.ListArray:
     return to_lists(kept, kept_lengths)
 
 
-def pad_lists(lists: pa.ListArray, filler: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lists of ids filled up on the right to the longest, and the mask that is 1 on the ids."""
-    lengths = lists.value_lengths().to_numpy()
-    mask = np.arange(lengths.max()) < lengths[:, None]
-    padded = np.full(mask.shape, filler, np.int64)
-    padded[mask] = lists.flatten().to_numpy()
-    return padded, mask.astype(np.int64)
+def padded_batches(
+    lists: pa.ListArray, batch_size: int, filler: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches of id lists: their positions, their ids filled up on the right, and their mask.
+
+    Lists of similar length share a batch, so little is padded.
+    """
+    values, (starts, lengths) = lists.flatten().to_numpy(), list_bounds(lists)
+    by_length = np.argsort(lengths, kind="stable")
+    for rows in np.split(by_length, range(batch_size, len(lists), batch_size)):
+        places = np.arange(lengths[rows[-1]])
+        mask = places < lengths[rows, None]
+        ids = np.where(mask, values.take(starts[rows, None] + places, mode="clip"), filler)
+        yield rows, ids.astype(np.int64), mask.astype(np.int64)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:

@@ -44,7 +44,8 @@ class AttentionNetwork:
         return AdapterWeights(head.class_names, head.adapter.scale, dict(zip(_ARRAY_NAMES, arrays)))
 
     def logits(self, weights: AdapterWeights, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        return _Pass(weights, self._vectors(ids), mask, dropout=lambda values: values).logits
+        tokens = self._vectors(ids).astype(np.float64)
+        return _Pass(weights, tokens, mask, dropout=lambda values: values).logits
 
     def gradients(
         self,
@@ -61,7 +62,7 @@ class AttentionNetwork:
         at = np.searchsorted(piece_ids, ids)
         if not np.array_equal(piece_ids.take(at, mode="clip"), ids):
             raise ValueError("The tokenizer gives ids for which the encoder has no vector")
-        return vectors.take(at, axis=0).astype(np.float64)
+        return vectors.take(at, axis=0)
 
 
 class _Pass:
@@ -99,7 +100,7 @@ class _Pass:
         }
 
     def _mix(self, shares: np.ndarray) -> np.ndarray:
-        return (shares[:, None, :] @ self.tokens)[:, 0, :]
+        return (shares.astype(self.tokens.dtype)[:, None, :] @ self.tokens)[:, 0, :]
 
     def _match(self, vectors: np.ndarray) -> np.ndarray:
-        return (self.tokens @ vectors[:, :, None])[:, :, 0]
+        return (self.tokens @ vectors.astype(self.tokens.dtype)[:, :, None])[:, :, 0]

@@ -19,9 +19,11 @@ class TextModel(Protocol):
     """Anything that prediction jobs can score texts with."""
 
     @property
-    def class_names(self) -> Sequence[str]: ...
+    def class_names(self) -> Sequence[str]:
+        """The labels, in the order of the logits."""
 
-    def logits(self, text: Column) -> Column: ...
+    def logits(self, text: Column) -> Column:
+        """One score per class for each text."""
 
 
 @dataclass(frozen=True)
@@ -36,9 +38,11 @@ class Backbone:
         text_room(self.max_length)
 
     def input_ids(self, text: Column) -> Column:
+        """The ids that the featurizer sees of each text."""
         return self.tokenizer.input_ids(text, self.max_length)
 
     def features(self, text: Column) -> Column:
+        """The representation of each text."""
         return self.featurizer.features(self.input_ids(text))
 
     def logits(self, text: Column, heads: Sequence[Head]) -> Column:
@@ -48,6 +52,8 @@ class Backbone:
 
 @dataclass(frozen=True)
 class Classifier:
+    """A ``TextModel`` that can be trained here and saved as a folder."""
+
     backbone: Backbone
     head: Head
 

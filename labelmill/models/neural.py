@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from labelmill.cluster import broadcast_model_part
-from labelmill.models.arrays import matrix_rows, pad_lists
+from labelmill.models.arrays import matrix_rows, padded_batches
 from labelmill.models.tokenizers import Tokenizer
 from labelmill.settings import INFERENCE_BATCH_SIZE, MAX_LENGTH, TrainingSettings
 
@@ -54,8 +54,11 @@ class NeuralClassifier:
         @F.arrow_udf("array<double>")
         def run_network(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             network = load_network()
-            for ids in batches:
-                yield matrix_rows(_in_padded_batches(network, ids, batch_size, pad_id))
+            for id_lists in batches:
+                padded = padded_batches(id_lists, batch_size, pad_id)
+                results = [(rows, network(ids, mask)) for rows, ids, mask in padded]
+                positions, logits = map(np.concatenate, zip(*results))
+                yield matrix_rows(logits[np.argsort(positions)].astype(np.float64))
 
         return run_network(input_ids)
 
@@ -152,16 +155,3 @@ def onnx_network(
         return lambda ids, mask: session.run(None, {"input_ids": ids, "attention_mask": mask})[0]
 
     return load_network
-
-
-def _in_padded_batches(
-    network: Network, ids: pa.ListArray, batch_size: int, pad_id: int
-) -> np.ndarray:
-    """The logits of all rows. Rows of similar length share a batch, so little is padded."""
-    by_length = np.argsort(ids.value_lengths().to_numpy(), kind="stable")
-    in_order = ids.take(by_length)
-    outputs = [
-        network(*pad_lists(in_order.slice(first, batch_size), pad_id))
-        for first in range(0, len(ids), batch_size)
-    ]
-    return np.concatenate(outputs, dtype=np.float64)[np.argsort(by_length)]

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial
-from typing import Any, ClassVar, Self
+from typing import Any, ClassVar, Literal, Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.cluster import broadcast_model_part, collect_bounded
-from labelmill.functions.text import WORD_SEPARATORS, as_text, words
+from labelmill.functions.text import as_text, words
 from labelmill.functions.tickets import hex_prefix
 from labelmill.functions.tokens import MARKER_COUNT, text_room, truncate_tokens
 from labelmill.models.arrays import (
@@ -30,6 +30,8 @@ from labelmill.models.subwords import PieceCutter
 
 MAX_PIECES = 2_000_000
 
+_WORD_HASHES = {"md5": lambda word: hex_prefix(F.md5(word), 7), "crc32": F.crc32}
+
 # From a batch of texts to their ids.
 Cutter = Callable[[pa.Array], pa.ListArray]
 
@@ -74,14 +76,18 @@ class Tokenizer(ABC):
 
 
 class WordHashTokenizer(Tokenizer):
-    """One id per word, from the word's MD5. It needs no vocabulary and no Python worker."""
+    """One id per word, from a hash of the word. It needs no vocabulary and no Python worker.
+
+    Ids from the first seven digits of ``md5`` can be rebuilt in any SQL engine; ``crc32`` is
+    much faster.
+    """
 
     kind = "word_hash"
     markers = Markers(start=1, end=2, pad=0)
     first_word_id = 3
 
-    def __init__(self, word_ids: int = 32_000) -> None:
-        self.word_ids = word_ids
+    def __init__(self, word_ids: int = 32_000, digest: Literal["md5", "crc32"] = "md5") -> None:
+        self.word_ids, self.digest, self._hash = word_ids, digest, _WORD_HASHES[digest]
 
     def token_ids(self, text: Column) -> Column:
         return self.ids_of_words(words(as_text(text)))
@@ -93,7 +99,7 @@ class WordHashTokenizer(Tokenizer):
         """The id of each word of a text that is already split."""
         return F.transform(
             word_list,
-            lambda word: hex_prefix(F.md5(word), 7) % self.word_ids + self.first_word_id,
+            lambda word: (self._hash(word) % self.word_ids + self.first_word_id).cast("int"),
         )
 
     def input_ids_of_words(self, word_list: Column, max_length: int) -> Column:
@@ -102,7 +108,7 @@ class WordHashTokenizer(Tokenizer):
         return truncate_tokens(ids, max_length, self.markers.start, self.markers.end)
 
     def export(self) -> tuple[dict[str, Any], None]:
-        return {"word_ids": self.word_ids}, None
+        return {"word_ids": self.word_ids, "digest": self.digest}, None
 
     @classmethod
     def restore(cls, settings: dict[str, Any], content: None) -> Self:

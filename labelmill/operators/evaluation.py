@@ -43,15 +43,19 @@ class Evaluation:
         return {"dev_rows": self.row_count, **asdict(self)}
 
 
-def head_outcomes(rows: DataFrame, heads: Sequence[Head], all_logits: Column) -> DataFrame:
-    """Each labelled row once per head (``head_no``), as an outcome with ``predicted_label``.
+def head_logits(rows: DataFrame, heads: Sequence[Head], all_logits: Column) -> DataFrame:
+    """Each labelled row once per head (``head_no``), with its ``logits`` and ``label_index``.
 
     ``all_logits`` is the array of all heads' logits. A row's true class is the head's class
     that has the row's label as its name.
     """
-    names = _class_names(heads)
-    graded = outcomes(with_label_index(_row_per_head(rows, all_logits), names))
-    return graded.withColumn("predicted_label", class_label(F.col("predicted_index"), names))
+    return with_label_index(_row_per_head(rows, all_logits), _class_names(heads))
+
+
+def head_outcomes(rows: DataFrame, heads: Sequence[Head], all_logits: Column) -> DataFrame:
+    """The rows of :func:`head_logits` as outcomes, with ``predicted_label``."""
+    predicted = class_label(F.col("predicted_index"), _class_names(heads))
+    return outcomes(head_logits(rows, heads, all_logits)).withColumn("predicted_label", predicted)
 
 
 def evaluate_checkpoints(dev: DataFrame, backbone: Backbone, heads: Sequence[Head]) -> DataFrame:
@@ -68,14 +72,20 @@ def evaluate_on_texts(
     return [found.get(head_no, Evaluation()) for head_no in range(len(heads))]
 
 
+def evaluate_logits(dev: DataFrame, class_names: Sequence[str], logits: Column) -> Evaluation:
+    """The result of the model that gives the rows of a labelled split their ``logits``."""
+    graded = outcomes(with_label_index(dev, class_names).withColumn("logits", logits))
+    return Evaluation(*metrics(graded).select(*_EVALUATION_COLUMNS).first())
+
+
 def evaluate_on_features(dev: DataFrame, head: Head) -> Evaluation:
     """A head's result on a split whose ``features`` are already computed."""
-    return _evaluate(dev, head.class_names, vector_logits(F.col("features"), [head])[0])
+    return evaluate_logits(dev, head.class_names, vector_logits(F.col("features"), [head])[0])
 
 
 def evaluate_on_ids(dev: DataFrame, model: NeuralClassifier) -> Evaluation:
     """A network's result on a split whose ``input_ids`` are already computed."""
-    return _evaluate(dev, model.class_names, model.logits_of_ids(F.col("input_ids")))
+    return evaluate_logits(dev, model.class_names, model.logits_of_ids(F.col("input_ids")))
 
 
 def lowest_loss(evaluations: Sequence[Evaluation], decimals: int | None = None) -> int:
@@ -152,8 +162,3 @@ def _row_per_head(rows: DataFrame, all_logits: Column) -> DataFrame:
 
 def _class_names(heads: Sequence[Head]) -> Column:
     return F.lit([list(head.class_names) for head in heads])[F.col("head_no")]
-
-
-def _evaluate(dev: DataFrame, class_names: Sequence[str], logits: Column) -> Evaluation:
-    graded = outcomes(with_label_index(dev, class_names).withColumn("logits", logits))
-    return Evaluation(*metrics(graded).select(*_EVALUATION_COLUMNS).first())

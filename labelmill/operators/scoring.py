@@ -1,4 +1,4 @@
-"""Features and predictions for tables of texts. None of these shuffles a text."""
+"""Features and predictions for tables of texts. None of these shuffles the texts."""
 
 from __future__ import annotations
 
@@ -12,6 +12,10 @@ from labelmill.functions.vectors import argmax, exp_sum, unit_length
 from labelmill.models.classifier import Backbone, TextModel
 from labelmill.models.heads import Head, average_heads, vector_logits
 from labelmill.operators.labels import with_text_label
+from labelmill.operators.lookup import lookup
+from labelmill.operators.ordering import first_per_group
+
+_CONFIDENCE_DECIMALS = 9
 
 
 def is_featurized(rows: DataFrame) -> bool:
@@ -50,6 +54,17 @@ def with_confidence(scored: DataFrame) -> DataFrame:
     )
 
 
+def least_confident(rows: DataFrame, model: TextModel, per_label: int) -> DataFrame:
+    """For each predicted label, the rows that the model is least sure of, with their ``place``.
+
+    Texts and other columns are fetched last, for the chosen rows only.
+    """
+    scored = with_confidence(score(rows, model)).select("row_id", "label", "confidence")
+    order = [F.round("confidence", _CONFIDENCE_DECIMALS), F.col("row_id")]
+    chosen = first_per_group(scored, "label", order, per_label)
+    return lookup(rows.drop("label"), chosen, "row_id", "inner")
+
+
 def score_embeddings(rows: DataFrame, head: Head, embedding: str = "embedding") -> DataFrame:
     """Add unit-length ``features``, ``logits`` and ``class_index`` for precomputed embeddings.
 

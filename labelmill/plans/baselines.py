@@ -8,11 +8,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.cluster import materialize
 from labelmill.functions.vectors import is_vector, unit_length
 from labelmill.models.classifier import Classifier
 from labelmill.models.tokenizers import Tokenizer
-from labelmill.operators.evaluation import Evaluation, evaluate_on_texts
-from labelmill.operators.labels import class_sizes
+from labelmill.operators.evaluation import Evaluation, evaluate_logits
+from labelmill.operators.labels import class_sizes, with_text_label
+from labelmill.operators.scoring import score
 from labelmill.settings import WEIGHT_DECAY, HashedSettings
 from labelmill.sources.model_store import save_model
 from labelmill.training.hashed_head import fit_hashed_classifier
@@ -23,12 +25,17 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class HashedRun:
+    """``scored_dev`` is the dev split with ``logits`` and ``predicted_label`` for its texts."""
+
     model: Classifier
     evaluation: Evaluation
+    scored_dev: DataFrame
 
 
 @dataclass(frozen=True)
 class EmbeddingRun:
+    """A head fitted on embeddings, and how many rows could not be used for it."""
+
     fitted: FittedHead
     rows_left_out: int
 
@@ -46,11 +53,12 @@ def train_on_token_counts(
     Labels of any type become classes under their spelling as text.
     """
     model = fit_hashed_classifier(train, tokenizer, list(class_sizes(train, key)), settings)
-    (evaluation,) = evaluate_on_texts(dev, model.backbone, [model.head])
+    scored_dev = materialize(score(with_text_label(dev), model, "predicted_label").drop("text"))
+    evaluation = evaluate_logits(scored_dev, model.class_names, F.col("logits"))
     notes = {"settings": asdict(settings), "dev": asdict(evaluation)}
     save_model(train.sparkSession, model, model_folder, notes)
     logger.info("Saved the model in %s: %s", model_folder, evaluation)
-    return HashedRun(model, evaluation)
+    return HashedRun(model, evaluation, scored_dev)
 
 
 def train_on_embeddings(

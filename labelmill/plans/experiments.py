@@ -1,4 +1,4 @@
-"""Studies that compare several fits. The texts are encoded once, and the fits share each pass."""
+"""Studies that compare several fits. The texts are encoded once for all of them."""
 
 from __future__ import annotations
 
@@ -19,7 +19,9 @@ from labelmill.operators.labels import class_sizes, with_text_label
 from labelmill.operators.metrics import metrics
 from labelmill.operators.sampling import assign_folds, nested_samples
 from labelmill.operators.scoring import class_label, featurize
-from labelmill.settings import SEED, WEIGHT_DECAY
+from labelmill.plans.checkpoints import RunFolders
+from labelmill.plans.train import TrainingRun, train_classifier
+from labelmill.settings import SEED, WEIGHT_DECAY, TrainingSettings
 from labelmill.sources.model_store import save_model
 from labelmill.training.softmax_head import FittedHead, HeadProblem, fit_heads
 
@@ -48,6 +50,8 @@ class Trial:
 
 @dataclass(frozen=True)
 class Tuning:
+    """A trial for each candidate, and the position of the one with the lowest dev loss."""
+
     trials: list[Trial]
     best: int
 
@@ -70,7 +74,8 @@ def tune_weight_decay(
     """Fit the optimal head for each penalty, and save the one with the lowest dev loss."""
     problems = [HeadProblem(weight_decay) for weight_decay in weight_decays]
     classes, dimension = list(class_sizes(train)), backbone.featurizer.dimension
-    trials = _try(fit_heads(featurize(train, backbone), classes, dimension, problems), dev, backbone)
+    fits = fit_heads(featurize(train, backbone), classes, dimension, problems)
+    trials = _try(fits, dev, backbone)
     best = lowest_loss([trial.evaluation for trial in trials])
     notes = {"weight_decay": weight_decays[best], "dev": asdict(trials[best].evaluation)}
     model = Classifier(backbone, trials[best].fitted.head)
@@ -79,6 +84,21 @@ def tune_weight_decay(
     return Tuning(trials, best)
 
 
+def compare_settings(
+    train: DataFrame,
+    dev: DataFrame,
+    backbone: Backbone,
+    candidates: Sequence[TrainingSettings],
+    folder: str,
+) -> list[TrainingRun]:
+    """A whole training run for each of ``candidates``, in ``<folder>/run-1`` and so on."""
+    train, dev = (materialize(featurize(split, backbone)) for split in (train, dev))
+    return [
+        train_classifier(train, dev, backbone, RunFolders.under(f"{folder}/run-{number}"), settings)
+        for number, settings in enumerate(candidates, 1)
+    ]
+
+
 def learning_curve(
     train: DataFrame,
     dev: DataFrame,

@@ -19,6 +19,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SubsetReport:
+    """The sizes of the written subsets."""
+
     train_rows: int
     dev_rows: int
     train_rows_per_label: dict[str, int]

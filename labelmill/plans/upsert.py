@@ -57,4 +57,5 @@ class PredictionStore:
             rivals = lookup(stored, arrived.select("id").distinct(), "id", "left_semi")
             versions = versions.unionByName(rivals.withColumn("is_stored", F.lit(True)))
         winners = latest_per_key(versions, "id", (*TEXT_VERSION, "is_stored"))
-        return arrived.select("row_id").join(winners.where(~F.col("is_stored")), "row_id", "left_anti")
+        new_winners = winners.where(~F.col("is_stored"))
+        return arrived.select("row_id").join(new_winners, "row_id", "left_anti")

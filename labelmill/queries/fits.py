@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from labelmill.cluster import local_table, new_work_folder
 from labelmill.models.tokenizers import WordHashTokenizer
-from labelmill.operators.labels import class_sizes, with_text_label
+from labelmill.operators.evaluation import lowest_loss
+from labelmill.operators.labels import class_sizes
 from labelmill.operators.lookup import lookup
 from labelmill.operators.scoring import featurize, score, with_confidence
 from labelmill.plans import experiments
@@ -15,10 +16,12 @@ from labelmill.plans.baselines import train_on_embeddings, train_on_token_counts
 from labelmill.plans.checkpoints import RunFolders
 from labelmill.plans.releases import continue_training
 from labelmill.plans.train import fine_tune, train_classifier
+from labelmill.settings import TrainingSettings
 from labelmill.sources.tables import Tables
 from labelmill.training.softmax_head import FittedHead, fit_classifier
 
 WEIGHT_DECAYS = (0.001, 0.01, 0.1)
+ADAPTER_RANKS = (2, 16)
 CLASS_CAPS = (20, 200, 2000)
 EMBEDDING_DIMENSION = 64
 
@@ -51,7 +54,7 @@ def fit_hashed_classifier(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     train, dev = tables.read_spread("train_texts"), tables.read_spread("dev_texts")
     run = train_on_token_counts(train, dev, tables.tokenizer, new_work_folder(spark, "model"))
-    return with_confidence(score(with_text_label(dev), run.model, "predicted_label")).select(
+    return with_confidence(run.scored_dev).select(
         "row_id",
         "label",
         F.col("label").isin(*run.model.class_names).alias("is_known"),
@@ -72,14 +75,16 @@ def train_with_numeric_labels(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.pmod("doc_id", F.lit(DEV_DIVISOR)) == DEV_REMAINDER, "dev")
         .otherwise("train")
     )
-    documents = lookup(tables.read_spread("documents"), quality, "doc_id").select(
-        "doc_id", split_name.alias("split_name"), "label", "text"
+    documents = tables.read_spread("documents").select("doc_id", "text")
+    labelled = lookup(documents, quality, "doc_id", "inner")
+    train, dev = (labelled.where(split_name == name) for name in ("train", "dev"))
+    tokenizer, model_folder = WordHashTokenizer(digest="crc32"), new_work_folder(spark, "model")
+    run = train_on_token_counts(train, dev, tokenizer, model_folder, key="doc_id")
+    return (
+        score(documents, run.model, "predicted_label")
+        .join(quality, "doc_id", "left")
+        .select("doc_id", split_name.alias("split_name"), "label", "predicted_label")
     )
-    train, dev = (documents.where(F.col("split_name") == name) for name in ("train", "dev"))
-    model_folder = new_work_folder(spark, "model")
-    run = train_on_token_counts(train, dev, WordHashTokenizer(), model_folder, key="doc_id")
-    scored = score(documents, run.model, "predicted_label")
-    return scored.select("doc_id", "split_name", "label", "predicted_label")
 
 
 def train_low_rank_adapter(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,6 +166,27 @@ def tune_weight_decay(spark: SparkSession, folder: str) -> DataFrame:
     return local_table(spark, rows, schema)
 
 
+def compare_adapter_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """The best epoch of a narrow adapter and of the usual one: is the larger worth its size?"""
+    tables = Tables(spark, folder)
+    train, dev = tables.read_spread("train_texts"), tables.read_spread("dev_texts")
+    candidates = [TrainingSettings(adapter_rank=r, adapter_alpha=2 * r) for r in ADAPTER_RANKS]
+    work = new_work_folder(spark, "training")
+    runs = experiments.compare_settings(train, dev, tables.backbone, candidates, work)
+    best = lowest_loss([run.best.evaluation for run in runs])
+    rows = [
+        {**record, "adapter_rank": ADAPTER_RANKS[position], "is_best": position == best}
+        for position, run in enumerate(runs)
+        for record in run.epoch_records()
+        if record["is_best"]
+    ]
+    schema = (
+        "adapter_rank int, trainable_parameters bigint, epoch int, dev_rows bigint, "
+        f"{_METRICS_SCHEMA}, is_best boolean"
+    )
+    return local_table(spark, rows, schema)
+
+
 def learning_curve_by_class_cap(spark: SparkSession, folder: str) -> DataFrame:
     """Dev results for growing caps on the train rows per class: how much data is needed?"""
     tables = Tables(spark, folder)

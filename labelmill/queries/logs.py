@@ -38,8 +38,9 @@ def decode_logged_predictions(spark: SparkSession, folder: str) -> DataFrame:
 DECODED_PREDICTIONS_SQL = f"""
 WITH {LOGGED_SQL},
 predicted AS (
-    SELECT *, if(list_count(logits) = len(logits), list_position(logits, list_max(logits)) - 1, NULL)
-        AS class_index
+    SELECT *, if(
+        list_count(logits) = len(logits), list_position(logits, list_max(logits)) - 1, NULL
+    ) AS class_index
     FROM logged
 )
 SELECT run_id, epoch, row_id, class_index, {_CLASS_NAME_SQL} AS label
@@ -113,7 +114,8 @@ best AS (
     SELECT *, count(*) OVER (PARTITION BY run_id) AS epochs FROM metrics
     QUALIFY {is_best_sql("run_id")}
 )
-SELECT run_id, learning_rate, batch_size, adapter_rank, coalesce(epochs, 0)::INT AS epochs_evaluated,
+SELECT run_id, learning_rate, batch_size, adapter_rank,
+       coalesce(epochs, 0)::INT AS epochs_evaluated,
        epoch AS best_epoch, eval_loss, accuracy, f1_weighted
 FROM logged_runs LEFT JOIN best USING (run_id)
 """

@@ -20,6 +20,7 @@ from labelmill.sources.tables import MODEL_IN_USE, Tables
 
 PREVIOUS_MODEL = "release_old"
 FULL_RUN = "full"
+DOUBTFUL_ROWS_PER_LABEL = 20
 
 
 def score_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,6 +105,27 @@ FROM counts
 """
 
 
+def least_confident_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each label's 20 test texts that the model in use is least sure of, to be read by a person."""
+    tables = Tables(spark, folder)
+    test = tables.read_spread("test_texts")
+    doubtful = scoring.least_confident(test, tables.model(), DOUBTFUL_ROWS_PER_LABEL)
+    return doubtful.select("label", "place", "row_id", "id", "text", "confidence")
+
+
+LEAST_CONFIDENT_SQL = f"""
+SELECT label,
+       row_number() OVER (PARTITION BY label ORDER BY round(confidence, 9), row_id)::INT AS place,
+       row_id, id, text, confidence
+FROM test_texts JOIN (
+    SELECT row_id, label,
+           1 / list_sum(list_transform(logits, lambda x: exp(x - list_max(logits)))) AS confidence
+    FROM ({TEST_SCORES_SQL})
+) USING (row_id)
+QUALIFY place <= 20
+"""
+
+
 def compare_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """How the test labels move when the previous model is replaced by the one in use."""
     tables = Tables(spark, folder)

@@ -51,16 +51,18 @@ SELECT model_name, len(head_bias)::INT AS class_count,
            range(len(head_bias)), lambda k: (config ->> ('$.id2label."' || k || '"')) IS NULL
        ))::INT AS unnamed_classes,
        len(adapter_a) + len(adapter_b) + len(head_weight) + len(head_bias) AS trainable_parameters,
-       (SELECT count(*) FROM train_texts WHERE NOT list_contains(class_names, coalesce(label, 'nan')))
-           AS uncovered_train_rows
+       (
+           SELECT count(*) FROM train_texts
+           WHERE NOT list_contains(class_names, coalesce(label, 'nan'))
+       ) AS uncovered_train_rows
 FROM (SELECT *, try_cast(config_json AS JSON) AS config FROM models)
 """
 
 
 def evaluate_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     """Dev loss, accuracy and weighted F1 of every saved checkpoint, and each run's best."""
-    is_checkpoint = F.col("run_name").isNotNull()
-    results = _evaluate_models(Tables(spark, folder), is_checkpoint, evaluation.evaluate_checkpoints)
+    tables, is_checkpoint = Tables(spark, folder), F.col("run_name").isNotNull()
+    results = _evaluate_models(tables, is_checkpoint, evaluation.evaluate_checkpoints)
     return mark_best(results, ["run_name"]).select(
         "model_name", "run_name", "epoch", "dev_rows", "skipped_rows", *METRIC_COLUMNS, "is_best"
     )
@@ -77,6 +79,37 @@ WHERE run_name IS NOT NULL
 """
 
 
+def log_checkpoint_logits(spark: SparkSession, folder: str) -> DataFrame:
+    """The dev logits of every saved checkpoint as a run log, for the log analyses to work on.
+
+    Runs are numbered from 0 in the order of their names.
+    """
+    tables = Tables(spark, folder)
+    models = registered_models(tables.registry.where(F.col("run_name").isNotNull()))
+    heads, runs = [model.head for model in models], sorted({model.run_name for model in models})
+    all_logits = tables.backbone.logits(F.col("text"), heads)
+
+    def of_model(values: list) -> Column:
+        return F.lit(values)[F.col("head_no")]
+
+    return evaluation.head_logits(tables.read_spread("dev_texts"), heads, all_logits).select(
+        of_model([runs.index(model.run_name) for model in models]).cast("bigint").alias("run_id"),
+        of_model([model.run_name for model in models]).alias("run_name"),
+        of_model([model.epoch for model in models]).alias("epoch"),
+        "row_id",
+        "label_index",
+        "logits",
+    )
+
+
+CHECKPOINT_LOGITS_SQL = f"""
+WITH {DEV_TEXTS_SQL}, {scores_sql("run_name IS NOT NULL")}, {_LABELLED_SCORES_SQL}
+SELECT dense_rank() OVER (ORDER BY run_name) - 1 AS run_id, run_name, epoch,
+       row_id, label_index, logits
+FROM labelled JOIN saved_models USING (model_name)
+"""
+
+
 def evaluate_exported_models(spark: SparkSession, folder: str) -> DataFrame:
     """Every exported model graded by label names on all of dev, as a submission would be."""
     is_export = F.col("run_name").isNull()

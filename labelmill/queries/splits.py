@@ -19,7 +19,9 @@ def label_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 LABEL_VOCABULARY_SQL = """
 SELECT label, (row_number() OVER (ORDER BY first_row_id) - 1)::INT AS label_id, first_row_id
-FROM (SELECT coalesce(label, 'nan') AS label, min(row_id) AS first_row_id FROM train_texts GROUP BY 1)
+FROM (
+    SELECT coalesce(label, 'nan') AS label, min(row_id) AS first_row_id FROM train_texts GROUP BY 1
+)
 """
 
 
@@ -65,7 +67,10 @@ LABEL_DISTRIBUTION_SQL = """
 SELECT split_name, label, count(*) AS row_count,
        count(*) / sum(count(*)) OVER (PARTITION BY split_name) AS share,
        row_number() OVER (PARTITION BY split_name ORDER BY count(*) DESC, label)::INT AS place
-FROM (SELECT 'train' AS split_name, label FROM train_texts UNION ALL SELECT 'dev', label FROM dev_texts)
+FROM (
+    SELECT 'train' AS split_name, label FROM train_texts
+    UNION ALL SELECT 'dev', label FROM dev_texts
+)
 WHERE label IS NOT NULL
 GROUP BY split_name, label
 """
@@ -115,7 +120,8 @@ def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SHUFFLED_ROWS_SQL = """
-SELECT row_id, row_number() OVER (ORDER BY md5('42:shuffle:' || row_id), row_id) - 1 AS row_position,
+SELECT row_id,
+       row_number() OVER (ORDER BY md5('42:shuffle:' || row_id), row_id) - 1 AS row_position,
        text, label
 FROM train_texts
 """

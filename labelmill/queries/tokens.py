@@ -57,8 +57,8 @@ SELECT doc_id, len(words)::INT AS word_count, list_resize(ids, 512, 0) AS input_
        list_resize(list_transform(ids, lambda id: 1), 512, 0) AS attention_mask
 FROM (
     SELECT doc_id, regexp_extract_all(coalesce(text, 'nan'), '[^ \t\r\n]+') AS words,
-           [1] || list_transform(words[:510], lambda w: 3 + ('0x' || md5(w)[:7])::INT % 32000) || [2]
-               AS ids
+           [1] || list_transform(words[:510], lambda w: 3 + ('0x' || md5(w)[:7])::INT % 32000)
+               || [2] AS ids
     FROM documents
 )
 """
@@ -115,7 +115,10 @@ WITH texts AS (SELECT row_id, coalesce(text, 'nan') AS text FROM train_texts), {
 weighted AS (
     SELECT row_id, bucket,
            count(*) / sqrt(sum(count(*) ** 2) OVER (PARTITION BY row_id)) AS weight
-    FROM (SELECT row_id, (unnest(input_ids) % 1024)::INT AS bucket FROM texts JOIN inputs USING (text))
+    FROM (
+        SELECT row_id, (unnest(input_ids) % 1024)::INT AS bucket
+        FROM texts JOIN inputs USING (text)
+    )
     GROUP BY row_id, bucket
 )
 SELECT row_id, list(bucket ORDER BY bucket) AS buckets, list(weight ORDER BY bucket) AS weights

@@ -125,7 +125,7 @@ def _parse(deliveries: DataFrame) -> DataFrame:
         return ~F.array_contains("header", name)
 
     broken_quoting = ~F.try_element_at(lines, F.lit(-1)).rlike(rf"\A{_RECORD}\z")
-    overlong = F.exists(rows, lambda fields: F.size(fields) > F.size("header"))
+    overlong = F.array_max(F.transform(rows, F.size)) > F.size("header")
     is_test = F.col("split_name").eqNullSafe("test")
     status = (
         F.when(lines.isNull(), "bad_encoding")
@@ -171,8 +171,8 @@ def _records_of(unpacked: DataFrame) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def _plain_uri(uri: Column) -> Column:

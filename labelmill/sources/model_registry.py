@@ -42,6 +42,7 @@ def registered_models(registry: DataFrame) -> list[RegisteredModel]:
 
 
 def named_head(registry: DataFrame, model_name: str) -> Head:
+    """The weights and class names of one model."""
     found = registered_models(registry.where(F.col("model_name") == model_name))
     if not found:
         raise LookupError(f"No saved model is named '{model_name}'")

@@ -24,6 +24,10 @@ from labelmill.settings import DEBUG_ROWS_PER_CLASS, SEED
 from labelmill.sources.csv_files import UNLABELLED_COLUMNS
 from labelmill.sources.stored_tables import SnapshotTable
 
+# The state is a row per label or day, and each partition of it costs files in every batch.
+_STATE_PARTITIONS = 2
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def append_predictions(
     texts: DataFrame, model: TextModel, folder: str, interval: str | None = None
@@ -119,7 +123,14 @@ def _publish_aggregate(
         SnapshotTable(state.sparkSession, _table_path(folder)).publish(report(state))
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, folder, interval)
+    # A query copies the session's settings as it starts, so they can be put back at once.
+    settings = aggregate.sparkSession.conf
+    usual_partitions = settings.get(_PARTITIONS_SETTING)
+    settings.set(_PARTITIONS_SETTING, _STATE_PARTITIONS)
+    try:
+        return _start(writer, folder, interval)
+    finally:
+        settings.set(_PARTITIONS_SETTING, usual_partitions)
 
 
 def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from labelmill.models.arrays import pad_lists
+from labelmill.models.arrays import padded_batches
 from labelmill.models.neural import AdapterWeights, Dropout, PretrainedNetwork
 from labelmill.operators.labels import with_label_index
 from labelmill.operators.tokenizing import with_input_ids
@@ -17,6 +17,9 @@ from labelmill.settings import TrainingSettings
 from labelmill.training.blocks import Block, ExampleBlocks, shard_count
 from labelmill.training.epochs import run_epoch
 
+# A larger mini-batch goes through the network in parts, whose gradients are added up.
+_ROWS_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class NetworkTrainer:
@@ -36,10 +39,12 @@ class NetworkTrainer:
         network, pad_id = self.pretrained.network, self.pretrained.tokenizer.markers.pad
 
         def gradients(arrays: Sequence[np.ndarray], batch: Block, dropout: Dropout) -> list:
-            ids, mask = pad_lists(batch.rows["input_ids"], pad_id)
-            current = weights.with_arrays(arrays)
-            by_name = network.gradients(current, ids, mask, batch.classes, dropout)
-            return [by_name[name] for name in weights.arrays]
+            current, totals = weights.with_arrays(arrays), list(map(np.zeros_like, arrays))
+            for rows, ids, mask in padded_batches(batch.rows["input_ids"], _ROWS_AT_ONCE, pad_id):
+                by_name = network.gradients(current, ids, mask, batch.classes[rows], dropout)
+                for name, total in zip(current.arrays, totals):
+                    total += len(rows) / len(batch) * by_name[name]
+            return totals
 
         start = list(weights.arrays.values())
         return weights.with_arrays(run_epoch(self.shards, start, gradients, self.settings, epoch))

@@ -14,9 +14,9 @@ from tests import made_up_project
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A time zone far from UTC and tiny Arrow batches, on neither of which a result may depend."""
+    """Has a time zone far from UTC and tiny Arrow batches, and tries a failed task once more."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -46,10 +46,10 @@ ODD_TEXTS = [
     "ends in return\r",
     "\n",
     "# no comment",
-    "no break zero​width next\u0085line line separator form\x0cfeed",
-    "﻿marked",
+    "no\u00a0break zero\u200bwidth next\u0085line line\u2028separator form\x0cfeed",
+    "\ufeffmarked",
     "nul\x00inside",
-    "й й",
+    "и\u0306 й",
     "🙂🙂 a🙂?b",
     "<s> </s> <pad> <unk>",
     "a▁b ▁ ▁▁",

@@ -33,7 +33,7 @@ def deliveries(spark, contents, split_name="train"):
 
 
 def tangled_texts(count: int) -> list[str]:
-    random, characters = Random(0), 'a,"\\\r\n \t#\0﻿ ж'
+    random, characters = Random(0), 'a,"\\\r\n \t#\0\ufeff\u2028ж'
     return ["".join(random.choices(characters, k=random.randrange(7))) for _ in range(count)]
 
 

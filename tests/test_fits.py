@@ -95,6 +95,14 @@ def test_adapters_inside_the_network_cope_with_odd_rows(spark, odd_folder):
     assert rows[-1].accuracy > 0.6
 
 
+def test_comparing_ranks_trains_each_as_a_run_of_its_own_would(spark, odd_folder):
+    narrow, usual = sorted(fits.compare_adapter_ranks(spark, odd_folder).collect())
+    alone = fits.train_low_rank_adapter(spark, odd_folder).orderBy("eval_loss").first()
+    assert (usual.epoch, usual.eval_loss) == pytest.approx((alone.epoch, alone.eval_loss))
+    assert usual.trainable_parameters - narrow.trainable_parameters == (16 - 2) * 2 * 64
+    assert narrow.is_best == (narrow.eval_loss <= usual.eval_loss) != usual.is_best
+
+
 def test_continued_training_starts_from_the_saved_head_and_improves_it(spark, folder):
     project = Project(folder)
     saved = project.saved_model("release")

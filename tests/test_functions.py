@@ -32,7 +32,7 @@ def test_only_exact_markers_are_missing(apply):
 
 
 def test_only_four_characters_separate_words(apply):
-    texts = [" a\tb\r\nc ", "a b\x0cc", " "]
+    texts = [" a\tb\r\nc ", "a\u00a0b\x0cc", " "]
     assert apply(text.words, "string", texts) == [["a", "b", "c"], [texts[1]], []]
 
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from labelmill.cluster import local_table
-from labelmill.operators import metrics
+from labelmill.operators import metrics, run_logs
 from labelmill.operators.evaluation import Evaluation, lowest_loss
+from labelmill.queries import quality
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -42,6 +43,13 @@ def test_metrics_agree_with_brute_force_and_with_mllib(spark, class_count):
     assert result.f1_weighted == pytest.approx(MulticlassClassificationEvaluator().evaluate(pairs))
 
 
+def test_the_log_of_saved_checkpoints_gives_their_metrics(spark, odd_folder):
+    graded = run_logs.logged_outcomes(quality.log_checkpoint_logits(spark, odd_folder))
+    expected = quality.evaluate_checkpoints(spark, odd_folder).drop("model_name", "is_best")
+    from_log = metrics.metrics(graded, ["run_name", "epoch"]).drop("correct_rows")
+    assert_same_rows(from_log, expected.collect())
+
+
 def test_loss_alone_picks_the_best_checkpoint_and_the_earlier_takes_a_tie(spark):
     history = [(1, None, 0.9), (2, 0.9, 0.5), (3, 0.4, 0.7), (4, 0.4 - 1e-9, 0.8)]
     table = local_table(spark, history, "epoch int, eval_loss double, f1_weighted double")

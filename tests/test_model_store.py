@@ -28,7 +28,8 @@ from labelmill.sources.model_store import (
 
 def hashed_model() -> Classifier:
     head = Head(("nan", "модель"), np.random.default_rng(0).normal(size=(2, 16)), np.zeros(2))
-    return Classifier(Backbone(WordHashTokenizer(100), HashedCounts(16), max_length=9), head)
+    backbone = Backbone(WordHashTokenizer(100, "crc32"), HashedCounts(16), max_length=9)
+    return Classifier(backbone, head)
 
 
 def test_each_saved_model_replaces_the_last_and_scores_as_before(spark, odd_tables, tmp_path):

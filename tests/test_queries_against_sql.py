@@ -28,6 +28,7 @@ STATEMENTS = {
     logs.prediction_flips: logs.PREDICTION_FLIPS_SQL,
     predictions.checkpoint_ensemble_submission: predictions.ENSEMBLE_LABELS_SQL,
     predictions.compare_model_predictions: predictions.LABEL_CHANGES_SQL,
+    predictions.least_confident_predictions: predictions.LEAST_CONFIDENT_SQL,
     predictions.predict_with_transformer: predictions.TEST_LABELS_SQL,
     predictions.predicted_label_shares: predictions.PREDICTED_LABEL_SHARES_SQL,
     predictions.promote_best_checkpoint: predictions.BEST_CHECKPOINT_LABELS_SQL,
@@ -36,6 +37,7 @@ STATEMENTS = {
     quality.check_saved_models: quality.MODEL_CHECKS_SQL,
     quality.evaluate_checkpoints: quality.CHECKPOINT_METRICS_SQL,
     quality.evaluate_exported_models: quality.EXPORTED_MODEL_METRICS_SQL,
+    quality.log_checkpoint_logits: quality.CHECKPOINT_LOGITS_SQL,
     quality.metrics_by_max_length: quality.METRICS_BY_MAX_LENGTH_SQL,
     splits.encode_labels: splits.ENCODED_LABELS_SQL,
     splits.label_distribution: splits.LABEL_DISTRIBUTION_SQL,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import zlib
 from random import Random
 
 import pyarrow as pa
@@ -91,6 +92,8 @@ def test_hashed_words(spark):
     texts = local_table(spark, [("été\nété",), ("",)], "text string")
     assert column(tokenize(texts, WordHashTokenizer()), "token_ids") == [[30372, 30372], []]
     assert column(count_tokens(texts, WordHashTokenizer()), "token_count") == [2, 0]
+    by_crc = column(tokenize(texts, WordHashTokenizer(100, "crc32")), "token_ids")
+    assert by_crc == [[3 + zlib.crc32("été".encode()) % 100] * 2, []]
 
 
 def test_a_sentencepiece_model_gives_its_own_ids(spark):

@@ -8,7 +8,6 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from labelmill.cluster import local_table
 from labelmill.models.heads import Head
