@@ -12,6 +12,7 @@ from labelmill.cluster import materialize
 from labelmill.models.classifier import TextModel
 from labelmill.models.featurizers import Featurizer
 from labelmill.operators.scoring import score, to_submission
+from labelmill.sources import files
 from labelmill.sources.csv_files import UNLABELLED_COLUMNS, read_split, write_csv
 from labelmill.sources.model_store import load_model
 
@@ -47,6 +48,7 @@ def predict_file(
 
     Ids pass through as they are spelled, whether large, repeated or missing.
     """
+    files.require_apart(spark, submission_path, test_path)
     scored = score(read_split(spark, test_path, UNLABELLED_COLUMNS), model)
     return write_submission(scored.select("row_id", "id", "label"), submission_path)
 

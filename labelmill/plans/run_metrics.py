@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.cluster import collect_bounded
+from labelmill.cluster import collect_bounded, materialize
 from labelmill.operators.lookup import lookup
 from labelmill.operators.metrics import (
     class_counts,
@@ -40,7 +40,8 @@ class MetricsStore:
         load, fresh = uuid.uuid4().hex, logged_outcomes(log).drop("confidence")
         earlier = self._counts.read() if self._counts.exists() else None
         if earlier is not None:
-            fresh = self._without_counted(fresh, log.select(*CHECKPOINT).distinct(), earlier)
+            checkpoints = materialize(log.select(*CHECKPOINT).distinct())
+            fresh = self._without_counted(fresh, checkpoints, earlier)
         stored = store_table(fresh, f"{self._loads_folder}/{load}")
         counts = class_counts(stored, CHECKPOINT).withColumn("load", F.lit(load))
         self._counts.publish(counts if earlier is None else earlier.unionByName(counts))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ from labelmill.operators.labels import label_counts
 from labelmill.operators.ordering import head
 from labelmill.operators.sampling import shuffled_order, stratified_sample
 from labelmill.settings import DEBUG_DEV_ROWS, DEBUG_ROWS_PER_CLASS, SEED
+from labelmill.sources import files
 from labelmill.sources.csv_files import LABELLED_COLUMNS, read_split, write_csv
 
 logger = logging.getLogger(__name__)
@@ -19,7 +21,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SubsetReport:
-    """The sizes of the written subsets."""
+    """The sizes of the written subsets. The commonest labels come first."""
 
     train_rows: int
     dev_rows: int
@@ -41,6 +43,8 @@ def make_subsets(
     Train rows without a label are left out. Both subsets keep all columns, and ``row_id`` tells
     which row of the full split each record is.
     """
+    files.require_apart(spark, train_subset_path, train_path, dev_path)
+    files.require_apart(spark, dev_subset_path, train_path, dev_path, train_subset_path)
     train = read_split(spark, train_path, LABELLED_COLUMNS)
     dev = read_split(spark, dev_path, LABELLED_COLUMNS)
     drawn = materialize(stratified_sample(train, per_class, seed=seed))
@@ -49,7 +53,7 @@ def make_subsets(
     write_csv(drawn.orderBy(*shuffled_order(seed=seed)), train_subset_path)
     write_csv(dev_head.orderBy("row_id"), dev_subset_path)
 
-    per_label = label_counts(drawn)
+    per_label = dict(Counter(label_counts(drawn)).most_common())
     report = SubsetReport(sum(per_label.values()), dev_head.count(), per_label)
     logger.info("Wrote %d rows to %s: %s", report.train_rows, train_subset_path, per_label)
     logger.info("Wrote %d rows to %s", report.dev_rows, dev_subset_path)

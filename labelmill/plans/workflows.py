@@ -21,6 +21,7 @@ from labelmill.sources.deliveries import OK, RECORD_KEY, UnpackedDeliveries
 from labelmill.sources.model_store import load_model
 from labelmill.sources.scans import spread
 from labelmill.sources.stored_tables import SnapshotTable
+from labelmill.sources.tables import SPLITS
 
 logger = logging.getLogger(__name__)
 
@@ -81,8 +82,10 @@ def train_and_predict(
     model as it is loaded back from ``<folder>/best_model``, which proves that it can be used.
     """
     unpacked, statuses = _unpack_and_quarantine(deliveries, folder)
+    if strays := unpacked.files().where(~F.col("split_name").isin(*SPLITS)).count():
+        logger.warning("Ignoring %d files that belong to none of the splits %s", strays, SPLITS)
     records = unpacked.current_records().withColumn("row_id", F.struct(*RECORD_KEY))
-    train, dev, test = (records.where(F.col("split_name") == n) for n in ("train", "dev", "test"))
+    train, dev, test = (records.where(F.col("split_name") == name) for name in SPLITS)
 
     folders = RunFolders.under(folder)
     run = train_classifier(train, dev, backbone, folders, settings)

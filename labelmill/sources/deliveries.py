@@ -31,8 +31,8 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 # Skips a byte order mark and empty lines. A broken record takes the rest of the file with it.
 _NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_RECORD}(?=\r?\n|\z)|(?s:.+))"
 
-# Keeps the records of one huge delivery in several files, for several tasks to read.
-_RECORDS_PER_STORED_FILE = 100_000
+# Small row groups let several tasks share the stored records of one huge delivery.
+_ROW_GROUP_BYTES = 8 * 1024**2
 
 
 def read_deliveries(spark: SparkSession, folder: str, split_name: str | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ class UnpackedDeliveries:
     def write(cls, deliveries: DataFrame, path: str) -> UnpackedDeliveries:
         """Unpack ``deliveries`` into ``path``, which must not exist yet."""
         unpacked = _unpack(deliveries)
-        unpacked.write.option("maxRecordsPerFile", _RECORDS_PER_STORED_FILE).parquet(path)
+        unpacked.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
         return cls(deliveries.sparkSession.read.schema(unpacked.schema).parquet(path))
 
     def records(self) -> DataFrame:

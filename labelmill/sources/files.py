@@ -18,6 +18,18 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found: {path}")
 
 
+def require_apart(spark: SparkSession, output: str, *others: str) -> None:
+    """Raise ``ValueError`` if replacing ``output`` would take one of the ``others`` with it."""
+
+    def as_folder(path: str) -> str:
+        file_system, location = _resolve(spark, path)
+        return f"{file_system.makeQualified(location).toString()}/"
+
+    for other in others:
+        if as_folder(other).startswith(as_folder(output)):
+            raise ValueError(f"Writing to {output} would replace {other}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is not a folder."""
     file_system, location = _resolve(spark, path)

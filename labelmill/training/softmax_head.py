@@ -68,15 +68,11 @@ def fit_heads(
     with _blocks(examples, class_names) as blocks:
         covariance, counts = _describe(blocks, len(class_names), dimension, problems)
         fits = [_Fit(problem, sizes, covariance) for problem, sizes in zip(problems, counts)]
-        for passes in range(MAX_PASSES):
-            unfinished = [fit for fit in fits if not fit.descent.has_converged(tolerance)]
-            if not unfinished:
-                break
+        while unfinished := [fit for fit in fits if not fit.descent.has_converged(tolerance)]:
             _advance(blocks, unfinished)
-        else:
-            raise RuntimeError(f"No optimum after {MAX_PASSES} passes; raise the weight decay")
     results = [fit.result(class_names) for fit in fits]
     sizes = [result.head.trainable_parameters for result in results]
+    passes = max(fit.passes for fit in fits)
     logger.info("Fitted heads of %s trainable parameters in %d passes", sizes, passes)
     return results
 
@@ -118,7 +114,14 @@ class _Fit:
         if start is None:
             start = np.zeros((len(self.class_sizes), len(covariance) + 1))
             start[:, -1] = np.log(self.class_sizes / self.row_count)
-        self.descent = Descent(start, problem.weight_decay, covariance)
+        self.descent, self.passes = Descent(start, problem.weight_decay, covariance), 0
+
+    def observe(self, loss: np.ndarray, gradient: np.ndarray, curvature: np.ndarray) -> None:
+        """Take the sums of a pass."""
+        self.passes, rows = self.passes + 1, self.row_count
+        if self.passes > MAX_PASSES:
+            raise RuntimeError(f"No optimum after {MAX_PASSES} passes; raise the weight decay")
+        self.descent.observe(float(loss / rows), gradient / rows, curvature / rows)
 
     def result(self, class_names: Sequence[str]) -> FittedHead:
         names = tuple(name for name, kept in zip(class_names, self.has_class) if kept)
@@ -159,10 +162,9 @@ def _advance(blocks: ExampleBlocks, fits: Sequence[_Fit]) -> None:
         return [part for trial in trials for part in _measure(block, *trial)]
 
     shapes = [shape for point, *_ in trials for shape in ((), point.shape, point.shape)]
-    totals = iter(blocks.total(measure, shapes))
-    for fit in fits:
-        loss, gradient, curvature = (next(totals) / fit.row_count for _ in range(3))
-        fit.descent.observe(float(loss), gradient, curvature)
+    totals = blocks.total(measure, shapes)
+    for position, fit in enumerate(fits):
+        fit.observe(*totals[3 * position : 3 * position + 3])
 
 
 def _measure(

@@ -64,6 +64,13 @@ def test_subset(run, tmp_path, caplog):
     assert written_records(tmp_path / "a") == drawn
 
 
+def test_a_subset_never_replaces_its_input_or_the_other_subset(run, tmp_path):
+    assert run("subset SPLITS --train-subset ~/a --dev-subset ~/a") == 1
+    assert run("subset SPLITS --train-subset ~/a --dev-subset ~/b") == 0
+    assert run("subset --train ~/a --dev ~/b --train-subset ~/c --dev-subset ~/c/../a") == 1
+    assert len(written_records(tmp_path / "a")) == 60
+
+
 def test_prepare(spark, run, tmp_path):
     assert run("prepare SPLITS --pretrained TABLES --output ~/out --max-length 6") == 0
     rows = read_tensors(spark, f"{tmp_path}/out").orderBy("split_name", "row_id").collect()
