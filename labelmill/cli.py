@@ -2,46 +2,26 @@
 
 from __future__ import annotations
 
-import inspect
 import logging
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, fields, replace
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from dataclasses import asdict
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-
-from labelmill import settings
+from labelmill import commands, settings
 from labelmill.cluster import get_session
-from labelmill.models.attention import AttentionNetwork
-from labelmill.models.classifier import Backbone
-from labelmill.models.neural import NeuralClassifier, onnx_network
-from labelmill.models.tokenizers import FileTokenizer, Markers
-from labelmill.plans.checkpoints import RunFolders
-from labelmill.plans.predict import predict_file, predict_labels
-from labelmill.plans.prepare import prepare_tensors
-from labelmill.plans.subsets import make_subsets
-from labelmill.plans.train import fine_tune, train_from_files
-from labelmill.plans.workflows import predict_deliveries, run_debug_profile, train_and_predict
-from labelmill.queries import corpus, files, fits, logs, predictions, quality, splits, tokens
-from labelmill.settings import TrainingSettings
-from labelmill.sources.csv_files import LABELLED_COLUMNS, read_split
-from labelmill.sources.deliveries import read_deliveries
-from labelmill.sources.files import read_bytes
-from labelmill.sources.model_store import load_fine_tuned, load_model
-from labelmill.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-Command = Callable[[SparkSession, Namespace], None]
-
 _PATHS = {
     "train": "CSV file, or folder of part files, with the columns text and label",
     "dev": "held-out CSV with the columns text and label",
     "test": "CSV with the columns text and id",
-    "train-subset": "CSV folder to write",
-    "dev-subset": "CSV folder to write",
+    "train_subset": "CSV folder to write",
+    "dev_subset": "CSV folder to write",
     "submission": "CSV folder to write id and label to",
     "input": "folder of raw CSV files",
+    "rows": "folder of Parquet files",
     "output": "folder for all that the job writes",
     "pretrained": "folder with tokenizer_pieces.parquet and encoder_vectors.parquet",
     "model": "folder of a saved model",
@@ -49,6 +29,70 @@ _PATHS = {
     "tokenizer": "the network's tokenizer.json or SentencePiece model",
     "tables": "folder of the project's Parquet tables",
 }
+_NUMBERS = {
+    "epochs": "passes over the train split",
+    "batch_size": "rows per training step; by default it suits the size of the split",
+    "learning_rate": "size of the first training step",
+    "weight_decay": "how fast weights shrink in training",
+    "adapter_rank": "width of each adapter",
+    "adapter_alpha": "an adapter's output is scaled by this over its rank",
+    "adapter_dropout": "share of an adapter's input that is dropped in training",
+    "seed": "the same seed gives the same result",
+    "max_length": "most ids that a model sees of a text, with the start and end ids",
+    "texts_per_batch": "texts that go through the network at once",
+    "per_class": "train rows to draw from each label",
+    "dev_rows": "dev rows to keep",
+}
+_DEFAULTS = {
+    **asdict(settings.FULL_PROFILE),
+    "max_length": settings.MAX_LENGTH,
+    "texts_per_batch": settings.INFERENCE_BATCH_SIZE,
+    "per_class": settings.DEBUG_ROWS_PER_CLASS,
+    "dev_rows": settings.DEBUG_DEV_ROWS,
+}
+_OTHER_OPTIONS = {
+    "resume": {"action": "store_true", "help": "go on after the last complete checkpoint"},
+    "encoder_from": {"metavar": "PATH", "help": "pretrained folder, if the model is a checkpoint"},
+    "markers": {"required": True, "type": int, "nargs": 3, "help": "the start, end and pad ids"},
+    "classes": {"nargs": "+", "help": "class names in the order of the logits"},
+    "providers": {"nargs": "+", "default": ["CPUExecutionProvider"], "help": "ONNX providers"},
+    "interval": {"help": "such as '1 minute'; without it, the job ends once it has caught up"},
+}
+
+_LEARNING = ("train", "dev", "pretrained", "output", "max_length")
+_TRAINING = tuple(asdict(settings.FULL_PROFILE))
+_LABELLING = ("test", "submission")
+_SUBSETS = ("train", "dev", "train_subset", "dev_subset", "per_class", "dev_rows", "seed")
+_ADAPTERS = ("model", "pretrained", "texts_per_batch")
+_ONNX = ("network", "tokenizer", "markers", "classes", "providers", "max_length", "texts_per_batch")
+_STREAMING = ("rows", "output", "interval")
+
+# Each command's function and options.
+_COMMANDS = {
+    "subset": (commands.subset, _SUBSETS),
+    "prepare": (commands.prepare, _LEARNING),
+    "debug": (commands.debug, _LEARNING),
+    "train": (commands.train, (*_LEARNING, *_TRAINING, "resume")),
+    "fine-tune": (commands.train_inside, (*_LEARNING, *_TRAINING, "resume")),
+    "predict": (commands.predict, ("model", *_LABELLING, "encoder_from")),
+    "predict-fine-tuned": (commands.predict_fine_tuned, (*_LABELLING, *_ADAPTERS)),
+    "predict-onnx": (commands.predict_onnx, (*_LABELLING, *_ONNX)),
+    "predict-files": (commands.predict_files, ("model", "input", "output")),
+    "predict-daily": (commands.predict_daily, ("model", "rows", "output")),
+    "workflow": (commands.workflow, ("input", "pretrained", "output", "max_length", *_TRAINING)),
+    "ingest": (commands.ingest, ("input", "output")),
+    "upsert": (commands.upsert, ("model", "rows", "output")),
+    "stream-labels": (commands.stream_labels, ("model", *_STREAMING)),
+    "stream-summary": (commands.stream_summary, _STREAMING),
+    "query": (commands.query, ("tables", "output")),
+}
+
+# The commands that take a name, and the names to choose from.
+_NAMES = {
+    "stream-labels": sorted(commands.LABELLING_STREAMS),
+    "stream-summary": sorted(commands.SUMMARY_STREAMS),
+    "query": sorted(commands.QUERIES),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -64,136 +108,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _subset(spark: SparkSession, given: Namespace) -> None:
-    """Cut a small, shuffled, class-balanced train set and the head of dev."""
-    paths = given.train, given.dev, given.train_subset, given.dev_subset
-    make_subsets(spark, *paths, given.per_class, given.dev_rows, given.seed)
-
-
-def _prepare(spark: SparkSession, given: Namespace) -> None:
-    """Store encoded labels and token ids for an outside trainer."""
-    tokenizer = Tables(spark, given.pretrained).tokenizer
-    prepare_tensors(spark, given.train, given.dev, tokenizer, given.output, given.max_length)
-
-
-def _debug(spark: SparkSession, given: Namespace) -> None:
-    """Prove a set-up: cut the subsets and train one epoch on them."""
-    run_debug_profile(spark, given.train, given.dev, _backbone(spark, given), given.output)
-
-
-def _train(spark: SparkSession, given: Namespace) -> None:
-    """Train an adapter and a head on top of the frozen encoder, and keep the best epoch."""
-    backbone, folders = _backbone(spark, given), RunFolders.under(given.output)
-    train_from_files(
-        spark, given.train, given.dev, backbone, folders, _settings(given), resume=given.resume
-    )
-
-
-def _fine_tune(spark: SparkSession, given: Namespace) -> None:
-    """Train adapters inside the frozen network, and keep the best epoch."""
-    train, dev = (read_split(spark, path, LABELLED_COLUMNS) for path in (given.train, given.dev))
-    pretrained = replace(Tables(spark, given.pretrained).network, max_length=given.max_length)
-    folders = RunFolders.under(given.output)
-    fine_tune(train, dev, pretrained, folders, _settings(given), resume=given.resume)
-
-
-def _predict(spark: SparkSession, given: Namespace) -> None:
-    """Label a test file with a model that 'train' saved."""
-    encoder = Tables(spark, given.pretrained).encoder if given.pretrained else None
-    predict_labels(spark, given.model, given.test, given.submission, encoder)
-
-
-def _predict_fine_tuned(spark: SparkSession, given: Namespace) -> None:
-    """Label a test file with the adapters that 'fine-tune' saved."""
-    network = AttentionNetwork(Tables(spark, given.pretrained).encoder)
-    model = replace(load_fine_tuned(spark, given.model, network), batch_size=given.batch_size)
-    predict_file(spark, model, given.test, given.submission)
-
-
-def _predict_onnx(spark: SparkSession, given: Namespace) -> None:
-    """Label a test file with a network that was trained elsewhere."""
-    tokenizer = FileTokenizer(read_bytes(spark, given.tokenizer), Markers(*given.markers))
-    network = onnx_network(read_bytes(spark, given.network), given.providers)
-    model = NeuralClassifier(tokenizer, network, given.classes, given.max_length, given.batch_size)
-    predict_file(spark, model, given.test, given.submission)
-
-
-def _predict_files(spark: SparkSession, given: Namespace) -> None:
-    """Label a folder of raw test files, and set broken ones aside."""
-    model = load_model(spark, given.model)
-    predict_deliveries(read_deliveries(spark, given.input, "test"), model, given.output)
-
-
-def _workflow(spark: SparkSession, given: Namespace) -> None:
-    """Go from a folder of raw train, dev and test files to a model and a submission."""
-    deliveries = read_deliveries(spark, given.input)
-    train_and_predict(deliveries, _backbone(spark, given), given.output, _settings(given))
-
-
-def _query(spark: SparkSession, given: Namespace) -> None:
-    """Run a ready-made query, and write its result as Parquet."""
-    _queries()[given.name](spark, given.tables).write.parquet(given.output)
-    logger.info("Wrote %s to %s", given.name, given.output)
-
-
-def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    return {
-        name: function
-        for module in (corpus, files, fits, logs, predictions, quality, splits, tokens)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _backbone(spark: SparkSession, given: Namespace) -> Backbone:
-    return replace(Tables(spark, given.pretrained).backbone, max_length=given.max_length)
-
-
-def _settings(given: Namespace) -> TrainingSettings:
-    names = [field.name for field in fields(TrainingSettings)]
-    return TrainingSettings(**{name: getattr(given, name) for name in names})
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="labelmill", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def add(name: str, run: Command, *paths: str, **numbers: float | None) -> ArgumentParser:
-        texts = {"help": run.__doc__, "description": run.__doc__}
-        command = commands.add_parser(name, formatter_class=ArgumentDefaultsHelpFormatter, **texts)
+    subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    for name, (run, options) in _COMMANDS.items():
+        command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for path in paths:
-            command.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATHS[path])
-        for number, default in numbers.items():
-            kind, words = float if isinstance(default, float) else int, number.split("_")
-            flag = "--" + "-".join(words)
-            command.add_argument(flag, type=kind, default=default, help=" ".join(words))
-        return command
+        if name in _NAMES:
+            command.add_argument("name", choices=_NAMES[name], metavar="NAME", help="%(choices)s")
+        for option in options:
+            command.add_argument("--" + option.replace("_", "-"), **_describe(option))
+    return parser
 
-    length = {"max_length": settings.MAX_LENGTH}
-    batch = {"batch_size": settings.INFERENCE_BATCH_SIZE}
-    training = {**asdict(settings.FULL_PROFILE), **length}
-    sampling = {
-        "per_class": settings.DEBUG_ROWS_PER_CLASS,
-        "dev_rows": settings.DEBUG_DEV_ROWS,
-        "seed": settings.SEED,
-    }
-    learning, labelling = ("train", "dev", "pretrained", "output"), ("test", "submission")
 
-    add("subset", _subset, "train", "dev", "train-subset", "dev-subset", **sampling)
-    add("prepare", _prepare, *learning, **length)
-    add("debug", _debug, *learning, **length)
-    for name, run in (("train", _train), ("fine-tune", _fine_tune)):
-        command = add(name, run, *learning, **training)
-        command.add_argument("--resume", action="store_true", help="go on from the last checkpoint")
-    predict = add("predict", _predict, "model", *labelling)
-    predict.add_argument("--pretrained", metavar="PATH", help="if the model lacks its encoder")
-    add("predict-fine-tuned", _predict_fine_tuned, "model", "pretrained", *labelling, **batch)
-    onnx = add("predict-onnx", _predict_onnx, "network", "tokenizer", *labelling, **length, **batch)
-    onnx.add_argument("--markers", required=True, type=int, nargs=3, help="start, end and pad id")
-    onnx.add_argument("--classes", nargs="+", default=(), help="class names, in order")
-    onnx.add_argument("--providers", nargs="+", default=["CPUExecutionProvider"], help="devices")
-    add("predict-files", _predict_files, "model", "input", "output")
-    add("workflow", _workflow, "input", "pretrained", "output", **training)
-    add("query", _query, "tables", "output").add_argument("name", choices=sorted(_queries()))
-    return parser
+def _describe(option: str) -> dict[str, Any]:
+    if option in _PATHS:
+        return {"required": True, "metavar": "PATH", "help": _PATHS[option]}
+    if option in _NUMBERS:
+        default = _DEFAULTS[option]
+        kind = float if isinstance(default, float) else int
+        text = _NUMBERS[option] + ("" if default is None else f" (default: {default})")
+        return {"type": kind, "default": default, "metavar": "N", "help": text}
+    return _OTHER_OPTIONS[option]

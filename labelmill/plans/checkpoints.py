@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from typing import Protocol, Self
@@ -68,10 +69,12 @@ class CheckpointSeries:
     ) -> None:
         self._spark, self._folders, self._epochs = spark, folders, settings.epochs
         self._tokenizer, self._max_length = tokenizer, max_length
-        self._identity = {
+        self._run_id = uuid.uuid4().hex
+        self._setup = {
             "settings": asdict(settings),
             "max_length": max_length,
-            "classes": [list(entry) for entry in class_sizes.items()],
+            "class_names": list(class_sizes),
+            "class_sizes": list(class_sizes.values()),
         }
         self.checkpoints: list[Checkpoint] = []
 
@@ -82,10 +85,11 @@ class CheckpointSeries:
                 weights, notes = load_weights(self._spark, self._folders.checkpoint(epoch), kind)
             except (FileNotFoundError, IncompleteModelError):
                 break
-            if notes.get("run") != self._identity:
-                if self.checkpoints:
-                    break
+            if epoch > 1 and notes.get("run_id") != self._run_id:
+                break
+            if notes.get("setup") != self._setup:
                 raise ValueError(f"{self._folders.checkpoints} has other data or settings")
+            self._run_id = notes["run_id"]
             self.checkpoints.append(Checkpoint(epoch, weights, Evaluation(**notes["dev"])))
         logger.info("Found %d epochs in %s", len(self.checkpoints), self._folders.checkpoints)
 
@@ -112,13 +116,15 @@ class CheckpointSeries:
         If no epoch is pending, it is saved as the best model, with ``featurizer`` if given.
         """
         best = self.checkpoints[lowest_loss([each.evaluation for each in self.checkpoints])]
+        if best.evaluation.eval_loss is None:
+            logger.warning("No dev row has a label of train, so the first epoch counts as best")
         if not self.pending_epochs():
             self._save(best, self._folders.best_model, featurizer)
             logger.info("Saved epoch %d as the best in %s", best.epoch, self._folders.best_model)
         return best
 
     def _save(self, checkpoint: Checkpoint, folder: str, featurizer: Featurizer | None) -> None:
-        dev = asdict(checkpoint.evaluation)
+        notes = {"epoch": checkpoint.epoch, "dev": asdict(checkpoint.evaluation)}
         save_weights(
             self._spark,
             checkpoint.weights,
@@ -126,5 +132,5 @@ class CheckpointSeries:
             tokenizer=self._tokenizer,
             max_length=self._max_length,
             featurizer=featurizer,
-            notes={"epoch": checkpoint.epoch, "dev": dev, "run": self._identity},
+            notes={**notes, "run_id": self._run_id, "setup": self._setup},
         )

@@ -35,7 +35,8 @@ class DailyPredictions:
         self._spark, self._folder, self._ledger = spark, folder, Ledger(spark, folder)
 
     def finished_days(self) -> list[date | None]:
-        return [None if n == _NO_DAY else date.fromisoformat(n) for n in self._ledger.names()]
+        """The days whose predictions are all stored."""
+        return [None if name == _NO_DAY else date.fromisoformat(name) for name in self._ledger]
 
     def pending_days(self, texts: DataFrame) -> list[date | None]:
         """The days of ``texts`` that are not finished, earliest first."""

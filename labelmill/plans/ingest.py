@@ -40,7 +40,7 @@ class RecordStore:
 
     def records(self) -> DataFrame:
         """The current records, each with the columns of its delivery."""
-        paths = [self._load_path(load) for load in self._loads.names()]
+        paths = [self._load_path(load) for load in self._loads]
         current = self._index.read().select("load", "file_id")
         stored = self._spark.read.option("basePath", self._loads_folder).parquet(*paths)
         records = UnpackedDeliveries(stored).records()

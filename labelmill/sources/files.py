@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 from urllib.parse import unquote
 
@@ -38,10 +39,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted; none if it does not exist."""
+    return sorted(last_names_first(spark, folder))
+
+
+def last_names_first(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in descending order. Only those that are asked for are fetched from the JVM."""
     file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    if file_system.exists(location):
+        # Py4J finds Arrays.sort only for an array of plain objects.
+        statuses, java = file_system.listStatus(location), spark._jvm.java
+        in_order = spark.sparkContext._gateway.new_array(java.lang.Object, len(statuses))
+        java.lang.System.arraycopy(statuses, 0, in_order, 0, len(statuses))
+        java.util.Arrays.sort(in_order)
+        yield from (status.getPath().getName() for status in reversed(in_order))
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

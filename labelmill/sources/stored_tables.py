@@ -8,7 +8,7 @@ that are no longer read are left to the storage's retention rules.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +24,12 @@ class Ledger:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, f"{folder}/_finished"
 
-    def names(self) -> list[str]:
-        return files.list_names(self._spark, self._folder)
+    def __iter__(self) -> Iterator[str]:
+        """The names, the last in alphabetical order first."""
+        return files.last_names_first(self._spark, self._folder)
 
     def add(self, name: str) -> None:
+        """Record a name. An empty file is either there or not, so this cannot be half done."""
         files.write_bytes(self._spark, f"{self._folder}/{name}", b"")
 
 
@@ -39,22 +41,22 @@ class _VersionedTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._ledger.names())
+        return any(self._ledger)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        names = self._ledger.names()
-        version = int(names[-1].split("-")[0]) + 1 if names else 0
+        version = next((int(name.split("-")[0]) + 1 for name in self._ledger), 0)
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self._folder}/{name}")
         self._ledger.add(name)
 
     def _live_paths(self) -> list[str]:
         """The latest full version and the changes after it."""
-        names = self._ledger.names()
-        if not names:
-            raise FileNotFoundError(f"Nothing is stored in {self._folder} yet")
-        start = max(i for i, name in enumerate(names) if name.split("-")[1] == _FULL)
-        return [f"{self._folder}/{name}" for name in names[start:]]
+        paths = []
+        for name in self._ledger:
+            paths.append(f"{self._folder}/{name}")
+            if name.split("-")[1] == _FULL:
+                return paths
+        raise FileNotFoundError(f"Nothing is stored in {self._folder} yet")
 
 
 class SnapshotTable(_VersionedTable):
@@ -65,6 +67,7 @@ class SnapshotTable(_VersionedTable):
         self._write(rows, _FULL)
 
     def read(self) -> DataFrame:
+        """The content that was published last."""
         return self._spark.read.parquet(*self._live_paths())
 
 
@@ -96,6 +99,7 @@ class KeyedTable(_VersionedTable):
             self._write(rows, _CHANGES)
 
     def read(self) -> DataFrame:
+        """The current row of each key."""
         paths = self._live_paths()
         stored = self._spark.read.parquet(*paths)
         return stored if len(paths) == 1 else self._latest(stored)

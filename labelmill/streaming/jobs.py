@@ -92,11 +92,10 @@ def keep_class_sample(
 
     def merge(batch: DataFrame, _: int) -> None:
         table = SnapshotTable(batch.sparkSession, _table_path(folder))
-        sample = stratified_sample(batch, per_class, seed=seed)
         if table.exists():
-            candidates = table.read().unionByName(sample).dropDuplicates(["row_id"])
-            sample = stratified_sample(candidates, per_class, seed=seed)
-        table.publish(sample)
+            stored = table.read()
+            batch = stored.unionByName(batch.join(stored, "row_id", "left_anti"))
+        table.publish(stratified_sample(batch, per_class, seed=seed))
 
     return _start(labelled.writeStream.foreachBatch(merge), folder, interval)
 

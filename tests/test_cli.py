@@ -15,9 +15,13 @@ import tokenizers
 
 import labelmill
 from labelmill import cli
+from labelmill.plans.daily import DailyPredictions
+from labelmill.plans.ingest import RecordStore
 from labelmill.plans.prepare import read_tensors
-from labelmill.sources.model_store import load_weights
+from labelmill.plans.upsert import PredictionStore
+from labelmill.sources.model_store import load_weights, save_model
 from labelmill.sources.stored_tables import SnapshotTable
+from labelmill.streaming import jobs
 from tests.comparing import written_records
 from tests.made_up_project import CLASS_LETTERS, prose
 from tests.onnx_graph import summing_network
@@ -87,6 +91,9 @@ def test_train_then_predict(spark, run, tmp_path, caplog):
     assert written_records(tmp_path / "a" / "b") == SUBMISSION
     for report in ("180 rows of 3 classes", "{'new': 1}", "parameters: 707", "Wrote 6 predictions"):
         assert report in caplog.text
+    checkpoint = "--model ~/out/checkpoints/epoch-2 --encoder-from TABLES"
+    assert run(f"predict {checkpoint} --test ~/in/test.csv --submission ~/a/b") == 0
+    assert written_records(tmp_path / "a" / "b") == SUBMISSION
 
 
 def test_fine_tune_then_predict(run, tmp_path):
@@ -127,6 +134,36 @@ def test_predict_with_an_onnx_network(run, tmp_path):
     assert [record["label"] for record in written_records(tmp_path / "labels")] == ["first", "1"]
 
 
+def test_ingest_follows_a_file_that_changes(spark, run, tmp_path):
+    assert run("ingest --input ~/in --output ~/store") == 0
+    (tmp_path / "in" / "train.csv").write_text("text,label\nonly,one\n")
+    (tmp_path / "in" / "test.csv").write_text("")
+    assert run("ingest --input ~/in --output ~/store") == 0
+    store = RecordStore(spark, f"{tmp_path}/store")
+    sizes = Counter(row.split_name for row in store.records().collect())
+    assert sizes == {"train": 1, "dev": 28, "test": 6}
+    assert [row.status for row in store.rejected().collect()] == ["empty"]
+
+
+def test_commands_that_keep_predictions(spark, odd_tables, run, tmp_path):
+    texts = odd_tables.read("test_texts")
+    texts.write.parquet(f"{tmp_path}/texts")
+    save_model(spark, odd_tables.model(), f"{tmp_path}/model")
+    commands = {"a": "predict-daily", "b": "upsert", "c": "stream-labels predictions"}
+    for output, command in commands.items():
+        assert run(f"{command} --model ~/model --rows ~/texts --output ~/{output}") == 0
+    ids = texts.select("id").dropna().distinct()
+    assert DailyPredictions(spark, f"{tmp_path}/a").read().count() == texts.count()
+    assert PredictionStore(spark, f"{tmp_path}/b").predictions().count() == ids.count()
+    assert jobs.read_predictions(spark, f"{tmp_path}/c").count() == texts.count()
+
+
+def test_stream_summary(spark, odd_tables, run, tmp_path):
+    odd_tables.read("train_texts").where("label = '007'").write.parquet(f"{tmp_path}/rows")
+    assert run("stream-summary vocabulary --rows ~/rows --output ~/out") == 0
+    assert jobs.read_summary(spark, f"{tmp_path}/out").first()[:2] == ("007", 0)
+
+
 def test_query(spark, run, tmp_path):
     assert run("query split_summary --tables TABLES --output ~/out") == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3

@@ -59,6 +59,14 @@ def counting_model(spark):
     return NeuralClassifier(WordHashTokenizer(), lambda: network), scored
 
 
+def test_a_ledger_lists_its_last_names_first(spark, tmp_path):
+    ledger = Ledger(spark, f"{tmp_path}/odd [name] 10:30*")
+    assert list(ledger) == []
+    for name in "bdac":
+        ledger.add(name)
+    assert list(ledger) == list("dcba")
+
+
 def test_a_half_written_snapshot_is_never_read(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

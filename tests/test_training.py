@@ -132,6 +132,14 @@ def test_a_stopped_run_ends_as_an_unbroken_one(spark, job, tmp_path):
         job(folders, TrainingSettings(seed=1), resume=True)
 
 
+def test_a_restart_ignores_the_later_checkpoints_of_an_earlier_run(odd_tables, tmp_path):
+    train, folders = odd_tables.read("train_texts"), RunFolders.under(str(tmp_path))
+    others = odd_tables.read("dev_texts"), odd_tables.backbone, folders, TrainingSettings(epochs=2)
+    earlier = train_classifier(train.withColumn("text", train.label), *others)
+    train_classifier(train, *others, stop_after_epoch=1)
+    assert losses(train_classifier(train, *others, resume=True))[1] != losses(earlier)[1]
+
+
 def test_the_model_depends_on_the_seed_but_not_on_the_form_of_the_input(odd_tables, tmp_path):
     train, dev = odd_tables.read("train_texts"), odd_tables.read("dev_texts")
 
