@@ -56,6 +56,7 @@ _OTHER_OPTIONS = {
     "markers": {"required": True, "type": int, "nargs": 3, "help": "the start, end and pad ids"},
     "classes": {"nargs": "+", "help": "class names in the order of the logits"},
     "providers": {"nargs": "+", "default": ["CPUExecutionProvider"], "help": "ONNX providers"},
+    "load": {"required": True, "help": "a name for these rows; a merged name is skipped"},
     "interval": {"help": "such as '1 minute'; without it, the job ends once it has caught up"},
 }
 
@@ -81,7 +82,7 @@ _COMMANDS = {
     "predict-daily": (commands.predict_daily, ("model", "rows", "output")),
     "workflow": (commands.workflow, ("input", "pretrained", "output", "max_length", *_TRAINING)),
     "ingest": (commands.ingest, ("input", "output")),
-    "upsert": (commands.upsert, ("model", "rows", "output")),
+    "upsert": (commands.upsert, ("model", "rows", "output", "load")),
     "stream-labels": (commands.stream_labels, ("model", *_STREAMING)),
     "stream-summary": (commands.stream_summary, _STREAMING),
     "query": (commands.query, ("tables", "output")),

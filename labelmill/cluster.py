@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -27,12 +28,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir() or ""
+    if configured:
+        if not current or urlparse(configured).path not in current:
+            context.setCheckpointDir(configured)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="labelmill-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="labelmill-"))
     return context.getCheckpointDir()
 
 

@@ -135,8 +135,8 @@ def ingest(spark: SparkSession, given: Namespace) -> None:
 
 def upsert(spark: SparkSession, given: Namespace) -> None:
     """Merge new and corrected texts into a stored table with one prediction per id."""
-    PredictionStore(spark, given.output).merge(_rows(spark, given), load_model(spark, given.model))
-    logger.info("Merged %s into %s", given.rows, given.output)
+    texts, model = _rows(spark, given), load_model(spark, given.model)
+    PredictionStore(spark, given.output).merge(texts, model, given.load)
 
 
 def stream_labels(spark: SparkSession, given: Namespace) -> None:

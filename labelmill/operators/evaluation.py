@@ -121,14 +121,16 @@ def evaluate_max_lengths(
     backbone, lengths, longest = model.backbone, list(max_lengths), max(max_lengths)
     input_ids = backbone.tokenizer.input_ids(F.col("text"), longest)
     all_logits = backbone.featurizer.logits_by_length(input_ids, model.head, lengths)
-    known = with_label_index(with_known_labels(dev, model.class_names), model.class_names)
-    scored = known.withColumn("by_length", F.map_from_arrays(F.lit(lengths), all_logits))
-    graded = outcomes(
-        scored.withColumn("at_longest", argmax(F.col("by_length")[longest])).select(
-            "label_index", "at_longest", F.explode_outer("by_length").alias("max_length", "logits")
-        )
-    ).withColumn("changed", F.col("predicted_index") != F.col("at_longest"))
-    counts = class_counts(graded, ["max_length"], flags={"changed_rows": F.col("changed")})
+    graded = (
+        with_known_labels(dev, model.class_names)
+        .transform(with_label_index, model.class_names)
+        .withColumn("by_length", F.map_from_arrays(F.lit(lengths), all_logits))
+        .withColumn("at_longest", argmax(F.col("by_length")[longest]))
+        .select("*", F.explode_outer("by_length").alias("max_length", "logits"))
+        .transform(outcomes)
+    )
+    changed = F.col("predicted_index") != F.col("at_longest")
+    counts = class_counts(graded, ["max_length"], flags={"changed_rows": changed})
     return metrics_from_counts(counts, ["max_length"], totals=["changed_rows"])
 
 

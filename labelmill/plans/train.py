@@ -96,7 +96,8 @@ def train_classifier(
     ends it early, for instance to fit a time limit, and leaves the choice of the best model to
     the start that finishes it. Without ``save_encoder`` the best model leaves the encoder out.
     """
-    train, dev = _examples(train, "The train split"), _examples(dev, "The dev split")
+    train = _examples(train, "train", "features" if is_featurized(train) else "text")
+    dev = _examples(dev, "dev", "features" if is_featurized(dev) else "text")
     sizes, dev = class_sizes(train), materialize(featurize(dev, backbone))
     unseen = _report_classes(sizes, dev)
     series = CheckpointSeries(
@@ -128,7 +129,7 @@ def fine_tune(
     saved models hold the adapters, the head and the tokenizer, and not the network.
     """
     tokenizer, max_length = pretrained.tokenizer, pretrained.max_length
-    train, dev = _examples(train, "The train split"), _examples(dev, "The dev split")
+    train, dev = _examples(train, "train", "text"), _examples(dev, "dev", "text")
     sizes, dev = class_sizes(train), materialize(with_input_ids(dev, tokenizer, max_length))
     unseen = _report_classes(sizes, dev)
     series = CheckpointSeries(train.sparkSession, folders, tokenizer, max_length, settings, sizes)
@@ -159,9 +160,9 @@ def dev_predictions(run: TrainingRun) -> DataFrame:
     )
 
 
-def _examples(split: DataFrame, description: str) -> DataFrame:
-    needed = ("features" if is_featurized(split) else "text", "label", "row_id")
-    return require_columns(split, needed, description).select(*needed)
+def _examples(split: DataFrame, name: str, content: str) -> DataFrame:
+    needed = (content, "label", "row_id")
+    return require_columns(split, needed, f"The {name} split").select(*needed)
 
 
 def _report_classes(sizes: dict[str, int], dev: DataFrame) -> dict[str, int]:

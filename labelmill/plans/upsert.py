@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.models.classifier import TextModel
-from labelmill.operators.lookup import lookup
-from labelmill.operators.ordering import latest_per_key
 from labelmill.operators.schema import require_columns
 from labelmill.operators.scoring import score
-from labelmill.sources.stored_tables import KeyedTable
+from labelmill.sources.stored_tables import KeyedTable, Ledger
+
+logger = logging.getLogger(__name__)
 
 TEXT_VERSION = ("received_at", "row_id")
 
@@ -25,17 +28,24 @@ class PredictionStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._predictions = KeyedTable(spark, f"{folder}/predictions", "id", TEXT_VERSION)
         self._quarantine = KeyedTable(spark, f"{folder}/quarantine", "row_id", ["received_at"])
+        self._loads = Ledger(spark, folder)
 
-    def merge(self, arrivals: DataFrame, model: TextModel) -> None:
-        """Score the arriving texts that are the latest of their id, and store their labels.
+    def merge(self, arrivals: DataFrame, model: TextModel, load_name: str) -> None:
+        """Score a load of texts and store their labels, unless a load of that name is finished.
 
-        Rows without an id are quarantined.
+        Rows without an id are quarantined. Versions are compared after scoring, when a row is a
+        few bytes: scoring an outdated text costs less than shuffling all texts to find it.
         """
         require_columns(arrivals, ("text", "id", *TEXT_VERSION), "The load")
+        entry = f"load-{quote(load_name, safe='')}"
+        if entry in self._loads:
+            logger.info("Skipping the load '%s', which is already merged", load_name)
+            return
         self._quarantine.upsert(arrivals.where(F.col("id").isNull()))
-        identified = arrivals.where(F.col("id").isNotNull())
-        fresh = lookup(identified, self._outdated(identified), "row_id", "left_anti")
-        self._predictions.upsert(score(fresh, model).select("id", "row_id", "received_at", "label"))
+        scored = score(arrivals.where(F.col("id").isNotNull()), model)
+        self._predictions.upsert(scored.select("id", "row_id", "received_at", "label"))
+        self._loads.add(entry)
+        logger.info("Merged the load '%s'", load_name)
 
     def predictions(self) -> DataFrame:
         """One row per id, with the ``row_id`` and ``received_at`` of its text, and its label."""
@@ -44,18 +54,3 @@ class PredictionStore:
     def rejected(self) -> DataFrame:
         """The rows that came without an id."""
         return self._quarantine.read()
-
-    def _outdated(self, arrivals: DataFrame) -> DataFrame:
-        """The ``row_id`` of each arrival that is already stored or loses to another version.
-
-        These are usually few, and they are found without reading any text.
-        """
-        arrived = arrivals.select("id", *TEXT_VERSION)
-        versions = arrived.withColumn("is_stored", F.lit(False))
-        if self._predictions.exists():
-            stored = self._predictions.all_versions().select(*arrived.columns)
-            rivals = lookup(stored, arrived.select("id").distinct(), "id", "left_semi")
-            versions = versions.unionByName(rivals.withColumn("is_stored", F.lit(True)))
-        winners = latest_per_key(versions, "id", (*TEXT_VERSION, "is_stored"))
-        new_winners = winners.where(~F.col("is_stored"))
-        return arrived.select("row_id").join(new_winners, "row_id", "left_anti")

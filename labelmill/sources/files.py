@@ -12,6 +12,12 @@ from pyspark.sql import SparkSession
 _CHUNK_BYTES = 16 * 1024**2
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def require_path(spark: SparkSession, path: str, what: str) -> None:
     """Raise ``FileNotFoundError``, naming the path, unless it exists or matches as a glob."""
     file_system, location = _resolve(spark, path)
@@ -80,5 +86,5 @@ def row_group_count(spark: SparkSession, uri: str) -> int:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -24,6 +24,9 @@ class Ledger:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, f"{folder}/_finished"
 
+    def __contains__(self, name: str) -> bool:
+        return files.exists(self._spark, f"{self._folder}/{name}")
+
     def __iter__(self) -> Iterator[str]:
         """The names, the last in alphabetical order first."""
         return files.last_names_first(self._spark, self._folder)

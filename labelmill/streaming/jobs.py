@@ -7,7 +7,8 @@ row must count however late it is.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,6 @@ from labelmill.sources.stored_tables import SnapshotTable
 
 # The state is a row per label or day, and each partition of it costs files in every batch.
 _STATE_PARTITIONS = 2
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def append_predictions(
@@ -59,7 +59,7 @@ def keep_daily_label_counts(
 def keep_label_vocabulary(
     labelled: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the label vocabulary with class sizes. A late early row can renumber the labels."""
+    """Keep the label vocabulary with class sizes. A row that comes late can renumber labels."""
     return _publish_aggregate(label_sightings(labelled), number_labels, folder, interval)
 
 
@@ -122,14 +122,22 @@ def _publish_aggregate(
         SnapshotTable(state.sparkSession, _table_path(folder)).publish(report(state))
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
-    # A query copies the session's settings as it starts, so they can be put back at once.
-    settings = aggregate.sparkSession.conf
-    usual_partitions = settings.get(_PARTITIONS_SETTING)
-    settings.set(_PARTITIONS_SETTING, _STATE_PARTITIONS)
-    try:
+    with _setting(aggregate.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
         return _start(writer, folder, interval)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they can be put back at once."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        settings.set(_PARTITIONS_SETTING, usual_partitions)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:

@@ -65,7 +65,7 @@ def fit_heads(
 
     A head has those of ``class_names`` that occur among its own examples.
     """
-    with _blocks(examples, class_names) as blocks:
+    with _blocks(examples, class_names, problems) as blocks:
         covariance, counts = _describe(blocks, len(class_names), dimension, problems)
         fits = [_Fit(problem, sizes, covariance) for problem, sizes in zip(problems, counts)]
         while unfinished := [fit for fit in fits if not fit.descent.has_converged(tolerance)]:
@@ -84,7 +84,7 @@ def improve_head(examples: DataFrame, head: Head, steps: int) -> list[FittedHead
     Every step lowers the loss, unless the head is already optimal.
     """
     problem = HeadProblem(weight_decay=0.0)
-    with _blocks(examples, head.class_names) as blocks:
+    with _blocks(examples, head.class_names, [problem]) as blocks:
         covariance, (sizes,) = _describe(blocks, len(head.class_names), head.dimension, [problem])
         fit = _Fit(problem, sizes, covariance, np.column_stack([head.weight, head.bias]))
         history = []
@@ -129,8 +129,12 @@ class _Fit:
         return FittedHead(head, self.descent.objective, tuple(map(int, self.class_sizes)))
 
 
-def _blocks(examples: DataFrame, class_names: Sequence[str]) -> ExampleBlocks:
-    columns = ["features", "label_index", *{"group"}.intersection(examples.columns)]
+def _blocks(
+    examples: DataFrame, class_names: Sequence[str], problems: Sequence[HeadProblem]
+) -> ExampleBlocks:
+    columns = ["features", "label_index"]
+    if any(problem.groups is not None for problem in problems):
+        columns.append("group")
     return ExampleBlocks.in_place(with_label_index(examples, class_names).select(*columns))
 
 

@@ -149,7 +149,7 @@ def test_commands_that_keep_predictions(spark, odd_tables, run, tmp_path):
     texts = odd_tables.read("test_texts")
     texts.write.parquet(f"{tmp_path}/texts")
     save_model(spark, odd_tables.model(), f"{tmp_path}/model")
-    commands = {"a": "predict-daily", "b": "upsert", "c": "stream-labels predictions"}
+    commands = {"a": "predict-daily", "b": "upsert --load 1", "c": "stream-labels predictions"}
     for output, command in commands.items():
         assert run(f"{command} --model ~/model --rows ~/texts --output ~/{output}") == 0
     ids = texts.select("id").dropna().distinct()

@@ -109,9 +109,9 @@ def test_predictions_follow_the_latest_text_of_each_id(spark, odd_tables, tmp_pa
     store = PredictionStore(spark, str(tmp_path))
     first, second, third = three_loads(texts, "row_id")
     with stop_after(1):
-        store.merge(first, model)
-    for load in (third, first, second, first):
-        store.merge(load, model)
+        store.merge(first, model, "1")
+    for name, load in {"3": third, "1": first, "2": second, "1 again": first}.items():
+        store.merge(load, model, name)
 
     in_order = score(texts, model).orderBy("received_at", "row_id").collect()
     latest = {row.id: (row.id, row.row_id, row.received_at, row.label) for row in in_order}
@@ -120,11 +120,11 @@ def test_predictions_follow_the_latest_text_of_each_id(spark, odd_tables, tmp_pa
     assert sorted(store.rejected().collect()) == sorted(texts.where("id IS NULL").collect())
 
 
-def test_an_upsert_scores_no_text_twice_and_none_in_vain(spark, odd_tables, tmp_path):
+def test_an_upsert_scores_no_load_twice(spark, odd_tables, tmp_path):
     texts, (model, scored) = odd_tables.read("test_texts"), counting_model(spark)
-    for _ in range(2):
-        PredictionStore(spark, str(tmp_path)).merge(texts, model)
-    assert scored.value == texts.select("id").dropna().distinct().count()
+    for number, load in list(enumerate(three_loads(texts, "row_id"))) * 2:
+        PredictionStore(spark, str(tmp_path)).merge(load, model, f"inbox/{number}:00")
+    assert scored.value == texts.where("id IS NOT NULL").count()
 
 
 @pytest.mark.parametrize("finished_days", [0, 12])

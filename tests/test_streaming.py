@@ -51,10 +51,11 @@ def test_daily_label_counts(spark, odd_tables, feed):
 
 
 def test_label_vocabulary(spark, odd_tables, feed):
-    train = odd_tables.read("train_texts")
+    train, settings = odd_tables.read("train_texts"), spark.conf.getAll
     folder = feed(train, labelled_stream, jobs.keep_label_vocabulary)
     expected = number_labels(label_sightings(train))
     assert_same_rows(jobs.read_summary(spark, folder), expected.collect())
+    assert spark.conf.getAll == settings
 
 
 def test_class_sample(spark, odd_tables, feed):
