@@ -63,14 +63,14 @@ def nested_samples(
     return tiered.where(F.col(name) < len(set(caps)))
 
 
-def assign_folds(
-    rows: DataFrame, folds: int, key: str = "row_id", seed: int = SEED
-) -> DataFrame:
+def assign_folds(rows: DataFrame, folds: int, key: str = "row_id", seed: int = SEED) -> DataFrame:
     """Add a random ``fold`` from 0, so that each label's fold sizes differ by at most one.
 
     Labels must not be null. Each starts at a fold of its own, so that rare labels do not
     gather in the first.
     """
+    if folds < 2:
+        raise ValueError(f"There must be at least two folds, not {folds}")
 
     def fold_ends(class_size: Column) -> list[Column]:
         return [F.ceil(class_size * fold / folds) for fold in range(1, folds)]
@@ -102,11 +102,11 @@ def _with_draw_band(
     in_class = Window.partitionBy("label")
     size = F.col("count")
     before = F.sum(size).over(in_class.orderBy("bucket")) - size
-    places = F.array(*[end - before for end in band_ends(F.sum(size).over(in_class))])
+    places = [end - before for end in band_ends(F.sum(size).over(in_class))]
     end_buckets = (
         draws.groupBy("label", "bucket")
         .count()
-        .withColumn("places", places)
+        .withColumn("places", F.array(*places))
         .where(F.exists("places", lambda place: place.between(1, size)))
     )
 
@@ -119,9 +119,9 @@ def _with_draw_band(
         .agg(F.collect_list("draw").alias("_last_draws"))
     )
 
-    ended_before = F.filter("_last_draws", lambda last: last < F.col("_draw"))
+    ended_before = [F.get("_last_draws", band) < F.col("_draw") for band in range(len(places))]
     return (
         lookup(rows, last_draws, "label")
         .withColumn("_draw", draw)
-        .select(rows["*"], F.coalesce(F.array_size(ended_before), F.lit(0)).alias(name))
+        .select(rows["*"], sum(F.when(ended, 1).otherwise(0) for ended in ended_before).alias(name))
     )

@@ -128,8 +128,6 @@ def cross_validate(
 
     A head knows only the labels of those folds, so it cannot give a row a label it alone has.
     """
-    if folds < 2:
-        raise ValueError(f"Cross-validation needs at least two folds, not {folds}")
     classes, dimension = list(class_sizes(train)), backbone.featurizer.dimension
     rows = with_text_label(train).select("row_id", "label", "text")
     examples = materialize(featurize(assign_folds(rows, folds, seed=seed), backbone))

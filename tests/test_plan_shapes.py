@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from labelmill import cluster
+from labelmill.models.subwords import PieceCutter
 from labelmill.operators import evaluation, labels, run_logs, sampling, scoring, tokenizing
 from labelmill.operators.lookup import lookup
 from labelmill.sources.scans import spread
+from labelmill.training.adapter import adapter_gradients
+from labelmill.training.blocks import Block
 from tests.comparing import assert_same_rows
 
 
@@ -107,6 +113,12 @@ def test_transfers_beyond_their_bound_are_errors_rather_than_cuts(spark):
         cluster.broadcast_model_part(b"", cluster.MAX_MODEL_BYTES + 1)
 
 
+def test_task_code_loads_where_the_package_cannot_be_imported():
+    worker = "import pickle, sys; sys.modules['labelmill'] = None; pickle.load(sys.stdin.buffer)"
+    task = cloudpickle.dumps([PieceCutter, Block, adapter_gradients])
+    subprocess.run([sys.executable, "-c", worker], input=task, check=True, timeout=120)
+
+
 def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert spark.conf.get("spark.checkpoint.dir") in cluster.new_work_folder(spark, "test")
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
