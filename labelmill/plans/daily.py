@@ -21,6 +21,7 @@ logger = logging.getLogger(__name__)
 MAX_DAYS = 100_000
 
 _NO_DAY = "no-day"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA = "row_id bigint, id bigint, received_day date, label string"
 
 
@@ -69,9 +70,13 @@ class DailyPredictions:
         finished = self.finished_days()
         if not finished:
             return local_table(self._spark, [], _SCHEMA)
-        day = F.col("received_day").cast("date")
-        stored = self._spark.read.parquet(self._folder).where(_is_one_of(day, finished))
-        return stored.select("row_id", "id", day, "label")
+        reader = self._spark.read.option("basePath", self._folder)
+        stored = reader.parquet(*map(self.day_folder, finished))
+        return stored.select("row_id", "id", F.col("received_day").cast("date"), "label")
+
+    def day_folder(self, day: date | None) -> str:
+        """Where the files of a day are."""
+        return f"{self._folder}/received_day={day or _NULL_PARTITION}"
 
     def _label_days(self, texts: DataFrame, model: TextModel, days: Sequence[date | None]) -> None:
         time, dated = F.col("received_at"), [day for day in days if day is not None]

@@ -23,6 +23,34 @@ def words(text: str | None) -> list[str]:
     return re.findall("[^ \t\r\n]+", or_nan(text))
 
 
+def csv_records(content: str) -> list[list[str]] | None:
+    """The records of a file, read character by character; None if its quoting is broken."""
+    records, state = [], "between records"
+    for char in re.findall(r"\r\n|.", content, re.DOTALL):
+        if state == "quoted":
+            if char == '"':
+                state = "after quote"
+            else:
+                records[-1][-1] += char
+        elif char in ("\n", "\r\n"):
+            state = "between records"
+        elif state == "after quote" and char not in '",':
+            return None
+        else:
+            if state == "between records":
+                records.append([""])
+            if char == ",":
+                records[-1].append("")
+                state = "before field"
+            elif char == '"' and state != "plain":
+                records[-1][-1] += '"' if state == "after quote" else ""
+                state = "quoted"
+            else:
+                records[-1][-1] += char
+                state = "plain"
+    return None if state == "quoted" else records
+
+
 def ticket(key: int, purpose: str, seed: int = 42) -> str:
     return hashlib.md5(f"{seed}:{purpose}:{key}".encode()).hexdigest()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+from itertools import product
 from random import Random
 
 import pytest
@@ -19,6 +20,7 @@ from labelmill.sources.csv_files import (
     write_csv,
 )
 from labelmill.sources.deliveries import delivery_records, read_deliveries, validate_deliveries
+from tests import brute_force
 from tests.comparing import assert_same_rows, written_records
 from tests.made_up_project import ODD_FILES, ODD_TEXTS, START
 
@@ -118,6 +120,21 @@ def test_deliveries_give_back_what_another_writer_wrote(spark, quoting):
     assert_same_rows(found.select("record_no", "id", "text", "label"), expected)
 
 
+def test_every_short_file_is_read_as_a_plain_parser_reads_it(spark):
+    bodies = ["".join(chars) for size in range(7) for chars in product('a,"\r\n', repeat=size)]
+    statuses, records = [], []
+    for file_id, body in enumerate(bodies):
+        parsed = brute_force.csv_records(body)
+        is_ok = parsed is not None and all(len(fields) <= 2 for fields in parsed)
+        statuses.append((file_id, "ok" if is_ok else "malformed"))
+        for number, fields in enumerate(parsed if is_ok else ()):
+            records.append((file_id, number, *map(unless_missing, [*fields, ""][:2])))
+    delivered = deliveries(spark, [f"text,label\n{body}".encode() for body in bodies])
+    assert_same_rows(validate_deliveries(delivered).select("file_id", "status"), statuses)
+    found = delivery_records(delivered).select("file_id", "record_no", "text", "label")
+    assert_same_rows(found, records)
+
+
 def test_a_folder_of_files_reads_as_deliveries(spark, tmp_path):
     contents = {
         "dev_full.csv": "text,label\na,b\n",

@@ -19,6 +19,7 @@ from labelmill.plans.ingest import RecordStore
 from labelmill.plans.run_metrics import MetricsStore
 from labelmill.plans.upsert import PredictionStore
 from labelmill.queries import logs
+from labelmill.sources import files
 from labelmill.sources.deliveries import delivery_records, validate_deliveries
 from labelmill.sources.stored_tables import KeyedTable, Ledger, SnapshotTable
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -133,6 +134,8 @@ def test_daily_predictions_go_on_after_a_stop(spark, odd_tables, tmp_path, finis
     daily = DailyPredictions(spark, str(tmp_path))
     with stop_after(finished_days):
         daily.catch_up(texts, model)
+    # A made-up torn file, as if the job had died while writing the next day.
+    files.write_bytes(spark, f"{daily.day_folder(daily.pending_days(texts)[0])}/a.parquet", b"PAR1")
     finished = set(daily.finished_days())
     assert len(finished) == finished_days
     assert {row.received_day for row in daily.read().collect()} == finished
