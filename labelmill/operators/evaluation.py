@@ -128,9 +128,9 @@ def evaluate_max_lengths(
         .withColumn("at_longest", argmax(F.col("by_length")[longest]))
         .select("*", F.explode_outer("by_length").alias("max_length", "logits"))
         .transform(outcomes)
+        .withColumn("changed", F.col("predicted_index") != F.col("at_longest"))
     )
-    changed = F.col("predicted_index") != F.col("at_longest")
-    counts = class_counts(graded, ["max_length"], flags={"changed_rows": changed})
+    counts = class_counts(graded, ["max_length"], flags={"changed_rows": "changed"})
     return metrics_from_counts(counts, ["max_length"], totals=["changed_rows"])
 
 

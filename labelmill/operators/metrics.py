@@ -19,6 +19,8 @@ METRIC_COLUMNS = ("eval_loss", "accuracy", "f1_weighted")
 # Losses are compared at this precision, so that the order of a float sum never picks a winner.
 LOSS_DECIMALS = 6
 
+_CLASS_F1 = "try_divide(2 * correct_rows, true_rows + predicted_rows)"
+
 
 def outcomes(rows: DataFrame) -> DataFrame:
     """Replace ``logits`` by ``predicted_index``, its ``confidence`` and the cross-entropy ``loss``.
@@ -26,20 +28,19 @@ def outcomes(rows: DataFrame) -> DataFrame:
     A row can be graded if its logits are all finite and its true ``label_index`` is a position
     in them. In any other row, all four columns are null.
     """
-    logits, label_index = F.col("logits"), F.col("label_index")
-    largest, true_logit = F.array_max(logits), F.get(logits, label_index)
-    gradable = all_finite(logits) & true_logit.isNotNull()
-    odds, graded = exp_sum("logits", "_largest"), F.col("_largest").isNotNull()
+    gradable = all_finite(F.col("logits")) & F.expr("get(logits, label_index) IS NOT NULL")
     results = {
-        "label_index": label_index,
-        "predicted_index": F.array_position(logits, largest).cast("int") - 1,
-        "confidence": 1 / odds,
-        "loss": F.log(odds) + (F.col("_largest") - true_logit),
+        "label_index": "label_index",
+        "predicted_index": "int(array_position(logits, array_max(logits))) - 1",
+        "confidence": "1 / _odds",
+        "loss": "ln(_odds) + (_largest - logits[label_index])",
     }
+    if_graded = {name: F.expr(f"nvl2(_largest, {value}, NULL)") for name, value in results.items()}
     return (
-        rows.withColumn("_largest", F.when(gradable, largest.cast("double")))
-        .withColumns({name: F.when(graded, value) for name, value in results.items()})
-        .drop("logits", "_largest")
+        rows.withColumn("_largest", F.when(gradable, F.expr("double(array_max(logits))")))
+        .withColumn("_odds", exp_sum("logits", "_largest"))
+        .withColumns(if_graded)
+        .drop("logits", "_largest", "_odds")
     )
 
 
@@ -53,29 +54,28 @@ def class_counts(
     by: Sequence[str] = (),
     true: str = "label_index",
     predicted: str = "predicted_index",
-    flags: Mapping[str, Column] | None = None,
+    flags: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Per group and ``class``: true, predicted and correct rows, and the true rows' loss.
 
     Classes may be positions or names. Rows without a true class are counted as ``skipped_rows``
     of the null class. Without a ``loss`` column, ``loss_sum`` is null. Each of ``flags`` adds a
-    count of the true rows that meet its condition.
+    count of the true rows for which the column that it names is true.
     """
-    truth, guess = F.col(true), F.col(predicted)
-    involved = F.when(truth != guess, F.array(truth, guess)).otherwise(F.array(truth))
-    is_true, is_predicted = F.col("class") == truth, F.col("class") == guess
-    loss = F.col("loss") if "loss" in graded.columns else F.lit(None).cast("double")
+    involved = f"if({true} != {predicted}, array({true}, {predicted}), array({true}))"
+    loss = "loss" if "loss" in graded.columns else "double(NULL)"
+    sums = {
+        "true_rows": f"count_if(class = {true})",
+        "predicted_rows": f"count_if(class = {predicted})",
+        "correct_rows": f"count_if({true} = {predicted})",
+        "skipped_rows": f"count_if({true} IS NULL)",
+        "loss_sum": f"sum(if(class = {true}, {loss}, NULL))",
+        **{name: f"count_if(class = {true} AND {flag})" for name, flag in (flags or {}).items()},
+    }
     return (
-        graded.withColumn("class", F.explode(involved))
+        graded.selectExpr("*", f"explode({involved}) AS class")
         .groupBy(*by, "class")
-        .agg(
-            F.count_if(is_true).alias("true_rows"),
-            F.count_if(is_predicted).alias("predicted_rows"),
-            F.count_if(is_true & is_predicted).alias("correct_rows"),
-            F.count_if(truth.isNull()).alias("skipped_rows"),
-            F.sum(F.when(is_true, loss)).alias("loss_sum"),
-            *[F.count_if(is_true & flag).alias(name) for name, flag in (flags or {}).items()],
-        )
+        .agg(*[F.expr(f"{total} AS {name}") for name, total in sums.items()])
     )
 
 
@@ -87,17 +87,17 @@ def merge_class_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def eval_loss() -> Column:
     """Mean cross-entropy, as an aggregate over class counts."""
-    return F.try_divide(F.sum("loss_sum"), F.sum("true_rows"))
+    return F.expr("try_divide(sum(loss_sum), sum(true_rows))")
 
 
 def accuracy() -> Column:
     """The share of rows predicted correctly, as an aggregate over class counts."""
-    return F.try_divide(F.sum("correct_rows"), F.sum("true_rows"))
+    return F.expr("try_divide(sum(correct_rows), sum(true_rows))")
 
 
 def weighted_f1() -> Column:
     """The mean of class F1 weighted by true rows, as an aggregate over class counts."""
-    return F.try_divide(F.sum(F.col("true_rows") * _class_f1()), F.sum("true_rows"))
+    return F.expr(f"try_divide(sum(true_rows * {_CLASS_F1}), sum(true_rows))")
 
 
 def metrics_from_counts(
@@ -106,7 +106,7 @@ def metrics_from_counts(
     """Per group: row counts, further ``totals`` and the metrics, null without graded rows."""
 
     def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0))
+        return F.expr(f"coalesce(sum({name}), 0)")
 
     return counts.groupBy(*by).agg(
         total("true_rows").alias("row_count"),
@@ -144,7 +144,7 @@ def per_class_scores(graded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             "correct_rows",
             correct_share("predicted_rows").alias("precision_score"),
             correct_share("true_rows").alias("recall_score"),
-            _class_f1().alias("f1_score"),
+            F.expr(_CLASS_F1).alias("f1_score"),
         )
     )
 
@@ -172,7 +172,3 @@ def mark_best(history: DataFrame, run: Sequence[str] = (), step: str = "epoch")
 def best_checkpoint(history: DataFrame, run: Sequence[str] = (), step: str = "epoch") -> DataFrame:
     """The rows of ``history`` that :func:`mark_best` marks."""
     return mark_best(history, run, step).where("is_best").drop("is_best")
-
-
-def _class_f1() -> Column:
-    return F.try_divide(2 * F.col("correct_rows"), F.col("true_rows") + F.col("predicted_rows"))

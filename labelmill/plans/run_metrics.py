@@ -7,8 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.cluster import collect_bounded, materialize
-from labelmill.operators.lookup import lookup
+from labelmill.cluster import collect_bounded
 from labelmill.operators.metrics import (
     class_counts,
     mark_best,
@@ -40,8 +39,7 @@ class MetricsStore:
         load, fresh = uuid.uuid4().hex, logged_outcomes(log).drop("confidence")
         earlier = self._counts.read() if self._counts.exists() else None
         if earlier is not None:
-            checkpoints = materialize(log.select(*CHECKPOINT).distinct())
-            fresh = self._without_counted(fresh, checkpoints, earlier)
+            fresh = self._without_counted(fresh, log.select(*CHECKPOINT).distinct(), earlier)
         stored = store_table(fresh, f"{self._loads_folder}/{load}")
         counts = class_counts(stored, CHECKPOINT).withColumn("load", F.lit(load))
         self._counts.publish(counts if earlier is None else earlier.unionByName(counts))
@@ -59,6 +57,5 @@ class MetricsStore:
         if not loads:
             return rows
         reader = self._spark.read.schema(rows.select(*LOG_KEY).schema)
-        keys = reader.parquet(*[f"{self._loads_folder}/{load}" for load in loads])
-        counted = lookup(keys, checkpoints, list(CHECKPOINT), "left_semi")
+        counted = reader.parquet(*[f"{self._loads_folder}/{load}" for load in loads])
         return rows.join(counted, list(LOG_KEY), "left_anti")
