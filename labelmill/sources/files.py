@@ -25,15 +25,16 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found: {path}")
 
 
-def require_apart(spark: SparkSession, output: str, *others: str) -> None:
-    """Raise ``ValueError`` if replacing ``output`` would take one of the ``others`` with it."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme and without a slash at the end."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
 
-    def as_folder(path: str) -> str:
-        file_system, location = _resolve(spark, path)
-        return f"{file_system.makeQualified(location).toString()}/"
 
+def require_apart(spark: SparkSession, output: str, *others: str) -> None:
+    """Raise ``ValueError`` if replacing ``output`` would take one of the ``others`` with it."""
     for other in others:
-        if as_folder(other).startswith(as_folder(output)):
+        if f"{qualified(spark, other)}/".startswith(f"{qualified(spark, output)}/"):
             raise ValueError(f"Writing to {output} would replace {other}")
 
 
