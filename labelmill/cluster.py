@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -23,6 +24,20 @@ def get_session(app_name: str = "labelmill") -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Give a setting another value for the length of a ``with`` statement."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -51,6 +66,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a path that does not exist yet, and read them from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """All of a table that is small by nature. More than ``limit`` rows is an error, not a cut."""
     table = rows.limit(limit + 1).toArrow()

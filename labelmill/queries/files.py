@@ -11,6 +11,7 @@ from labelmill.sources.csv_files import read_csv, write_csv
 from labelmill.sources.deliveries import (
     RECORD_FIELDS,
     RECORD_KEY,
+    delivery_faults,
     delivery_records,
     validate_deliveries,
 )
@@ -29,6 +30,12 @@ SELECT file_id, file_path, status, record_count FROM checked_files
 """
 
 
+def reject_broken_split_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file that training or prediction would refuse, with its fault and that fault's line."""
+    faults = delivery_faults(Tables(spark, folder).read_spread("csv_files"))
+    return faults.select("file_id", "file_path", "fault", "line_no")
+
+
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of every usable delivered file, by column name."""
     records = delivery_records(Tables(spark, folder).read_spread("csv_files"))

@@ -1,101 +1,108 @@
 """Headered UTF-8 CSV with doubled quotes and line breaks inside quoted fields.
 
-This is the fast way to read one file, or a folder of part files that share a header. For files
-of mixed layout or doubtful quality, see :mod:`labelmill.sources.deliveries`.
+This reads one file, or a folder of part files with the same columns, exactly or not at all. To set
+broken files aside and go on with the others, see :mod:`labelmill.sources.deliveries`.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.cluster import materialize
+from labelmill.cluster import local_table, new_work_folder, session_setting, store_table
 from labelmill.functions.text import MISSING_MARKERS, null_if_missing
-from labelmill.operators.lookup import lookup
-from labelmill.operators.ordering import reindex
-from labelmill.operators.schema import require_columns
-from labelmill.sources import files
+from labelmill.sources import csv_ranges, files
+from labelmill.sources.csv_format import (
+    BAD_ENCODING,
+    first_fault,
+    is_record,
+    raw_fields,
+    unquote_field,
+)
+from labelmill.sources.csv_ranges import FileLayout
 from labelmill.sources.scans import spread
 
 LABELLED_COLUMNS = ("text", "label")
 UNLABELLED_COLUMNS = ("text", "id")
 
-_FORMAT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-_READ_OPTIONS = {
-    **_FORMAT,
-    "multiLine": True,
-    "enforceSchema": False,
-    # Left unset, this is the NUL character, which is then dropped from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-}
 _WRITE_OPTIONS = {
-    **_FORMAT,
+    "header": True,
+    "escape": '"',
+    "encoding": "UTF-8",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_UNEVEN_RECORD = "_uneven_record"
-_ROW_BITS_PER_FILE = 33
+_LINE_BITS = 40
 _EXPORT_ENTRY = re.compile(r"\.?(part-.*\.csv|_SUCCESS)(\.crc)?|_temporary")
 
 
+class BrokenFileError(ValueError):
+    """A CSV file is refused as a whole."""
+
+    def __init__(self, file: str, fault: str, line: int | None = None, detail: str = "") -> None:
+        place = "" if line is None else f" on line {line}"
+        super().__init__(f"{unquote(file)}{detail} is refused: {fault}{place}")
+        self.fault, self.line = fault, line
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     required: Sequence[str] = (),
     casts: Mapping[str, str] | None = None,
     missing_markers: Sequence[str] = MISSING_MARKERS,
+    order_as: str | None = None,
 ) -> DataFrame:
     """Read CSV by column name. Values keep their spelling unless ``casts`` gives them a type.
 
-    Empty fields, ``missing_markers`` and the absent fields of a short record are null. A missing
-    path, a missing ``required`` column, an overlong record and part files whose headers disagree
-    are errors. One task reads each file, so a large split should come as many part files.
+    Empty fields, ``missing_markers`` and the absent fields of a short record are null. Unless the
+    files have a column named ``order_as``, one is added that rises with file name and line.
+
+    The files are parsed at once, by a task per byte range, into Parquet on shared storage. So a
+    missing path, and a file that is empty, is not UTF-8, has broken quoting, has a record longer
+    than its header or lacks a ``required`` column, raise an error before any row is used.
     """
     files.require_path(spark, path, "CSV input")
-    header = require_columns(spark.read.options(**_READ_OPTIONS).csv(path), required, path)
-    names = header.columns
-    if not names:
-        raise ValueError(f"{path} has no header")
-    options = {**_READ_OPTIONS, **_record_ending(spark, path)}
-    reader = spark.read.options(**options, columnNameOfCorruptRecord=_UNEVEN_RECORD)
-    records = reader.csv(path, header.schema.add(_UNEVEN_RECORD, "string"))
-
-    def value(name: str) -> Column:
-        field = null_if_missing(_column(name), missing_markers)
-        return field.cast((casts or {}).get(name, "string")).alias(name)
-
-    return records.where(_not_overlong(names, path)).select(*map(value, names))
+    if not files.is_file(spark, path):
+        unseen = files.listing(spark, path).where("hidden AND lower(path) LIKE '%.csv'").first()
+        if unseen:
+            raise BrokenFileError(unseen.path, "Spark skips names that start with '_' or '.'")
+    # Both passes must get the same ranges, even if the cluster grows in between.
+    cores = spark.sparkContext.defaultParallelism
+    with session_setting(spark, "spark.sql.files.minPartitionNum", cores):
+        lines = csv_ranges.read_lines(spark, path)
+        layouts = csv_ranges.find_layouts(lines)
+        for file in sorted(map(files.plain_uri, lines.inputFiles())) or [path]:
+            if file not in layouts or layouts[file].header is None:
+                raise BrokenFileError(file, "empty", detail=_lacking(required))
+        headers = _read_headers(spark, layouts, required)
+        records = _parse(csv_ranges.cut_records(lines, layouts, list(headers)), headers)
+    _refuse_faults(records, list(layouts))
+
+    names = _column_names(headers)
+    values = [
+        null_if_missing(F.col(f"field{i}"), missing_markers)
+        .cast((casts or {}).get(name, "string"))
+        .alias(name)
+        for i, name in enumerate(names)
+    ]
+    if order_as is not None and order_as not in names:
+        values.insert(0, (F.shiftleft("file_no", _LINE_BITS) + F.col("line")).alias(order_as))
+    return records.select(*values)
 
 
 def read_split(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
     """Read a train, dev or test split, with a ``row_id`` that gives the order of its rows.
 
-    A ``row_id`` column in the files is used as it is, and must be unique. Otherwise the rows are
-    numbered by file name and place in the file.
-    """
-    rows = read_csv(spark, path, required, casts={"row_id": "bigint"})
-    return spread(rows, "row_id") if "row_id" in rows.columns else number_in_file_order(rows)
-
-
-def number_in_file_order(scan: DataFrame, name: str = "row_id") -> DataFrame:
-    """Add to freshly read CSV a key that rises with the file name and the place in the file.
-
-    One task reads a whole file, so within a file the read counter follows the records. The rows
-    are stored with their counter, so that no later step can see them numbered differently.
+    A ``row_id`` column in the files is used as it is, and must be unique.
     """
-    counted = materialize(
-        scan.withColumns({"_file": F.input_file_name(), "_read": F.monotonically_increasing_id()})
-    )
-    first_reads = materialize(counted.groupBy("_file").agg(F.min("_read").alias("_first_read")))
-    numbered = reindex(first_reads, [F.col("_file")], "_file_no")
-    key = F.shiftleft("_file_no", _ROW_BITS_PER_FILE) + F.col("_read") - F.col("_first_read")
-    return lookup(spread(counted, "_read"), numbered, "_file").select(
-        key.alias(name), *map(_column, scan.columns)
-    )
+    rows = read_csv(spark, path, required, casts={"row_id": "bigint"}, order_as="row_id")
+    return spread(rows, "row_id")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -111,26 +118,67 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_WRITE_OPTIONS).mode("overwrite").csv(path)
 
 
-def _record_ending(spark: SparkSession, path: str) -> dict[str, str]:
-    """The option for a single file whose records end in CRLF.
-
-    Where Spark finds that ending by itself, as it must in a folder whose files may differ, a
-    CRLF inside quotes reads as LF.
-    """
-    header = spark.read.text(path, lineSep="\n").first() if files.is_file(spark, path) else None
-    return {"lineSep": "\r\n"} if header and header.value.endswith("\r") else {}
-
-
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
+def _lacking(names: Sequence[str]) -> str:
+    return f" has no column '{names[0]}' and" if names else ""
 
-def _not_overlong(names: Sequence[str], path: str) -> Column:
-    """True, or an error for a record with more fields than the header.
 
-    The message quotes every column. That also keeps Spark from parsing just some of them, in
-    which case it would not count the fields.
-    """
-    fits = F.col(_UNEVEN_RECORD).isNull() | _column(names[-1]).isNull()
-    complaint = F.lit(f"A record of {path} has more fields than the header:")
-    return F.assert_true(fits, F.concat_ws(" ", complaint, *map(_column, names))).isNull()
+def _read_headers(
+    spark: SparkSession, layouts: Mapping[str, FileLayout], required: Sequence[str]
+) -> dict[bytes, list[str]]:
+    """The column names of each distinct header, the first file's first."""
+    first_files = {layout.header: file for file, layout in reversed(layouts.items())}
+    text = F.col("header").cast("string")
+    is_sound = F.is_valid_utf8(text) & is_record(text)
+    parsed = local_table(spark, first_files.items(), "header binary, file string").select(
+        "file",
+        F.when(is_sound, F.transform(raw_fields(text), unquote_field)),
+        F.when(~is_sound, first_fault(text, F.octet_length(text) + 1)),
+    )
+    headers = {}
+    for file, names, broken in sorted(parsed.collect()):
+        if broken:
+            line = layouts[file].header_line + broken.lines_before
+            raise BrokenFileError(file, broken.fault, line)
+        if absent := [name for name in required if name not in names]:
+            raise BrokenFileError(file, f"missing_{absent[0]}", detail=_lacking(absent))
+        headers[layouts[file].header] = names
+        if set(names) != set(_column_names(headers)):
+            raise BrokenFileError(file, f"its columns are not {_column_names(headers)}")
+    return headers
+
+
+def _column_names(headers: Mapping[bytes, list[str]]) -> list[str]:
+    """Of columns with the same name, the first counts."""
+    return list(dict.fromkeys(next(iter(headers.values()))))
+
+
+def _parse(parts: DataFrame, headers: Mapping[bytes, list[str]]) -> DataFrame:
+    """Stored records with ``file_no``, ``line``, a ``field<i>`` per column, and ``broken``."""
+    spark, names, header_no = parts.sparkSession, _column_names(headers), F.col("header_no")
+    text, fields = F.col("content").cast("string"), F.col("fields")
+    width = F.lit(list(map(len, headers.values())))[header_no]
+    is_sound = F.is_valid_utf8(text) & is_record(text) & (F.size(fields) <= width)
+    columns = {"broken": F.when(fields.isNotNull() & ~is_sound, first_fault(text, width))}
+    for i, name in enumerate(names):
+        position = F.lit([header.index(name) for header in headers.values()])[header_no]
+        columns[f"field{i}"] = F.nullif(unquote_field(F.get(fields, position)), F.lit(""))
+
+    def store(rows: DataFrame, is_whole: Column) -> DataFrame:
+        parsed = rows.withColumn("fields", F.when(is_whole, raw_fields(text))).withColumns(columns)
+        parsed = parsed.withColumn("content", F.when(~is_whole, F.col("content"))).drop("fields")
+        return store_table(parsed, new_work_folder(spark, "csv"))
+
+    is_whole = F.col("opens") & F.col("closes")
+    stored = store(parts, is_whole)
+    if stored.where(~is_whole).isEmpty():
+        return stored
+    joined = store(csv_ranges.join_parts(stored.where(~is_whole)), F.lit(True))
+    return stored.where(is_whole).select(*joined.columns).union(joined)
+
+
+def _refuse_faults(records: DataFrame, file_names: Sequence[str]) -> None:
+    """Name the first broken file, and its bad encoding or else its first fault."""
+    fault, line = F.col("broken.fault"), F.col("line") + F.col("broken.lines_before")
+    in_order = records.where(fault.isNotNull()).orderBy("file_no", fault != BAD_ENCODING, line)
+    if first := in_order.select("file_no", fault, line).first():
+        raise BrokenFileError(file_names[first[0]], *first[1:])

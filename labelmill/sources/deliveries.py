@@ -7,55 +7,57 @@ header, and it repairs bad encodings and quotes instead of reporting them.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.cluster import local_table
 from labelmill.functions.text import null_if_missing
 from labelmill.operators.lookup import lookup
-from labelmill.operators.ordering import latest_per_key
-from labelmill.sources import files
+from labelmill.operators.ordering import latest_per_key, reindex
+from labelmill.sources import csv_format, files
+from labelmill.sources.csv_format import raw_fields, unquote_field
 from labelmill.sources.scans import spread
 
-OK = "ok"
+OK, MALFORMED, PASSED_OVER = "ok", "malformed", "passed_over"
 FILE_COLUMNS = ("file_id", "file_path", "split_name", "modified_at")
 FILE_VERSION = ("modified_at", "file_id")
 RECORD_KEY = ("file_id", "record_no")
 RECORD_FIELDS = ("id", "text", "label")
 
-# The quantifiers are possessive, so matching takes linear time and no stack on a long field.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 # Skips a byte order mark and empty lines. A broken record takes the rest of the file with it.
-_NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_RECORD}(?=\r?\n|\z)|(?s:.+))"
+_NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({csv_format.RECORD}(?=\r?\n|\z)|(?s:.+))"
 
 # Small row groups let several tasks share the stored records of one huge delivery.
 _ROW_GROUP_BYTES = 8 * 1024**2
 
 
 def read_deliveries(spark: SparkSession, folder: str, split_name: str | None = None) -> DataFrame:
-    """The CSV files under a folder as deliveries, with ``file_id`` in the order of their paths.
+    """All files under a folder as deliveries, with ``file_id`` in the order of their paths.
 
-    Without ``split_name``, a file's split is the last part of its path that begins with the
-    word ``train``, ``dev`` or ``test``, as in ``train/0001.csv`` or ``dev_full.csv``.
+    A file that is hidden, or whose name does not end in ``.csv`` in any case, has no content and
+    so gets the status ``passed_over``. Without ``split_name``, a file's split is the first part
+    of its path below ``folder`` that begins with the word ``train``, ``dev`` or ``test``. So
+    ``dev_full.csv`` is dev data, and ``test/train_like.csv`` is test data.
     """
     files.require_path(spark, folder, "Delivery folder")
-    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    listing = local_table(spark, enumerate(sorted(scan.inputFiles())), "file_id bigint, uri string")
-    listing = listing.select("file_id", _plain_uri(F.col("uri")).alias("file_path"))
-    contents = scan.select(
-        _plain_uri(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
+    path = F.col("file_path")
+    listing = reindex(files.listing(spark, folder).toDF("file_path", "hidden"), [path], "file_id")
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+    contents = spark.read.load(folder, "binaryFile", **options).selectExpr(
+        "replace(_metadata.file_path, ':///', ':/') AS file_path",
+        "modificationTime AS modified_at",
         "content",
     )
-    # A scan passes over files of length zero, but they need a status too.
-    empty = listing.join(contents, "file_path", "left_anti").withColumn("content", F.lit(b""))
-    named_split = F.regexp_extract("file_path", r".*/(train|dev|test)(?![a-z])", 1)
+    # A scan also passes over files of length zero, which are empty rather than unread.
+    is_csv = ~F.col("hidden") & F.lower(path).endswith(".csv")
+    unread = listing.join(contents, "file_path", "left_anti")
+    depth = files.qualified(spark, folder).count("/") - files.is_file(spark, folder)
+    named_split = F.regexp_extract(path, rf"^(?:[^/]*/){{{depth}}}.*?/(train|dev|test)(?![a-z])", 1)
     return (
         lookup(contents, listing, "file_path")
-        .unionByName(empty, allowMissingColumns=True)
+        .unionByName(unread.withColumn("content", F.when(is_csv, b"")), allowMissingColumns=True)
         .withColumn("split_name", named_split if split_name is None else F.lit(split_name))
         .select(*FILE_COLUMNS, "content")
     )
@@ -64,13 +66,32 @@ def read_deliveries(spark: SparkSession, folder: str, split_name: str | None = N
 def validate_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each file's ``status`` and, if that is ``ok``, its ``record_count``.
 
-    The status is the first that applies of ``bad_encoding`` (not UTF-8), ``empty`` (no header),
-    ``malformed`` (broken quoting, or a record longer than the header), ``missing_text``,
-    ``missing_id`` (test files), ``missing_label`` (other files) and ``ok``.
+    The status is the first that applies of ``passed_over`` (no content), ``bad_encoding`` (not
+    UTF-8), ``empty`` (no header), ``malformed`` (broken quoting, or a record longer than the
+    header), ``missing_text``, ``missing_id`` (test files), ``missing_label`` (others) and ``ok``.
     """
     return _parse(deliveries).select(*FILE_COLUMNS, "status", "record_count")
 
 
+def delivery_faults(deliveries: DataFrame) -> DataFrame:
+    """For each file that is not ``ok``, its ``fault`` and, if that has a place, its ``line_no``.
+
+    The fault is the status, except that ``malformed`` is spelled out as by ``first_fault``.
+    """
+    status, text = F.col("status"), F.col("content").cast("string")
+    without_mark = F.col("content").substr(F.lit(len(BOM_UTF8) + 1), F.length("content"))
+    text = F.when(text.startswith(BOM_UTF8.decode()), without_mark.cast("string")).otherwise(text)
+    has_header = csv_format.is_record(F.get("lines", 0))
+    width = F.when(has_header, F.size("header")).otherwise(F.length("content") + 1)
+    has_place = status.isin(MALFORMED, csv_format.BAD_ENCODING)
+    verdict = F.struct(status, F.when(has_place, csv_format.first_fault(text, width)).alias("at"))
+    # A filter would be pushed below the parsing, which would then run twice.
+    refusals = F.inline(F.when(status != OK, F.array(verdict)))
+    refused = _parse(deliveries).select(*FILE_COLUMNS, refusals)
+    fault, line = F.coalesce("at.fault", status), F.col("at.lines_before") + 1
+    return refused.select(*FILE_COLUMNS, fault.alias("fault"), line.alias("line_no"))
+
+
 def delivery_records(deliveries: DataFrame) -> DataFrame:
     """The data records of the ``ok`` files: ``record_no`` from 0, ``id``, ``text``, ``label``.
 
@@ -118,19 +139,17 @@ def _parse(deliveries: DataFrame) -> DataFrame:
     """Add ``header``, ``rows`` (each record's raw fields), ``status`` and ``record_count``."""
     text, lines, rows = F.col("content").cast("string"), F.col("lines"), F.col("rows")
 
-    def raw_fields(line: Column) -> Column:
-        return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-
     def lacks(name: str) -> Column:
         return ~F.array_contains("header", name)
 
-    broken_quoting = ~F.try_element_at(lines, F.lit(-1)).rlike(rf"\A{_RECORD}\z")
+    broken_quoting = ~csv_format.is_record(F.try_element_at(lines, F.lit(-1)))
     overlong = F.array_max(F.transform(rows, F.size)) > F.size("header")
     is_test = F.col("split_name").eqNullSafe("test")
     status = (
-        F.when(lines.isNull(), "bad_encoding")
+        F.when(text.isNull(), PASSED_OVER)
+        .when(lines.isNull(), csv_format.BAD_ENCODING)
         .when(F.size(lines) == 0, "empty")
-        .when(broken_quoting | overlong, "malformed")
+        .when(broken_quoting | overlong, MALFORMED)
         .when(lacks("text"), "missing_text")
         .when(is_test & lacks("id"), "missing_id")
         .when(~is_test & lacks("label"), "missing_label")
@@ -140,7 +159,7 @@ def _parse(deliveries: DataFrame) -> DataFrame:
     return (
         deliveries.withColumn("lines", F.when(F.is_valid_utf8(text), records))
         .withColumn("rows", F.transform(lines, raw_fields))
-        .withColumn("header", F.transform(F.get(rows, 0), _unquote))
+        .withColumn("header", F.transform(F.get(rows, 0), unquote_field))
         .withColumn("status", status)
         .withColumn("record_count", F.when(F.col("status") == OK, F.size(rows) - 1).cast("bigint"))
     )
@@ -159,7 +178,7 @@ def _unpack(deliveries: DataFrame) -> DataFrame:
     )
     exploded = parsed.select("*", F.posexplode_outer("records").alias("record_no", "fields"))
     values = [
-        null_if_missing(_unquote(F.get("fields", F.col("positions")[i]))).alias(name)
+        null_if_missing(unquote_field(F.get("fields", F.col("positions")[i]))).alias(name)
         for i, name in enumerate(RECORD_FIELDS)
     ]
     record_no = F.col("record_no").cast("bigint")
@@ -168,13 +187,3 @@ def _unpack(deliveries: DataFrame) -> DataFrame:
 
 def _records_of(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("record_no").isNotNull()).drop("status", "record_count", "content")
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
-
-
-def _plain_uri(uri: Column) -> Column:
-    """Listings spell a path without a host as ``file:///a``, and scans as ``file:/a``."""
-    return F.regexp_replace(uri, ":///", ":/")

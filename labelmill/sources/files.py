@@ -7,7 +7,7 @@ from contextlib import closing
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHUNK_BYTES = 16 * 1024**2
 
@@ -31,6 +31,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def plain_uri(uri: str) -> str:
+    """Listings spell a path without a host as ``file:///a``, and scans as ``file:/a``."""
+    return uri.replace(":///", ":/", 1)
+
+
 def require_apart(spark: SparkSession, output: str, *others: str) -> None:
     """Raise ``ValueError`` if replacing ``output`` would take one of the ``others`` with it."""
     for other in others:
@@ -61,6 +66,34 @@ def last_names_first(spark: SparkSession, folder: str) -> Iterator[str]:
         yield from (status.getPath().getName() for status in reversed(in_order))
 
 
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file under a folder, handed from the JVM's listing straight to a plan.
+
+    Entries whose names start with ``_`` or ``.`` are ``hidden``: Spark's readers pass over them.
+    """
+    java = spark._jvm
+
+    def as_table(paths: JavaObject, hidden: bool) -> DataFrame:
+        objects = spark.sparkContext._gateway.new_array(java.java.lang.Object, len(paths))
+        java.java.lang.System.arraycopy(paths, 0, objects, 0, len(paths))
+        names = java.org.apache.commons.lang3.ArrayUtils.toStringArray(objects)
+        java.java.lang.System.arraycopy(names, 0, objects, 0, len(paths))
+        strings = java.org.apache.spark.sql.Encoders.STRING()
+        rows = spark._jsparkSession.createDataset(java.java.util.Arrays.asList(objects), strings)
+        return DataFrame(rows.toDF(), spark).selectExpr(
+            "replace(value, ':///', ':/') AS path", f"{hidden} AS hidden"
+        )
+
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    found, file_system = as_table(scan._jdf.inputFiles(), False), _resolve(spark, folder)[0]
+    while file_system.globStatus(_resolve(spark, f"{folder}/*")[1]):
+        if hidden := file_system.globStatus(_resolve(spark, f"{folder}/[_.]*")[1]):
+            paths = java.org.apache.hadoop.fs.FileUtil.stat2Paths(hidden)
+            found = found.union(as_table(paths, True))
+        folder = f"{folder}/[^_.]*"
+    return found
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The whole content of a file."""
     require_path(spark, path, "File")

@@ -7,13 +7,13 @@ row must count however late it is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from labelmill.cluster import session_setting
 from labelmill.functions.dates import utc_day
 from labelmill.models.classifier import TextModel
 from labelmill.operators.labels import label_sightings, number_labels
@@ -122,24 +122,11 @@ def _publish_aggregate(
         SnapshotTable(state.sparkSession, _table_path(folder)).publish(report(state))
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
-    with _setting(aggregate.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+    # A query copies the session's settings as it starts, so they can be put back at once.
+    with session_setting(aggregate.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
         return _start(writer, folder, interval)
 
 
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back at once."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()

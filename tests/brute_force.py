@@ -51,6 +51,33 @@ def csv_records(content: str) -> list[list[str]] | None:
     return None if state == "quoted" else records
 
 
+def csv_fault(content: bytes) -> tuple[str, int] | None:
+    """A file's bad encoding, or else its first fault of form, with the line; or None."""
+    try:
+        text = content.decode().removeprefix("\ufeff")
+    except UnicodeDecodeError as error:
+        return "bad_encoding", 1 + content[: error.start].count(b"\n")
+    state, line, opened_on, fields, width = "between records", 1, 0, 1, math.inf
+    for char in re.findall(r"\r\n|.", text, re.DOTALL):
+        if state == "quoted":
+            state = "after quote" if char == '"' else state
+        elif char in ("\n", "\r\n"):
+            width = fields if width == math.inf and state != "between records" else width
+            state, fields = "between records", 1
+        elif char == ",":
+            state, fields = "before field", fields + 1
+            if fields > width:
+                return "too_many_fields", line
+        elif char == '"' and state != "plain":
+            state, opened_on = "quoted", opened_on if state == "after quote" else line
+        elif state == "after quote":
+            return "text_after_quote", line
+        else:
+            state = "plain"
+        line += char.count("\n")
+    return ("unclosed_quote", opened_on) if state == "quoted" else None
+
+
 def ticket(key: int, purpose: str, seed: int = 42) -> str:
     return hashlib.md5(f"{seed}:{purpose}:{key}".encode()).hexdigest()
 
@@ -63,6 +90,14 @@ def stratified_sample(rows: list[dict], per_class: int) -> list[dict]:
     return [row for drawn in by_label.values() for row in drawn[:per_class]]
 
 
+def class_name(config_json: str | None, position: int) -> str:
+    try:
+        name = json.loads(config_json)["id2label"][str(position)]
+    except (TypeError, ValueError, KeyError):
+        name = None
+    return str(position if name is None else name)
+
+
 class Vocabulary:
     """Tokenizes by trying every last piece for every prefix of a word."""
 
@@ -115,8 +150,8 @@ class Project:
         """The train rows per label, in first-seen order."""
         return Counter(row["label"] for row in self.split("train"))
 
-    def features(self, texts: Sequence[str | None]) -> np.ndarray:
-        return np.array([self._vector(text) for text in texts])
+    def features(self, texts: Sequence[str | None], max_length: int = 512) -> np.ndarray:
+        return np.array([self._vector(text, max_length) for text in texts])
 
     def examples(self, split: str, class_names: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The features and class positions of the rows whose label is a class."""
@@ -125,10 +160,9 @@ class Project:
         return self.features([row["text"] for row in rows]), np.array(classes)
 
     def saved_model(self, name: str) -> dict:
-        """A saved model whose configuration names all its classes."""
         (model,) = [row for row in self.rows("saved_models") if row["model_name"] == name]
-        names = json.loads(model["config_json"])["id2label"]
-        return {**model, "class_names": [names[str(i)] for i in range(len(model["head_bias"]))]}
+        names = [class_name(model["config_json"], i) for i in range(len(model["head_bias"]))]
+        return {**model, "class_names": names}
 
     def gradable_log(self) -> dict[tuple[int, int], list[dict]]:
         """The distinct log rows that can be graded, by run and epoch."""
@@ -145,8 +179,9 @@ class Project:
     def _piece_vectors(self) -> dict[int, np.ndarray]:
         return {r["piece_id"]: np.array(r["embedding"]) for r in self.rows("encoder_vectors")}
 
-    def _encode(self, text: str | None) -> np.ndarray:
-        return np.mean([self._piece_vectors[i] for i in self.vocabulary.input_ids(text)], axis=0)
+    def _encode(self, text: str | None, max_length: int) -> np.ndarray:
+        ids = self.vocabulary.input_ids(text, max_length)
+        return np.mean([self._piece_vectors[i] for i in ids], axis=0)
 
 
 def model_logits(model: dict, features: np.ndarray) -> np.ndarray:

@@ -8,18 +8,25 @@ from itertools import product
 from random import Random
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
-from labelmill.cluster import local_table
+from labelmill.cluster import local_table, session_setting
 from labelmill.functions.text import MISSING_MARKERS
+from labelmill.queries.files import reject_broken_split_files, validate_csv_files
+from labelmill.sources import csv_ranges
 from labelmill.sources.csv_files import (
     LABELLED_COLUMNS,
     UNLABELLED_COLUMNS,
+    BrokenFileError,
     read_csv,
     read_split,
     write_csv,
 )
-from labelmill.sources.deliveries import delivery_records, read_deliveries, validate_deliveries
+from labelmill.sources.deliveries import (
+    delivery_faults,
+    delivery_records,
+    read_deliveries,
+    validate_deliveries,
+)
 from tests import brute_force
 from tests.comparing import assert_same_rows, written_records
 from tests.made_up_project import ODD_FILES, ODD_TEXTS, START
@@ -56,7 +63,7 @@ def test_any_text_is_read_from_a_file_whose_records_end_in_crlf(spark, tmp_path)
     texts, path = tangled_texts(3_000), tmp_path / "a.csv"
     with open(path, "w", encoding="utf-8", newline="") as file:
         csv.writer(file).writerows([("key", "text"), *enumerate(texts)])
-    found = [row.text for row in read_csv(spark, str(path)).collect()]
+    found = [row.text for row in sorted(read_split(spark, str(path), ["text"]).collect())]
     assert found == list(map(unless_missing, texts))
 
 
@@ -91,7 +98,7 @@ def test_what_is_missing_is_named(spark, tmp_path):
 
 def test_an_overlong_record_is_an_error_even_if_one_column_is_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text("text,label\none, two,a\n")
-    with pytest.raises(SparkRuntimeException, match="more fields than the header"):
+    with pytest.raises(BrokenFileError, match="too_many_fields on line 2"):
         read_csv(spark, str(tmp_path)).select("label").collect()
 
 
@@ -135,6 +142,90 @@ def test_every_short_file_is_read_as_a_plain_parser_reads_it(spark):
     assert_same_rows(found, records)
 
 
+def test_the_fault_of_every_short_file_is_placed_as_a_plain_parser_places_it(spark):
+    parts = [b"a", b",", b'"', b"\r", b"\n"]
+    contents = [b"".join(chars) for size in range(7) for chars in product(parts, repeat=size)]
+    contents += [b'\xef\xbb\xbf"a",b\n\n1,2,', "\ufffd\n".encode() + b'"\n\xe0\n\xff']
+    faults = [(i, *fault) for i, c in enumerate(contents) if (fault := brute_force.csv_fault(c))]
+    found = delivery_faults(deliveries(spark, contents)).where("line_no IS NOT NULL")
+    assert_same_rows(found.select("file_id", "fault", "line_no"), faults)
+
+
+def test_every_file_that_is_not_ok_is_refused_with_its_fault(spark, folder):
+    statuses = dict(validate_csv_files(spark, folder).select("file_id", "status").collect())
+    expected = [
+        (r["file_id"], r["file_path"], *(brute_force.csv_fault(r["content"]) or (status, None)))
+        for r in brute_force.Project(folder).rows("csv_files")
+        if (status := statuses[r["file_id"]]) != "ok"
+    ]
+    assert_same_rows(reject_broken_split_files(spark, folder), expected)
+
+
+@pytest.mark.parametrize("given", ["file", "folder"])
+@pytest.mark.parametrize(
+    "content",
+    [
+        b'text,label\na,b\n"never closed,b\n' + b"more,b\n" * 1000,
+        b"text,label\nhello,,human\n",
+        "text,label\n\nда,но\n".encode("cp1251"),
+        b'text,label\n"two\nlines"x,b\n',
+        b'text,label\na,"b"\r',
+        b'\n"text"s,label\n',
+    ],
+    ids=range(6),
+)
+def test_a_broken_split_is_refused_by_name_fault_and_line(spark, tmp_path, content, given):
+    (tmp_path / "a.csv").write_text("text,label\nfine,b\n")
+    (tmp_path / "b c.csv").write_bytes(content)
+    message = "b c.csv is refused: {} on line {}$".format(*brute_force.csv_fault(content))
+    with pytest.raises(BrokenFileError, match=message):
+        read_csv(spark, str(tmp_path / "b c.csv" if given == "file" else tmp_path))
+
+
+def test_part_files_may_differ_in_column_order_and_line_ends(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'text,label\r\n"one\r\ntwo",x\r\n')
+    (tmp_path / "b.csv").write_bytes(b'\n"label",text\nx,three\r\nx,four\nx,five\r')
+    rows = [row[1:] for row in sorted(read_split(spark, str(tmp_path), ["text"]).collect())]
+    assert rows == [(text, "x") for text in ("one\r\ntwo", "three", "four", "five\r")]
+    alone = read_csv(spark, str(tmp_path / "b.csv")).select("text", "label")
+    assert alone.collect() == rows[1:]
+
+
+@pytest.mark.parametrize(("name", "content"), [("b.csv", ""), ("b.csv", "text"), ("_b.csv", "a,b")])
+def test_no_part_file_is_passed_over(spark, tmp_path, name, content):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
+    (tmp_path / name).write_text(content)
+    with pytest.raises(BrokenFileError, match=name):
+        read_csv(spark, str(tmp_path))
+
+
+def test_many_tasks_read_one_file_once_and_keep_its_order(spark, tmp_path):
+    texts = [*tangled_texts(3_000), 'a "long",\n\n' * 2_000, '5" disk', "last"]
+    content, path = io.StringIO(), tmp_path / "a.csv"
+    csv.writer(content).writerows([("two\nlines", "text"), *enumerate(texts[:-2])])
+    path.write_bytes(content.getvalue().encode() + b'a,5" disk\nb,last')
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 5_000):
+        assert csv_ranges.read_lines(spark, str(path)).rdd.getNumPartitions() > 10
+        rows = read_split(spark, str(path), ["text"])
+    path.write_text("no longer needed")
+    assert [row.text for row in sorted(rows.collect())] == list(map(unless_missing, texts))
+
+
+def test_every_delivered_file_gets_a_status_and_its_split_from_below_the_folder(spark, tmp_path):
+    expected = {
+        "B.CSV": ("", "ok"),
+        "d.txt": ("", "passed_over"),
+        "test/train_like.csv": ("test", "ok"),
+        "train/_c.csv": ("train", "passed_over"),
+    }
+    inbox = tmp_path / "dev" / "inbox"
+    for name in expected:
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_text("id,text,label\n")
+    rows = validate_deliveries(read_deliveries(spark, str(inbox))).collect()
+    assert {r.file_path.split("inbox/")[1]: (r.split_name, r.status) for r in rows} == expected
+
+
 def test_a_folder_of_files_reads_as_deliveries(spark, tmp_path):
     contents = {
         "dev_full.csv": "text,label\na,b\n",
