@@ -3,48 +3,61 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import islice
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.cluster import collect_bounded, local_table
+from labelmill.cluster import collect_bounded, local_table, new_work_folder
 from labelmill.functions.dates import utc_day, within_utc_days
 from labelmill.models.classifier import TextModel
 from labelmill.operators.schema import require_columns
 from labelmill.operators.scoring import score
+from labelmill.sources import files
 from labelmill.sources.stored_tables import Ledger
 
 logger = logging.getLogger(__name__)
 
 MAX_DAYS = 100_000
 
+Day = date | None
+
 _NO_DAY = "no-day"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA = "row_id bigint, id bigint, received_day date, label string"
 
 
+class _Entry(NamedTuple):
+    """With the files of ``step``, all rows are stored that a day had when it had ``content``."""
+
+    day: Day
+    content: str
+    step: str
+
+
 class DailyPredictions:
     """A Parquet table of predictions, partitioned by the UTC day of ``received_at``.
 
-    Rows without a time form one more unit, whose day is None. A day enters the ledger only when
-    all its files are written. Until then it is not read, and the next start writes it afresh.
+    Rows without a time form one more unit, whose day is None. Each step writes a fresh folder, and
+    a day enters the ledger only when all its files are written; until then they are not read. The
+    ledger keeps the day's row count and a checksum of its keys. So a day that gets late rows is
+    pending again, and just those rows are labelled.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder, self._ledger = spark, folder, Ledger(spark, folder)
 
-    def finished_days(self) -> list[date | None]:
-        """The days whose predictions are all stored."""
-        return [None if name == _NO_DAY else date.fromisoformat(name) for name in self._ledger]
+    def finished_days(self) -> set[Day]:
+        """The days whose predictions were all stored at some start."""
+        return {entry.day for entry in self._entries()}
 
-    def pending_days(self, texts: DataFrame) -> list[date | None]:
-        """The days of ``texts`` that are not finished, earliest first."""
-        days = texts.select(utc_day(F.col("received_at")).alias("day")).distinct()
-        in_order = collect_bounded(days, MAX_DAYS, "days").sort_by("day")["day"].to_pylist()
-        finished = set(self.finished_days())
-        return [day for day in in_order if day not in finished]
+    def pending_days(self, texts: DataFrame) -> list[Day]:
+        """The days of ``texts`` that are new or have changed, earliest first."""
+        return list(self._pending(texts))
 
     def catch_up(
         self,
@@ -52,51 +65,75 @@ class DailyPredictions:
         model: TextModel,
         days_per_step: int = 10,
         max_days: int | None = None,
-    ) -> list[date | None]:
+    ) -> list[Day]:
         """Label the pending days, at most ``max_days`` in this start, and return them.
 
-        Each step is one scan of ``texts``. More days per step mean fewer scans; fewer days mean
-        less work lost at a stop.
+        Fewer days per step mean less work lost at a stop. The texts are scanned once however many
+        steps there are: for several, the pending rows are first sorted into a folder per day.
         """
         require_columns(texts, ("text", "id", "row_id", "received_at"), "The test split")
-        pending = self.pending_days(texts)[:max_days]
+        pending = dict(islice(self._pending(texts).items(), max_days))
+        rows = _rows_of_days(texts, list(pending))
+        if len(pending) > days_per_step:
+            _write_by_day(rows, staged := new_work_folder(self._spark, "pending"))
+            rows = self._spark.read.schema(rows.schema).parquet(staged)
         for first in range(0, len(pending), days_per_step):
-            self._label_days(texts, model, pending[first : first + days_per_step])
+            step = dict(islice(pending.items(), first, first + days_per_step))
+            self._label_days(rows, model, step)
         logger.info("Labelled %d days in %s", len(pending), self._folder)
-        return pending
+        return list(pending)
 
-    def read(self) -> DataFrame:
-        """``row_id``, ``id``, ``received_day`` and ``label`` for all finished days."""
-        finished = self.finished_days()
-        if not finished:
+    def read(self, days: Sequence[Day] | None = None) -> DataFrame:
+        """``row_id``, ``id``, ``received_day`` and ``label``, for some finished days or all."""
+        entries = [entry for entry in self._entries() if days is None or entry.day in days]
+        folders = [self.day_folder(entry.step, entry.day) for entry in entries]
+        if not (folders := [folder for folder in folders if files.exists(self._spark, folder)]):
             return local_table(self._spark, [], _SCHEMA)
-        reader = self._spark.read.option("basePath", self._folder)
-        stored = reader.parquet(*map(self.day_folder, finished))
+        stored = self._spark.read.option("basePath", self._folder).parquet(*folders)
         return stored.select("row_id", "id", F.col("received_day").cast("date"), "label")
 
-    def day_folder(self, day: date | None) -> str:
-        """Where the files of a day are."""
-        return f"{self._folder}/received_day={day or _NULL_PARTITION}"
-
-    def _label_days(self, texts: DataFrame, model: TextModel, days: Sequence[date | None]) -> None:
-        time, dated = F.col("received_at"), [day for day in days if day is not None]
-        in_range = within_utc_days(time, dated[0], dated[-1]) if dated else F.lit(False)
-        wanted = (
-            texts.where(in_range | time.isNull() if None in days else in_range)
-            .withColumn("received_day", utc_day(time))
-            .where(_is_one_of(F.col("received_day"), days))
-        )
-        (
-            score(wanted, model)
-            .select("row_id", "id", "received_day", "label")
-            .hint("rebalance", "received_day")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self._folder, mode="overwrite", partitionBy="received_day")
-        )
-        for day in days:
-            self._ledger.add(_NO_DAY if day is None else day.isoformat())
-
-
-def _is_one_of(day: Column, days: Sequence[date | None]) -> Column:
+    def day_folder(self, step: str, day: Day) -> str:
+        """Where a step writes the files of a day."""
+        return f"{self._folder}/step={step}/received_day={day or _NULL_PARTITION}"
+
+    def _entries(self) -> list[_Entry]:
+        return [
+            _Entry(None if day == _NO_DAY else date.fromisoformat(day), content, step)
+            for day, content, step in (name.split("_") for name in self._ledger)
+        ]
+
+    def _pending(self, texts: DataFrame) -> dict[Day, str]:
+        content = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64("row_id"))))
+        days = texts.groupBy(utc_day(F.col("received_at")).alias("day")).agg(content)
+        in_order = collect_bounded(days, MAX_DAYS, "days").sort_by("day").to_pydict().values()
+        finished = {entry[:2] for entry in self._entries()}
+        return dict(state for state in zip(*in_order) if state not in finished)
+
+    def _label_days(self, rows: DataFrame, model: TextModel, contents: Mapping[Day, str]) -> None:
+        rows, step = _only_days(rows, list(contents)), f"s{uuid.uuid4().hex[:12]}"
+        if grown := list(self.finished_days() & contents.keys()):
+            logger.warning("Labelling the late rows of %s", sorted(map(str, grown)))
+            rows = rows.join(self.read(grown).select("row_id"), "row_id", "left_anti")
+        labelled = score(rows, model).select("row_id", "id", "received_day", "label")
+        _write_by_day(labelled, f"{self._folder}/step={step}")
+        for day, content in contents.items():
+            self._ledger.add(f"{day or _NO_DAY}_{content}_{step}")
+
+
+def _rows_of_days(texts: DataFrame, days: Sequence[Day]) -> DataFrame:
+    """The range of times reaches the scan, so a table that is stored by time is pruned."""
+    time, dated = F.col("received_at"), [day for day in days if day is not None]
+    in_range = within_utc_days(time, dated[0], dated[-1]) if dated else F.lit(False)
+    near = texts.where(in_range | time.isNull() if None in days else in_range)
+    rows = near.select("row_id", "id", "text", utc_day(time).alias("received_day"))
+    return _only_days(rows, days)
+
+
+def _only_days(rows: DataFrame, days: Sequence[Day]) -> DataFrame:
+    day = F.col("received_day")
     is_listed = day.isin([each for each in days if each is not None])
-    return is_listed | day.isNull() if None in days else is_listed
+    return rows.where(is_listed | day.isNull() if None in days else is_listed)
+
+
+def _write_by_day(rows: DataFrame, path: str) -> None:
+    rows.hint("rebalance", "received_day").write.parquet(path, partitionBy="received_day")

@@ -7,48 +7,103 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmill.cluster import collect_bounded, local_table, materialize
 from labelmill.operators.lookup import lookup
-from labelmill.sources.deliveries import FILE_VERSION, OK, UnpackedDeliveries
-from labelmill.sources.stored_tables import KeyedTable, Ledger
+from labelmill.sources.deliveries import FILE_VERSION, OK, UnpackedDeliveries, read_deliveries
+from labelmill.sources.stored_tables import KeyedTable
+
+MAX_LOADS = 100_000
+LOADS_PER_COMPACTION = 64
+
+_DELIVERY = ("file_path", *FILE_VERSION)
+_NO_RECORDS = (
+    "file_id bigint, file_path string, split_name string, modified_at timestamp, "
+    "record_no bigint, id string, text string, label string"
+)
 
 
 class RecordStore:
     """For each file path, the records of its latest usable delivery.
 
     The latest is the one with the newest ``modified_at``, then the largest ``file_id``. Records
-    are written once, in a folder per load. A merge changes only the small index that says which
-    delivery is current for a path, so its cost follows the load and not the table. That change
-    is also the last step, so a merge that is stopped has no effect and can be repeated.
+    are written once, in a folder per load. A merge only appends to the small index that says which
+    delivery is current for a path, so its cost follows the load and not the table. That is also
+    the last step, so a merge that is stopped has no effect and can be repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._loads_folder = spark, f"{folder}/loads"
-        self._loads = Ledger(spark, self._loads_folder)
-        self._index = KeyedTable(spark, f"{folder}/index", "file_path", (*FILE_VERSION, "load"))
-        self._quarantine = KeyedTable(
-            spark, f"{folder}/quarantine", ("file_path", *FILE_VERSION), ["status"]
-        )
+        self._index = KeyedTable(spark, f"{folder}/index", "file_path", FILE_VERSION, None)
+        self._quarantine = KeyedTable(spark, f"{folder}/quarantine", _DELIVERY, ["status"], None)
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Take in a load of deliveries. Rejected files and outdated versions change no record."""
-        load = f"load-{uuid.uuid4().hex}"
+        """Take in a load of deliveries. Rejected files and outdated versions change no record.
+
+        Deliveries that are already stored are not parsed, and a load of only such stores nothing.
+        """
+        if self._index.exists():
+            unknown = materialize(self._unknown(deliveries.select(*_DELIVERY)))
+            count, first, last = _path_range(unknown)
+            if not count:
+                return
+            nearby = deliveries.where(F.col("file_path").between(first, last))
+            deliveries = lookup(nearby, unknown, ["file_path", "file_id"], "left_semi")
+        load = uuid.uuid4().hex
         unpacked = UnpackedDeliveries.write(deliveries, self._load_path(load))
-        self._loads.add(load)
         self._quarantine.upsert(unpacked.rejected())
         accepted = unpacked.files().where(F.col("status") == OK)
-        self._index.upsert(accepted.select("file_path", *FILE_VERSION, F.lit(load).alias("load")))
+        self._index.upsert(accepted.select(*_DELIVERY, F.lit(load).alias("load")))
+
+    def merge_inbox(self, folder: str) -> None:
+        """Take in the files under a folder, and compact after every ``LOADS_PER_COMPACTION``.
+
+        A file's id comes from its path alone, so a new neighbour does not make it a new delivery.
+        """
+        inbox = read_deliveries(self._spark, folder)
+        self.merge(inbox.withColumn("file_id", F.xxhash64("file_path")))
+        if self._index.change_count() >= LOADS_PER_COMPACTION:
+            self.compact()
+
+    def compact(self) -> None:
+        """Copy the current records into one load, after which no earlier load is ever read."""
+        if (current := self._current()) is not None:
+            load = uuid.uuid4().hex
+            current.write.parquet(self._load_path(load))
+            self._index.replace(self._index.read().withColumn("load", F.lit(load)))
+        self._quarantine.replace(self._quarantine.all_versions())
 
     def records(self) -> DataFrame:
         """The current records, each with the columns of its delivery."""
-        paths = [self._load_path(load) for load in self._loads]
-        current = self._index.read().select("load", "file_id")
-        stored = self._spark.read.option("basePath", self._loads_folder).parquet(*paths)
-        records = UnpackedDeliveries(stored).records()
-        return lookup(records, current, ["load", "file_id"], "left_semi").drop("load")
+        none, current = local_table(self._spark, [], _NO_RECORDS), self._current()
+        if current is None:
+            return none
+        return UnpackedDeliveries(current).records().select(*none.columns)
 
     def rejected(self) -> DataFrame:
         """Every delivery that could not be used, with its ``status`` and ``content``."""
         return self._quarantine.read()
 
+    def _unknown(self, offered: DataFrame) -> DataFrame:
+        """The range of paths reaches the scans, which skip the loads that lie outside of it."""
+        _, first, last = _path_range(offered)
+        accepted, rejected = self._index.all_versions(), self._quarantine.all_versions()
+        known = accepted.select(*_DELIVERY).union(rejected.select(*_DELIVERY))
+        return offered.subtract(known.where(F.col("file_path").between(first, last)))
+
+    def _current(self) -> DataFrame | None:
+        """The unpacked current deliveries, read from just the loads that the index names."""
+        current = self._index.read().select("load", "file_path", "file_id")
+        loads = collect_bounded(current.select("load").distinct(), MAX_LOADS, "loads")["load"]
+        if not len(loads):
+            return None
+        stored = self._spark.read.parquet(*map(self._load_path, loads.to_pylist()))
+        load = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        stored = stored.withColumn("load", load)
+        return lookup(stored, current, current.columns, "left_semi").drop("load")
+
     def _load_path(self, load: str) -> str:
-        return f"{self._loads_folder}/load={load}"
+        return f"{self._loads_folder}/{load}"
+
+
+def _path_range(deliveries: DataFrame) -> tuple[int, str | None, str | None]:
+    return deliveries.agg(F.count("*"), F.min("file_path"), F.max("file_path")).first()

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.cluster import collect_bounded
+from labelmill.cluster import collect_bounded, materialize
 from labelmill.operators.metrics import (
     class_counts,
     mark_best,
@@ -15,47 +15,62 @@ from labelmill.operators.metrics import (
     metrics_from_counts,
 )
 from labelmill.operators.run_logs import CHECKPOINT, LOG_KEY, logged_outcomes
-from labelmill.sources.stored_tables import SnapshotTable
-from labelmill.sources.tables import store_table
+from labelmill.sources import files
+from labelmill.sources.stored_tables import VersionedFolder
 
-MAX_LOADS = 1_000_000
+MAX_CHECKPOINTS_PER_LOAD = 100_000
 
 
 class MetricsStore:
     """Class counts per checkpoint, in which a log row counts once however often it comes.
 
     A copy may come at any time, so every key must be remembered. That is too much for the
-    executors, so each load's new rows go to a Parquet folder, and a later load reads only the
-    folders that have rows of its own checkpoints. A folder counts from the moment its class
-    counts are published, so a merge that is stopped has no effect and can be repeated.
+    executors, so keys go to Parquet, in a folder per run, epoch and load. A merge reads only the
+    folders of its own checkpoints, and the counts stay merged to a row per checkpoint and class.
+    A load's keys count from the moment its counts are published, so a merge that is stopped has
+    no effect and can be repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._loads_folder = spark, f"{folder}/loads"
-        self._counts = SnapshotTable(spark, f"{folder}/class_counts")
+        self._spark, self._keys_folder = spark, f"{folder}/keys"
+        self._counts = VersionedFolder(spark, f"{folder}/class_counts")
 
     def merge(self, log: DataFrame) -> None:
         """Count the rows of ``log`` that no earlier load had."""
-        load, fresh = uuid.uuid4().hex, logged_outcomes(log).drop("confidence")
-        earlier = self._counts.read() if self._counts.exists() else None
-        if earlier is not None:
-            fresh = self._without_counted(fresh, log.select(*CHECKPOINT).distinct(), earlier)
-        stored = store_table(fresh, f"{self._loads_folder}/{load}")
-        counts = class_counts(stored, CHECKPOINT).withColumn("load", F.lit(load))
-        self._counts.publish(counts if earlier is None else earlier.unionByName(counts))
+        fresh = logged_outcomes(log).drop("confidence")
+        if (counted := self.counted_keys(log)) is not None:
+            fresh = fresh.join(counted, list(LOG_KEY), "left_anti")
+        fresh = materialize(fresh.hint("rebalance", *CHECKPOINT))
+        counts = class_counts(fresh, CHECKPOINT)
+        if self._counts.exists():
+            counts = merge_class_counts(counts.unionByName(self._read_counts()), CHECKPOINT)
+        with self._counts.next_version() as version:
+            keys = fresh.select(*LOG_KEY, F.lit(PurePosixPath(version).name).alias("load"))
+            keys.write.parquet(self._keys_folder, "append", partitionBy=[*CHECKPOINT, "load"])
+            counts.write.parquet(version)
 
     def metrics(self) -> DataFrame:
         """Row counts, loss, accuracy and weighted F1 per checkpoint, and each run's best."""
-        counts = merge_class_counts(self._counts.read(), CHECKPOINT)
-        return mark_best(metrics_from_counts(counts, CHECKPOINT), ["run_id"]).drop("correct_rows")
-
-    def _without_counted(
-        self, rows: DataFrame, checkpoints: DataFrame, counts: DataFrame
-    ) -> DataFrame:
-        related = counts.join(checkpoints, list(CHECKPOINT), "left_semi").select("load").distinct()
-        loads = collect_bounded(related, MAX_LOADS, "loads")["load"].to_pylist()
-        if not loads:
-            return rows
-        reader = self._spark.read.schema(rows.select(*LOG_KEY).schema)
-        counted = reader.parquet(*[f"{self._loads_folder}/{load}" for load in loads])
-        return rows.join(counted, list(LOG_KEY), "left_anti")
+        metrics = metrics_from_counts(self._read_counts(), CHECKPOINT)
+        return mark_best(metrics, ["run_id"]).drop("correct_rows")
+
+    def counted_keys(self, log: DataFrame) -> DataFrame | None:
+        """The stored keys of the checkpoints that ``log`` has rows of, if there are any."""
+        if not self._counts.exists():
+            return None
+        own = log.select(*CHECKPOINT).distinct()
+        folders = [
+            "/".join([self._keys_folder, *(f"{name}={value}" for name, value in row.items())])
+            for row in collect_bounded(own, MAX_CHECKPOINTS_PER_LOAD, "checkpoints").to_pylist()
+        ]
+        if not (folders := [folder for folder in folders if files.exists(self._spark, folder)]):
+            return None
+        schema = log.select(*LOG_KEY).schema.add("load", "string")
+        keys = self._spark.read.load(folders, "parquet", schema, basePath=self._keys_folder)
+        loads = {PurePosixPath(uri).parent.name.removeprefix("load=") for uri in keys.inputFiles()}
+        return keys.where(F.col("load").isin([load for load in loads if load in self._counts]))
+
+    def _read_counts(self) -> DataFrame:
+        if (latest := self._counts.latest()) is None:
+            raise FileNotFoundError("No load of the log has been merged yet")
+        return self._spark.read.parquet(latest)

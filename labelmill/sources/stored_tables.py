@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,22 +37,37 @@ class Ledger:
         files.write_bytes(self._spark, f"{self._folder}/{name}", b"")
 
 
-class _VersionedTable:
+class VersionedFolder:
     """Folders named ``<version>-<kind>-<unique suffix>``. There is one writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder, self._ledger = spark, folder, Ledger(spark, folder)
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._ledger
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return any(self._ledger)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def latest(self) -> str | None:
+        """The path of the version that was finished last."""
+        return next((f"{self._folder}/{name}" for name in self._ledger), None)
+
+    @contextmanager
+    def next_version(self, kind: str = _FULL) -> Iterator[str]:
+        """A fresh path, which becomes the latest only if the ``with`` statement ends well."""
         version = next((int(name.split("-")[0]) + 1 for name in self._ledger), 0)
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self._folder}/{name}")
+        yield f"{self._folder}/{name}"
         self._ledger.add(name)
 
+
+class _VersionedTable(VersionedFolder):
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        with self.next_version(kind) as path:
+            rows.write.parquet(path)
+
     def _live_paths(self) -> list[str]:
         """The latest full version and the changes after it."""
         paths = []
@@ -78,7 +94,8 @@ class KeyedTable(_VersionedTable):
     """One row per ``key``: the one with the highest ``version`` columns ever written.
 
     An upsert writes only its own rows, which readers lay over the last full copy. After
-    ``max_changes`` upserts the next one writes a new full copy, so reading stays cheap.
+    ``max_changes`` upserts the next one writes a new full copy, so reading stays cheap. With
+    None, that is left to :meth:`replace`.
     """
 
     def __init__(
@@ -87,7 +104,7 @@ class KeyedTable(_VersionedTable):
         folder: str,
         key: str | Sequence[str],
         version: Sequence[str],
-        max_changes: int = 8,
+        max_changes: int | None = 8,
     ) -> None:
         super().__init__(spark, folder)
         self._key, self._version, self._max_changes = key, version, max_changes
@@ -95,12 +112,20 @@ class KeyedTable(_VersionedTable):
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and update known ones. A row older than the stored one has no effect."""
         if not self.exists():
-            self._write(self._latest(rows), _FULL)
-        elif len(self._live_paths()) > self._max_changes:
-            self._write(self._latest(self.all_versions().unionByName(rows)), _FULL)
+            self.replace(rows)
+        elif self._max_changes is not None and self.change_count() >= self._max_changes:
+            self.replace(self.all_versions().unionByName(rows))
         else:
             self._write(rows, _CHANGES)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make the latest of ``rows`` the new full copy."""
+        self._write(self._latest(rows), _FULL)
+
+    def change_count(self) -> int:
+        """How many upserts lie over the full copy."""
+        return len(self._live_paths()) - 1
+
     def read(self) -> DataFrame:
         """The current row of each key."""
         paths = self._live_paths()

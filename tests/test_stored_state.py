@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from labelmill.cluster import local_table
+from labelmill.cluster import local_table, materialize, session_setting
 from labelmill.functions.dates import utc_day
 from labelmill.models.neural import NeuralClassifier
 from labelmill.models.tokenizers import WordHashTokenizer
 from labelmill.operators.scoring import score
+from labelmill.plans import ingest
 from labelmill.plans.daily import DailyPredictions
 from labelmill.plans.ingest import RecordStore
 from labelmill.plans.run_metrics import MetricsStore
@@ -22,7 +23,10 @@ from labelmill.queries import logs
 from labelmill.sources import files
 from labelmill.sources.deliveries import delivery_records, validate_deliveries
 from labelmill.sources.stored_tables import KeyedTable, Ledger, SnapshotTable
+from labelmill.streaming.sources import LOG_SCHEMA
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.made_up_project import START
+from tests.test_csv import DELIVERY_SCHEMA
 
 
 class Stopped(Exception):
@@ -91,11 +95,13 @@ def test_records_follow_the_latest_usable_delivery_of_each_path(spark, odd_table
     first, second, third = three_loads(deliveries, "file_id")
     store.merge(third)
     before = store.records().collect()
-    with stop_after(2):
+    with stop_after(1):
         store.merge(first)
     assert sorted(store.records().collect()) == sorted(before)
     for load in (first, second, third):
         store.merge(load)
+        if load is first:
+            store.compact()
 
     checked = validate_deliveries(deliveries).orderBy("modified_at", "file_id").collect()
     winners = {row.file_path: row.file_id for row in checked if row.status == "ok"}
@@ -135,7 +141,8 @@ def test_daily_predictions_go_on_after_a_stop(spark, odd_tables, tmp_path, finis
     with stop_after(finished_days):
         daily.catch_up(texts, model)
     # A made-up torn file, as if the job had died while writing the next day.
-    files.write_bytes(spark, f"{daily.day_folder(daily.pending_days(texts)[0])}/a.parquet", b"PAR1")
+    half_written = daily.day_folder("killed", daily.pending_days(texts)[0])
+    files.write_bytes(spark, f"{half_written}/a.parquet", b"PAR1")
     finished = set(daily.finished_days())
     assert len(finished) == finished_days
     assert {row.received_day for row in daily.read().collect()} == finished
@@ -154,3 +161,57 @@ def test_a_log_row_counts_once_across_loads_and_stops(spark, odd_tables, odd_fol
         store.merge(log)
     store.merge(log.where("row_id < 3000"))
     assert_matches_sql(store.metrics().drop("is_best"), logs.EPOCH_METRICS_SQL, odd_folder)
+
+
+def rows_scanned(rows) -> int:
+    """How many rows the file scans of a plan return when it runs."""
+    with session_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        rows = rows.select("*")
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in str(leaf)]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_log_merge_reads_and_rewrites_nothing_of_unrelated_history(spark, tmp_path):
+    store, keys_read = MetricsStore(spark, str(tmp_path)), []
+    for run in range(1, 21):
+        # Each load brings a new run, and one late row of the run before.
+        rows = [(run, 1, row, 0, [1.0, 0.0]) for row in range(10)] + [(run - 1, 1, 99, 0, [1.0])]
+        log = local_table(spark, rows, LOG_SCHEMA).coalesce(1)
+        if run in (2, 20):
+            keys_read.append(rows_scanned(store.counted_keys(log)))
+        store.merge(log)
+    assert keys_read == [10, 10]
+    assert SnapshotTable(spark, f"{tmp_path}/class_counts").read().count() == 21
+
+
+def test_a_delivery_merge_reads_nothing_of_unrelated_history(spark, tmp_path, monkeypatch):
+    store, lookups = RecordStore(spark, str(tmp_path)), []
+    monkeypatch.setattr(ingest, "materialize", lambda new: lookups.append(new) or materialize(new))
+    for number in (*range(20), 19):
+        row = (number, f"day-{number:02d}.csv", "train", START, b"text,label\na,b")
+        store.merge(local_table(spark, [row], DELIVERY_SCHEMA))
+    assert [rows_scanned(lookups[place]) for place in (0, -2, -1)] == [0, 0, 1]
+    assert len(list((tmp_path / "loads").iterdir())) == 20
+    store.compact()
+    assert len({path.split("/")[-2] for path in store.records().inputFiles()}) == 1
+    assert store.records().count() == 20
+
+
+def test_late_rows_of_finished_days_are_labelled_once(spark, odd_tables, tmp_path):
+    texts, (model, scored) = odd_tables.read("test_texts"), counting_model(spark)
+    first, second, third = three_loads(texts, "row_id")
+    daily = DailyPredictions(spark, str(tmp_path))
+    for arrived in (first, first.union(second), third):
+        daily.catch_up(arrived, model, days_per_step=100)
+    assert sorted(daily.read().select("row_id").collect()) == sorted(texts[["row_id"]].collect())
+    assert scored.value == texts.count()
+
+
+def test_the_source_is_not_scanned_again_for_each_step(spark, odd_tables, tmp_path):
+    texts, seen = odd_tables.read("test_texts"), spark.sparkContext.accumulator(0)
+    counted = texts.mapInArrow(lambda some: (seen.add(len(b)) or b for b in some), texts.schema)
+    days = DailyPredictions(spark, str(tmp_path)).catch_up(counted, odd_tables.model(), 5)
+    # One pass finds the pending days, and one fetches their texts.
+    assert len(days) > 10 and seen.value == 2 * texts.count()
