@@ -8,8 +8,12 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 from labelmill import commands, settings
 from labelmill.cluster import get_session
+from labelmill.sources.tables import MODEL_IN_USE
 
 logger = logging.getLogger(__name__)
 
@@ -24,6 +28,7 @@ _PATHS = {
     "rows": "folder of Parquet files",
     "output": "folder for all that the job writes",
     "pretrained": "folder with tokenizer_pieces.parquet and encoder_vectors.parquet",
+    "prepared": "folder that 'prepare' wrote",
     "model": "folder of a saved model",
     "network": "ONNX file, from input_ids and attention_mask to logits",
     "tokenizer": "the network's tokenizer.json or SentencePiece model",
@@ -31,7 +36,9 @@ _PATHS = {
 }
 _NUMBERS = {
     "epochs": "passes over the train split",
-    "batch_size": "rows per training step; by default it suits the size of the split",
+    "batch_size": "rows per training step",
+    "rows_per_shard": "train rows that one task learns from; the shards' weights are averaged",
+    "averagings_per_epoch": "how often in an epoch the shards' weights are averaged",
     "learning_rate": "size of the first training step",
     "weight_decay": "how fast weights shrink in training",
     "adapter_rank": "width of each adapter",
@@ -53,6 +60,7 @@ _DEFAULTS = {
 _OTHER_OPTIONS = {
     "resume": {"action": "store_true", "help": "go on after the last complete checkpoint"},
     "encoder_from": {"metavar": "PATH", "help": "pretrained folder, if the model is a checkpoint"},
+    "adapters": {"default": MODEL_IN_USE, "metavar": "NAME", "help": "which saved adapters to use"},
     "markers": {"required": True, "type": int, "nargs": 3, "help": "the start, end and pad ids"},
     "classes": {"nargs": "+", "help": "class names in the order of the logits"},
     "providers": {"nargs": "+", "default": ["CPUExecutionProvider"], "help": "ONNX providers"},
@@ -61,10 +69,11 @@ _OTHER_OPTIONS = {
 }
 
 _LEARNING = ("train", "dev", "pretrained", "output", "max_length")
+_PREPARED = ("prepared", "pretrained", "output")
 _TRAINING = tuple(asdict(settings.FULL_PROFILE))
 _LABELLING = ("test", "submission")
 _SUBSETS = ("train", "dev", "train_subset", "dev_subset", "per_class", "dev_rows", "seed")
-_ADAPTERS = ("model", "pretrained", "texts_per_batch")
+_ADAPTERS = ("tables", "adapters", "texts_per_batch")
 _ONNX = ("network", "tokenizer", "markers", "classes", "providers", "max_length", "texts_per_batch")
 _STREAMING = ("rows", "output", "interval")
 
@@ -72,11 +81,11 @@ _STREAMING = ("rows", "output", "interval")
 _COMMANDS = {
     "subset": (commands.subset, _SUBSETS),
     "prepare": (commands.prepare, _LEARNING),
-    "debug": (commands.debug, _LEARNING),
+    "debug": (commands.debug, (*_LEARNING, *_TRAINING, "per_class", "dev_rows")),
     "train": (commands.train, (*_LEARNING, *_TRAINING, "resume")),
-    "fine-tune": (commands.train_inside, (*_LEARNING, *_TRAINING, "resume")),
+    "train-prepared": (commands.train_prepared, (*_PREPARED, *_TRAINING, "resume")),
     "predict": (commands.predict, ("model", *_LABELLING, "encoder_from")),
-    "predict-fine-tuned": (commands.predict_fine_tuned, (*_LABELLING, *_ADAPTERS)),
+    "predict-transformer": (commands.predict_transformer, (*_LABELLING, *_ADAPTERS)),
     "predict-onnx": (commands.predict_onnx, (*_LABELLING, *_ONNX)),
     "predict-files": (commands.predict_files, ("model", "input", "output")),
     "predict-daily": (commands.predict_daily, ("model", "rows", "output")),
@@ -103,9 +112,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("labelmill").setLevel(logging.INFO)
     try:
         arguments.run(get_session(f"labelmill {arguments.command}"), arguments)
-    except (OSError, LookupError, ValueError, FloatingPointError) as error:
+    except (OSError, LookupError, ValueError, FloatingPointError, PySparkException) as error:
         logger.error("%s", error)
         return 1
+    except Py4JJavaError as error:
+        logger.error("%s", error.java_exception)
+        return 1
     return 0
 
 
@@ -117,17 +129,17 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         if name in _NAMES:
             command.add_argument("name", choices=_NAMES[name], metavar="NAME", help="%(choices)s")
+        defaults = _DEFAULTS | (asdict(settings.DEBUG_PROFILE) if name == "debug" else {})
         for option in options:
-            command.add_argument("--" + option.replace("_", "-"), **_describe(option))
+            command.add_argument("--" + option.replace("_", "-"), **_describe(option, defaults))
     return parser
 
 
-def _describe(option: str) -> dict[str, Any]:
+def _describe(option: str, defaults: dict[str, Any]) -> dict[str, Any]:
     if option in _PATHS:
         return {"required": True, "metavar": "PATH", "help": _PATHS[option]}
     if option in _NUMBERS:
-        default = _DEFAULTS[option]
-        kind = float if isinstance(default, float) else int
-        text = _NUMBERS[option] + ("" if default is None else f" (default: {default})")
-        return {"type": kind, "default": default, "metavar": "N", "help": text}
+        default = defaults[option]
+        text = f"{_NUMBERS[option]} (default: {default})"
+        return {"type": type(default), "default": default, "metavar": "N", "help": text}
     return _OTHER_OPTIONS[option]

@@ -9,7 +9,6 @@ from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelmill.models.attention import AttentionNetwork
 from labelmill.models.classifier import Backbone
 from labelmill.models.neural import NeuralClassifier, onnx_network
 from labelmill.models.tokenizers import FileTokenizer, Markers
@@ -17,17 +16,16 @@ from labelmill.plans.checkpoints import RunFolders
 from labelmill.plans.daily import DailyPredictions
 from labelmill.plans.ingest import RecordStore
 from labelmill.plans.predict import predict_file, predict_labels
-from labelmill.plans.prepare import prepare_tensors
+from labelmill.plans.prepare import PreparedSplits, prepare_files
 from labelmill.plans.subsets import make_subsets
-from labelmill.plans.train import fine_tune, train_from_files
+from labelmill.plans.train import train_from_files, train_from_prepared
 from labelmill.plans.upsert import PredictionStore
 from labelmill.plans.workflows import predict_deliveries, run_debug_profile, train_and_predict
 from labelmill.queries import corpus, files, fits, logs, predictions, quality, splits, tokens
 from labelmill.settings import TrainingSettings
-from labelmill.sources.csv_files import LABELLED_COLUMNS, read_split
 from labelmill.sources.deliveries import read_deliveries
 from labelmill.sources.files import read_bytes, require_path
-from labelmill.sources.model_store import load_fine_tuned, load_model
+from labelmill.sources.model_store import load_model
 from labelmill.sources.tables import Tables
 from labelmill.streaming import jobs
 from labelmill.streaming.sources import labelled_stream, log_stream, unlabelled_stream
@@ -58,14 +56,15 @@ def subset(spark: SparkSession, given: Namespace) -> None:
 
 
 def prepare(spark: SparkSession, given: Namespace) -> None:
-    """Store encoded labels and token ids for an outside trainer."""
+    """Store encoded labels and token ids for 'train-prepared' or an outside trainer."""
     tokenizer = Tables(spark, given.pretrained).tokenizer
-    prepare_tensors(spark, given.train, given.dev, tokenizer, given.output, given.max_length)
+    prepare_files(spark, given.train, given.dev, tokenizer, given.output, given.max_length)
 
 
 def debug(spark: SparkSession, given: Namespace) -> None:
     """Prove a set-up: cut the subsets and train one epoch on them."""
-    run_debug_profile(spark, given.train, given.dev, _backbone(spark, given), given.output)
+    inputs = given.train, given.dev, _backbone(spark, given), given.output
+    run_debug_profile(spark, *inputs, _settings(given), given.per_class, given.dev_rows)
 
 
 def train(spark: SparkSession, given: Namespace) -> None:
@@ -76,12 +75,11 @@ def train(spark: SparkSession, given: Namespace) -> None:
     )
 
 
-def train_inside(spark: SparkSession, given: Namespace) -> None:
-    """Train adapters inside the frozen network, and keep the best epoch."""
-    inputs = [read_split(spark, path, LABELLED_COLUMNS) for path in (given.train, given.dev)]
-    pretrained = replace(Tables(spark, given.pretrained).network, max_length=given.max_length)
-    folders = RunFolders.under(given.output)
-    fine_tune(*inputs, pretrained, folders, _settings(given), resume=given.resume)
+def train_prepared(spark: SparkSession, given: Namespace) -> None:
+    """Train as 'train' does, from what 'prepare' stored, without the text files."""
+    prepared = PreparedSplits(spark, given.prepared)
+    backbone, folders = Tables(spark, given.pretrained).backbone, RunFolders.under(given.output)
+    train_from_prepared(prepared, backbone, folders, _settings(given), resume=given.resume)
 
 
 def predict(spark: SparkSession, given: Namespace) -> None:
@@ -90,10 +88,10 @@ def predict(spark: SparkSession, given: Namespace) -> None:
     predict_labels(spark, given.model, given.test, given.submission, encoder)
 
 
-def predict_fine_tuned(spark: SparkSession, given: Namespace) -> None:
-    """Label a test file with the adapters that 'fine-tune' saved."""
-    network = AttentionNetwork(Tables(spark, given.pretrained).encoder)
-    model = replace(load_fine_tuned(spark, given.model, network), batch_size=given.texts_per_batch)
+def predict_transformer(spark: SparkSession, given: Namespace) -> None:
+    """Label a test file with the project's pretrained transformer and saved adapters."""
+    saved = Tables(spark, given.tables).transformer(given.adapters)
+    model = replace(saved, batch_size=given.texts_per_batch)
     predict_file(spark, model, given.test, given.submission)
 
 
@@ -129,7 +127,7 @@ def workflow(spark: SparkSession, given: Namespace) -> None:
 
 def ingest(spark: SparkSession, given: Namespace) -> None:
     """Merge a folder of raw files into a stored table of records."""
-    RecordStore(spark, given.output).merge(read_deliveries(spark, given.input))
+    RecordStore(spark, given.output).merge_inbox(given.input)
     logger.info("Merged %s into %s", given.input, given.output)
 
 

@@ -75,15 +75,17 @@ def padded_batches(
 
 def softmax(scores: np.ndarray) -> np.ndarray:
     """Each row of scores as probabilities."""
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+    odds = np.exp(scores - scores.max(axis=-1, keepdims=True))
+    return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def logit_gradients(logits: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The gradient of the rows' mean cross-entropy for each logit."""
-    errors = softmax(logits)
-    errors[np.arange(len(classes)), classes] -= 1
-    return errors / len(classes)
+def cross_entropy(logits: np.ndarray, classes: np.ndarray) -> tuple[float, np.ndarray]:
+    """The rows' mean cross-entropy, and its gradient for each logit."""
+    true = np.arange(len(classes)), classes
+    log_chances = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+    errors = np.exp(log_chances)
+    errors[true] -= 1
+    return -log_chances[true].mean(), errors / len(classes)
 
 
 def to_parquet_bytes(table: pa.Table) -> bytes:

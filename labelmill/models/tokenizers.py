@@ -191,7 +191,7 @@ class PieceTokenizer(_VocabularyTokenizer):
         return cls(collect_bounded(columns, MAX_PIECES, "tokenizer pieces"))
 
     def export(self) -> tuple[dict[str, Any], bytes]:
-        return {}, to_parquet_bytes(self.pieces)
+        return {}, to_parquet_bytes(self.pieces.sort_by("piece_id"))
 
     @classmethod
     def restore(cls, settings: dict[str, Any], content: bytes) -> Self:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from labelmill.functions.vectors import argmax
 from labelmill.models.classifier import Backbone, Classifier
 from labelmill.models.heads import Head, vector_logits
-from labelmill.models.neural import NeuralClassifier
 from labelmill.operators.labels import with_known_labels, with_label_index, with_text_label
 from labelmill.operators.metrics import (
     METRIC_COLUMNS,
@@ -83,11 +82,6 @@ def evaluate_on_features(dev: DataFrame, head: Head) -> Evaluation:
     return evaluate_logits(dev, head.class_names, vector_logits(F.col("features"), [head])[0])
 
 
-def evaluate_on_ids(dev: DataFrame, model: NeuralClassifier) -> Evaluation:
-    """A network's result on a split whose ``input_ids`` are already computed."""
-    return evaluate_logits(dev, model.class_names, model.logits_of_ids(F.col("input_ids")))
-
-
 def lowest_loss(evaluations: Sequence[Evaluation], decimals: int | None = None) -> int:
     """The position of the lowest loss: the first on ties, and also if there is no loss at all."""
     losses = {

@@ -58,13 +58,10 @@ def class_sizes(train: DataFrame, key: str = "row_id") -> dict[str, int]:
     return sizes
 
 
-def commonest_unknown_labels(
-    rows: DataFrame, class_names: Sequence[str], listed: int = 100
-) -> dict[str, int]:
-    """For a log line: the rows of the ``listed`` commonest labels that are not classes."""
+def unknown_label_counts(rows: DataFrame, class_names: Sequence[str]) -> DataFrame:
+    """Every ``label`` that is none of a model's classes, with its ``row_count``."""
     unknown = with_text_label(rows).where(~F.col("label").isin(*class_names))
-    commonest = unknown.groupBy("label").count().orderBy(F.desc("count"), "label").limit(listed)
-    return dict(commonest.collect())
+    return unknown.groupBy("label").agg(F.count("*").alias("row_count"))
 
 
 def with_label_index(rows: DataFrame, class_names: Sequence[str] | Column) -> DataFrame:

@@ -18,16 +18,18 @@ from labelmill.operators.ordering import first_per_group
 _CONFIDENCE_DECIMALS = 9
 
 
-def is_featurized(rows: DataFrame) -> bool:
-    """Whether ``features`` have taken the place of ``text``."""
-    return "features" in rows.columns and "text" not in rows.columns
+def content_column(rows: DataFrame) -> str:
+    """``text``, unless stored ``features`` or unpadded ``input_ids`` have taken its place."""
+    return next((n for n in ("text", "features", "input_ids") if n in rows.columns), "text")
 
 
 def featurize(rows: DataFrame, backbone: Backbone) -> DataFrame:
-    """Replace ``text`` by its frozen ``features``, unless the rows were stored that way."""
-    if is_featurized(rows):
+    """Replace ``text`` or its ids by frozen ``features``, unless the rows were stored that way."""
+    content = content_column(rows)
+    if content == "features":
         return rows
-    return rows.withColumn("features", backbone.features(F.col("text"))).drop("text")
+    encode = backbone.features if content == "text" else backbone.featurizer.features
+    return rows.withColumn("features", encode(F.col(content))).drop(content)
 
 
 def class_label(class_index: Column, class_names: Sequence[str] | Column) -> Column:

@@ -5,31 +5,41 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
-from typing import Protocol, Self
+from dataclasses import asdict, dataclass, fields
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
-from labelmill.models.featurizers import Featurizer
-from labelmill.models.tokenizers import Tokenizer
+from labelmill.cluster import local_table
+from labelmill.models.classifier import Backbone
+from labelmill.models.heads import Head
 from labelmill.operators.evaluation import Evaluation, lowest_loss
 from labelmill.settings import TrainingSettings
-from labelmill.sources.model_store import IncompleteModelError, Weights, load_weights, save_weights
+from labelmill.sources import model_store
+from labelmill.sources.stored_tables import SnapshotTable
+from labelmill.training.adapter import AdapterTrainer
 
 logger = logging.getLogger(__name__)
 
+HISTORY_SCHEMA = (
+    "epoch int, num_labels int, train_rows bigint, trainable_parameters bigint, dev_rows bigint, "
+    "train_loss double, eval_loss double, accuracy double, f1_weighted double, is_best boolean"
+)
+
 
 @dataclass(frozen=True)
 class RunFolders:
-    """Where a run keeps its checkpoints and its best model."""
+    """Where a run keeps its models, and its tables of epochs and of dev labels that train lacks."""
 
     checkpoints: str
     best_model: str
+    history: str
+    unknown_dev_labels: str
 
     @classmethod
     def under(cls, folder: str, suffix: str = "") -> Self:
         """The usual layout. A ``suffix`` keeps a second run in the same folder apart."""
-        return cls(f"{folder}/checkpoints{suffix}", f"{folder}/best_model{suffix}")
+        return cls(*(f"{folder}/{field.name}{suffix}" for field in fields(cls)))
 
     def checkpoint(self, epoch: int) -> str:
         """The model folder of one epoch."""
@@ -38,59 +48,79 @@ class RunFolders:
 
 @dataclass(frozen=True)
 class Checkpoint:
-    """The weights after an epoch, counted from 1, and their result on the dev split."""
+    """The weights after an epoch, counted from 1, the loss on the way there, and the dev result."""
 
     epoch: int
-    weights: Weights
+    weights: Head
+    train_loss: float
     evaluation: Evaluation
 
 
-class Trainer(Protocol):
-    """Holds the train split, and improves weights on it."""
-
-    def initial(self) -> Weights:
-        """The weights before the first epoch."""
-
-    def run_epoch(self, weights: Weights, epoch: int, /) -> Weights:
-        """The weights after one more epoch."""
-
-
 class CheckpointSeries:
-    """The finished epochs of one run, each saved as soon as it is evaluated."""
+    """The finished epochs of one run, each saved and added to the history as soon as it ends.
+
+    ``split_digests`` identify the data. Checkpoints are taken up only by a run that has the same
+    digests, tokenizer, encoder and settings.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         folders: RunFolders,
-        tokenizer: Tokenizer,
-        max_length: int,
+        backbone: Backbone,
         settings: TrainingSettings,
         class_sizes: Mapping[str, int],
+        split_digests: Mapping[str, str],
     ) -> None:
         self._spark, self._folders, self._epochs = spark, folders, settings.epochs
-        self._tokenizer, self._max_length = tokenizer, max_length
-        self._run_id = uuid.uuid4().hex
+        self._backbone, self._class_sizes, self._run_id = backbone, class_sizes, uuid.uuid4().hex
         self._setup = {
             "settings": asdict(settings),
-            "max_length": max_length,
-            "class_names": list(class_sizes),
-            "class_sizes": list(class_sizes.values()),
+            "max_length": backbone.max_length,
+            "tokenizer": model_store.part_checksum(backbone.tokenizer),
+            "encoder": model_store.part_checksum(backbone.featurizer),
+            **split_digests,
         }
         self.checkpoints: list[Checkpoint] = []
-
-    def restore(self, kind: type[Weights]) -> None:
+        self.history = SnapshotTable(spark, folders.history)
+
+    @property
+    def best(self) -> Checkpoint:
+        """The checkpoint with the lowest dev loss, the earliest on ties."""
+        return self.checkpoints[lowest_loss([each.evaluation for each in self.checkpoints])]
+
+    def records(self) -> list[dict[str, Any]]:
+        """The rows of the history, one for each finished epoch."""
+        return [
+            {
+                "epoch": checkpoint.epoch,
+                "num_labels": len(self._class_sizes),
+                "train_rows": sum(self._class_sizes.values()),
+                "trainable_parameters": checkpoint.weights.trainable_parameters,
+                "train_loss": checkpoint.train_loss,
+                "is_best": checkpoint is self.best,
+                **checkpoint.evaluation.to_record(),
+            }
+            for checkpoint in self.checkpoints
+        ]
+
+    def restore(self) -> None:
         """Take up the saved epochs, up to the first that is missing, torn or another run's."""
         for epoch in self.pending_epochs():
             try:
-                weights, notes = load_weights(self._spark, self._folders.checkpoint(epoch), kind)
-            except (FileNotFoundError, IncompleteModelError):
+                head, notes = model_store.load_weights(self._spark, self._folders.checkpoint(epoch))
+            except (FileNotFoundError, model_store.IncompleteModelError):
                 break
             if epoch > 1 and notes.get("run_id") != self._run_id:
                 break
-            if notes.get("setup") != self._setup:
-                raise ValueError(f"{self._folders.checkpoints} has other data or settings")
-            self._run_id = notes["run_id"]
-            self.checkpoints.append(Checkpoint(epoch, weights, Evaluation(**notes["dev"])))
+            saved = notes.get("setup", {})
+            if changed := [name for name, value in self._setup.items() if saved.get(name) != value]:
+                folder = self._folders.checkpoints
+                raise ValueError(f"{folder} has other data or settings: {', '.join(changed)}")
+            self._run_id, on_dev = notes["run_id"], Evaluation(**notes["dev"])
+            self.checkpoints.append(Checkpoint(epoch, head, notes["train_loss"], on_dev))
+        if self.checkpoints:
+            self._publish_history()
         logger.info("Found %d epochs in %s", len(self.checkpoints), self._folders.checkpoints)
 
     def pending_epochs(self, stop_after: int | None = None) -> range:
@@ -98,39 +128,44 @@ class CheckpointSeries:
         return range(len(self.checkpoints) + 1, min(self._epochs, stop_after or self._epochs) + 1)
 
     def fit(
-        self, trainer: Trainer, evaluate: Callable[[Weights], Evaluation], epochs: range
+        self, trainer: AdapterTrainer, evaluate: Callable[[Head], Evaluation], epochs: range
     ) -> None:
         """Fit, evaluate and save each of ``epochs``, going on from the last checkpoint."""
         weights = self.checkpoints[-1].weights if self.checkpoints else trainer.initial()
         logger.info("Trainable parameters: %d", weights.trainable_parameters)
         for epoch in epochs:
-            weights = trainer.run_epoch(weights, epoch)
-            checkpoint = Checkpoint(epoch, weights, evaluate(weights))
-            self._save(checkpoint, self._folders.checkpoint(epoch), featurizer=None)
+            weights, train_loss = trainer.run_epoch(weights, epoch)
+            checkpoint = Checkpoint(epoch, weights, train_loss, evaluate(weights))
+            self._save(checkpoint, self._folders.checkpoint(epoch), with_encoder=False)
             self.checkpoints.append(checkpoint)
-            logger.info("Epoch %d: %s", epoch, checkpoint.evaluation)
+            self._publish_history()
+            logger.info("Epoch %d: train loss %.4f, %s", epoch, train_loss, checkpoint.evaluation)
 
-    def finish(self, featurizer: Featurizer | None = None) -> Checkpoint:
-        """The checkpoint with the lowest dev loss, the earliest on ties.
-
-        If no epoch is pending, it is saved as the best model, with ``featurizer`` if given.
-        """
-        best = self.checkpoints[lowest_loss([each.evaluation for each in self.checkpoints])]
+    def finish(self, with_encoder: bool) -> None:
+        """If no epoch is pending, save the best checkpoint as the best model."""
+        best = self.best
         if best.evaluation.eval_loss is None:
             logger.warning("No dev row has a label of train, so the first epoch counts as best")
         if not self.pending_epochs():
-            self._save(best, self._folders.best_model, featurizer)
+            self._save(best, self._folders.best_model, with_encoder)
             logger.info("Saved epoch %d as the best in %s", best.epoch, self._folders.best_model)
-        return best
 
-    def _save(self, checkpoint: Checkpoint, folder: str, featurizer: Featurizer | None) -> None:
-        notes = {"epoch": checkpoint.epoch, "dev": asdict(checkpoint.evaluation)}
-        save_weights(
+    def _publish_history(self) -> None:
+        self.history.publish(local_table(self._spark, self.records(), HISTORY_SCHEMA).coalesce(1))
+
+    def _save(self, checkpoint: Checkpoint, folder: str, with_encoder: bool) -> None:
+        model_store.save_weights(
             self._spark,
             checkpoint.weights,
             folder,
-            tokenizer=self._tokenizer,
-            max_length=self._max_length,
-            featurizer=featurizer,
-            notes={**notes, "run_id": self._run_id, "setup": self._setup},
+            tokenizer=self._backbone.tokenizer,
+            max_length=self._backbone.max_length,
+            featurizer=self._backbone.featurizer if with_encoder else None,
+            notes={
+                "epoch": checkpoint.epoch,
+                "train_loss": checkpoint.train_loss,
+                "dev": asdict(checkpoint.evaluation),
+                "run_id": self._run_id,
+                "setup": self._setup,
+            },
         )

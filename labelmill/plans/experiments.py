@@ -27,9 +27,6 @@ from labelmill.training.softmax_head import FittedHead, HeadProblem, fit_heads
 
 logger = logging.getLogger(__name__)
 
-# Predictions stop changing long before the objective does.
-_PREDICTION_TOLERANCE = 1e-3
-
 
 @dataclass(frozen=True)
 class Trial:
@@ -113,7 +110,7 @@ def learning_curve(
     classes, dimension = list(class_sizes(labelled)), backbone.featurizer.dimension
     examples = featurize(nested_samples(labelled, caps, seed=seed, name="group"), backbone)
     problems = [HeadProblem(weight_decay, range(tier + 1)) for tier in range(len(caps))]
-    fits = fit_heads(examples, classes, dimension, problems, _PREDICTION_TOLERANCE)
+    fits = fit_heads(examples, classes, dimension, problems)
     return dict(zip(caps, _try(fits, dev, backbone)))
 
 
@@ -133,7 +130,7 @@ def cross_validate(
     examples = materialize(featurize(assign_folds(rows, folds, seed=seed), backbone))
     problems = [HeadProblem(weight_decay, set(range(folds)) - {fold}) for fold in range(folds)]
     grouped = examples.withColumn("group", F.col("fold"))
-    fits = fit_heads(grouped, classes, dimension, problems, _PREDICTION_TOLERANCE)
+    fits = fit_heads(grouped, classes, dimension, problems)
 
     heads, fold = [fit.head for fit in fits], F.col("fold")
     logits = vector_logits(F.col("features"), heads)[fold]

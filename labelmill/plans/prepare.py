@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from labelmill.cluster import store_table
 from labelmill.models.classifier import Backbone
 from labelmill.models.tokenizers import Tokenizer
 from labelmill.operators.labels import encode_labels, label_vocabulary
@@ -14,39 +17,81 @@ from labelmill.operators.tokenizing import pad_to_width, with_input_ids
 from labelmill.settings import MAX_LENGTH
 from labelmill.sources import files
 from labelmill.sources.csv_files import LABELLED_COLUMNS, read_split
-from labelmill.sources.tables import stack_splits, store_table
+from labelmill.sources.model_store import part_checksum
+from labelmill.sources.stored_tables import VersionedFolder
+from labelmill.sources.tables import stack_splits
 
 
-def prepare_tensors(
+class PreparedSplits:
+    """The tokenized train and dev splits that were written to a folder last.
+
+    Padding and masks would be most of the table, so they are not stored: :meth:`tensors` makes
+    them faster than it could read them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._version = spark, VersionedFolder(spark, folder).latest()
+        if self._version is None:
+            raise FileNotFoundError(f"Prepared splits not found: {folder}")
+        self._settings = json.loads(files.read_bytes(spark, f"{self._version}/settings.json"))
+        self.max_length: int = self._settings["max_length"]
+
+    @classmethod
+    def write(
+        cls,
+        train: DataFrame,
+        dev: DataFrame,
+        tokenizer: Tokenizer,
+        folder: str,
+        max_length: int = MAX_LENGTH,
+    ) -> Self:
+        """Tokenize both splits. They replace earlier ones in ``folder`` once all is written."""
+        spark, splits = train.sparkSession, stack_splits({"train": train, "dev": dev})
+        settings = {
+            "max_length": max_length,
+            "pad_id": tokenizer.markers.pad,
+            "tokenizer": part_checksum(tokenizer),
+        }
+        with VersionedFolder(spark, folder).next_version() as version:
+            vocabulary = store_table(label_vocabulary(train), f"{version}/labels")
+            tokenized = with_input_ids(splits, tokenizer, max_length)
+            encode_labels(tokenized, vocabulary).write.parquet(f"{version}/tokens")
+            files.write_bytes(spark, f"{version}/settings.json", json.dumps(settings).encode())
+        return cls(spark, folder)
+
+    def vocabulary(self) -> DataFrame:
+        """Train's labels with their ``label_id``."""
+        return self._spark.read.parquet(f"{self._version}/labels")
+
+    def tokens(self) -> DataFrame:
+        """Each row's ``split_name``, ``input_ids``, ``label_id`` (null if unknown) and the rest."""
+        return self._spark.read.parquet(f"{self._version}/tokens")
+
+    def split(self, name: str) -> DataFrame:
+        """The :meth:`tokens` of ``train`` or ``dev``."""
+        return self.tokens().where(F.col("split_name") == name)
+
+    def tensors(self) -> DataFrame:
+        """The :meth:`tokens` with ``input_ids`` and ``attention_mask`` of one fixed width."""
+        return pad_to_width(self.tokens(), self.max_length, self._settings["pad_id"])
+
+    def require_tokenizer(self, tokenizer: Tokenizer) -> None:
+        """Raise ``ValueError`` unless the ids were made by this tokenizer."""
+        if part_checksum(tokenizer) != self._settings["tokenizer"]:
+            raise ValueError(f"{self._version} was prepared with another tokenizer")
+
+
+def prepare_files(
     spark: SparkSession,
     train_path: str,
     dev_path: str,
     tokenizer: Tokenizer,
     folder: str,
     max_length: int = MAX_LENGTH,
-) -> DataFrame:
-    """Store train and dev files as the input of a neural trainer, and return that input.
-
-    ``<folder>/tokens`` has, for each row of both splits, its ``split_name``, its ``label_id``
-    in train's vocabulary (null if train lacks the label), its ``input_ids`` and its other
-    columns. ``<folder>/labels`` is that vocabulary. Padding and masks would be most of the
-    table, so they are left to :func:`read_tensors`, which makes them faster than it could read
-    them.
-    """
-    train = read_split(spark, train_path, LABELLED_COLUMNS)
-    dev = read_split(spark, dev_path, LABELLED_COLUMNS)
-    vocabulary = store_table(label_vocabulary(train), f"{folder}/labels")
-    tokenized = with_input_ids(stack_splits({"train": train, "dev": dev}), tokenizer, max_length)
-    encode_labels(tokenized, vocabulary).write.parquet(f"{folder}/tokens")
-    padding = {"width": max_length, "pad_id": tokenizer.markers.pad}
-    files.write_bytes(spark, f"{folder}/padding.json", json.dumps(padding).encode())
-    return read_tensors(spark, folder)
-
-
-def read_tensors(spark: SparkSession, folder: str) -> DataFrame:
-    """The prepared splits, with ``input_ids`` and ``attention_mask`` of one fixed width."""
-    padding = json.loads(files.read_bytes(spark, f"{folder}/padding.json"))
-    return pad_to_width(spark.read.parquet(f"{folder}/tokens"), **padding)
+) -> PreparedSplits:
+    """:meth:`PreparedSplits.write` for CSV files with the columns ``text`` and ``label``."""
+    train, dev = (read_split(spark, path, LABELLED_COLUMNS) for path in (train_path, dev_path))
+    return PreparedSplits.write(train, dev, tokenizer, folder, max_length)
 
 
 def store_features(rows: DataFrame, backbone: Backbone, path: str) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 
 from labelmill.models.classifier import Backbone, Classifier
 from labelmill.operators.evaluation import evaluate_on_texts, lowest_loss
-from labelmill.operators.labels import commonest_unknown_labels, with_known_labels
+from labelmill.operators.labels import with_known_labels
 from labelmill.operators.metrics import LOSS_DECIMALS
 from labelmill.operators.scoring import featurize
+from labelmill.plans.reports import report_unknown_labels
 from labelmill.settings import FULL_PROFILE
 from labelmill.sources.model_registry import RegisteredModel
 from labelmill.sources.model_store import save_model
+from labelmill.sources.stored_tables import SnapshotTable
 from labelmill.training.softmax_head import FittedHead, improve_head
 
 logger = logging.getLogger(__name__)
@@ -28,7 +30,7 @@ class ContinuedTraining:
     epochs: list[FittedHead]
     train_rows: int
     skipped_rows: int
-    unknown_labels: dict[str, int]
+    unknown_labels: SnapshotTable
 
 
 def promote_best_checkpoint(
@@ -53,14 +55,13 @@ def continue_training(
     """Improve a model's head on ``train``, and save the result as a new model.
 
     The adapter, the classes and their order stay as they are, so rows with other labels are
-    skipped. An epoch is one full-batch step, and never raises the train loss.
+    skipped and reported. An epoch is one full-batch step, and never raises the train loss.
     """
     backbone, adapter = model.backbone, model.head.adapter
     if adapter is not None:
         backbone = replace(backbone, featurizer=backbone.featurizer.projected(adapter.matrix))
-    unknown = commonest_unknown_labels(train, model.class_names)
-    if unknown:
-        logger.warning("Skipping train rows whose label the model lacks: %s", unknown)
+    report_folder = f"{new_model_folder}/unknown_train_labels"
+    unknown = report_unknown_labels(train, model.class_names, "train", report_folder)
     examples = featurize(with_known_labels(train, model.class_names), backbone)
     history = improve_head(examples, model.head, epochs)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 
 from labelmill.cluster import materialize
 from labelmill.models.classifier import Backbone
-from labelmill.models.heads import Head, vector_logits
-from labelmill.models.neural import AdapterWeights, PretrainedNetwork
-from labelmill.operators.evaluation import evaluate_on_features, evaluate_on_ids, head_outcomes
-from labelmill.operators.labels import class_sizes, commonest_unknown_labels, with_known_labels
+from labelmill.models.heads import vector_logits
+from labelmill.operators.evaluation import evaluate_on_features, head_outcomes
+from labelmill.operators.labels import class_sizes, with_known_labels, with_text_label
 from labelmill.operators.schema import require_columns
-from labelmill.operators.scoring import featurize, is_featurized
-from labelmill.operators.tokenizing import with_input_ids
+from labelmill.operators.scoring import content_column, featurize
 from labelmill.plans.checkpoints import Checkpoint, CheckpointSeries, RunFolders
+from labelmill.plans.prepare import PreparedSplits
+from labelmill.plans.reports import report_unknown_labels
 from labelmill.settings import FULL_PROFILE, TrainingSettings
 from labelmill.sources.csv_files import LABELLED_COLUMNS, read_split
+from labelmill.sources.stored_tables import SnapshotTable
+from labelmill.sources.tables import stack_splits
 from labelmill.training.adapter import adapter_trainer
-from labelmill.training.network import network_trainer
 
 logger = logging.getLogger(__name__)
 
@@ -31,33 +32,23 @@ logger = logging.getLogger(__name__)
 class TrainingRun:
     """What a run did.
 
-    ``unseen_dev_labels`` are the commonest dev labels that train lacks; such rows are set aside.
-    ``stored_dev`` is the dev split in the form that every epoch was evaluated on.
+    ``unseen_dev_labels`` has all dev labels that train lacks; such rows are set aside.
+    ``history`` stores the ``epoch_records``. ``stored_dev`` is the dev split in the form that
+    every epoch was evaluated on.
     """
 
     class_sizes: dict[str, int]
-    unseen_dev_labels: dict[str, int]
+    unseen_dev_labels: SnapshotTable
     checkpoints: list[Checkpoint]
     best: Checkpoint
+    epoch_records: list[dict[str, Any]]
+    history: SnapshotTable
     stored_dev: DataFrame
 
     @property
     def train_rows(self) -> int:
         return sum(self.class_sizes.values())
 
-    def epoch_records(self) -> list[dict[str, Any]]:
-        """The rows of a report, one for each epoch."""
-        return [
-            {
-                "epoch": checkpoint.epoch,
-                "train_rows": self.train_rows,
-                "trainable_parameters": checkpoint.weights.trainable_parameters,
-                "is_best": checkpoint is self.best,
-                **checkpoint.evaluation.to_record(),
-            }
-            for checkpoint in self.checkpoints
-        ]
-
 
 def train_from_files(
     spark: SparkSession,
@@ -75,6 +66,21 @@ def train_from_files(
     return train_classifier(train, dev, backbone, folders, settings, resume=resume)
 
 
+def train_from_prepared(
+    prepared: PreparedSplits,
+    backbone: Backbone,
+    folders: RunFolders,
+    settings: TrainingSettings = FULL_PROFILE,
+    *,
+    resume: bool = False,
+) -> TrainingRun:
+    """:func:`train_classifier` on stored token ids, at their length, without any text file."""
+    prepared.require_tokenizer(backbone.tokenizer)
+    backbone = replace(backbone, max_length=prepared.max_length)
+    train, dev = prepared.split("train"), prepared.split("dev")
+    return train_classifier(train, dev, backbone, folders, settings, resume=resume)
+
+
 def train_classifier(
     train: DataFrame,
     dev: DataFrame,
@@ -89,57 +95,30 @@ def train_classifier(
     """Fit an adapter and a head on top of the frozen encoder, and save the best epoch.
 
     Both splits need ``row_id``, ``label`` and ``text``, which is encoded once; stored
-    ``features`` may stand in for the text. The classes are train's labels in first-seen order.
-    After every epoch a checkpoint is saved along with its dev loss, accuracy and weighted F1.
+    ``input_ids`` or ``features`` may stand in for the text. The classes are train's labels in
+    first-seen order. After every epoch a checkpoint is saved, and its train loss, dev loss,
+    accuracy and weighted F1 are added to the history table.
 
     With ``resume``, the run goes on after its last complete checkpoint. ``stop_after_epoch``
     ends it early, for instance to fit a time limit, and leaves the choice of the best model to
     the start that finishes it. Without ``save_encoder`` the best model leaves the encoder out.
     """
-    train = _examples(train, "train", "features" if is_featurized(train) else "text")
-    dev = _examples(dev, "dev", "features" if is_featurized(dev) else "text")
-    sizes, dev = class_sizes(train), materialize(featurize(dev, backbone))
-    unseen = _report_classes(sizes, dev)
-    series = CheckpointSeries(
-        train.sparkSession, folders, backbone.tokenizer, backbone.max_length, settings, sizes
-    )
+    train, dev = _examples(train, "train"), _examples(dev, "dev")
+    sizes, digests = class_sizes(train), _digests({"train": train, "dev": dev})
+    series = CheckpointSeries(train.sparkSession, folders, backbone, settings, sizes, digests)
     if resume:
-        series.restore(Head)
+        series.restore()
+    logger.info("Training on %d rows of %d classes", sum(sizes.values()), len(sizes))
+    if content_column(dev) != "features":
+        dev = materialize(featurize(dev, backbone))
     if epochs := series.pending_epochs(stop_after_epoch):
         examples, dimension = featurize(train, backbone), backbone.featurizer.dimension
         with adapter_trainer(examples, sizes, dimension, settings) as trainer:
             series.fit(trainer, lambda head: evaluate_on_features(dev, head), epochs)
-    best = series.finish(backbone.featurizer if save_encoder else None)
-    return TrainingRun(sizes, unseen, series.checkpoints, best, dev)
-
-
-def fine_tune(
-    train: DataFrame,
-    dev: DataFrame,
-    pretrained: PretrainedNetwork,
-    folders: RunFolders,
-    settings: TrainingSettings = FULL_PROFILE,
-    *,
-    resume: bool = False,
-    stop_after_epoch: int | None = None,
-) -> TrainingRun:
-    """As :func:`train_classifier`, but with the adapters inside a frozen network.
-
-    Every epoch then runs the network over every text, so only the tokenizing is done once. The
-    saved models hold the adapters, the head and the tokenizer, and not the network.
-    """
-    tokenizer, max_length = pretrained.tokenizer, pretrained.max_length
-    train, dev = _examples(train, "train", "text"), _examples(dev, "dev", "text")
-    sizes, dev = class_sizes(train), materialize(with_input_ids(dev, tokenizer, max_length))
-    unseen = _report_classes(sizes, dev)
-    series = CheckpointSeries(train.sparkSession, folders, tokenizer, max_length, settings, sizes)
-    if resume:
-        series.restore(AdapterWeights)
-    if epochs := series.pending_epochs(stop_after_epoch):
-        with network_trainer(train, sizes, pretrained, settings) as trainer:
-            adapted = pretrained.with_adapters
-            series.fit(trainer, lambda weights: evaluate_on_ids(dev, adapted(weights)), epochs)
-    return TrainingRun(sizes, unseen, series.checkpoints, series.finish(), dev)
+    unseen = report_unknown_labels(dev, list(sizes), "dev", folders.unknown_dev_labels)
+    series.finish(save_encoder)
+    epoch_results = series.checkpoints, series.best, series.records(), series.history
+    return TrainingRun(sizes, unseen, *epoch_results, dev)
 
 
 def dev_predictions(run: TrainingRun) -> DataFrame:
@@ -160,14 +139,18 @@ def dev_predictions(run: TrainingRun) -> DataFrame:
     )
 
 
-def _examples(split: DataFrame, name: str, content: str) -> DataFrame:
-    needed = (content, "label", "row_id")
+def _examples(split: DataFrame, name: str) -> DataFrame:
+    needed = (content_column(split), "label", "row_id")
     return require_columns(split, needed, f"The {name} split").select(*needed)
 
 
-def _report_classes(sizes: dict[str, int], dev: DataFrame) -> dict[str, int]:
-    logger.info("Training on %d rows of %d classes", sum(sizes.values()), len(sizes))
-    unseen = commonest_unknown_labels(dev, list(sizes))
-    if unseen:
-        logger.warning("Setting aside dev rows whose label train lacks: %s", unseen)
-    return unseen
+def _digests(splits: dict[str, DataFrame]) -> dict[str, str]:
+    """A sum of row hashes for each split, which any changed row alters and no new order does."""
+    hashes = stack_splits(
+        {
+            name: with_text_label(rows).select(F.xxhash64("*").cast("decimal(20)").alias("hash"))
+            for name, rows in splits.items()
+        }
+    )
+    sums = dict(hashes.groupBy("split_name").sum("hash").collect())
+    return {name: str(sums.get(name, 0)) for name in splits}

@@ -16,7 +16,13 @@ from labelmill.plans.checkpoints import RunFolders
 from labelmill.plans.predict import Submission, write_submission
 from labelmill.plans.subsets import make_subsets
 from labelmill.plans.train import TrainingRun, train_classifier, train_from_files
-from labelmill.settings import DEBUG_PROFILE, FULL_PROFILE, TrainingSettings
+from labelmill.settings import (
+    DEBUG_DEV_ROWS,
+    DEBUG_PROFILE,
+    DEBUG_ROWS_PER_CLASS,
+    FULL_PROFILE,
+    TrainingSettings,
+)
 from labelmill.sources.deliveries import OK, RECORD_KEY, UnpackedDeliveries
 from labelmill.sources.model_store import load_model
 from labelmill.sources.scans import spread
@@ -45,16 +51,23 @@ class WorkflowResult:
 
 
 def run_debug_profile(
-    spark: SparkSession, train_path: str, dev_path: str, backbone: Backbone, folder: str
+    spark: SparkSession,
+    train_path: str,
+    dev_path: str,
+    backbone: Backbone,
+    folder: str,
+    settings: TrainingSettings = DEBUG_PROFILE,
+    per_class: int = DEBUG_ROWS_PER_CLASS,
+    dev_rows: int = DEBUG_DEV_ROWS,
 ) -> TrainingRun:
-    """Prove a set-up: cut the debug subsets, then run the training job on them for one epoch.
+    """Prove a set-up: cut the debug subsets, then run a short training job on them.
 
     All outputs in ``folder`` end in ``_debug``, so they never touch those of a full run.
     """
     subset_paths = f"{folder}/train_debug", f"{folder}/dev_debug"
-    make_subsets(spark, train_path, dev_path, *subset_paths)
+    make_subsets(spark, train_path, dev_path, *subset_paths, per_class, dev_rows, settings.seed)
     folders = RunFolders.under(folder, "_debug")
-    return train_from_files(spark, *subset_paths, backbone, folders, DEBUG_PROFILE)
+    return train_from_files(spark, *subset_paths, backbone, folders, settings)
 
 
 def predict_deliveries(deliveries: DataFrame, model: TextModel, folder: str) -> DeliveryPredictions:

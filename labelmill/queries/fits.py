@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.cluster import local_table, new_work_folder
+from labelmill.cluster import local_table, new_work_folder, store_table
+from labelmill.functions.text import null_if_missing
 from labelmill.models.tokenizers import WordHashTokenizer
 from labelmill.operators.evaluation import lowest_loss
 from labelmill.operators.labels import class_sizes
-from labelmill.operators.lookup import lookup
+from labelmill.operators.metrics import METRIC_COLUMNS
 from labelmill.operators.scoring import featurize, score, with_confidence
 from labelmill.plans import experiments
 from labelmill.plans.baselines import train_on_embeddings, train_on_token_counts
 from labelmill.plans.checkpoints import RunFolders
+from labelmill.plans.prepare import PreparedSplits
 from labelmill.plans.releases import continue_training
-from labelmill.plans.train import fine_tune, train_classifier
+from labelmill.plans.train import train_classifier, train_from_prepared
 from labelmill.settings import TrainingSettings
+from labelmill.sources.csv_files import LABELLED_COLUMNS
+from labelmill.sources.scans import spread
 from labelmill.sources.tables import Tables
 from labelmill.training.softmax_head import FittedHead, fit_classifier
 
@@ -68,23 +72,21 @@ def train_with_numeric_labels(spark: SparkSession, folder: str) -> DataFrame:
 
     A fifth of the labelled documents is the dev split, and the unlabelled ones are the test split.
     """
-    tables = Tables(spark, folder)
+    tables, work = Tables(spark, folder), new_work_folder(spark, "training")
     quality = tables.read("labels").select("doc_id", F.col("quality").cast("string").alias("label"))
     split_name = (
         F.when(F.col("label").isNull(), "test")
         .when(F.pmod("doc_id", F.lit(DEV_DIVISOR)) == DEV_REMAINDER, "dev")
         .otherwise("train")
     )
-    documents = tables.read_spread("documents").select("doc_id", "text")
-    labelled = lookup(documents, quality, "doc_id", "inner")
-    train, dev = (labelled.where(split_name == name) for name in ("train", "dev"))
-    tokenizer, model_folder = WordHashTokenizer(digest="crc32"), new_work_folder(spark, "model")
-    run = train_on_token_counts(train, dev, tokenizer, model_folder, key="doc_id")
-    return (
-        score(documents, run.model, "predicted_label")
-        .join(quality, "doc_id", "left")
-        .select("doc_id", split_name.alias("split_name"), "label", "predicted_label")
-    )
+    joined = tables.read("documents").select("doc_id", "text").join(quality, "doc_id", "left")
+    stored = store_table(joined.withColumn("split_name", split_name), f"{work}/documents")
+    documents = spread(stored, "doc_id")
+    train, dev = (documents.where(F.col("split_name") == name) for name in ("train", "dev"))
+    tokenizer = WordHashTokenizer(digest="crc32")
+    run = train_on_token_counts(train, dev, tokenizer, f"{work}/model", key="doc_id")
+    scored = score(documents, run.model, "predicted_label")
+    return scored.select("doc_id", "split_name", "label", "predicted_label")
 
 
 def train_low_rank_adapter(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +97,7 @@ def train_low_rank_adapter(spark: SparkSession, folder: str) -> DataFrame:
     run = train_classifier(train, dev, tables.backbone, folders, save_encoder=False)
     rows = [
         {**record, **checkpoint.weights.to_record()}
-        for record, checkpoint in zip(run.epoch_records(), run.checkpoints)
+        for record, checkpoint in zip(run.epoch_records, run.checkpoints)
     ]
     schema = (
         "epoch int, class_names array<string>, trainable_parameters bigint, dev_rows bigint, "
@@ -105,20 +107,24 @@ def train_low_rank_adapter(spark: SparkSession, folder: str) -> DataFrame:
     return local_table(spark, rows, schema)
 
 
-def train_transformer_adapters(spark: SparkSession, folder: str) -> DataFrame:
-    """Dev results per epoch for rank-16 adapters inside the pretrained model, and the best epoch.
-
-    The project's pretrained model is a vector per piece, so the network is one attention layer.
-    """
-    tables = Tables(spark, folder)
-    train, dev = tables.read_spread("train_texts"), tables.read_spread("dev_texts")
-    folders = RunFolders.under(new_work_folder(spark, "training"))
-    run = fine_tune(train, dev, tables.network, folders)
-    schema = (
-        "epoch int, train_rows bigint, trainable_parameters bigint, dev_rows bigint, "
-        f"{_METRICS_SCHEMA}, is_best boolean"
+def train_from_prepared_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored history of a run that tokenizes both splits once and trains on those ids alone."""
+    tables, work = Tables(spark, folder), new_work_folder(spark, "training")
+    as_in_files = {name: null_if_missing(F.col(name)) for name in LABELLED_COLUMNS}
+    splits = [tables.read_spread(f"{n}_texts").withColumns(as_in_files) for n in ("train", "dev")]
+    prepared = PreparedSplits.write(*splits, tables.tokenizer, f"{work}/prepared")
+    run = train_from_prepared(prepared, tables.backbone, RunFolders.under(work))
+    train_tokens = prepared.split("train").agg(F.sum(F.size("input_ids"))).first()[0]
+    return run.history.read().select(
+        "epoch",
+        "num_labels",
+        "train_rows",
+        F.lit(train_tokens).cast("bigint").alias("train_tokens"),
+        "dev_rows",
+        "train_loss",
+        *METRIC_COLUMNS,
+        "is_best",
     )
-    return local_table(spark, run.epoch_records(), schema)
 
 
 def continue_from_saved_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +183,7 @@ def compare_adapter_ranks(spark: SparkSession, folder: str) -> DataFrame:
     rows = [
         {**record, "adapter_rank": ADAPTER_RANKS[position], "is_best": position == best}
         for position, run in enumerate(runs)
-        for record in run.epoch_records()
+        for record in run.epoch_records
         if record["is_best"]
     ]
     schema = (

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.cluster import new_work_folder
-from labelmill.models.attention import AttentionNetwork
 from labelmill.models.heads import Head
 from labelmill.operators import scoring
 from labelmill.plans import releases
@@ -34,23 +33,17 @@ TEST_SCORES_SQL = f"""
 WITH {TEST_TEXTS_SQL}, {RELEASE_SCORES_SQL}
 SELECT row_id, id, logits, class_index, predicted AS label FROM texts JOIN scores USING (text)
 """
+TEST_LABELS_SQL = f"SELECT row_id, id, label FROM ({TEST_SCORES_SQL})"
 
 
 def predict_with_transformer(spark: SparkSession, folder: str) -> DataFrame:
-    """A submission from the pretrained network and the adapter in use, in padded batches of 16.
-
-    The project's pretrained model is a vector per piece, so the network is one attention layer.
-    """
+    """A submission from the pretrained transformer and its saved adapters, in batches of 16."""
     tables = Tables(spark, folder)
-    weights = AttentionNetwork.weights_of(named_head(tables.registry, MODEL_IN_USE))
-    scored = scoring.score(tables.read_spread("test_texts"), tables.network.with_adapters(weights))
+    scored = scoring.score(tables.read_spread("test_texts"), tables.transformer())
     predictions = scored.select("row_id", "id", "label")
     return write_submission(predictions, new_work_folder(spark, "submission")).predictions
 
 
-TEST_LABELS_SQL = f"SELECT row_id, id, label FROM ({TEST_SCORES_SQL})"
-
-
 def score_embeddings(spark: SparkSession, folder: str, head: Head | None = None) -> DataFrame:
     """Precomputed ``embeddings`` scaled to unit length and scored with the caller's ``head``.
 

@@ -82,7 +82,7 @@ WHERE run_name IS NOT NULL
 def log_checkpoint_logits(spark: SparkSession, folder: str) -> DataFrame:
     """The dev logits of every saved checkpoint as a run log, for the log analyses to work on.
 
-    Runs are numbered from 0 in the order of their names.
+    Runs are numbered from 0 in the order of their names, and ``logged_at`` is the present time.
     """
     tables = Tables(spark, folder)
     models = registered_models(tables.registry.where(F.col("run_name").isNotNull()))
@@ -98,14 +98,15 @@ def log_checkpoint_logits(spark: SparkSession, folder: str) -> DataFrame:
         of_model([model.epoch for model in models]).alias("epoch"),
         "row_id",
         "label_index",
-        "logits",
+        F.col("logits").cast("array<float>"),
+        F.current_timestamp().alias("logged_at"),
     )
 
 
 CHECKPOINT_LOGITS_SQL = f"""
 WITH {DEV_TEXTS_SQL}, {scores_sql("run_name IS NOT NULL")}, {_LABELLED_SCORES_SQL}
 SELECT dense_rank() OVER (ORDER BY run_name) - 1 AS run_id, run_name, epoch,
-       row_id, label_index, logits
+       row_id, label_index, logits::FLOAT[] AS logits
 FROM labelled JOIN saved_models USING (model_name)
 """
 

@@ -17,11 +17,15 @@ class TrainingSettings:
     """How an adapter and a head are fitted over the frozen encoder.
 
     ``learning_rate`` applies to standardized features and falls linearly to zero over the run.
-    Without a ``batch_size``, each shard of the train split picks one that suits its size.
+    One rule holds at every size: the train split is dealt into shards of about ``rows_per_shard``
+    rows at most, each takes steps on ``batch_size`` rows, and their weights are averaged
+    ``averagings_per_epoch`` times in an epoch.
     """
 
     epochs: int = 3
-    batch_size: int | None = None
+    batch_size: int = 8
+    rows_per_shard: int = 1500
+    averagings_per_epoch: int = 2
     learning_rate: float = 0.01
     weight_decay: float = WEIGHT_DECAY
     adapter_rank: int = 16
@@ -30,9 +34,9 @@ class TrainingSettings:
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        for name in ("epochs", "batch_size", "learning_rate", "adapter_rank"):
-            value = getattr(self, name)
-            if value is not None and value <= 0:
+        sizes = ("epochs", "batch_size", "rows_per_shard", "averagings_per_epoch")
+        for name in (*sizes, "learning_rate", "adapter_rank"):
+            if (value := getattr(self, name)) <= 0:
                 raise ValueError(f"{name} must be positive, not {value}")
         for name in ("weight_decay", "seed"):
             if getattr(self, name) < 0:
@@ -45,12 +49,14 @@ class TrainingSettings:
 class HashedSettings:
     """How a classifier is fitted on hashed token counts.
 
-    ``penalty`` is an L2 penalty on the weights of standardized features.
+    ``penalty`` is an L2 penalty on the weights of standardized features. The fit runs until the
+    objective changes by less than ``tolerance``; needing ``max_passes`` for that is an error.
     """
 
     buckets: int = 2**13
     penalty: float = 0.1
-    max_passes: int = 8
+    tolerance: float = 1e-4
+    max_passes: int = 1000
     max_length: int = MAX_LENGTH
 
 

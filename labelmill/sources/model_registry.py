@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.cluster import collect_bounded
 from labelmill.functions import configs
+from labelmill.models.featurizers import MeanEncoder
 from labelmill.models.heads import Head
+from labelmill.models.neural import NeuralClassifier
+from labelmill.models.tokenizers import Tokenizer
+from labelmill.models.transformer import Transformer
 from labelmill.operators.labels import with_text_label
 
 MAX_MODELS = 1_000
+MAX_BLOCKS = 1_000
 
 _WEIGHT_COLUMNS = ("adapter_a", "adapter_b", "head_weight", "head_bias")
 
@@ -33,10 +39,9 @@ def registered_models(registry: DataFrame) -> list[RegisteredModel]:
     The class count comes from the weights, never from the configuration. A class that the
     configuration does not name is called by its position.
     """
-    named = registry.withColumn("class_names", configs.class_names(*_name_map_and_count()))
     models = [
         RegisteredModel(row["model_name"], row["run_name"], row["epoch"], Head.from_record(row))
-        for row in collect_bounded(named, MAX_MODELS, "saved models").to_pylist()
+        for row in _named_rows(registry)
     ]
     return sorted(models, key=lambda model: (model.run_name or "", model.epoch or 0, model.name))
 
@@ -57,6 +62,27 @@ def run_checkpoints(registry: DataFrame, run_name: str) -> list[RegisteredModel]
     return found
 
 
+def adapted_transformer(
+    blocks: DataFrame, registry: DataFrame, name: str, tokenizer: Tokenizer, encoder: MeanEncoder
+) -> NeuralClassifier:
+    """The pretrained transformer's ``blocks`` with the adapters and head saved under ``name``."""
+    saved = _named_rows(registry.where(F.col("model_name") == name))
+    if not saved:
+        raise LookupError(f"No saved adapters are named '{name}'")
+    weights = collect_bounded(blocks, MAX_BLOCKS, "transformer blocks").to_pylist()
+    transformer, table = Transformer.from_rows(weights, saved[0]), encoder.shared_table
+
+    def network(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        piece_ids, vectors = table.value
+        places = np.searchsorted(piece_ids, ids)
+        if not np.array_equal(piece_ids.take(places, mode="clip"), ids):
+            raise ValueError("The tokenizer gives ids for which the encoder has no vector")
+        return transformer.logits(vectors[places], mask)
+
+    class_names = saved[0]["class_names"]
+    return NeuralClassifier(tokenizer, lambda: network, class_names, transformer.max_length)
+
+
 def check_models(registry: DataFrame, train: DataFrame) -> DataFrame:
     """Per model: does its configuration fit its weights, and do its names cover train's labels?"""
     name_map, class_count = _name_map_and_count()
@@ -84,5 +110,10 @@ def check_models(registry: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
+def _named_rows(registry: DataFrame) -> list[dict]:
+    named = registry.withColumn("class_names", configs.class_names(*_name_map_and_count()))
+    return collect_bounded(named, MAX_MODELS, "saved models").to_pylist()
+
+
 def _name_map_and_count() -> tuple[Column, Column]:
     return configs.class_name_map(F.col("config_json")), F.size("head_bias")

@@ -1,7 +1,7 @@
 """Model folders: trained weights with their class names, the tokenizer and the featurizer.
 
-``model.json`` is written last and holds the checksums of the other files. A folder whose
-writing was interrupted is therefore recognized, even if it held another model before.
+Each save writes a new version and publishes it last, so a save that is stopped leaves the earlier
+model as it was. ``model.json`` holds the checksums of a version's files, which reveal later damage.
 """
 
 from __future__ import annotations
@@ -19,20 +19,13 @@ from labelmill.models.arrays import from_parquet_bytes, to_parquet_bytes
 from labelmill.models.classifier import Backbone, Classifier
 from labelmill.models.featurizers import Featurizer, HashedCounts, MeanEncoder
 from labelmill.models.heads import Head
-from labelmill.models.neural import (
-    AdaptableNetwork,
-    AdapterWeights,
-    NeuralClassifier,
-    PretrainedNetwork,
-)
 from labelmill.models.tokenizers import FileTokenizer, PieceTokenizer, Tokenizer, WordHashTokenizer
 from labelmill.sources import files
+from labelmill.sources.stored_tables import VersionedFolder
 
 MANIFEST = "model.json"
 WEIGHTS_FILE = "weights.parquet"
 
-Weights = Head | AdapterWeights
-
 _PARTS = {
     part.kind: (part, file_name)
     for part, file_name in (
@@ -66,7 +59,7 @@ def save_model(
 
 def save_weights(
     spark: SparkSession,
-    weights: Weights,
+    weights: Head,
     folder: str,
     *,
     tokenizer: Tokenizer,
@@ -83,10 +76,11 @@ def save_weights(
             manifest[role] = {"kind": part.kind, "settings": settings}
             if content is not None:
                 contents[_PARTS[part.kind][1]] = content
-    for name, content in contents.items():
-        files.write_bytes(spark, f"{folder}/{name}", content)
     manifest["sha256"] = {name: _checksum(content) for name, content in contents.items()}
-    files.write_bytes(spark, f"{folder}/{MANIFEST}", json.dumps(manifest, indent=2).encode())
+    contents[MANIFEST] = json.dumps(manifest, indent=2).encode()
+    with VersionedFolder(spark, folder).next_version() as version:
+        for name, content in contents.items():
+            files.write_bytes(spark, f"{version}/{name}", content)
 
 
 def load_model(
@@ -94,7 +88,7 @@ def load_model(
 ) -> Classifier:
     """Load a saved model. ``featurizer`` is for a model that was saved without its own."""
     saved = _ModelFolder(spark, folder)
-    head = saved.weights(Head)
+    head = saved.weights()
     if "featurizer" in saved.manifest:
         featurizer = saved.part("featurizer")
     elif featurizer is None:
@@ -103,39 +97,34 @@ def load_model(
     return Classifier(backbone, head)
 
 
-def load_fine_tuned(
-    spark: SparkSession, folder: str, network: AdaptableNetwork
-) -> NeuralClassifier:
-    """Put saved adapters back into the frozen ``network`` that they were trained in."""
+def load_weights(spark: SparkSession, folder: str) -> tuple[Head, dict[str, Any]]:
+    """Just the trained part of a saved model, and its notes."""
     saved = _ModelFolder(spark, folder)
-    pretrained = PretrainedNetwork(saved.part("tokenizer"), network, saved.manifest["max_length"])
-    return pretrained.with_adapters(saved.weights(AdapterWeights))
+    return saved.weights(), saved.manifest["notes"]
 
 
-def load_weights(
-    spark: SparkSession, folder: str, kind: type[Weights] = Head
-) -> tuple[Weights, dict[str, Any]]:
-    """Just the trained part of a saved model, and its notes."""
-    saved = _ModelFolder(spark, folder)
-    return saved.weights(kind), saved.manifest["notes"]
+def part_checksum(part: Tokenizer | Featurizer) -> str:
+    """A digest of all that a tokenizer or a featurizer consists of."""
+    settings, content = part.export()
+    return _checksum(json.dumps([part.kind, settings], sort_keys=True).encode() + (content or b""))
 
 
 class _ModelFolder:
-    """Reads the files of a saved model, and checks each against the manifest."""
+    """Reads the latest version of a model, or one given by its own path, and checks each file."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
         files.require_path(spark, folder, "Model folder")
+        self._spark, self._folder = spark, VersionedFolder(spark, folder).latest() or folder
         try:
             self.manifest = json.loads(self._read(MANIFEST))
         except json.JSONDecodeError as error:
-            raise IncompleteModelError(f"{folder}/{MANIFEST} is cut off") from error
+            raise IncompleteModelError(f"{self._folder}/{MANIFEST} is cut off") from error
 
-    def weights(self, kind: type[Weights]) -> Weights:
-        if (found := self.manifest["weights"]) != kind.kind:
-            raise ValueError(f"{self._folder} has weights of kind '{found}', not '{kind.kind}'")
+    def weights(self) -> Head:
+        if (found := self.manifest["weights"]) != Head.kind:
+            raise ValueError(f"{self._folder} has weights of kind '{found}', not '{Head.kind}'")
         (record,) = from_parquet_bytes(self._read_checked(WEIGHTS_FILE)).to_pylist()
-        return kind.from_record(record)
+        return Head.from_record(record)
 
     def part(self, role: str) -> Tokenizer | Featurizer:
         part, file_name = _PARTS[self.manifest[role]["kind"]]

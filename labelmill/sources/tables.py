@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.cluster import local_table
-from labelmill.models.attention import AttentionNetwork
 from labelmill.models.classifier import Backbone, Classifier
 from labelmill.models.featurizers import MeanEncoder
-from labelmill.models.neural import PretrainedNetwork
+from labelmill.models.neural import NeuralClassifier
 from labelmill.models.tokenizers import PieceTokenizer
 from labelmill.sources import files
-from labelmill.sources.model_registry import named_head
+from labelmill.sources.model_registry import adapted_transformer, named_head
 from labelmill.sources.scans import spread
 
 SPLITS = ("train", "dev", "test")
@@ -84,22 +83,16 @@ class Tables:
         """The pretrained model, for a head to stand on."""
         return Backbone(self.tokenizer, self.encoder)
 
-    @property
-    def network(self) -> PretrainedNetwork:
-        """The pretrained model, for adapters to be put in."""
-        return PretrainedNetwork(self.tokenizer, AttentionNetwork(self.encoder))
+    def transformer(self, name: str = MODEL_IN_USE) -> NeuralClassifier:
+        """The pretrained transformer with saved adapters, ready to score texts."""
+        blocks, adapters = self.read("transformer_weights"), self.read("transformer_adapters")
+        return adapted_transformer(blocks, adapters, name, self.tokenizer, self.encoder)
 
     def model(self, name: str = MODEL_IN_USE) -> Classifier:
         """A saved model, ready to score texts."""
         return Classifier(self.backbone, named_head(self.registry, name))
 
 
-def store_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet to a path that does not exist yet, and read them from there."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def stack_splits(splits: Mapping[str, DataFrame]) -> DataFrame:
     """Several splits in one table, with ``split_name``. Columns that a split lacks are null."""
     named = [rows.withColumn("split_name", F.lit(name)) for name, rows in splits.items()]

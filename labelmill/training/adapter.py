@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
@@ -10,13 +11,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.models.arrays import logit_gradients
+from labelmill.models.arrays import cross_entropy
 from labelmill.models.heads import Adapter, Head, initial_adapter_matrices
-from labelmill.models.neural import Dropout
 from labelmill.operators.labels import with_label_index
 from labelmill.settings import TrainingSettings
-from labelmill.training.blocks import Block, ExampleBlocks, shard_count
-from labelmill.training.epochs import run_epoch
+from labelmill.training.blocks import Block, ExampleBlocks
+from labelmill.training.epochs import Dropout, run_epoch
 
 
 class AdapterTrainer:
@@ -48,17 +48,18 @@ class AdapterTrainer:
         sizes = np.fromiter(self._class_sizes.values(), np.float64)
         return self._to_head(a, b, np.zeros((len(sizes), dimension)), np.log(sizes / sizes.sum()))
 
-    def run_epoch(self, head: Head, epoch: int) -> Head:
-        """The head after one more pass over every example. Epochs count from 1."""
+    def run_epoch(self, head: Head, epoch: int) -> tuple[Head, float]:
+        """The head after one more pass over every example, and that epoch's train loss."""
         mean, scale, adapter_scale = self._mean, self._scale, head.adapter.scale
 
-        def gradients(weights: Sequence[np.ndarray], batch: Block, dropout: Dropout) -> list:
+        def gradients(weights: Sequence[np.ndarray], batch: Block, dropout: Dropout) -> tuple:
             vectors = (batch.features - mean) / scale
             dropped = dropout(vectors)
             return adapter_gradients(weights, vectors, dropped, batch.classes, adapter_scale)
 
         start = self._from_head(head)
-        return self._to_head(*run_epoch(self._shards, start, gradients, self._settings, epoch))
+        weights, loss = run_epoch(self._shards, start, gradients, self._settings, epoch)
+        return self._to_head(*weights), loss
 
     def _to_head(self, a: np.ndarray, b: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> Head:
         adapter = Adapter(a / self._scale, b * self._scale[:, None], self._settings.adapter_alpha)
@@ -88,7 +89,7 @@ def adapter_trainer(
     """
     indexed = with_label_index(examples, list(class_sizes))
     compact = indexed.select(key, "label_index", F.col("features").cast("array<float>"))
-    count = shard_count(sum(class_sizes.values()), dimension * np.float32().nbytes)
+    count = math.ceil(sum(class_sizes.values()) / settings.rows_per_shard)
     with ExampleBlocks.in_random_shards(compact, key, count, settings.seed) as shards:
         yield AdapterTrainer(shards, class_sizes, dimension, settings)
 
@@ -99,13 +100,13 @@ def adapter_gradients(
     adapter_input: np.ndarray,
     classes: np.ndarray,
     adapter_scale: float,
-) -> list[np.ndarray]:
-    """The gradients of a mini-batch's mean cross-entropy for ``a``, ``b``, weight and bias."""
+) -> tuple[float, list[np.ndarray]]:
+    """A mini-batch's mean cross-entropy, and its gradients for ``a``, ``b``, weight and bias."""
     a, b, weight, bias = weights
     narrow = adapter_scale * adapter_input @ a.T
     adapted = features + narrow @ b.T
-    errors = logit_gradients(adapted @ weight.T + bias, classes)
-    return [
+    loss, errors = cross_entropy(adapted @ weight.T + bias, classes)
+    return loss, [
         adapter_scale * (errors @ (weight @ b)).T @ adapter_input,
         weight.T @ (errors.T @ narrow),
         errors.T @ adapted,

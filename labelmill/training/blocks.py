@@ -19,9 +19,6 @@ MAX_COLLECTED_NUMBERS = 2**20
 _BLOCK_SCHEMA = "number int, content binary"
 _BYTES_PER_TASK = 512 * 1024**2
 _SHUFFLE_TASKS_PER_CORE = 16
-_MAX_SHARD_BYTES = 32 * 1024**2
-_MIN_SHARD_ROWS = 2_500
-_SHARDS_BEFORE_GROWING = 16
 
 
 @dataclass(frozen=True)
@@ -126,15 +123,6 @@ class ExampleBlocks:
         return unflatten(np.bincount(positions, values, minlength=size), shapes)
 
 
-def shard_count(row_count: int, bytes_per_row: int) -> int:
-    """Enough shards for each to fit in a task's memory, and none too small to learn from.
-
-    The count depends on the data alone, so a run gives the same model on any cluster.
-    """
-    for_memory = math.ceil(row_count * bytes_per_row / _MAX_SHARD_BYTES)
-    return max(1, for_memory, min(_SHARDS_BEFORE_GROWING, row_count // _MIN_SHARD_ROWS))
-
-
 def flatten(arrays: Sequence[np.ndarray | float]) -> np.ndarray:
     """All numbers of several arrays in one new vector."""
     return np.concatenate([np.ravel(array) for array in arrays])

@@ -1,27 +1,26 @@
 """One epoch of mini-batch training, spread over shards.
 
 Every shard of the train split runs AdamW from the same weights, and the results are averaged by
-shard size (iterative parameter mixing; McDonald et al., 2010). An epoch is thus one Spark job
-whose tasks never wait for each other, and a lost task is simply run again. Its result depends
-only on the weights before it, the epoch number and the seed, so a stopped run can go on exactly.
+their rows (iterative parameter mixing; McDonald et al., 2010). Each averaging is one Spark job
+whose tasks never wait for each other, and a lost task is simply run again. An epoch's result
+depends only on the weights before it, its number and the seed, so a stopped run can go on exactly.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 
-from labelmill.models.neural import Dropout
 from labelmill.settings import TrainingSettings
 from labelmill.training.blocks import Block, ExampleBlocks, flatten, unflatten
 
-# From the weights, a mini-batch and the dropout to apply, to the gradients of the mean loss.
-Gradients = Callable[[Sequence[np.ndarray], Block, Dropout], Sequence[np.ndarray]]
+# Sets a random share of an array to zero and scales up the rest.
+Dropout = Callable[[np.ndarray], np.ndarray]
 
-_STEPS_PER_EPOCH = 200
-_MIN_BATCH_SIZE = 8
+# From the weights, a mini-batch and the dropout to apply, to the mean loss and its gradients.
+Gradients = Callable[[Sequence[np.ndarray], Block, Dropout], tuple[float, Sequence[np.ndarray]]]
 
 # The usual AdamW constants (Loshchilov and Hutter, 2019).
 _BETA1, _BETA2, _EPSILON = 0.9, 0.999, 1e-8
@@ -29,48 +28,54 @@ _BETA1, _BETA2, _EPSILON = 0.9, 0.999, 1e-8
 
 def run_epoch(
     shards: ExampleBlocks,
-    start: Sequence[np.ndarray],
+    weights: Sequence[np.ndarray],
     gradients: Gradients,
     settings: TrainingSettings,
     epoch: int,
-) -> list[np.ndarray]:
-    """The weights after one more pass over every example. Epochs count from 1."""
-
-    def train_shard(shard: Block) -> list[np.ndarray | float]:
-        trained = _adamw_pass(shard, start, gradients, settings, epoch)
-        return [len(shard), *[len(shard) * part for part in trained]]
-
-    row_count, *totals = shards.total(train_shard, [(), *[part.shape for part in start]])
-    if not np.isfinite(flatten(totals)).all():
-        raise FloatingPointError(f"Training diverged in epoch {epoch}; lower the learning rate")
-    return [total / row_count for total in totals]
+) -> tuple[Sequence[np.ndarray], float]:
+    """The weights after one more pass over every example, and the mean loss that it met."""
+    shapes, epoch_rows, epoch_loss = [(), (), *[part.shape for part in weights]], 0.0, 0.0
+    for portion in range(settings.averagings_per_epoch):
+        train = partial(_adamw_pass, weights, gradients, settings, epoch, portion)
+        rows, loss, *totals = shards.total(train, shapes)
+        if not np.isfinite(flatten(totals)).all():
+            raise FloatingPointError(f"Training diverged in epoch {epoch}; lower the learning rate")
+        weights = [total / rows for total in totals] if rows else weights
+        epoch_rows, epoch_loss = epoch_rows + rows, epoch_loss + loss
+    return weights, float(epoch_loss / epoch_rows)
 
 
 def _adamw_pass(
-    shard: Block,
     start: Sequence[np.ndarray],
     gradients: Gradients,
     settings: TrainingSettings,
     epoch: int,
-) -> list[np.ndarray]:
-    """One pass over a shard in a fresh random order. Matrices are decayed, biases are not."""
-    random = np.random.default_rng([settings.seed, epoch, shard.number])
-    size = settings.batch_size or max(_MIN_BATCH_SIZE, math.ceil(len(shard) / _STEPS_PER_EPOCH))
-    shuffled, keep = shard.rows.take(random.permutation(len(shard))), 1 - settings.adapter_dropout
+    portion: int,
+    shard: Block,
+) -> list[np.ndarray | float]:
+    """Train on one portion of a shard: its row count, and that times its loss and its weights.
+
+    Each epoch deals the rows into portions afresh. Matrices are decayed, biases are not.
+    """
+    order = np.random.default_rng([settings.seed, epoch, shard.number]).permutation(len(shard))
+    rows = shard.rows.take(order[portion :: settings.averagings_per_epoch])
+    random = np.random.default_rng([settings.seed, epoch, shard.number, portion + 1])
+    keep = 1 - settings.adapter_dropout
 
     def dropout(values: np.ndarray) -> np.ndarray:
         return values * (random.random(values.shape, np.float32) < keep) / keep
 
-    flat = flatten(start)
+    flat, loss_sum = flatten(start), 0.0
     weights = unflatten(flat, [part.shape for part in start])
     decay = settings.weight_decay * flatten([np.full(part.size, part.ndim > 1) for part in start])
     momentum, energy = np.zeros_like(flat), np.zeros_like(flat)
-    for step, first in enumerate(range(0, len(shard), size), 1):
-        batch = Block(shard.number, shuffled.slice(first, size))
-        gradient = flatten(gradients(weights, batch, dropout))
+    for step, first in enumerate(range(0, len(rows), settings.batch_size), 1):
+        batch = Block(shard.number, rows.slice(first, settings.batch_size))
+        loss, parts = gradients(weights, batch, dropout)
+        gradient, loss_sum = flatten(parts), loss_sum + len(batch) * loss
         momentum += (1 - _BETA1) * (gradient - momentum)
         energy += (1 - _BETA2) * (gradient**2 - energy)
         move = momentum / (1 - _BETA1**step) / (np.sqrt(energy / (1 - _BETA2**step)) + _EPSILON)
-        progress = (epoch - 1 + first / len(shard)) / settings.epochs
-        flat -= settings.learning_rate * (1 - progress) * (move + decay * flat)
-    return weights
+        epochs_done = epoch - 1 + (portion + first / len(rows)) / settings.averagings_per_epoch
+        flat -= settings.learning_rate * (1 - epochs_done / settings.epochs) * (move + decay * flat)
+    return [len(rows), loss_sum, *[len(rows) * part for part in weights]]

@@ -34,8 +34,13 @@ def fit_hashed_classifier(
         featurizer.sparse_vectors(backbone.input_ids(F.col("text"))).alias("features"),
     )
     fitted = LogisticRegression(
-        family="multinomial", regParam=settings.penalty, maxIter=settings.max_passes, tol=1e-4
+        family="multinomial",
+        regParam=settings.penalty,
+        tol=settings.tolerance,
+        maxIter=settings.max_passes,
     ).fit(materialize(examples))
+    if fitted.summary.totalIterations >= settings.max_passes:
+        raise FloatingPointError(f"The fit did not converge in {settings.max_passes} passes")
     weight, bias = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
     head = Head(tuple(class_names), weight, bias)
     logger.info("Fitted %d classes, %d trainable parameters", len(bias), head.trainable_parameters)

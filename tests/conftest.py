@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 from labelmill.sources.tables import Tables
 from tests import made_up_project
 
+# Thousands of tiny jobs are faster without the optimizing compiler.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -18,7 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[4,2]")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.driver.memory", "4g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
@@ -35,9 +38,22 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def supplied_folder() -> str:
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def supplied_folder(data_folder) -> str:
     """Tables with a few thousand texts: enough for a model to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_folder / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_folder(data_folder) -> str:
+    """Tables with ten times as many."""
+    return str(data_folder / "sf0.1")
 
 
 @pytest.fixture(scope="session")

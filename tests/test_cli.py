@@ -17,7 +17,7 @@ import labelmill
 from labelmill import cli
 from labelmill.plans.daily import DailyPredictions
 from labelmill.plans.ingest import RecordStore
-from labelmill.plans.prepare import read_tensors
+from labelmill.plans.prepare import PreparedSplits
 from labelmill.plans.upsert import PredictionStore
 from labelmill.sources.model_store import load_weights, save_model
 from labelmill.sources.stored_tables import SnapshotTable
@@ -75,13 +75,21 @@ def test_a_subset_never_replaces_its_input_or_the_other_subset(run, tmp_path):
     assert len(written_records(tmp_path / "a")) == 60
 
 
-def test_prepare(spark, run, tmp_path):
-    assert run("prepare SPLITS --pretrained TABLES --output ~/out --max-length 6") == 0
-    rows = read_tensors(spark, f"{tmp_path}/out").orderBy("split_name", "row_id").collect()
+def test_prepare_twice_then_train_without_the_texts(spark, run, tmp_path):
+    for length in (6, 40):
+        assert run(f"prepare SPLITS --pretrained TABLES --output ~/ids --max-length {length}") == 0
+    prepared = PreparedSplits(spark, f"{tmp_path}/ids")
+    rows = prepared.tensors().orderBy("split_name", "row_id").collect()
     assert [row.label_id for row in rows] == [None] + [0, 1, 2] * 69
-    assert {(len(row.input_ids), len(row.attention_mask)) for row in rows} == {(6, 6)}
-    vocabulary = spark.read.parquet(f"{tmp_path}/out/labels").orderBy("label_id")
-    assert [row.label for row in vocabulary.collect()] == LABELS
+    assert {(len(row.input_ids), len(row.attention_mask)) for row in rows} == {(40, 40)}
+    assert [row.label for row in prepared.vocabulary().orderBy("label_id").collect()] == LABELS
+
+    for name in ("train", "dev"):
+        (tmp_path / "in" / f"{name}.csv").write_text("")
+    assert run("train-prepared --prepared ~/ids --pretrained TABLES --output ~/out --epochs 2") == 0
+    history = sorted(SnapshotTable(spark, f"{tmp_path}/out/history").read().collect())
+    assert [row[:3] for row in history] == [(1, 3, 180), (2, 3, 180)]
+    assert history[1].train_loss < history[0].train_loss and history[1].accuracy > 0.9
 
 
 def test_train_then_predict(spark, run, tmp_path, caplog):
@@ -96,17 +104,23 @@ def test_train_then_predict(spark, run, tmp_path, caplog):
     assert written_records(tmp_path / "a" / "b") == SUBMISSION
 
 
-def test_fine_tune_then_predict(run, tmp_path):
-    assert run("fine-tune SPLITS --pretrained TABLES --output ~/out --max-length 64") == 0
-    model = "--model ~/out/best_model --pretrained TABLES"
-    assert run(f"predict-fine-tuned {model} --test ~/in/test.csv --submission ~/labels") == 0
-    assert written_records(tmp_path / "labels") == SUBMISSION
+def test_a_broken_test_file_leaves_the_earlier_submission(run, supplied_folder, tmp_path, caplog):
+    line = f"predict-transformer --tables {supplied_folder} --test ~/in/test.csv --submission ~/a"
+    assert run(line) == 0
+    (tmp_path / "in" / "test.csv").write_text('id,text\n1,a\n2,"never closed\n3,b\n')
+    assert run(line) == 1
+    assert "test.csv is refused: unclosed_quote on line 3" in caplog.text
+    assert [record["id"] for record in written_records(tmp_path / "a")] == TEST_IDS
 
 
-def test_debug_keeps_its_outputs_apart(run, tmp_path):
-    assert run("debug SPLITS --pretrained TABLES --output ~/out") == 0
-    names = {path.name for path in (tmp_path / "out").iterdir()}
-    assert names == {f"{name}_debug" for name in ("train", "dev", "checkpoints", "best_model")}
+def test_debug_takes_its_settings_and_keeps_its_outputs_apart(spark, run, tmp_path):
+    options = "--per-class 5 --dev-rows 4 --seed 3"
+    assert run(f"debug SPLITS --pretrained TABLES --output ~/out {options}") == 0
+    parts = ("train", "dev", "checkpoints", "best_model", "history", "unknown_dev_labels")
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {f"{p}_debug" for p in parts}
+    (epoch,) = SnapshotTable(spark, f"{tmp_path}/out/history_debug").read().collect()
+    used = load_weights(spark, f"{tmp_path}/out/best_model_debug")[1]["setup"]["settings"]
+    assert (epoch.train_rows, epoch.dev_rows, used["seed"], used["batch_size"]) == (15, 3, 3, 2)
 
 
 def test_workflow_then_predict_files(spark, run, tmp_path):
@@ -136,6 +150,9 @@ def test_predict_with_an_onnx_network(run, tmp_path):
 
 def test_ingest_follows_a_file_that_changes(spark, run, tmp_path):
     assert run("ingest --input ~/in --output ~/store") == 0
+    stored = set((tmp_path / "store").rglob("*"))
+    assert run("ingest --input ~/in --output ~/store") == 0
+    assert set((tmp_path / "store").rglob("*")) == stored
     (tmp_path / "in" / "train.csv").write_text("text,label\nonly,one\n")
     (tmp_path / "in" / "test.csv").write_text("")
     assert run("ingest --input ~/in --output ~/store") == 0
@@ -167,6 +184,7 @@ def test_stream_summary(spark, odd_tables, run, tmp_path):
 def test_query(spark, run, tmp_path):
     assert run("query split_summary --tables TABLES --output ~/out") == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3
+    assert run("query split_summary --tables TABLES --output ~/out") == 1
 
 
 @pytest.mark.parametrize(
@@ -182,6 +200,13 @@ def test_unusable_input_is_named(run, caplog, options, complaint):
     assert complaint in caplog.text
 
 
+def test_a_broken_dev_file_stops_training_before_it_writes(run, tmp_path, caplog):
+    (tmp_path / "in" / "dev.csv").write_text("text,label\nhello,,human\n")
+    assert run("train SPLITS --pretrained TABLES --output ~/out") == 1
+    assert "dev.csv is refused: too_many_fields on line 2" in caplog.text
+    assert not (tmp_path / "out").exists()
+
+
 def test_the_process_fails_with_a_status(tmp_path):
     options = ["--model", str(tmp_path / "absent"), "--test", "unread", "--submission", "unwritten"]
     command, root = [sys.executable, "-m", "labelmill"], Path(labelmill.__file__).parents[1]

@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from labelmill.functions.text import MISSING_MARKERS
 from labelmill.queries import files, fits
 from labelmill.queries.sql_parts import CSV_RECORDS_SQL
 from tests import brute_force
@@ -80,19 +81,24 @@ def test_adapter_results_are_those_of_the_returned_weights(spark, folder):
         assert any(row.adapter_b)
 
 
-@pytest.mark.parametrize("query", [fits.train_low_rank_adapter, fits.train_transformer_adapters])
-def test_adapters_learn(spark, supplied_folder, query):
-    assert query(spark, supplied_folder).orderBy("eval_loss").first().accuracy > 0.85
+def test_adapters_learn(spark, supplied_folder):
+    epochs = fits.train_low_rank_adapter(spark, supplied_folder)
+    assert epochs.orderBy("eval_loss").first().accuracy > 0.85
 
 
-def test_adapters_inside_the_network_cope_with_odd_rows(spark, odd_folder):
-    sizes = Project(odd_folder).class_sizes
-    dev_rows = sum(row["label"] in sizes for row in Project(odd_folder).split("dev"))
-    rows = sorted(fits.train_transformer_adapters(spark, odd_folder).collect())
-    counts = sizes.total(), 4096 + 65 * len(sizes), dev_rows
-    assert [row[:4] for row in rows] == [(epoch, *counts) for epoch in (1, 2, 3)]
+def test_training_from_prepared_tokens_keeps_a_history(spark, folder):
+    project = Project(folder)
+    train, dev = (
+        [["nan" if r[k] in MISSING_MARKERS else r[k] for k in ("label", "text")] for r in split]
+        for split in map(project.split, ("train", "dev"))
+    )
+    classes = {label for label, _ in train}
+    tokens = sum(len(project.vocabulary.input_ids(text)) for _, text in train)
+    counts = len(classes), len(train), tokens, sum(label in classes for label, _ in dev)
+    rows = sorted(fits.train_from_prepared_tokens(spark, folder).collect())
+    assert [row[:5] for row in rows] == [(epoch, *counts) for epoch in (1, 2, 3)]
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.eval_loss)]
-    assert rows[-1].accuracy > 0.6
+    assert 0 < rows[2].train_loss < rows[0].train_loss and rows[2].accuracy > 0.8
 
 
 def test_comparing_ranks_trains_each_as_a_run_of_its_own_would(spark, odd_folder):
@@ -147,6 +153,12 @@ def test_numeric_labels_come_back_as_text(spark, folder):
     assert share_right([row for row in rows if row.split_name == "dev"]) > 0.8
 
 
+def test_thousands_of_numeric_labels_are_learned_well(spark, larger_folder):
+    rows = fits.train_with_numeric_labels(spark, larger_folder).where("label IS NOT NULL").collect()
+    assert len(rows) >= 3000
+    assert share_right([row for row in rows if row.split_name == "dev"]) >= 0.9
+
+
 def test_the_workflow_labels_the_dev_and_test_records_of_the_latest_files(spark, folder):
     latest = f"""
         WITH {CSV_RECORDS_SQL}
@@ -209,7 +221,7 @@ def test_learning_curve_rises_with_more_data(spark, supplied_folder):
         fits.fit_head_on_embeddings,
         fits.fit_softmax_head,
         fits.train_low_rank_adapter,
-        fits.train_transformer_adapters,
+        fits.train_from_prepared_tokens,
         fits.tune_weight_decay,
     ],
 )

@@ -54,9 +54,9 @@ def test_training_survives_failing_tasks_and_the_loss_of_its_cache(spark, odd_ta
     def two_epochs(rows: DataFrame, in_between) -> np.ndarray:
         examples = featurize(rows, odd_tables.backbone)
         with adapter_trainer(examples, class_sizes(train), 64, FULL_PROFILE) as trainer:
-            head = trainer.run_epoch(trainer.initial(), 1)
+            head, _ = trainer.run_epoch(trainer.initial(), 1)
             in_between()
-            return trainer.run_epoch(head, 2).merged_weight
+            return trainer.run_epoch(head, 2)[0].merged_weight
 
     expected = two_epochs(train, in_between=lambda: None)
     assert np.array_equal(two_epochs(unreliable(train), spark.catalog.clearCache), expected)

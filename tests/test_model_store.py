@@ -18,7 +18,6 @@ from labelmill.sources.model_store import (
     MANIFEST,
     WEIGHTS_FILE,
     IncompleteModelError,
-    load_fine_tuned,
     load_model,
     load_weights,
     save_model,
@@ -48,8 +47,6 @@ def test_a_model_without_its_encoder_needs_one_to_load(spark, odd_tables, tmp_pa
     save_weights(spark, head, folder, tokenizer=odd_tables.tokenizer, max_length=512)
     with pytest.raises(ValueError, match="without its encoder"):
         load_model(spark, folder)
-    with pytest.raises(ValueError, match="of kind 'head', not 'adapters'"):
-        load_fine_tuned(spark, folder, odd_tables.network.network)
     assert load_model(spark, folder, odd_tables.encoder).class_names == head.class_names
 
 
@@ -57,15 +54,28 @@ def test_a_model_without_its_encoder_needs_one_to_load(spark, odd_tables, tmp_pa
 def test_a_torn_file_is_noticed(spark, tmp_path, name):
     # The file is cut short on purpose: behind the file system's back, and then through it.
     save_model(spark, hashed_model(), str(tmp_path))
-    torn = (tmp_path / name).read_bytes()[:40]
-    (tmp_path / name).write_bytes(torn)
+    (path,) = tmp_path.glob(f"*/{name}")
+    torn = path.read_bytes()[:40]
+    path.write_bytes(torn)
     with pytest.raises(IncompleteModelError, match=name):
         load_model(spark, str(tmp_path))
-    files.write_bytes(spark, str(tmp_path / name), torn)
+    files.write_bytes(spark, str(path), torn)
     with pytest.raises(IncompleteModelError, match=name):
         load_model(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("finished_writes", range(5))
+def test_a_stop_during_a_save_leaves_the_earlier_model(
+    spark, odd_tables, tmp_path, monkeypatch, finished_writes
+):
+    save_model(spark, hashed_model(), str(tmp_path))
+    writes = [files.write_bytes] * finished_writes
+    monkeypatch.setattr(files, "write_bytes", lambda *given: writes.pop()(*given))
+    with pytest.raises(IndexError):
+        save_model(spark, odd_tables.model(), str(tmp_path))
+    assert load_model(spark, str(tmp_path)).head.to_record() == hashed_model().head.to_record()
+
+
 def test_a_missing_model_is_named(spark, odd_tables, tmp_path):
     with pytest.raises(FileNotFoundError, match="Model folder not found: .*nowhere"):
         load_model(spark, str(tmp_path / "nowhere"))

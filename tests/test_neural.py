@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
 from labelmill.cluster import local_table
-from labelmill.models.attention import AttentionNetwork
 from labelmill.models.neural import NeuralClassifier
 from labelmill.models.tokenizers import WordHashTokenizer
 from labelmill.operators.scoring import score
+from labelmill.queries.predictions import predict_with_transformer
+from labelmill.sources.tables import Tables
+from tests.brute_force import Project, class_name
 from tests.comparing import assert_same_rows
 
 
@@ -29,8 +30,48 @@ def test_texts_of_similar_length_share_a_batch_and_results_find_their_rows(spark
     ]
 
 
-@pytest.mark.parametrize("batch_size", [1, 16])
-def test_a_saved_head_gives_the_same_logits_inside_the_network(odd_tables, batch_size):
-    texts, model = odd_tables.read("test_texts").select("row_id", "text"), odd_tables.model()
-    inside = odd_tables.network.with_adapters(AttentionNetwork.weights_of(model.head), batch_size)
-    assert_same_rows(score(texts, inside), score(texts, model).collect())
+def transformer_logits(blocks: dict, saved: dict, embeddings: np.ndarray) -> list[float]:
+    """One text alone, head by head, without padding and with the adapters kept apart."""
+    rank = saved["adapter_rank"]
+    a, b = np.reshape(saved["adapter_a"], (2, 2, rank, 64)), saved["adapter_b"]
+    b = np.reshape(b, (2, 2, 64, rank)) * saved["adapter_alpha"] / rank
+
+    def through(name: str, x: np.ndarray) -> np.ndarray:
+        weight, bias = blocks[name]
+        if "norm" in name:
+            return weight * (x - x.mean(1)[:, None]) / np.sqrt(x.var(1) + 1e-5)[:, None] + bias
+        return x @ weight.T + bias
+
+    x = through("input.norm", embeddings + blocks["input.position"][0][: len(embeddings)])
+    for n, layer in enumerate(("layer1.", "layer2.")):
+        q = through(layer + "query", x) + x @ a[n, 0].T @ b[n, 0].T
+        v = through(layer + "value", x) + x @ a[n, 1].T @ b[n, 1].T
+        mixed = []
+        for qh, kh, vh in zip(*(np.split(m, 4, 1) for m in (q, through(layer + "key", x), v))):
+            odds = np.exp(qh @ kh.T / 4)
+            mixed.append(odds / odds.sum(1)[:, None] @ vh)
+        y = through(layer + "mix_norm", x + through(layer + "mix", np.hstack(mixed)))
+        u = through(layer + "up", y)
+        g = u / 2 * (1 + np.tanh(np.sqrt(2 / np.pi) * (u + 0.044715 * u**3)))
+        x = through(layer + "down_norm", y + through(layer + "down", g))
+    dense = np.tanh(np.reshape(saved["dense_weight"], (64, 64)) @ x[0] + saved["dense_bias"])
+    return (np.reshape(saved["head_weight"], (-1, 64)) @ dense + saved["head_bias"]).tolist()
+
+
+def test_the_transformer_scores_padded_batches_as_it_would_each_text(spark, supplied_folder):
+    project, tables = Project(supplied_folder), Tables(spark, supplied_folder)
+    blocks = {
+        row["block_name"]: (np.reshape(row["weight"], row["shape"]), np.array(row["bias"]))
+        for row in project.rows("transformer_weights")
+    }
+    (saved,) = [r for r in project.rows("transformer_adapters") if r["model_name"] == "release"]
+    vectors = {r["piece_id"]: np.array(r["embedding"]) for r in project.rows("encoder_vectors")}
+    logits, labels = [], []
+    for row in project.rows("test_texts"):
+        embeddings = np.array([vectors[i] for i in project.vocabulary.input_ids(row["text"])])
+        logits.append((row["row_id"], transformer_logits(blocks, saved, embeddings)))
+        label = class_name(saved["config_json"], np.argmax(logits[-1][1]))
+        labels.append((row["row_id"], row["id"], label))
+    scored = score(tables.read("test_texts"), tables.transformer())
+    assert_same_rows(scored.select("row_id", "logits"), logits)
+    assert_same_rows(predict_with_transformer(spark, supplied_folder), labels)

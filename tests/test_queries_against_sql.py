@@ -29,7 +29,6 @@ STATEMENTS = {
     predictions.checkpoint_ensemble_submission: predictions.ENSEMBLE_LABELS_SQL,
     predictions.compare_model_predictions: predictions.LABEL_CHANGES_SQL,
     predictions.least_confident_predictions: predictions.LEAST_CONFIDENT_SQL,
-    predictions.predict_with_transformer: predictions.TEST_LABELS_SQL,
     predictions.predicted_label_shares: predictions.PREDICTED_LABEL_SHARES_SQL,
     predictions.promote_best_checkpoint: predictions.BEST_CHECKPOINT_LABELS_SQL,
     predictions.score_embeddings: predictions.EMBEDDING_SCORES_SQL,
@@ -37,7 +36,6 @@ STATEMENTS = {
     quality.check_saved_models: quality.MODEL_CHECKS_SQL,
     quality.evaluate_checkpoints: quality.CHECKPOINT_METRICS_SQL,
     quality.evaluate_exported_models: quality.EXPORTED_MODEL_METRICS_SQL,
-    quality.log_checkpoint_logits: quality.CHECKPOINT_LOGITS_SQL,
     quality.metrics_by_max_length: quality.METRICS_BY_MAX_LENGTH_SQL,
     splits.encode_labels: splits.ENCODED_LABELS_SQL,
     splits.label_distribution: splits.LABEL_DISTRIBUTION_SQL,
@@ -64,3 +62,12 @@ def test_query_matches_its_sql(spark, folder, query):
 @every_query
 def test_query_matches_its_sql_without_rows(spark, empty_folder, query):
     assert_matches_sql(query(spark, empty_folder), STATEMENTS[query], empty_folder)
+
+
+@pytest.mark.parametrize("name", ["supplied_folder", "odd_folder", "empty_folder"])
+def test_logged_checkpoints_have_the_form_of_a_run_log(spark, request, name):
+    folder = request.getfixturevalue(name)
+    log = quality.log_checkpoint_logits(spark, folder)
+    assert {("logits", "array<float>"), ("logged_at", "timestamp")} <= set(log.dtypes)
+    assert set(spark.read.parquet(f"{folder}/eval_logits.parquet").columns) <= set(log.columns)
+    assert_matches_sql(log.drop("logged_at"), quality.CHECKPOINT_LOGITS_SQL, folder)

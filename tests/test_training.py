@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -11,17 +12,23 @@ import pytest
 
 from labelmill.cluster import local_table
 from labelmill.models.heads import Head
+from labelmill.models.tokenizers import WordHashTokenizer
 from labelmill.operators.evaluation import evaluate_on_features
+from labelmill.operators.labels import class_sizes
 from labelmill.plans.checkpoints import RunFolders
 from labelmill.plans.prepare import store_features
-from labelmill.plans.train import fine_tune, train_classifier
-from labelmill.settings import TrainingSettings
+from labelmill.plans.reports import report_unknown_labels
+from labelmill.plans.train import train_classifier
+from labelmill.settings import HashedSettings, TrainingSettings
 from labelmill.sources import files
 from labelmill.sources.model_store import MANIFEST, WEIGHTS_FILE, load_weights
+from labelmill.sources.tables import Tables
 from labelmill.training.adapter import adapter_gradients, adapter_trainer
-from labelmill.training.blocks import MAX_COLLECTED_NUMBERS, ExampleBlocks, shard_count
+from labelmill.training.blocks import MAX_COLLECTED_NUMBERS, ExampleBlocks
+from labelmill.training.hashed_head import fit_hashed_classifier
 from labelmill.training.softmax_head import fit_classifier
 from tests import brute_force
+from tests.comparing import assert_same_rows
 
 
 def assert_gradients(loss: Callable[[], float], arrays: Sequence[np.ndarray], gradients) -> None:
@@ -45,21 +52,9 @@ def test_gradients_of_the_adapter_on_top():
         logits = (features + 1.5 * dropped @ a.T @ b.T) @ weight.T + bias
         return brute_force.losses(logits, classes).mean()
 
-    assert_gradients(loss, arrays, adapter_gradients(arrays, features, dropped, classes, 1.5))
-
-
-def test_gradients_of_the_adapters_inside(odd_tables):
-    random, network = np.random.default_rng(0), odd_tables.network.network
-    fresh = network.initial_weights("abc", TrainingSettings(adapter_rank=3, adapter_alpha=5))
-    weights = fresh.with_arrays([random.normal(0, 0.3, a.shape) for a in fresh.arrays.values()])
-    ids, classes = random.choice(odd_tables.encoder.piece_ids, (3, 6)), np.array([0, 2, 1])
-    mask = (np.arange(6) < np.array([[2], [6], [4]])).astype(int)
-
-    def loss() -> float:
-        return brute_force.losses(network.logits(weights, ids, mask), classes).mean()
-
-    gradients = network.gradients(weights, ids, mask, classes, dropout=lambda values: values)
-    assert_gradients(loss, weights.arrays.values(), map(gradients.get, weights.arrays))
+    reported, gradients = adapter_gradients(arrays, features, dropped, classes, 1.5)
+    assert reported == pytest.approx(loss())
+    assert_gradients(loss, arrays, gradients)
 
 
 def test_a_sum_too_wide_to_collect_from_every_task(spark):
@@ -70,9 +65,31 @@ def test_a_sum_too_wide_to_collect_from_every_task(spark):
     assert np.array_equal(ramp, 500 * np.arange(width))
 
 
-def test_the_shards_of_a_huge_split_stay_small():
-    assert shard_count(10, 256) == 1
-    assert 10**11 / shard_count(10**11, 256) < 200_000
+def test_many_shards_end_near_the_dev_loss_of_one(spark, larger_folder, tmp_path):
+    tables = Tables(spark, larger_folder)
+    splits = [
+        store_features(tables.read_spread(f"{name}_texts"), tables.backbone, f"{tmp_path}/{name}")
+        for name in ("train", "dev")
+    ]
+    many, one = (
+        train_classifier(*splits, tables.backbone, RunFolders.under(str(tmp_path)), settings)
+        for settings in (TrainingSettings(), TrainingSettings(rows_per_shard=10**9))
+    )
+    assert many.train_rows > 10 * TrainingSettings().rows_per_shard
+    assert min(losses(many)) < 1.08 * min(losses(one))
+
+
+def test_the_hashed_fit_converges_or_fails(odd_tables):
+    train, tokenizer = odd_tables.read("train_texts"), odd_tables.tokenizer
+
+    def weights(**settings) -> np.ndarray:
+        chosen = HashedSettings(buckets=64, **settings)
+        return fit_hashed_classifier(train, tokenizer, list(class_sizes(train)), chosen).head.weight
+
+    optimum = weights(tolerance=1e-9)
+    assert np.linalg.norm(weights() - optimum) < 0.02 * np.linalg.norm(optimum)
+    with pytest.raises(FloatingPointError, match="did not converge in 3 passes"):
+        weights(max_passes=3)
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +106,7 @@ def awkward_examples(spark):
 def test_mixing_several_shards_learns_from_awkward_examples(awkward_examples):
     table, sizes = awkward_examples[0], {"0": 9_000, "1": 2_990, "2": 10}
     with adapter_trainer(table, sizes, 4, TrainingSettings(epochs=1)) as trainer:
-        head = trainer.run_epoch(trainer.initial(), 1)
+        head, _ = trainer.run_epoch(trainer.initial(), 1)
     assert evaluate_on_features(table, head).accuracy > 0.97
 
 
@@ -101,12 +118,10 @@ def test_a_head_reaches_its_optimum_on_awkward_examples(awkward_examples):
     assert fit_classifier(table, "012", 4).objective == pytest.approx(lowest, rel=1e-4)
 
 
-@pytest.fixture(params=["on top", "inside"])
-def job(request, odd_tables):
+@pytest.fixture
+def job(odd_tables):
     splits = odd_tables.read("train_texts"), odd_tables.read("dev_texts")
-    if request.param == "on top":
-        return partial(train_classifier, *splits, odd_tables.backbone)
-    return partial(fine_tune, *splits, odd_tables.network)
+    return partial(train_classifier, *splits, odd_tables.backbone)
 
 
 def losses(run) -> list[float]:
@@ -119,19 +134,45 @@ def test_a_stopped_run_ends_as_an_unbroken_one(spark, job, tmp_path):
     assert not Path(folders.best_model).exists()
     # A made-up torn file, as if the run had died while saving its third epoch.
     files.write_bytes(spark, f"{folders.checkpoint(3)}/{WEIGHTS_FILE}", b"PAR1")
-    finished = [Path(folders.checkpoint(epoch), MANIFEST) for epoch in (1, 2)]
+    finished = sorted(Path(folders.checkpoints).glob(f"epoch-[12]/*/{MANIFEST}"))
     written_at = [path.stat().st_mtime_ns for path in finished]
 
     resumed = job(folders, resume=True)
     assert losses(resumed) == pytest.approx(losses(unbroken), rel=1e-9)
     assert [path.stat().st_mtime_ns for path in finished] == written_at
-    assert resumed.unseen_dev_labels == {"HUMAN": 1, "unseen": 1}
-    _, notes = load_weights(spark, folders.best_model, type(resumed.best.weights))
+    assert len(list(Path(folders.checkpoints).glob(f"epoch-*/*/{MANIFEST}"))) == 3
+    assert dict(resumed.unseen_dev_labels.read().collect()) == {"HUMAN": 1, "unseen": 1}
+    assert_same_rows(resumed.history.read(), unbroken.history.read().collect())
+    _, notes = load_weights(spark, folders.best_model)
     assert notes["dev"]["eval_loss"] == min(losses(resumed))
     with pytest.raises(ValueError, match="other data or settings"):
         job(folders, TrainingSettings(seed=1), resume=True)
 
 
+def test_a_restart_refuses_other_texts_or_another_pretrained_model(odd_tables, tmp_path):
+    train, dev = odd_tables.read("train_texts"), odd_tables.read("dev_texts")
+    backbone, others = odd_tables.backbone, (RunFolders.under(str(tmp_path)), TrainingSettings(1))
+    train_classifier(train, dev, backbone, *others)
+    train_classifier(train.repartition(3), dev, backbone, *others, resume=True)
+    doubled = odd_tables.encoder.projected(2 * np.eye(64))
+    changes = {
+        "train": (train.withColumn("text", train.label), dev, backbone),
+        "dev": (train, dev.limit(50), backbone),
+        "encoder": (train, dev, replace(backbone, featurizer=doubled)),
+        "tokenizer": (train, dev, replace(backbone, tokenizer=WordHashTokenizer())),
+    }
+    for name, inputs in changes.items():
+        with pytest.raises(ValueError, match=f"other data or settings: {name}$"):
+            train_classifier(*inputs, *others, resume=True)
+
+
+def test_all_unknown_labels_are_reported(spark, tmp_path, caplog):
+    rows = spark.range(504).selectExpr("id % 252 AS label")
+    report = report_unknown_labels(rows, ["0", "1"], "dev", str(tmp_path))
+    assert dict(report.read().collect()) == {str(label): 2 for label in range(2, 252)}
+    assert "500 dev rows with 250 unknown labels" in caplog.text and report.latest() in caplog.text
+
+
 def test_a_restart_ignores_the_later_checkpoints_of_an_earlier_run(odd_tables, tmp_path):
     train, folders = odd_tables.read("train_texts"), RunFolders.under(str(tmp_path))
     others = odd_tables.read("dev_texts"), odd_tables.backbone, folders, TrainingSettings(epochs=2)
