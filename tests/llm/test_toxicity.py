@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import zlib
 from dataclasses import replace
 from itertools import combinations
@@ -98,10 +97,9 @@ def test_without_labels_nothing_is_toxic(spark, odd_docs, no_docs):
     assert model.score(no_docs).isEmpty()
 
 
-def test_held_out_documents_are_recognised(spark):
-    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
-    truth = dict(stored(folder, "labels", "doc_id", "toxic"))
-    rows = queries.toxicity_scores(spark, folder).collect()
+def test_held_out_documents_are_recognised(spark, larger_folder):
+    truth = dict(stored(larger_folder, "labels", "doc_id", "toxic"))
+    rows = queries.toxicity_scores(spark, larger_folder).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     held_out = [row for row in rows if row.held_out]
     flagged = [[row.predicted for row in held_out if truth.get(row.doc_id) == k] for k in (0, 1)]
