@@ -68,9 +68,12 @@ class DigestIndex:
         get the same verdict. Adding a load again, or after a stop, gives the same verdicts.
         """
         digests = stage(docs.select("doc_id", text_digest().alias("digest")), "digests")
-        groups = digests.groupBy("digest")
-        self._append(self.unseen(groups.agg(F.max("doc_id").alias("keep_id"))))
-        keepers = self._merge(groups.agg(F.count("*").alias("group_size")), "inner")
+        totals = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        # Unless the groups are stored, Spark moves the anti-join before the grouping, and all
+        # copies of a text then go to one task.
+        groups = stage(digests.groupBy("digest").agg(*totals), "digest-groups")
+        self._append(self.unseen(groups))
+        keepers = self._merge(groups.drop("keep_id"), "inner")
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
         verdicts = join_salted(digests, keepers, "digest", spread_by="doc_id")
         return verdicts.select("doc_id", "keep_id", "group_size", kept, "digest")
