@@ -10,6 +10,9 @@ import pyarrow as pa
 _ROWS_PER_STEP = 256
 _INITIAL_SPREAD = 0.1
 
+# The last steps see whole rows, which takes the weight off features that were only ever bystanders.
+_SHARE_OF_STEPS_WITH_DROPOUT = 0.95
+
 
 @dataclass(frozen=True)
 class FitSettings:
@@ -63,11 +66,12 @@ class FactorizationMachine:
         parameters = machine.bias, machine.weights, machine.factors
         paces = 1, np.abs(_log_odds_shifts(rows, labels, width, odds)), 1
         squares = [np.full_like(parameter, 1e-6) for parameter in parameters]
-        for _ in range(settings.steps if len(labels) else 0):
+        for step in range(settings.steps if len(labels) else 0):
             batch = random.integers(len(labels), size=_ROWS_PER_STEP)
             owners, features = _features(rows, batch)
             draws = random.random(len(owners))
-            shown = (draws >= settings.dropout) | _leads(owners, draws * machine.weights[features])
+            dropout = settings.dropout * (step < _SHARE_OF_STEPS_WITH_DROPOUT * settings.steps)
+            shown = (draws >= dropout) | _leads(owners, draws * machine.weights[features])
             present = _indicators(owners[shown], features[shown], len(batch), width)
             gradients = machine.gradients(present, labels[batch])
             for parameter, pace, square, gradient in zip(parameters, paces, squares, gradients):
