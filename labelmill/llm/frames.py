@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from labelmill.cluster import new_work_folder
 from labelmill.llm.columns import unused_name
 
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
