@@ -20,20 +20,20 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Same column names, types and rows, in any order, with floats equal to nine digits."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str, rel_tol: float = 1e-9) -> None:
+    """Same column names, types and rows, in any order, with floats equal within ``rel_tol``."""
     actual, expected = result.toArrow(), run_sql(sql, folder)
     assert _column_types(actual) == _column_types(expected)
-    assert_same_rows(_tuples(actual), _tuples(expected))
+    assert_same_rows(_tuples(actual), _tuples(expected), rel_tol)
 
 
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(actual, expected, rel_tol: float = 1e-9) -> None:
     """``actual`` is a DataFrame or, like ``expected``, a list of tuples."""
     if isinstance(actual, DataFrame):
         actual = _tuples(actual.toArrow())
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        assert _equal(got, wanted), f"{got} != {wanted}"
+        assert _equal(got, wanted, rel_tol), f"{got} != {wanted}"
 
 
 def written_records(folder: str | Path) -> list[dict[str, str]]:
@@ -60,10 +60,10 @@ def _sort_key(row: tuple) -> list[str]:
     return [repr(value) for value in row if not isinstance(value, (float, list))]
 
 
-def _equal(a, b) -> bool:
+def _equal(a, b, rel_tol: float) -> bool:
     if a == b:
         return True
     if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
-        return len(a) == len(b) and all(map(_equal, a, b))
+        return len(a) == len(b) and all(_equal(*pair, rel_tol) for pair in zip(a, b))
     both_floats = isinstance(a, float) and isinstance(b, float)
-    return both_floats and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return both_floats and math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-12)

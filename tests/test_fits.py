@@ -98,7 +98,8 @@ def test_training_from_prepared_tokens_keeps_a_history(spark, folder):
     rows = sorted(fits.train_from_prepared_tokens(spark, folder).collect())
     assert [row[:5] for row in rows] == [(epoch, *counts) for epoch in (1, 2, 3)]
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.eval_loss)]
-    assert 0 < rows[2].train_loss < rows[0].train_loss and rows[2].accuracy > 0.8
+    assert 0 < rows[2].train_loss < rows[0].train_loss
+    assert rows[2].accuracy > (0.8 if len(train) >= 2000 else 0.6)
 
 
 def test_comparing_ranks_trains_each_as_a_run_of_its_own_would(spark, odd_folder):

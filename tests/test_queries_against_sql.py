@@ -70,4 +70,5 @@ def test_logged_checkpoints_have_the_form_of_a_run_log(spark, request, name):
     log = quality.log_checkpoint_logits(spark, folder)
     assert {("logits", "array<float>"), ("logged_at", "timestamp")} <= set(log.dtypes)
     assert set(spark.read.parquet(f"{folder}/eval_logits.parquet").columns) <= set(log.columns)
-    assert_matches_sql(log.drop("logged_at"), quality.CHECKPOINT_LOGITS_SQL, folder)
+    # A double halfway between two single-precision numbers may be rounded to either.
+    assert_matches_sql(log.drop("logged_at"), quality.CHECKPOINT_LOGITS_SQL, folder, 2**-23)
