@@ -18,7 +18,7 @@ from labelmill.llm.batches import cut_bytes, distinct_values, ranges, string_byt
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
-_BLOCK_BYTES = 6 * 1024**2
+_MAX_REMEMBERED_WORDS = 400_000
 
 # Bytes that cannot open a white-space character in UTF-8.
 _OPENS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -41,7 +41,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: in
         encoder = None
         for chunk in chunks:
             encoder = encoder or _Encoder(definition)
-            for block, texts in text_blocks(chunk["text"], _BLOCK_BYTES):
+            for block, texts in text_blocks(chunk["text"]):
                 ids, counts = encoder.by_word(texts) if by_word else encoder.by_text(texts)
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
                 pieces = -(-counts // max_length)
@@ -87,23 +87,33 @@ class _Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._widths[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._words = pa.array([], pa.binary())
+        self._ids, self._bounds = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lists = [np.array(self._encode(text), ID_TYPE) for text in texts.to_pylist()]
         return np.concatenate(lists), np.array([len(ids) for ids in lists])
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode each distinct word just once, which is several times faster."""
+        """Encode only the words that the task has not met yet, which is several times faster."""
         content, offsets = string_bytes(texts)
         before_word = np.zeros(len(content) + 1, bool)
         before_word[:-2] = (content[:-1] == ord(" ")) & _OPENS_WORD[content[1:]]
         before_word[offsets] = True
         cuts = np.flatnonzero(before_word)
-        words, places = distinct_values(cut_bytes(content, cuts))
-        ids, bounds = self._encode_words(words)
-        counts = np.diff(bounds)[places]
+        places = self._remember(cut_bytes(content, cuts))
+        counts = np.diff(self._bounds)[places]
         ids_before = np.append(0, np.cumsum(counts))[np.searchsorted(cuts, offsets)]
-        return ids[ranges(bounds[places], counts)], np.diff(ids_before)
+        return self._ids[ranges(self._bounds[places], counts)], np.diff(ids_before)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Each word's place among those met so far. The earliest, mostly common, always stay."""
+        kept = min(len(self._words), _MAX_REMEMBERED_WORDS)
+        self._words, places = distinct_values(pa.concat_arrays([self._words[:kept], words]))
+        (ids, bounds), end = self._encode_words(self._words[kept:]), self._bounds[kept]
+        self._ids = np.concatenate([self._ids[:end], ids])
+        self._bounds = np.concatenate([self._bounds[:kept], end + bounds])
+        return places[kept:]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and the offsets that delimit each word in them.
