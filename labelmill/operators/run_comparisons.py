@@ -15,6 +15,8 @@ from labelmill.operators.metrics import best_checkpoint, is_right, outcomes
 from labelmill.operators.run_logs import CHECKPOINT, graded_outcomes
 from labelmill.settings import SEED
 
+MAX_PAIRED_RUNS = 2_000
+
 _CELL = ("label_index", "predicted_index")
 _PAIR_COUNTS = ("both_right", "only_a_right", "only_b_right", "both_wrong")
 _INTERVAL_PERCENTS = (2.5, 97.5)
@@ -118,6 +120,8 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sides = [batch["right"], batch["wrong"]]
         runs = np.unique(np.concatenate([side.flatten().to_numpy() for side in sides]))
+        if len(runs) > MAX_PAIRED_RUNS:
+            raise ValueError(f"Compare at most {MAX_PAIRED_RUNS:,} runs at once, not {len(runs):,}")
         right, wrong = (_membership(side, runs) for side in sides)
         only_a = right.T @ wrong
         counts = np.stack([right.T @ right, only_a, only_a.T, wrong.T @ wrong]).astype(np.int64)
