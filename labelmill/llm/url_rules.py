@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.cluster import collect_bounded
 from labelmill.llm.columns import ascii_lower, with_fields
 from labelmill.llm.frames import stage
+from labelmill.llm.itemsets import SubsetIndex, candidate_sets
 
 ALLOW, BLOCK = "allow", "block"
 MAX_LISTED_RULES = 5_000_000
@@ -39,22 +40,24 @@ class RuleIndex:
 
     Higher confidence is stronger, then higher support, then fewer tokens, then blocking. A rule
     is pruned if a stronger one needs only some of its tokens, because it could never decide.
+    ``twins`` maps a token to the one that stands for it in the rules.
     """
 
-    def __init__(self, rules: Iterable[AssociationRule]) -> None:
+    def __init__(self, rules: Iterable[AssociationRule], twins: Mapping[str, str]) -> None:
         self.rules: list[AssociationRule] = []
-        self._postings: dict[str, list[int]] = {}
+        self._twins, self._index = twins, SubsetIndex()
         for rule in sorted(rules, key=_strength):
-            if self.strongest(rule.tokens) is None:
-                for token in rule.tokens:
-                    self._postings.setdefault(token, []).append(len(self.rules))
+            if not self._index.within(rule.tokens):
+                self._index.add(rule.tokens)
                 self.rules.append(rule)
 
     def strongest(self, tokens: Sequence[str]) -> AssociationRule | None:
-        """Of the rules that distinct ``tokens`` hit once for each of their own, the first."""
-        hits = Counter(chain.from_iterable(self._postings.get(token, ()) for token in tokens))
-        fitting = [number for number, n in hits.items() if n == len(self.rules[number].tokens)]
-        return self.rules[min(fitting)] if fitting else None
+        """The first rule that ``tokens`` fulfil, spelt in those tokens."""
+        own = {self._twins.get(token, token): token for token in sorted(tokens, reverse=True)}
+        if not (fitting := self._index.within(own)):
+            return None
+        rule = self.rules[min(fitting)]
+        return rule._replace(tokens=tuple(sorted(own[token] for token in rule.tokens)))
 
 
 def url_part(url: Column, name: str) -> Column:
@@ -110,36 +113,40 @@ def mine_rules(
     min_support: float = 0.01,
     min_confidence: float = 0.9,
     min_urls: int = 3,
-    tokens_per_url: int = 10,
+    tokens_per_rule: int = 4,
 ) -> RuleIndex:
-    """Find by FP-growth the token combinations that foretell the ``verdict`` of a ``url``.
+    """Find by FP-growth all token combinations that foretell the ``verdict`` of a ``url``.
 
-    Every distinct pair of URL and verdict is one transaction; rows without a verdict are ignored.
-    A rule needs a share of ``min_support`` of them, and ``min_urls`` at least. A URL with more than
-    ``tokens_per_url`` frequent tokens enters with those whose verdicts are most one-sided, since
-    a template of n tokens would otherwise have 2^n frequent subsets.
+    Every distinct pair of URL and verdict is one transaction, with all its tokens; rows without a
+    verdict are ignored. A rule has up to ``tokens_per_rule`` tokens, and needs a share of
+    ``min_support`` of the transactions, and ``min_urls`` at least. Tokens that are in exactly the
+    same transactions, as those of a template are, behave alike and are mined as one.
     """
-    verdict = F.col("verdict")
+    verdict, items = F.col("verdict"), F.col("items")
     urls = labelled.where(verdict.isin(ALLOW, BLOCK)).select("url", verdict).distinct()
-    urls = stage(urls.select(verdict, url_tokens(F.col("url")).alias("tokens")), "url-tokens")
+    mark, tokens = F.xxhash64("url", verdict), url_tokens(F.col("url"))
+    urls = stage(urls.select(verdict, mark.alias("mark"), tokens.alias("tokens")), "url-tokens")
     total = urls.count()
-    needed = max(min_urls, min_support * total)
-    if total < needed:
-        return RuleIndex([])
-    counts = urls.select(verdict, F.explode("tokens").alias("token")).groupBy("token")
-    lean = F.abs(F.avg((verdict == BLOCK).cast("int")) - 0.5)
-    counts = counts.agg(F.count("*").alias("urls"), lean.alias("lean")).where(f"urls >= {needed}")
-    frequent = collect_bounded(counts, MAX_FREQUENT_TOKENS, "frequent URL tokens")
-    in_order = frequent.sort_by([(name, "descending") for name in ("lean", "urls", "token")])
-    ranking = F.split(F.lit(" ".join(in_order["token"].to_pylist())), " ")
-    items = F.slice(F.array_intersect(ranking, "tokens"), 1, tokens_per_url)
-    miner = FPGrowth(minSupport=(needed - 1e-6) / total, minConfidence=min_confidence)
-    rules = miner.fit(urls.select(F.array_append(items, verdict).alias("items"))).associationRules
-    outcome = F.col("consequent")[0]
-    rules = rules.where(outcome.isin(ALLOW, BLOCK))
-    rules = rules.select(F.sort_array("antecedent"), outcome, "confidence", "support")
-    found = collect_bounded(rules, MAX_MINED_RULES, "association rules").to_pydict().values()
-    return RuleIndex(AssociationRule(tuple(tokens), *rest) for tokens, *rest in zip(*found))
+    needed = max(1, min_urls, math.ceil(round(min_support * total, 6)))
+    twins = _frequent_tokens(urls, needed)
+    if not twins:
+        return RuleIndex([], twins)
+
+    mined = F.split(F.lit(" ".join(sorted(set(twins.values())))), " ")
+    baskets = urls.select(verdict, F.array_intersect(mined, "tokens").alias("tokens"))
+    with_verdict = baskets.select(F.array_append("tokens", verdict).alias("items"))
+    verdicts = F.lit([ALLOW, BLOCK])
+    found = candidate_sets(with_verdict, needed, tokens_per_rule + 1)
+    found = found.where(F.arrays_overlap(items, verdicts) & (F.size(items) > 1))
+    found = found.select(F.sort_array(F.array_except(items, verdicts))).distinct()
+    candidates = collect_bounded(found, MAX_MINED_RULES, "token combinations")[0].to_pylist()
+    rules = (
+        AssociationRule(tuple(candidates[number]), name, count / sum(counts), count / total)
+        for number, *counts in _verdict_counts(baskets, candidates)
+        for name, count in zip((ALLOW, BLOCK), counts)
+        if count >= needed and count / sum(counts) >= min_confidence
+    )
+    return RuleIndex(rules, twins)
 
 
 def apply_mined_rules(pages: DataFrame, index: RuleIndex) -> DataFrame:
@@ -169,5 +176,30 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], default: str = ALLOW)
     return judged.withColumn("verdict", F.coalesce("verdict", "mined_verdict", F.lit(default)))
 
 
+def _frequent_tokens(urls: DataFrame, needed: int) -> dict[str, str]:
+    """Each token of ``needed`` URLs or more, and the first token that has just the same URLs."""
+    counts = urls.select("mark", F.explode("tokens").alias("token")).groupBy("token")
+    counts = counts.agg(F.count("*").alias("urls"), F.bit_xor("mark").alias("checksum"))
+    frequent = counts.where(F.col("urls") >= needed)
+    frequent = collect_bounded(frequent, MAX_FREQUENT_TOKENS, "frequent URL tokens")
+    first: dict[tuple[int, int], str] = {}
+    rows = zip(*frequent.sort_by("token").to_pydict().values())
+    return {token: first.setdefault((count, checksum), token) for token, count, checksum in rows}
+
+
+def _verdict_counts(baskets: DataFrame, candidates: list[list[str]]) -> Iterable[tuple[int, ...]]:
+    """Each candidate's number, and how many of all URLs with its tokens are allowed and blocked."""
+    index, names = SubsetIndex(candidates), (ALLOW, BLOCK)
+
+    def held(tokens: pa.Array) -> pa.Array:
+        return pa.array(list(map(index.within, tokens.to_pylist())), pa.list_(pa.int32()))
+
+    tallies = (F.count_if(F.col("verdict") == name).alias(name) for name in names)
+    distinct = baskets.groupBy("tokens").agg(*tallies)
+    hits = distinct.withColumn("number", F.explode(F.arrow_udf(held, "array<int>")("tokens")))
+    sums = collect_bounded(hits.groupBy("number").sum(*names), len(candidates), "rule counts")
+    return zip(*sums.to_pydict().values())
+
+
 def _strength(rule: AssociationRule) -> tuple:
     return -rule.confidence, -rule.support, len(rule.tokens), rule.verdict != BLOCK, rule.tokens

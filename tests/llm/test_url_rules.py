@@ -6,6 +6,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from labelmill.cluster import local_table
 from labelmill.llm import queries
 from labelmill.llm.recipe import URL_RULES
@@ -79,6 +81,45 @@ def test_a_long_template_does_not_explode(spark):
     rows = [(f"http://spam.x/{template}/{n}", "block") for n in range(20)]
     index = mine_rules(local_table(spark, rows, "url string, verdict string"))
     assert 0 < len(index.rules) <= 10
+    for token in (f"path:{part}" for part in template.split("/")):
+        assert index.strongest([token]) == ((token,), "block", 1, 1)
+
+
+@pytest.mark.parametrize("long_urls", [2, 40, 120])
+def test_every_token_of_a_long_url_counts(spark, long_urls):
+    choose, parts, rows = random.Random(2), "abcdefghijklmnopqrst", set()
+    while len(rows) < 120:
+        path = choose.sample(parts, 15 if len(rows) < long_urls else 6)
+        blocked = ("s" in path and "t" in path) or choose.random() < 0.1
+        rows.add((f"http://x/{'/'.join(path)}", "block" if blocked else "allow"))
+    labelled = local_table(spark, sorted(rows), "url string, verdict string")
+    index = mine_rules(labelled, min_support=0.05, min_confidence=0.8, tokens_per_rule=3)
+
+    def subsets(tokens):
+        return [part for n in (1, 2, 3) for part in combinations(sorted(tokens), n)]
+
+    baskets = labelled.select(url_tokens(labelled.url), "verdict").collect()
+    totals = Counter(part for tokens, _ in baskets for part in subsets(tokens))
+    counts = Counter((part, verdict) for tokens, verdict in baskets for part in subsets(tokens))
+    for tokens in totals:
+        shares = [(counts[p, v], totals[p]) for p in subsets(tokens) for v in ("allow", "block")]
+        strong = [(n / total, n / 120) for n, total in shares if n >= 6 and n / total >= 0.8]
+        rule = index.strongest(tokens)
+        assert (rule and (rule.confidence, rule.support)) == max(strong, default=None)
+    assert index.strongest(["path:s", "path:t"]).verdict == "block"
+
+
+def test_a_huge_template_with_both_verdicts_hides_no_rule(spark):
+    template = "/".join(map(str, range(3_000)))
+    hosts = {"good": "allow", "bad": "block"}
+    rows = [(f"http://{h}/{template}?{n}", v) for h, v in hosts.items() for n in range(5)]
+    index = mine_rules(local_table(spark, rows, "url string, verdict string"))
+    assert {rule[:2] for rule in index.rules} == {((f"host:{h}",), v) for h, v in hosts.items()}
+
+
+def test_frequent_tokens_without_a_frequent_verdict_give_no_rule(spark):
+    rows = [(f"http://x/{n}", verdict) for n, verdict in enumerate(["allow", "block"] * 2)]
+    assert not mine_rules(local_table(spark, rows, "url string, verdict string")).rules
 
 
 def test_no_pages(spark):
