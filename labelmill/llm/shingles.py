@@ -29,6 +29,7 @@ TEXT_BYTES_PER_BUCKET = 8 * 1024**2
 
 _BLOCK_BYTES = 2 * 1024**2
 _NUMBERS_PER_ENTRY = 4
+_BYTES_PER_ENTRY = 8 * _NUMBERS_PER_ENTRY
 _MEMBER_COLUMNS = ("holder", "row", "doc_id", "n_shingles")
 _RUN_COLUMNS = ("holder", "frequency", "run", "anchor")
 _COLUMNS = (*_MEMBER_COLUMNS, *_RUN_COLUMNS[1:])
@@ -119,9 +120,31 @@ def _pack_block(
     order = np.argsort(bucket * len(rows) + first)
     entries = np.stack([hashes[starts[order]], rows[first[order]], others[order], checksums[order]])
     cuts = run_starts(bucket[order])
-    parts = [members, *np.split(entries, cuts, axis=1)[1:]]
     keys = np.concatenate([-rows[:1], bucket[order[cuts]]])
-    return pa.record_batch({"bucket": keys, "entries": [part.tobytes() for part in parts]})
+    counts = np.append(len(member), np.diff(cuts, append=len(order)))
+    parts = _to_parts(np.hstack([members, entries]), counts)
+    return pa.record_batch({"bucket": keys, "entries": parts})
+
+
+def _to_parts(entries: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Binary values of ``counts`` entries each. A large corpus has nearly one for each entry."""
+    numbers = np.empty(entries.size, np.int64)
+    for field, places in zip(entries, _field_places(counts)):
+        numbers[places] = field
+    return batches.cut_bytes(numbers, _BYTES_PER_ENTRY * np.append(0, np.cumsum(counts)))
+
+
+def _from_parts(parts: pa.Array) -> np.ndarray:
+    content, offsets = batches.string_bytes(parts)
+    numbers, counts = content.view(np.int64), np.diff(offsets) // _BYTES_PER_ENTRY
+    return np.stack([numbers[places] for places in _field_places(counts)])
+
+
+def _field_places(counts: np.ndarray) -> Iterator[np.ndarray]:
+    """Where each field of each entry lies: a part holds one field after the other."""
+    first = ranges(_NUMBERS_PER_ENTRY * (np.cumsum(counts) - counts), counts)
+    step = np.repeat(counts, counts)
+    return (first + field * step for field in range(_NUMBERS_PER_ENTRY))
 
 
 def _postings(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,8 +158,7 @@ def _postings(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _unpack_bucket(key: tuple, packed: pa.Table) -> pa.Table:
     """A row per holder of a shared shingle. Members, under negative keys, just pass through."""
-    parts = (np.frombuffer(part.as_buffer(), np.int64) for part in packed["entries"])
-    entries = np.hstack([part.reshape(_NUMBERS_PER_ENTRY, -1) for part in parts])
+    entries = _from_parts(packed["entries"].combine_chunks())
     if key[0].as_py() < 0:
         columns = dict(zip(_MEMBER_COLUMNS, entries))
     else:
