@@ -28,6 +28,7 @@ def scan_licenses(
     docs: DataFrame,
     sentences: Mapping[str, str] = catalog.SENTENCES,
     rules: Sequence[LicenseRule] = catalog.RULES,
+    cues: Sequence[str] = catalog.CUES,
 ) -> DataFrame:
     """Add what each whole ``text`` says about its licence. Nothing is shuffled.
 
@@ -35,9 +36,12 @@ def scan_licenses(
     ``sentence`` as written and its ``names``. ``licenses`` lists the distinct licences that the
     rules find, in text order, and ``license_kind`` is the most restrictive of their kinds. A text
     without a licence, as a null or empty one, has the kind ``none``. Rows are scanned one by one.
+
+    A sentence is legal if it has one of the ``cues``, so ``sentences`` of your own may need more.
     """
     text = whole_text()
-    legal = F.when(_has_cue(text), _legal_sentences(text, sentences)).otherwise(F.array())
+    found = _legal_sentences(text, sentences, cues)
+    legal = F.when(_has_cue(text, cues), found).otherwise(F.array())
     names = F.flatten(F.col("license_sentences.names"))
     licenses = F.when(F.size(names) > 0, _match(names, rules)).otherwise(F.array())
     return (
@@ -55,17 +59,17 @@ def normalise(sentence: Column) -> Column:
     return plain
 
 
-def _has_cue(text: Column) -> Column:
-    return _let(F.lower(text), lambda lower: reduce(or_, map(lower.contains, catalog.CUES)))
+def _has_cue(text: Column, cues: Sequence[str]) -> Column:
+    return _let(F.lower(text), lambda lower: reduce(or_, map(lower.contains, cues)))
 
 
-def _legal_sentences(text: Column, known: Mapping[str, str]) -> Column:
+def _legal_sentences(text: Column, known: Mapping[str, str], cues: Sequence[str]) -> Column:
     numbered = F.transform(
         F.split(text, _SENTENCE_BREAK),
         lambda sentence, number: F.struct(number.alias("number"), sentence.alias("sentence")),
     )
     return F.transform(
-        F.filter(numbered, lambda entry: _has_cue(entry["sentence"])),
+        F.filter(numbered, lambda entry: _has_cue(entry["sentence"], cues)),
         lambda entry: entry.withField(
             "names", _let(normalise(entry["sentence"]), lambda plain: _names(plain, known))
         ),

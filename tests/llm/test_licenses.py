@@ -85,6 +85,13 @@ def test_a_rule_needs_its_sentences_in_order(spark):
     assert [row.licenses for row in rows] == [["Own"], []]
 
 
+def test_own_sentences_are_found_through_own_cues(spark):
+    docs = documents(spark, [(1, "Hallo. Dieses Werk ist GEMEINFREI."), (2, "Hallo.")])
+    sentences, rules = {"frei": "werk ist gemeinfrei"}, [LicenseRule("PD", "public_domain", "frei")]
+    rows = scan_licenses(docs, sentences, rules, cues=["gemeinfrei"]).collect()
+    assert [row.licenses for row in rows] == [["PD"], []]
+
+
 def test_no_documents(no_docs):
     assert scan_licenses(no_docs).isEmpty()
 
