@@ -49,3 +49,10 @@ def null_if_missing(field: Column, markers: Sequence[str] = MISSING_MARKERS) ->
 def words(text: Column) -> Column:
     """The words of a text, in order, with case and punctuation kept."""
     return F.regexp_extract_all(text, F.lit(f"[^{WORD_SEPARATORS}]+"), 0)
+
+
+def leading_words(text: Column, count: int) -> Column:
+    """A text that has only the first ``count`` of these :func:`words`."""
+    pattern = f"^(?:[{WORD_SEPARATORS}]*+[^{WORD_SEPARATORS}]++){{0,{count}}}+"
+    may_have_more = F.octet_length(text) > 2 * count
+    return F.when(may_have_more, F.regexp_extract(text, pattern, 0)).otherwise(text)

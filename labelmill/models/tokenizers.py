@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.cluster import broadcast_model_part, collect_bounded
-from labelmill.functions.text import as_text, words
+from labelmill.functions.text import as_text, leading_words, words
 from labelmill.functions.tickets import hex_prefix
 from labelmill.functions.tokens import MARKER_COUNT, text_room, truncate_tokens
 from labelmill.models.arrays import (
@@ -190,6 +190,10 @@ class PieceTokenizer(_VocabularyTokenizer):
         columns = pieces.select("piece_id", "piece", "kind", "score")
         return cls(collect_bounded(columns, MAX_PIECES, "tokenizer pieces"))
 
+    def input_ids(self, text: Column, max_length: int) -> Column:
+        """Each word gives an id at least, so words that cannot fit never reach the worker."""
+        return super().input_ids(leading_words(as_text(text), text_room(max_length)), max_length)
+
     def export(self) -> tuple[dict[str, Any], bytes]:
         return {}, to_parquet_bytes(self.pieces.sort_by("piece_id"))
 

@@ -47,6 +47,20 @@ def test_the_best_sum_wins_and_the_longest_last_piece_breaks_ties():
     assert [list(scores)[i] for i in ids] == ["▁", "a", "aa", "▁", "a", "b"]
 
 
+@pytest.mark.parametrize("max_length", [2, 5, 512, 20_000])
+def test_skipping_words_that_cannot_fit_changes_no_id(spark, max_length):
+    special = [
+        {"piece_id": 10 + i, "piece": f"<{kind}>", "kind": kind, "score": 0.0}
+        for i, kind in enumerate(["start", "end", "pad", "unknown"])
+    ]
+    normal = piece_rows({"▁": -1.0, "a": -1.0, "▁a": -1.0})
+    tokenizer = PieceTokenizer(pa.Table.from_pylist(normal + special))
+    texts = [None, "", " " * 3_000, "a " * 30_000, "\r\n\ta?\u00a0🙂  " * 900, "a" * 2_000]
+    rows = local_table(spark, zip(texts), "text string")
+    both = rows.select(tokenizer.token_ids(rows.text), tokenizer.input_ids(rows.text, max_length))
+    assert all(seen == [10, *whole[: max_length - 2], 11] for whole, seen in both.collect())
+
+
 def test_a_run_of_unknown_characters_gives_one_id():
     ids = cutter({"▁": -1.0, "a": -1.0})(pa.array(["?!a?? ?"])).to_pylist()
     assert ids == [[0, UNKNOWN_ID, 1, UNKNOWN_ID, 0, UNKNOWN_ID]]
