@@ -32,6 +32,8 @@ def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[slic
     starts = run_starts(string_bytes(texts)[1][:-1] // size)
     for start, stop in zip(starts, [*starts[1:], len(texts)]):
         yield slice(start, stop), texts[start:stop]
+    # Workers outlive their tasks, and would keep what the blocks needed while others run.
+    pa.default_memory_pool().release_unused()
 
 
 def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
