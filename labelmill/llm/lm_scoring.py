@@ -12,14 +12,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.cluster import collect_bounded
 from labelmill.llm.batches import distinct_values, split_words, text_blocks, text_udf
 from labelmill.llm.lattice import Vocabulary
 from labelmill.llm.unigrams import count_words, fit_piece_probabilities
 
 SMOOTHING = 0.1
+MAX_FREQUENT_WORD_BYTES = 64
 
+_LEVELS_PER_DOUBLING = 16
 _LOCAL_SCORES = "words bigint, frequent bigint, gain double, lattice double"
-_RARE_WORDS = "doc_id bigint, version int, word string, times int"
+_RARE_WORDS = "doc_id bigint, version bigint, word string, times int"
 
 
 @dataclass(frozen=True)
@@ -57,13 +60,13 @@ class LatticeModel:
         with additive smoothing. A null or empty text is just its end. Rows are scored one by one,
         also if their ids are null or repeated.
 
-        The counts of the ``frequent_words`` commonest words go to every task, which takes the hot
+        The counts of up to ``frequent_words`` common words go to every task, which takes the hot
         keys and most tokens out of the shuffle. All other words are joined with the whole table.
         """
-        by_count = self.word_counts.orderBy(F.desc("count"), "word")
-        frequent = by_count.limit(frequent_words).toArrow().combine_chunks()
+        frequent = commonest_words(self.word_counts, frequent_words)
         scorer = _BlockScorer(self.vocabulary, self.log_probabilities, frequent)
-        texts = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("version"), "text")
+        version = F.xxhash64("text").alias("version")
+        texts = docs.select(F.col("doc_id").cast("bigint"), version, "text")
         scores = text_udf(scorer.local_scores, _LOCAL_SCORES)("text")
         local = texts.select(F.struct("doc_id", "version").alias("key"), scores.alias("local"))
         rare = self._rare_word_sums(texts.mapInArrow(scorer.rare_words, _RARE_WORDS))
@@ -101,6 +104,22 @@ class LatticeModel:
         )
 
 
+def commonest_words(word_counts: DataFrame, limit: int) -> pa.Table:
+    """The short words from some ``count`` upwards, chosen so that there are ``limit`` at most.
+
+    That count is read off a histogram. A top-k would send ``limit`` rows of every partition
+    through one task.
+    """
+    count = F.col("count")
+    short = word_counts.where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)
+    levels = short.groupBy(F.floor(F.log2(count) * _LEVELS_PER_DOUBLING))
+    levels = levels.agg(F.max(count).alias("highest"), F.count("*").alias("words"))
+    levels = collect_bounded(levels, 64 * _LEVELS_PER_DOUBLING, "levels of word counts")
+    levels = levels.sort_by([("highest", "descending")])
+    left_out = levels["highest"].to_numpy()[levels["words"].to_numpy().cumsum() > limit]
+    return collect_bounded(short.where(count > int(left_out.max(initial=0))), limit, "common words")
+
+
 @dataclass(frozen=True)
 class _BlockScorer:
     """The bounded part of a model, which every task gets."""

@@ -13,11 +13,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from labelmill.cluster import local_table
 from labelmill.llm import queries
 from labelmill.llm.language_id import LanguageIdentifier
 from labelmill.llm.lattice import Vocabulary
-from labelmill.llm.lm_scoring import LatticeModel
+from labelmill.llm.lm_scoring import LatticeModel, commonest_words
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, PROSE, documents, stored, words
 
@@ -103,6 +105,23 @@ def test_word_counts_are_exact_however_many_are_sent_to_the_tasks(spark, odd_doc
     assert_same_rows(scored, word_count_scores(train, ODD_ROWS))
 
 
+def test_texts_of_one_id_stay_apart_although_their_short_hashes_collide(spark):
+    texts = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("text"))
+    by_hash = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts"))
+    seen, unseen = by_hash.where("size(texts) = 2").first().texts
+    model = LatticeModel.fit(documents(spark, [(1, seen)]), SMALL, iterations=0)
+    rows = [(None, seen), (None, unseen)]
+    scored = model.score(documents(spark, rows), frequent_words=0).drop("score", "perplexity")
+    assert_same_rows(scored, word_count_scores([seen], rows))
+
+
+@pytest.mark.parametrize(("limit", "expected"), [(0, ""), (2, "a"), (3, "abc"), (9, "abcd")])
+def test_the_words_sent_to_the_tasks_are_bounded_in_number_and_length(spark, limit, expected):
+    counts = [("a", 2**62), ("x" * 5000, 900), ("b", 7), ("c", 7), ("d", 1)]
+    found = commonest_words(local_table(spark, counts, "word string, count bigint"), limit)
+    assert sorted(found["word"].to_pylist()) == list(expected)
+
+
 def test_without_training_rows_the_vocabulary_alone_scores(spark, no_docs):
     model = LatticeModel.fit(no_docs, SMALL)
     marginal = sum(np.exp(SMALL.log_probabilities[list(p)].sum()) for p in segmentations(b" abab"))
