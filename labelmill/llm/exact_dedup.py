@@ -96,7 +96,8 @@ class DigestIndex:
 def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add ``docs`` to the index, and return just the rows that stay, with all their columns.
 
-    Each new text comes back exactly once, even if its row is repeated with the same id.
+    Each new text comes back exactly once, even if its row is repeated with the same id. Such
+    repeats are merged before the shuffle, so that they do not all meet in one task.
     """
     name = unused_name(docs, "identity")
 
@@ -104,5 +105,5 @@ def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
         return F.concat_ws(":", F.hex(digest), "doc_id").alias(name)
 
     keepers = index.add(docs).where("kept").select(identity(F.col("digest")))
-    staying = docs.select("*", identity(text_digest())).join(keepers, name, "left_semi")
-    return staying.dropDuplicates([name]).drop(name)
+    distinct = docs.select("*", identity(text_digest())).dropDuplicates([name])
+    return distinct.join(keepers, name, "left_semi").drop(name)

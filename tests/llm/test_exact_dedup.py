@@ -7,6 +7,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from labelmill.cluster import session_setting
 from labelmill.llm import queries
 from labelmill.llm.exact_dedup import DigestIndex, drop_exact_copies, text_digest
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -59,5 +60,16 @@ def test_each_text_of_odd_rows_stays_exactly_once(spark, odd_docs):
     assert Counter(kept) == Counter({row[:2] for row in ODD_ROWS} - {(1, None), (None, PROSE)})
 
 
+def test_repeated_rows_are_merged_before_the_texts_are_shuffled(spark, tmp_path):
+    documents(spark, [(None, PROSE)] * 50).write.parquet(path := str(tmp_path / "copies"))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        kept = drop_exact_copies(spark.read.parquet(path), DigestIndex.scratch(spark))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert assert_passes_through(kept, spark.read.parquet(path)) == [(None, PROSE)]
+    above_the_texts = plan[: plan.index("FileScan")]
+    assert above_the_texts.count("Exchange") == 1
+    assert "partial_first(text" in above_the_texts.partition("Exchange")[2]
+
+
 def test_no_documents(spark, no_docs):
     assert DigestIndex.scratch(spark).add(no_docs).isEmpty()
