@@ -2,23 +2,26 @@
 
 Each stage takes the documents that the one before it kept, and all but the last return them with
 their columns unchanged. A null text counts as empty, an empty table stays empty, and further
-columns of any name pass through. Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
+columns of any name pass through. Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``, and
+add ``--stages FOLDER`` to let a stopped run go on after its last finished stage.
 """
 
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.cluster import get_session
+from labelmill.cluster import get_session, new_work_folder
 from labelmill.llm import recipe
 from labelmill.llm.columns import unused_name, word_count
 from labelmill.llm.exact_dedup import DigestIndex, drop_exact_copies
-from labelmill.llm.frames import stage
 from labelmill.llm.jaccard_join import drop_near_copies
 from labelmill.llm.packing import assemble_sequences, pack_pieces
+from labelmill.llm.stages import run_stages
+from labelmill.sources import files
 from labelmill.sources.scans import spread
 from labelmill.sources.tables import Tables
 
@@ -57,24 +60,29 @@ STAGES = [
     ("mixing", mix_sources),
     ("packing", pack_sequences),
 ]
+INPUT_TABLES = ("documents", "labels")
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, storing each result on shared storage."""
-    docs = Tables(spark, sf_dir).read("documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+    folder = new_work_folder(spark, "corpus")
+    return run_stages(Tables(spark, sf_dir), INPUT_TABLES, STAGES, folder)["packing"]
 
 
-def main() -> None:
-    """Run the stages and write one row per training sequence."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages, report what each kept, and write one row per training sequence."""
     parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="Parquet folder to create")
-    arguments = parser.parse_args()
-    pieces = run(get_session("labelmill corpus"), arguments.tables)
-    sequences = assemble_sequences(pieces, recipe.SEQUENCE_LENGTH, pad_id=recipe.END_ID)
+    parser.add_argument("--stages", metavar="FOLDER", help="keeps finished stages for a restart")
+    arguments, spark = parser.parse_args(argv), get_session("labelmill corpus")
+    if files.exists(spark, arguments.output):
+        parser.exit(1, f"{arguments.output} exists already\n")
+    folder = arguments.stages or new_work_folder(spark, "corpus")
+    results = run_stages(Tables(spark, arguments.tables), INPUT_TABLES, STAGES, folder)
+    for name, rows in results.items():
+        print(f"{name}: {rows.count():,} rows")
+    sequences = assemble_sequences(results["packing"], recipe.SEQUENCE_LENGTH, pad_id=recipe.END_ID)
     sequences.write.parquet(arguments.output)
 
 

@@ -16,7 +16,11 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a checkpoint, the copy can be read column by column and has a true size for planning.
     """
-    path = new_work_folder(rows.sparkSession, purpose)
+    return store(rows, new_work_folder(rows.sparkSession, purpose))
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """As :func:`stage`, at a path that does not exist yet."""
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

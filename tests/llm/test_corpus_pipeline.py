@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from labelmill.cluster import local_table
 from labelmill.llm.frames import stage
@@ -43,5 +45,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
 
 
+def test_the_command_writes_sequences_and_replaces_nothing(spark, tmp_path, capsys):
+    tables = write_tables(spark, tmp_path, [(1, "one text"), (2, "one text"), (3, "another")], [])
+    arguments = [tables, str(tmp_path / "sequences"), "--stages", str(tmp_path / "stages")]
+    corpus_pipeline.main(arguments)
+    assert "toxicity: 3 rows\nexact_dedup: 2 rows\n" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="1"):
+        corpus_pipeline.main(arguments)
+    (sequence,) = spark.read.parquet(arguments[1]).collect()
+    assert set(sequence.doc_ids) == {2, 3} and len(sequence.token_ids) == 4 * 2048
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).isEmpty()
