@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Mapping
 from functools import cached_property
 from itertools import pairwise
@@ -58,6 +59,10 @@ class Vocabulary:
             scores = -np.log1p(np.clip(-scores, 1, len(ids)))
         return cls(dict(zip(model.id_to_piece(ids), scores)))
 
+    def checksum(self) -> str:
+        """A digest of the pieces in their order, which fitted probabilities depend on."""
+        return hashlib.sha256(b"".join(b"%d:%b" % (len(p), p) for p in self.pieces)).hexdigest()
+
     def word_scores(self, words: pa.Array, log_probabilities: np.ndarray) -> np.ndarray:
         """Each word's (row's) natural log probability under each column of piece probabilities."""
         scores = np.empty((len(words), log_probabilities.shape[1]))
