@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.cluster import new_work_folder
+from labelmill.cluster import new_work_folder, session_setting
+from labelmill.llm.batches import BLOCK_BYTES
 from labelmill.llm.columns import unused_name
 
 MAX_BROADCAST_ROWS = 500_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into Parquet on shared storage, and go on from there.
@@ -20,9 +23,15 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """As :func:`stage`, at a path that does not exist yet."""
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """As :func:`stage`, at a path that does not exist yet.
+
+    Python steps get one block of texts per batch, unless the session names a size of its own.
+    They work block by block anyway, and a task holds several copies of a batch outside the heap.
+    """
+    spark = rows.sparkSession
+    with session_setting(spark, _BATCH_BYTES, spark.conf.get(_BATCH_BYTES, None) or BLOCK_BYTES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def broadcast_if_few(numbers: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from labelmill.cluster import local_table
 from labelmill.llm import frames
-from labelmill.llm.batches import hash_strings, split_words, text_blocks
+from labelmill.llm.batches import BLOCK_BYTES, hash_strings, split_words, text_blocks
 from labelmill.llm.components import connected_components, smallest_reachable
 from tests.llm.corpora import components
 
@@ -63,6 +63,19 @@ def test_a_salted_join_equals_a_plain_one(spark):
     assert len(salted) == 300 and set(salted) == set(rows.join(table, "key", "left").collect())
 
 
+def test_a_stored_step_gets_whole_texts_in_batches_of_one_block(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"sizes": [list(map(len, batch["text"].to_pylist()))]})
+
+    sizes = [BLOCK_BYTES // 2] * 4 + [2 * BLOCK_BYTES, 1]
+    rows = spark.range(0, 1, 1, 1).select(F.explode(F.lit(sizes)).alias("size"))
+    texts, before = rows.selectExpr("repeat('x', size) AS text"), spark.conf.getAll
+    batches = frames.stage(texts.mapInArrow(measure, "sizes array<bigint>"), "sizes").collect()
+    assert [batch.sizes for batch in batches] == [sizes[:2], sizes[2:4], sizes[4:5], sizes[5:]]
+    assert spark.conf.getAll == before
+
+
 def test_too_many_ids_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 5)
     rest = frames.without_ids(spark.range(10).toDF("doc_id"), spark.range(8))
