@@ -3,12 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+# What a task works on at once. Its temporary arrays are some tens of times as large.
+SLICE_BYTES = 2 * 1024**2
+
+
+def slices(rows: pa.Array, sizes: np.ndarray, limit: int) -> Iterator[pa.Array]:
+    """All ``rows`` in order, in runs whose ``sizes`` exceed ``limit`` by one row at most."""
+    run = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
+    for first, stop in pairwise([*np.flatnonzero(np.diff(run, prepend=-1)), len(rows)]):
+        yield rows[first:stop]
+
+
+def text_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A task's whole texts, none of them null, about ``SLICE_BYTES`` at a time."""
+    for texts in batches:
+        yield from slices(texts, pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    # Workers outlive their tasks, and Arrow would keep what the slices needed.
+    pa.default_memory_pool().release_unused()
+
 
 def to_matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
     """The non-null lists, which all have ``dimension`` numbers, as the rows of a matrix."""

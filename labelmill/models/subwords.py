@@ -10,13 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from labelmill.functions.text import WORD_SEPARATORS
+from labelmill.models.arrays import slices
 
 WORD_START = "▁"
 
 _SPACE = ord(" ")
 _CODE_POINT_BITS = 21
 _NO_PIECE = -1
-_WORDS_PER_SEARCH = 16_384
+_BYTES_PER_SEARCH = 64 * 1024
+_REMEMBERED_BYTES = 4 * 1024**2
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
@@ -29,8 +31,8 @@ def split_words(texts: pa.Array) -> pa.ListArray:
 class PieceCutter:
     """Cuts each distinct word once, and puts the texts together from the ids of their words.
 
-    The words that it meets first are remembered for later batches. Frequent words tend to come
-    early, so most of a corpus is tokenized by Arrow lookups alone.
+    The words that it meets first are remembered for later batches, up to a fixed size. Frequent
+    words tend to come early, so most of a corpus is tokenized by Arrow lookups alone.
     """
 
     def __init__(self, pieces: pa.Table, unknown_id: int) -> None:
@@ -47,14 +49,12 @@ class PieceCutter:
         """The ids of each text, from the result of :func:`split_words`."""
         known = len(self._known_words)
         coded = pa.concat_arrays([self._known_words, words.values]).dictionary_encode()
-        new_ids = [
-            self._cut_words(coded.dictionary[first : first + _WORDS_PER_SEARCH])
-            for first in range(known, len(coded.dictionary), _WORDS_PER_SEARCH)
-        ]
-        word_ids = pa.concat_arrays([self._known_ids, *new_ids])
-
-        # Remembering more words than a batch has would cost more in lookups than it saves.
-        kept = len(words.values) + 1
+        new_words = coded.dictionary[known:]
+        searches = slices(new_words, pc.binary_length(new_words).to_numpy(), _BYTES_PER_SEARCH)
+        word_ids = pa.concat_arrays([self._known_ids, *map(self._cut_words, searches)])
+
+        # Remembering more words than any batch has would cost more in lookups than it saves.
+        kept = min(max(known, len(words.values) + 1), _words_that_fit(coded.dictionary, word_ids))
         self._known_words, self._known_ids = coded.dictionary[:kept], word_ids[:kept]
         in_order = word_ids.take(coded.indices[known:])
         return pa.ListArray.from_arrays(in_order.offsets.take(words.offsets), in_order.values)
@@ -114,6 +114,13 @@ class PieceCutter:
             keys = ending << _CODE_POINT_BITS | matchable[end - size]
 
 
+def _words_that_fit(words: pa.Array, word_ids: pa.ListArray) -> int:
+    """How many leading words, with their ids, take no more than ``_REMEMBERED_BYTES``."""
+    id_bytes = word_ids.type.value_type.byte_width * word_ids.value_lengths().to_numpy()
+    sizes = np.cumsum(pc.binary_length(words).to_numpy() + id_bytes, dtype=np.int64)
+    return int(np.searchsorted(sizes, _REMEMBERED_BYTES, side="right"))
+
+
 def _piece_endings(pieces: pa.Array, sizes: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """For each length, the distinct endings of the pieces, and the piece that each is, if any.
 

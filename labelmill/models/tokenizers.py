@@ -23,6 +23,7 @@ from labelmill.models.arrays import (
     from_parquet_bytes,
     list_bounds,
     shorten_lists,
+    text_slices,
     to_lists,
     to_parquet_bytes,
 )
@@ -130,11 +131,12 @@ class _VocabularyTokenizer(Tokenizer):
         return lambda: load_cutter(vocabulary.value)
 
     def token_ids(self, text: Column) -> Column:
+        """Ids come slice by slice, which also bounds the steps that go on with them in a worker."""
         load_cutter = self.cutter_loader()
 
         @F.arrow_udf("array<bigint>")
         def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(load_cutter(), batches)
+            yield from map(load_cutter(), text_slices(batches))
 
         return tokenize(as_text(text))
 
