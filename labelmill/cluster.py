@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_MODEL_BYTES = 2 * 1024**3
+BATCH_BYTES = 2 * 1024**2
 
 
 def get_session(app_name: str = "labelmill") -> SparkSession:
@@ -38,6 +39,17 @@ def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterato
             spark.conf.set(name, before)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python steps ``BATCH_BYTES`` at a time, unless the session names a size of its own.
+
+    Spark's default is 64 MB, and a worker holds several copies of a batch outside the heap.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with session_setting(spark, name, spark.conf.get(name, None) or BATCH_BYTES):
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.cluster import small_batches
 from labelmill.models.arrays import matrix_rows
 
 MAX_COLLECTED_NUMBERS = 2**20
@@ -46,7 +47,8 @@ class ExampleBlocks:
     """A table with one row per block, cached for the length of a ``with`` statement.
 
     A block reaches Python as one Arrow buffer rather than number by number. The cache keeps its
-    lineage, so the blocks of a lost executor are computed again.
+    lineage, so the blocks of a lost executor are computed again. A worker gets a few blocks at a
+    time, however many its task has.
     """
 
     def __init__(self, packed: DataFrame) -> None:
@@ -86,7 +88,8 @@ class ExampleBlocks:
     def __enter__(self) -> Self:
         self._packed.persist()
         try:
-            size = self._packed.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+            with small_batches(self._packed.sparkSession):
+                size = self._packed.agg(F.sum(F.octet_length("content"))).first()[0] or 0
         except BaseException:
             self._packed.unpersist()
             raise
@@ -119,7 +122,8 @@ class ExampleBlocks:
         terms = per_task.selectExpr("posexplode_outer(sums) AS (position, value)")
         if self._tasks * size > MAX_COLLECTED_NUMBERS:
             terms = terms.groupBy("position").sum("value")
-        positions, values = (column.to_numpy() for column in terms.toArrow().columns)
+        with small_batches(terms.sparkSession):
+            positions, values = (column.to_numpy() for column in terms.toArrow().columns)
         return unflatten(np.bincount(positions, values, minlength=size), shapes)
 
 
