@@ -13,7 +13,13 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.cluster import local_table, new_work_folder, session_setting, store_table
+from labelmill.cluster import (
+    local_table,
+    new_work_folder,
+    session_setting,
+    small_batches,
+    store_table,
+)
 from labelmill.functions.text import MISSING_MARKERS, null_if_missing
 from labelmill.sources import csv_ranges, files
 from labelmill.sources.csv_format import (
@@ -74,7 +80,7 @@ def read_csv(
             raise BrokenFileError(unseen.path, "Spark skips names that start with '_' or '.'")
     # Both passes must get the same ranges, even if the cluster grows in between.
     cores = spark.sparkContext.defaultParallelism
-    with session_setting(spark, "spark.sql.files.minPartitionNum", cores):
+    with session_setting(spark, "spark.sql.files.minPartitionNum", cores), small_batches(spark):
         lines = csv_ranges.read_lines(spark, path)
         layouts = csv_ranges.find_layouts(lines)
         for file in sorted(map(files.plain_uri, lines.inputFiles())) or [path]:
