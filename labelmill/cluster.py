@@ -73,9 +73,13 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them on shared storage, where they outlive any executor."""
+    """Compute ``rows`` once and keep them on shared storage, where they outlive any executor.
+
+    Python steps on the way, such as encoding texts, get :func:`small_batches`.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with small_batches(rows.sparkSession):
+        return rows.checkpoint()
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.cluster import small_batches
 from labelmill.functions.vectors import argmax
 from labelmill.models.classifier import Backbone, Classifier
 from labelmill.models.heads import Head, vector_logits
@@ -74,7 +75,8 @@ def evaluate_on_texts(
 def evaluate_logits(dev: DataFrame, class_names: Sequence[str], logits: Column) -> Evaluation:
     """The result of the model that gives the rows of a labelled split their ``logits``."""
     graded = outcomes(with_label_index(dev, class_names).withColumn("logits", logits))
-    return Evaluation(*metrics(graded).select(*_EVALUATION_COLUMNS).first())
+    with small_batches(dev.sparkSession):
+        return Evaluation(*metrics(graded).select(*_EVALUATION_COLUMNS).first())
 
 
 def evaluate_on_features(dev: DataFrame, head: Head) -> Evaluation:
