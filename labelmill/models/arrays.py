@@ -13,6 +13,9 @@ import pyarrow.parquet as pq
 # What a task works on at once. Its temporary arrays are some tens of times as large.
 SLICE_BYTES = 2 * 1024**2
 
+# The vectors or logits that a task computes at once. They can be far larger than their texts.
+RESULT_BYTES = 1024**2
+
 
 def slices(rows: pa.Array, sizes: np.ndarray, limit: int) -> Iterator[pa.Array]:
     """All ``rows`` in order, in runs whose ``sizes`` exceed ``limit`` by one row at most."""
@@ -29,6 +32,12 @@ def text_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     pa.default_memory_pool().release_unused()
 
 
+def result_slices(batches: Iterator[pa.Array], width: int) -> Iterator[pa.Array]:
+    """A task's rows, so many at a time that ``width`` doubles for each fill ``RESULT_BYTES``."""
+    for rows in batches:
+        yield from slices(rows, np.full(len(rows), 8 * width), RESULT_BYTES)
+
+
 def to_matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
     """The non-null lists, which all have ``dimension`` numbers, as the rows of a matrix."""
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, dimension)

@@ -23,6 +23,7 @@ from labelmill.models.arrays import (
     from_parquet_bytes,
     list_bounds,
     matrix_rows,
+    result_slices,
     shorten_lists,
     split_rows,
     to_lists,
@@ -109,11 +110,11 @@ class MeanEncoder(Featurizer):
         return MeanEncoder(self.piece_ids, dot_rows(self.vectors, matrix))
 
     def features(self, input_ids: Column) -> Column:
-        table = self.shared_table
+        table, dimension = self.shared_table, self.dimension
 
         @F.arrow_udf("array<double>")
         def mean_vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for ids in batches:
+            for ids in result_slices(batches, dimension):
                 yield matrix_rows(_mean_of_pieces(ids, *table.value))
 
         return mean_vector(input_ids)

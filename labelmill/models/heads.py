@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from labelmill.cluster import broadcast_model_part
-from labelmill.models.arrays import split_rows, to_matrix
+from labelmill.models.arrays import result_slices, split_rows, to_matrix
 
 
 @dataclass(frozen=True, eq=False)
@@ -130,7 +130,7 @@ def vector_logits(features: Column, heads: Sequence[Head]) -> Column:
 
     @F.arrow_udf("array<array<double>>")
     def apply_heads(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
+        for vectors in result_slices(batches, len(bias)):
             logits = dot_rows(to_matrix(vectors, dimension), shared_weight.value) + bias
             yield split_rows(logits, widths, vectors.is_null())
 
