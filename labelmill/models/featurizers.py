@@ -54,7 +54,7 @@ class Featurizer(ABC):
 
         @F.arrow_udf("array<array<double>>")
         def head_logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for ids in batches:
+            for ids in result_slices(batches, len(bias)):
                 yield split_rows(project(ids) + bias, widths)
 
         return head_logits(input_ids)
@@ -65,7 +65,7 @@ class Featurizer(ABC):
 
         @F.arrow_udf("array<array<double>>")
         def shortened_logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for ids in batches:
+            for ids in result_slices(batches, len(bias) * len(max_lengths)):
                 parts = [project(shorten_lists(ids, limit)) + bias for limit in max_lengths]
                 yield split_rows(np.hstack(parts), [len(bias)] * len(parts))
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.cluster import local_table
+from labelmill.cluster import local_table, materialize
 from labelmill.models.classifier import Backbone
 from labelmill.models.heads import Head
 from labelmill.operators import evaluation
@@ -170,7 +170,10 @@ def _evaluate_models(
     which: Column,
     evaluate: Callable[[DataFrame, Backbone, Sequence[Head]], DataFrame],
 ) -> DataFrame:
-    """One row per chosen saved model, with its name, its run and its results on dev."""
+    """One row per chosen saved model, with its name, its run and its results on dev.
+
+    The few result rows are computed here, so that the texts are scored in small batches.
+    """
     models = registered_models(tables.registry.where(which))
     names = local_table(
         tables.spark,
@@ -178,5 +181,5 @@ def _evaluate_models(
         "head_no int, model_name string, run_name string, epoch int",
     )
     heads = [model.head for model in models]
-    results = evaluate(tables.read_spread("dev_texts"), tables.backbone, heads)
+    results = materialize(evaluate(tables.read_spread("dev_texts"), tables.backbone, heads))
     return for_all_groups(names, results).withColumnRenamed("row_count", "dev_rows")
